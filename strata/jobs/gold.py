@@ -14,6 +14,8 @@ from strata.plans.orders import current_orders
 from strata.session import cached, side_by_side
 from strata.sources.warehouse import Warehouse
 
+TABLES = ("gold_daily", "gold_customers", "gold_hourly", "date_dimension")
+
 # For each published object, the columns that hold its orders and its revenue.
 _CONTROL_COLUMNS = {
     "gold_daily": ("total_orders", "total_revenue"),
@@ -74,9 +76,8 @@ def register_views(warehouse: Warehouse) -> dict[str, DataFrame]:
 
     The views are neither sorted nor limited; that is for their readers to decide.
     """
-    names = ("gold_daily", "gold_customers", "gold_hourly", "date_dimension")
-    daily, customers, hourly, dates = tables = [warehouse.read(name) for name in names]
-    objects = dict(zip(names, tables)) | {
+    daily, customers, hourly, dates = tables = [warehouse.read(name) for name in TABLES]
+    objects = dict(zip(TABLES, tables)) | {
         "view_daily_orders": gold.daily_view(daily, dates),
         "view_ranked_customers": gold.ranked_customers_view(customers),
         "view_hourly_trends": gold.hourly_trends_view(hourly),

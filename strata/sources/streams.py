@@ -21,13 +21,16 @@ class FileSource:
     table: str = "bronze_files"
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+def parquet_stream(
+    spark: SparkSession, path: str, schema: str | StructType, **options: object
+) -> DataFrame:
     """The rows of a Parquet file, or of a folder that gains files, as a stream."""
     if Location(spark, path).is_file():
         # A file stream accepts a folder or a pattern, but not the plain name of a file.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", _BATCH_BYTES).parquet(path)
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=_BATCH_BYTES, **options)
+    return reader.parquet(path)
 
 
 def line_stream(spark: SparkSession, folder: str) -> DataFrame:

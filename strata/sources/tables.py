@@ -18,6 +18,7 @@ from pyspark.sql.types import StructField, StructType
 
 from strata.session import small_frame
 from strata.sources.folders import Draft, Location
+from strata.sources.streams import parquet_stream
 
 # The folder name that Spark gives to the null value of a partition column.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -111,6 +112,17 @@ class AppendTable(Table):
             rows = rows.where(F.col(self.layout.partition_by) >= from_day)
         return rows if self._seed is None else self._seed_rows().unionByName(rows)
 
+    def stream(self) -> DataFrame:
+        """The appended rows as a stream, which may start before the first batch."""
+        self.create()
+        # Spark looks for partition columns only when a stream starts, so it is not asked to.
+        rows = parquet_stream(self.spark, self.folder.path, self.schema(), recursiveFileLookup=True)
+        day = self.layout.partition_by
+        if day is None:
+            return rows
+        in_path = F.substring_index("_metadata.file_path", f"/{day}=", -1)
+        return rows.withColumn(day, F.substring_index(in_path, "/", 1).try_cast("date"))
+
     def holds(self, batch: str) -> bool:
         """Whether a batch of this name has been appended."""
         return bool(self.folder.names(self._batch_pattern(batch)))
