@@ -31,10 +31,9 @@ def cells_of(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(raw, _unquoted)).otherwise(F.split(line, ","))
 
 
-def cell_named(names: Column, cells: Column, name: str) -> Column:
-    """The cell under the header `name`; null if it is empty or absent."""
-    position = F.array_position(names, name).cast("int")
-    return F.nullif(F.get(cells, position - 1), F.lit(""))
+def cell_at(cells: Column, index: Column) -> Column:
+    """The cell at an index that counts from 0; null if it is empty or absent."""
+    return F.nullif(F.get(cells, index), F.lit(""))
 
 
 def decimal_number(cell: Column) -> Column:
@@ -44,10 +43,15 @@ def decimal_number(cell: Column) -> Column:
 
 def cell_kind(cell: Column) -> Column:
     """What a cell looks like: integer, decimal, boolean, date or text."""
-    return (
-        F.when(cell.rlike(r"\A-?\d{1,18}\z"), "integer")
+    # Most text is known by its first character, which spares it the patterns.
+    numeric = (
+        F.when(strict_date(cell).isNotNull(), "date")
         .when(cell.rlike(r"\A-?\d+\.\d+\z"), "decimal")
-        .when(cell.rlike(r"(?i)\A(?:true|false)\z"), "boolean")
-        .when(strict_date(cell).isNotNull(), "date")
+        .when(cell.rlike(r"\A-?\d{1,18}\z"), "integer")
+        .otherwise("text")
+    )
+    return (
+        F.when(cell.substr(1, 1).between("-", "9"), numeric)
+        .when(F.lower(cell).isin("true", "false"), "boolean")
         .otherwise("text")
     )

@@ -1,27 +1,39 @@
 """Strict reading of JSON text.
 
 Spark's parsers stop after the first value and ignore what follows it, so `{"a": 1} junk` would
-pass. The text is therefore parsed inside an array that ends with a seal, a hash of the text. The
-seal comes out as the second element only if the text was exactly one well-formed value.
+pass. The text is therefore parsed inside an array that ends with a seal, a random number that no
+sender can know. The seal comes out as the second element only if the text was exactly one
+well-formed value.
 """
 
-from collections.abc import Iterable
+import secrets
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEAL = "__seal"
-
-
-def _sealed(text: Column) -> Column:
-    seal = F.xxhash64(text).cast("string")
-    return F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]"))
-
-
-def _unsealed(text: Column, parsed: Column, seal_of) -> Column:
-    """The first element of `parsed` if its second is the seal. `parsed` is evaluated once."""
-    intact = F.filter(F.array(parsed), lambda pair: seal_of(F.get(pair, 1)) == F.xxhash64(text))
+_SEAL_FIELD = "__seal"
+_SEAL = secrets.randbits(62)
+
+# The JSON types by the first letters of the name that Spark gives to a variant's type.
+_JSON_TYPES = {
+    "STR": "string",
+    "BIG": "number",
+    "DEC": "number",
+    "DOU": "number",
+    "BOO": "boolean",
+    "VOI": "null",
+    "ARR": "array",
+    "OBJ": "object",
+}
+
+
+def _parse_sealed(text: Column, value_type: str, seal_of: Callable[[Column], Column]) -> Column:
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL_FIELD}":{_SEAL}}}]'))
+    parsed = F.from_json(sealed, f"array<{value_type}>", _STRICT)
+    # Inside a lambda the parsed pair can be used twice without being parsed twice.
+    intact = F.filter(F.array(parsed), lambda pair: seal_of(F.get(pair, 1)) == _SEAL)
     return F.get(F.get(intact, 0), 0)
 
 
@@ -36,27 +48,30 @@ def parse_object(text: Column, fields: str) -> Column:
     A field of the wrong type is null and leaves the others intact, except that a string field
     takes any value as its compact JSON text.
     """
-    parsed = F.from_json(_sealed(text), f"array<struct<{fields}, {_SEAL} bigint>>", _STRICT)
-    return _unsealed(text, parsed, lambda element: element[_SEAL])
+    with_seal = f"struct<{fields}, {_SEAL_FIELD} bigint>"
+    return _parse_sealed(text, with_seal, lambda element: element[_SEAL_FIELD])
+
+
+def declared_fields(well_formed: Column, fields: str) -> Column:
+    """Like `parse_object`, for text that is already known to be one JSON object."""
+    return F.from_json(well_formed, fields, _STRICT)
 
 
 def parse_value(text: Column) -> Column:
     """A variant, or null unless `text` is one well-formed JSON value."""
-    parsed = F.try_parse_json(_sealed(text)).cast("array<variant>")
-    return _unsealed(text, parsed, lambda item: F.try_variant_get(item, f"$.{_SEAL}", "bigint"))
+    path = f"$.{_SEAL_FIELD}"
+    return _parse_sealed(text, "variant", lambda element: F.try_variant_get(element, path, "long"))
 
 
 def json_type(value: Column) -> Column:
     """A variant's JSON type: string, number, boolean, null, array or object."""
-    names = {"STR": "string", "BOO": "boolean", "VOI": "null", "ARR": "array", "OBJ": "object"}
-    by_prefix = F.create_map(*(F.lit(part) for pair in names.items() for part in pair))
-    name = F.try_element_at(by_prefix, F.substring(F.schema_of_variant(value), 1, 3))
-    return F.when(value.isNotNull(), F.coalesce(name, F.lit("number")))
+    types = F.create_map(*(F.lit(part) for pair in _JSON_TYPES.items() for part in pair))
+    return F.try_element_at(types, F.substring(F.schema_of_variant(value), 1, 3))
 
 
 def is_object(value: Column) -> Column:
     """Whether a variant is a JSON object, found without walking its fields."""
-    return value.try_cast(f"struct<{_SEAL}: variant>").isNotNull()
+    return value.try_cast(f"struct<{_SEAL_FIELD}: variant>").isNotNull()
 
 
 def text_fields(text: Column) -> Column:

@@ -27,7 +27,16 @@ def micros(span: timedelta) -> int:
 
 def strict_date(text: Column) -> Column:
     """The date if `text` is a real date written exactly yyyy-MM-dd, else null."""
-    return F.when(text.rlike(rf"\A{_DAY}\z"), text.try_cast("date"))
+    # This runs on every Bronze row and costs half as much as a pattern. The cast checks the digits;
+    # what it would forgive, such as padding or a short day, cannot have this outline.
+    has_outline = (
+        (F.octet_length(text) == 10)
+        & (text.substr(5, 1) == "-")
+        & (text.substr(8, 1) == "-")
+        & text.substr(10, 1).between("0", "9")
+        & (text >= "0001")
+    )
+    return F.when(has_outline, text.try_cast("date"))
 
 
 def lenient_date(text: Column) -> Column:

@@ -16,6 +16,8 @@ from strata.sources.warehouse import Warehouse, batch_name
 
 log = logging.getLogger(__name__)
 
+_NAMED_FAILURES = 100
+
 
 @dataclass(frozen=True)
 class PollReport:
@@ -28,12 +30,15 @@ class PollReport:
         return polls.endpoint_report(self.outcomes)
 
     def failures(self) -> list[str]:
-        """A line for each endpoint with a failed poll. A run with any such line has failed."""
-        failed = self.endpoints().where(~F.col("endpoint_ok")).collect()
-        return sorted(
+        """Lines that name the endpoints with a failed poll. A run with any such line has failed."""
+        failed = self.endpoints().where(~F.col("endpoint_ok"))
+        lines = [
             f"endpoint {row.endpoint}: {row.failed_polls} of {row.polls} polls failed"
-            for row in failed
-        )
+            for row in failed.orderBy("endpoint").take(_NAMED_FAILURES + 1)
+        ]
+        if len(lines) > _NAMED_FAILURES:
+            lines[-1] = "further endpoints failed; api_polls lists them all"
+        return lines
 
 
 def record_outcomes(warehouse: Warehouse, judged: DataFrame, run_time: datetime) -> PollReport:
@@ -43,15 +48,24 @@ def record_outcomes(warehouse: Warehouse, judged: DataFrame, run_time: datetime)
     return PollReport(table.read_batch(batch_name(run_time)))
 
 
-def land_responses(warehouse: Warehouse, responses: DataFrame, run_time: datetime) -> PollReport:
-    """Append the orders of all successful polls to `bronze_api`.
+def land_responses(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    run_time: datetime,
+    endpoints: Sequence[Endpoint] = (),
+) -> PollReport:
+    """Append the orders of all successful polls to their endpoint's table, or else `bronze_api`.
 
     A failed poll lands nothing and does not stop the others; the report tells which failed.
     """
+    routes = (F.when(F.col("endpoint") == endpoint.name, endpoint.table) for endpoint in endpoints)
+    target = F.coalesce(*routes, F.lit("bronze_api"))
+    load_id = F.concat(F.lit("api_"), "api_fetched_at")
     with cached(polls.judged(responses)) as judged:
-        load_id = F.concat(F.lit("api_"), "api_fetched_at")
-        rows = with_lineage(polls.sent_orders(judged), "api", run_time, load_id)
-        warehouse.table("bronze_api").append(rows, batch_name(run_time))
+        for name in sorted({"bronze_api", *(endpoint.table for endpoint in endpoints)}):
+            sent = polls.sent_orders(judged.where(target == name))
+            table = warehouse.table(name, like="bronze_api")
+            table.append(with_lineage(sent, "api", run_time, load_id), batch_name(run_time))
         return record_outcomes(warehouse, judged, run_time)
 
 
@@ -65,4 +79,5 @@ def poll_and_land(
     responses = warehouse.table("api_responses")
     responses.append(poll(warehouse.spark, endpoints, fetch), batch_name(run_time))
     log.info("polled %d endpoints", len(endpoints))
-    return land_responses(warehouse, responses.read_batch(batch_name(run_time)), run_time)
+    answers = responses.read_batch(batch_name(run_time))
+    return land_responses(warehouse, answers, run_time, endpoints)

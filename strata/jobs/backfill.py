@@ -14,8 +14,7 @@ def _sightings(topic_rows: DataFrame, time: Column) -> DataFrame:
 
 
 def _history(sightings: DataFrame) -> DataFrame:
-    built = orders.VERSIONS.build(sightings, orders.BY_POSITION)
-    return built.withColumn("start_date", F.col("valid_from").cast("date"))
+    return orders.VERSIONS.build(sightings, orders.BY_POSITION)
 
 
 def rebuild(warehouse: Warehouse, topic_rows: DataFrame) -> None:

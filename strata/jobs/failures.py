@@ -1,10 +1,12 @@
 """How jobs report trouble: alerts to people, and a failed run to the scheduler."""
 
+import json
 import logging
 from collections.abc import Callable, Sequence
+from http.client import HTTPException
 from typing import NamedTuple
+from urllib.request import Request, urlopen
 
-import requests
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
@@ -16,6 +18,8 @@ log = logging.getLogger(__name__)
 # What can go wrong with one table or source without saying anything about the others.
 JOB_ERRORS = (MissingTableError, PySparkException, Py4JJavaError, OSError, ValueError)
 
+_WEBHOOK_SECONDS = 10
+
 
 class RunFailedError(RuntimeError):
     """A job did all its work and stored its results, and found something wrong."""
@@ -52,14 +56,16 @@ def log_alert(alert: Alert) -> None:
     log.warning("%s", alert)
 
 
-def notifier(webhook: str | None, post: Callable = requests.post) -> Notify:
+def notifier(webhook: str | None) -> Notify:
     """Log each alert and, if a webhook is set, post it there. A lost alert never fails a job."""
 
     def notify(alert: Alert) -> None:
         log_alert(alert)
+        message = json.dumps({"text": str(alert)}).encode()
         try:
-            post(webhook, json={"text": str(alert)}, timeout=10).raise_for_status()
-        except requests.RequestException as error:
+            request = Request(webhook, message, {"Content-Type": "application/json"})
+            urlopen(request, timeout=_WEBHOOK_SECONDS).close()
+        except (OSError, HTTPException, ValueError) as error:
             # The message would contain the address, which is a secret.
             log.error("alert was not delivered: %s", type(error).__name__)
 

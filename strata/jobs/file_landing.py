@@ -3,21 +3,25 @@
 import hashlib
 import logging
 import re
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField
 
 from strata.functions.times import now
 from strata.jobs.failures import JOB_ERRORS, summary_of
+from strata.operators.union import union_all
 from strata.plans import order_files
 from strata.plans.lineage import with_lineage
+from strata.plans.messages import POSITION
 from strata.session import cached, concurrently
 from strata.sources.catalog import ORDER_COLUMNS
-from strata.sources.streams import FileSource, line_stream
+from strata.sources.streams import FileSource, line_stream, path_below, path_stream
 from strata.sources.tables import AppendTable
 from strata.sources.warehouse import Warehouse
 from strata.streaming.runner import run_stream
@@ -27,11 +31,14 @@ log = logging.getLogger(__name__)
 # Files without a header would add columns without end. Further names go to `extra_fields`.
 MAX_ADDED_COLUMNS = 1000
 
+# Names that mean something else to the jobs that read Bronze, so no sender may claim them.
+_RESERVED = ("batch", "source_table", "table_name", "error_message", "produced_at", *POSITION)
+
 
 def added_columns(table: AppendTable) -> dict[str, str]:
     """The names that files have brought, each with the column that holds its cells."""
-    fields = table.schema()
-    return {field.metadata["sent_as"]: field.name for field in fields if "sent_as" in field.metadata}
+    added = [field for field in table.schema() if "sent_as" in field.metadata]
+    return {field.metadata["sent_as"]: field.name for field in added}
 
 
 def _column_for(name: str, taken: Collection[str]) -> str:
@@ -42,21 +49,15 @@ def _column_for(name: str, taken: Collection[str]) -> str:
     return f"sent_{readable}_{hashlib.sha256(name.encode()).hexdigest()[:8]}"
 
 
-def _widen(table: AppendTable, named: DataFrame) -> dict[str, str]:
-    """Add a column for each new entry in the arrays `names`, and return all added columns.
+def _widen(table: AppendTable, names: Iterable[str]) -> dict[str, str]:
+    """Add a column for each of the `names` that is new, and return all added columns.
 
     New columns hold text, so a later cell of another type is never lost.
     """
     added = added_columns(table)
-    new_names = (
-        named.select(F.explode("names").alias("name"))
-        .where(~F.col("name").isin("", *ORDER_COLUMNS, *added))
-        .distinct()
-        .orderBy("name")
-        .limit(MAX_ADDED_COLUMNS - len(added))
-    )
-    taken, fields = {"batch", *map(str.lower, table.schema().names)}, []
-    for (name,) in new_names.collect():
+    new_names = sorted(set(names) - {"", *ORDER_COLUMNS, *added})
+    taken, fields = {*_RESERVED, *map(str.lower, table.schema().names)}, []
+    for name in new_names[: MAX_ADDED_COLUMNS - len(added)]:
         added[name] = _column_for(name, taken)
         taken.add(added[name].lower())
         fields.append(StructField(added[name], StringType(), metadata={"sent_as": name}))
@@ -65,17 +66,57 @@ def _widen(table: AppendTable, named: DataFrame) -> dict[str, str]:
     return added
 
 
-def _land_csv(table: AppendTable, lines: DataFrame, store: Callable[[DataFrame], None]) -> None:
-    with cached(lines), cached(order_files.csv_headers(lines)) as headers:
-        store(order_files.csv_rows(lines, headers, _widen(table, headers)))
+def _candidates(named: DataFrame) -> list[str]:
+    """The distinct entries of the arrays `names`, as far as a table could have room for them."""
+    names = named.select(F.explode("names").alias("name"))
+    further = names.where(~F.col("name").isin("", *ORDER_COLUMNS)).distinct()
+    return [row.name for row in further.orderBy("name").take(MAX_ADDED_COLUMNS)]
+
 
+@contextmanager
+def _csv_rows(table: AppendTable, _source: FileSource, lines: DataFrame) -> Iterator[DataFrame]:
+    with (
+        cached(order_files.placed_lines(lines)) as placed,
+        cached(order_files.csv_headers(placed)) as headers,
+    ):
+        yield order_files.csv_rows(placed, headers, _widen(table, _candidates(headers)))
 
-def _land_json(table: AppendTable, lines: DataFrame, store: Callable[[DataFrame], None]) -> None:
+
+@contextmanager
+def _json_rows(table: AppendTable, _source: FileSource, lines: DataFrame) -> Iterator[DataFrame]:
     with cached(order_files.json_objects(lines)) as objects:
-        store(order_files.json_rows(objects, _widen(table, objects)))
+        yield order_files.json_rows(objects, _widen(table, _candidates(objects)))
+
 
+@contextmanager
+def _typed_rows(table: AppendTable, source: FileSource, files: DataFrame) -> Iterator[DataFrame]:
+    # `path_stream` bounds the files of a batch. Their names must not be taken for patterns.
+    paths = sorted(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in files.collect())
+    file_path = path_below(table.spark, source.folder)
+    yield union_all(
+        order_files.typed_rows(records, file_path, _widen(table, records.columns))
+        for records in _agreeing_groups(table.spark, source.file_format, paths)
+    )
+
+
+def _agreeing_groups(spark: SparkSession, file_format: str, paths: Sequence[str]) -> list[DataFrame]:
+    """Read files in as few groups as it takes for all in a group to agree on their types."""
+    try:
+        return [spark.read.load(list(paths), file_format, mergeSchema=True)]
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    halves = paths[: len(paths) // 2], paths[len(paths) // 2 :]
+    return [group for half in halves for group in _agreeing_groups(spark, file_format, half)]
 
-_FORMATS = {"csv": _land_csv, "json": _land_json}
+
+# For each format: how its folder is followed, and how a batch of that stream becomes rows.
+_FORMATS = {
+    "csv": (line_stream, _csv_rows),
+    "json": (line_stream, _json_rows),
+    "parquet": (path_stream, _typed_rows),
+    "orc": (path_stream, _typed_rows),
+}
 
 
 def land_files(
@@ -84,20 +125,19 @@ def land_files(
     every: timedelta | None = None,
     clock: Callable[[], datetime] = now,
 ) -> StreamingQuery:
-    """Append every line of every new file of `source` to its Bronze table."""
+    """Append every record of every new file of `source` to its Bronze table."""
     if source.file_format not in _FORMATS:
         raise ValueError(f"file format {source.file_format!r} is none of {sorted(_FORMATS)}")
-    table = warehouse.table(source.table)
+    follow, rows_of = _FORMATS[source.file_format]
+    table = warehouse.table(source.table, like="bronze_files")
     table.create()
 
-    def land(lines: DataFrame, batch: str) -> None:
-        def store(rows: DataFrame) -> None:
-            table.append(with_lineage(rows, "cloud_files", clock()), batch)
-
-        if not table.holds(batch):
-            _FORMATS[source.file_format](table, lines, store)
+    def land(arrived: DataFrame, batch: str) -> None:
+        if not (table.holds(batch) or arrived.isEmpty()):
+            with rows_of(table, source, arrived) as rows:
+                table.append(with_lineage(rows, "cloud_files", clock()), batch)
 
-    stream = line_stream(warehouse.spark, source.folder)
+    stream = follow(warehouse.spark, source.folder)
     return run_stream(warehouse, f"land_{source.table}", stream, land, every)
 
 

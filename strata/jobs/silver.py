@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from strata.jobs import marks, quarantine
 from strata.jobs.marks import Batch
 from strata.jobs.writes import not_yet_stored, rewrite
-from strata.operators.history import closed, rolled_back
-from strata.operators.union import union_labelled
+from strata.operators.history import changed_after, rolled_back
+from strata.operators.skew import lookup
+from strata.operators.union import union_all, union_labelled
 from strata.plans import orders, versions
+from strata.plans.messages import POSITION
 from strata.session import cached, side_by_side
 from strata.sources.tables import VersionedTable
 from strata.sources.warehouse import Warehouse, batch_name
@@ -69,9 +71,8 @@ def merge_unread(
 
 def _merge_topic(warehouse: Warehouse, rows: DataFrame, run_time: datetime) -> None:
     """Merge rows of the topic, whose positions tell which of two rows is the newer."""
-    with cached(orders.winners(rows, "load_id")) as winning:
-        history = warehouse.table("silver_orders")
-        _open_and_close(history, history.read(), winning, run_time)
+    with cached(orders.winners(rows, "load_id").drop(*POSITION)) as winning:
+        _open_and_close(warehouse.table("silver_orders"), winning, run_time)
 
 
 def _merge_feeds(warehouse: Warehouse, rows: DataFrame, run_time: datetime) -> None:
@@ -81,26 +82,38 @@ def _merge_feeds(warehouse: Warehouse, rows: DataFrame, run_time: datetime) -> N
     current, and goes to `late_orders`.
     """
     history, late = warehouse.table("silver_orders"), warehouse.table("late_orders")
-    stored = history.read()
-    known = stored.groupBy(*orders.KEY).agg(F.max("order_timestamp").alias("known_until"))
-    is_late = F.coalesce(F.col("ingestion_time") < F.col("known_until"), F.lit(False))
-    winning = orders.winners(rows, "load_id", "source_table", precedence=orders.BY_VALUE)
-    with cached(winning.join(known, list(orders.KEY), "left")) as dated:
-        late.append(not_yet_stored(late, dated.where(is_late).select(*late.schema().names)))
-        _open_and_close(history, stored, dated.where(~is_late), run_time)
-
-
-def _open_and_close(
-    history: VersionedTable, stored: DataFrame, winning: DataFrame, run_time: datetime
-) -> None:
+    key = list(orders.KEY)
+    newest = orders.winners(rows, "load_id", "source_table", precedence=orders.BY_VALUE)
+    with cached(newest) as winning, cached(_overtaken(history.read(), winning)) as overtaken:
+        too_old = winning.join(overtaken, key, "semi").select(*late.schema().names)
+        late.append(not_yet_stored(late, too_old))
+        _open_and_close(history, winning.join(overtaken, key, "anti"), run_time)
+
+
+def _overtaken(stored: DataFrame, winning: DataFrame) -> DataFrame:
+    """The keys for which Silver has already seen a row that was landed after the winning one."""
+    known = stored.select(*orders.KEY, "order_timestamp")
+    met = lookup(known, winning.select(*orders.KEY, "ingestion_time"), orders.KEY, "inner")
+    return met.where("order_timestamp > ingestion_time").select(*orders.KEY).distinct()
+
+
+def _open_and_close(history: VersionedTable, winning: DataFrame, run_time: datetime) -> None:
     """Close outdated versions and open their replacements in one write of the days they touch."""
+    if history.is_blank():
+        history.replace(orders.new_versions(winning, run_time))
+        return
+    stored = history.read().drop("order_key")
     with cached(orders.VERSIONS.confront(stored, winning)) as confronted:
-        outdated = confronted.where("outdated").drop("outdated")
-        ended = closed(outdated, run_time).withColumn("processing_time", F.lit(run_time))
-        begun = orders.new_versions(orders.VERSIONS.unconfirmed(winning, confronted), run_time)
-        changes = ended.unionByName(begun)
-        untouched = stored.join(outdated, [*orders.KEY, "valid_from", "is_current"], "left_anti")
-        rewrite(history, untouched.unionByName(changes), changes)
+        kept = orders.VERSIONS.close(stored, confronted, run_time)
+        added = orders.new_versions(orders.VERSIONS.unconfirmed(winning, confronted), run_time)
+        content = _restamped(kept, "just_closed", run_time).unionByName(added)
+        rewrite(history, content, changed=union_all([added, confronted.where("outdated")]))
+
+
+def _restamped(rows: DataFrame, flag: str, run_time: datetime) -> DataFrame:
+    """Trade the column `flag` for `run_time` as the processing time of the flagged rows."""
+    stamp = F.when(F.col(flag), F.lit(run_time)).otherwise(F.col("processing_time"))
+    return rows.withColumn("processing_time", stamp).drop(flag)
 
 
 def reprocess(warehouse: Warehouse, run_time: datetime, feeds: Sequence[str] = TOPIC_ONLY) -> None:
@@ -117,10 +130,9 @@ def restore(warehouse: Warehouse, moment: datetime, run_time: datetime) -> int:
     stay where they are, so the loads that were undone are not merged again.
     """
     history = warehouse.table("silver_orders")
-    replaced = history.version()
-    stamp = F.when(F.col("reopened"), F.lit(run_time)).otherwise(F.col("processing_time"))
-    restored = rolled_back(history.read(replaced), moment).withColumn("processing_time", stamp)
-    history.replace(restored.drop("reopened"))
+    replaced, stored = history.version(), history.read()
+    restored = _restamped(rolled_back(stored, moment), "reopened", run_time)
+    rewrite(history, restored, changed=stored.where(changed_after(moment)))
     return replaced
 
 

@@ -1,6 +1,7 @@
 """Changing part of a versioned table in ways that are safe to repeat."""
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +11,20 @@ from strata.session import cached
 from strata.sources.tables import AppendTable, VersionedTable
 
 
-def not_yet_stored(table: VersionedTable, rows: DataFrame, among: Column | None = None) -> DataFrame:
+def not_yet_stored(
+    table: VersionedTable, rows: DataFrame, among: Column | None = None
+) -> DataFrame:
     """The `rows` that `table` does not hold, compared on their own columns.
 
-    `among` narrows the stored rows that could be equal, so that the others need not be read.
+    `among` narrows the stored rows that could be equal. Unless a run is being repeated there are
+    none, and nothing needs to be compared.
     """
     if table.is_blank():
         return rows
-    whole_row = F.struct(*rows.columns).alias("_row")
     stored = table.read() if among is None else table.read().where(among)
+    if stored.isEmpty():
+        return rows
+    whole_row = F.struct(*rows.columns).alias("_row")
     held = stored.select(whole_row).distinct()
     return lookup(rows.select(whole_row), held, ["_row"], "left_anti").select("_row.*")
 
@@ -38,20 +44,25 @@ def upsert(
     rows: DataFrame,
     touched: DataFrame | Sequence[str],
     batch: str | None = None,
+    from_day: date | None = None,
 ) -> None:
     """Give the touched keys exactly the rows that `rows` has for them, which may be none.
 
     `touched` holds each key once. Given as column names, it is the keys that occur in `rows`.
+    `from_day` promises that no earlier partition is affected, so that those need not be read.
     """
     if table.is_blank():
         table.replace(rows, batch)
         return
-    with cached(rows):
-        keys = touched if isinstance(touched, DataFrame) else rows.select(*touched).distinct()
-        stored = lookup(table.read(), keys.withColumn("_touched", F.lit(True)), keys.columns)
-        kept = stored.where(F.col("_touched").isNull()).drop("_touched")
-        replaced = stored.where("_touched").drop("_touched")
-        rewrite(table, kept.unionByName(rows), _differences(replaced, rows), batch)
+    stored = table.read()
+    if from_day is not None and table.version():
+        stored = stored.where(F.col(table.layout.partition_by) >= from_day)
+    with cached(table.with_derived(rows)) as new:
+        keys = touched if isinstance(touched, DataFrame) else new.select(*touched).distinct()
+        marked = lookup(stored, keys.withColumn("_touched", F.lit(True)), keys.columns)
+        kept = marked.where(F.col("_touched").isNull()).drop("_touched")
+        replaced = marked.where("_touched").drop("_touched")
+        rewrite(table, kept.unionByName(new), _differences(replaced, new), batch)
 
 
 def revise(
@@ -68,8 +79,12 @@ def revise(
     if table.is_blank():
         table.replace(derive(evidence.read()), batch)
         return
-    with cached(evidence.read_batch(batch).select(*keys).distinct()) as touched:
-        upsert(table, derive(lookup(evidence.read(), touched, keys, "left_semi")), touched, batch)
+    latest = evidence.read_batch(batch)
+    with (
+        cached(latest.select(*keys).distinct()) as touched,
+        cached(lookup(evidence.read_without(batch), touched, keys, "left_semi")) as earlier,
+    ):
+        upsert(table, derive(earlier.unionByName(latest)), touched, batch)
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.names import column_named
 from strata.functions.times import whole_seconds_between
 
 TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -98,7 +99,7 @@ def obstacle(check: Check, schema: T.StructType) -> str | None:
 
 def _result(check: Check, now: datetime) -> Column:
     in_scope = F.col("is_current") if check.current_only else F.lit(True)
-    value = F.when(in_scope, F.col(f"`{check.column_name.replace('`', '``')}`"))
+    value = F.when(in_scope, column_named(check.column_name))
     rows = F.count_if(in_scope)
     gauge = KINDS[check.check_kind].gauge(check, value, rows, now)
     measured = F.when(rows > 0, gauge.measured.cast("double"))

@@ -9,37 +9,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Set this to a number of rows to make every key of that size hot, whatever its share.
 HOT_KEY_ROWS_SETTING = "spark.strata.hotKeyRows"
 
-_DEFAULT_HOT_KEY_ROWS = 20_000
+_LEAST_HOT_KEY_ROWS = 20_000
 _SAMPLED_ROWS_OF_A_HOT_KEY = 50
 # A key that is not among this many largest holds less than 0.01% of the rows.
 _MAX_HOT_KEYS = 10_000
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows from which a key counts as hot."""
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+def _hot_from(spark: SparkSession) -> tuple[int, float]:
+    """The number of rows, and the share of all rows, that a key needs to be hot."""
+    chosen = spark.conf.get(HOT_KEY_ROWS_SETTING, None)
+    if chosen:
+        return int(chosen), 0.0
+    half_a_task = 0.5 / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _LEAST_HOT_KEY_ROWS, half_a_task
 
 
 def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition on `keys` that holds for the hot keys of `rows`; None if there are none."""
-    limit = hot_key_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / limit)
+    """A condition on `keys` that holds for the hot keys of `rows`; None if there are none.
+
+    A key is hot if it alone would fill half of a shuffle partition.
+    """
+    least_rows, least_share = _hot_from(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / least_rows)
     digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    hot = (
+    sizes = dict(
         rows.select(*keys)
         .sample(fraction, seed=1)
-        .groupBy(F.expr(digest).alias("digest"))
+        .selectExpr(f"{digest} AS digest")
+        .rollup("digest")
         .count()
-        .where(F.col("count") >= limit * fraction)
+        .where(F.col("count") >= least_rows * fraction)
         .orderBy(F.desc("count"))
-        .limit(_MAX_HOT_KEYS)
-        .collect()
+        .take(_MAX_HOT_KEYS + 1)
     )
-    if not hot:
-        return None
-    return F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in hot)})")
+    sampled = sizes.pop(None, 0)
+    hot = [f"{value}L" for value, size in sizes.items() if size >= sampled * least_share]
+    return F.expr(f"{digest} IN ({', '.join(hot)})") if hot else None
 
 
 def lookup(
@@ -57,9 +65,19 @@ def lookup(
     `row_count` saves the sample where no key can be hot.
     """
     on = list(keys)
-    too_few = row_count is not None and row_count < hot_key_rows(rows.sparkSession)
+    least_rows, _ = _hot_from(rows.sparkSession)
+    too_few = row_count is not None and row_count < least_rows
     hot = None if too_few else hot_key_condition(rows, on)
     if hot is None:
         return rows.join(table, on, how)
-    spread = rows.where(hot).join(F.broadcast(table.where(hot)), on, how)
-    return rows.where(~hot).join(table, on, how).unionByName(spread)
+    in_place = rows.where(hot).join(F.broadcast(table.where(hot)), on, how)
+    return rows.where(~hot).join(table, on, how).unionByName(in_place)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a scan out to all cores if its files have too few splits to occupy them.
+
+    This is for rows that are small on disk and costly to parse. A large table is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.money import sum_or_zero
 from strata.functions.times import lenient_date, minutes_between
+from strata.operators.gaps import missing_runs
 from strata.operators.latest import earliest_per_key
 from strata.operators.series import hourly_counts
 from strata.operators.timeline import Timeline, previous
@@ -16,8 +17,6 @@ from strata.plans import orders
 from strata.plans.messages import POSITION
 from strata.sources.catalog import ORDER_COLUMNS
 
-_OFFSETS_PER_SLICE = 1 << 16
-
 
 def ingestion_metrics(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """What each table holds, even an empty one: rows, orders, their dates and the last load."""
@@ -67,28 +66,21 @@ def distinct_api_records(api_rows: DataFrame) -> DataFrame:
 
 def offset_findings(topic_rows: DataFrame) -> DataFrame:
     """Runs of offsets that never reached Bronze, and offsets that reached it more than once."""
-    offset, before, copies = F.col("kafka_offset"), F.col("before"), F.col("count")
+    offset = F.col("kafka_offset")
 
-    def finding(name: str, first: Column, last: Column, messages: Column) -> Column:
-        return F.struct(
+    def findings(rows: DataFrame, name: str, first: Column, last: Column, count: Column) -> DataFrame:
+        return rows.select(
+            "kafka_partition",
             first.alias("first_offset"),
             last.alias("last_offset"),
             F.lit(name).alias("finding"),
-            messages.alias("message_count"),
+            count.alias("message_count"),
         )
 
-    gap = finding("gap", before + 1, offset - 1, offset - before - 1)
-    repeat = finding("repeat", offset, offset, copies - 1)
-    landed = topic_rows.groupBy(*POSITION).count()
-    block = offset - F.pmod(offset, F.lit(_OFFSETS_PER_SLICE))
-    return (
-        Timeline.in_slices(landed, ["kafka_partition"], ["kafka_offset"], block)
-        .look(before=previous(offset))
-        .where((offset > before + 1) | (copies > 1))
-        .rows()
-        .select("kafka_partition", F.inline(F.array(gap, repeat)))
-        .where(F.col("message_count") > 0)
-    )
+    gaps = missing_runs(topic_rows, ["kafka_partition"], "kafka_offset")
+    repeats = topic_rows.groupBy(*POSITION).count().where(F.col("count") > 1)
+    lost = findings(gaps, "gap", gaps["first"], gaps["last"], gaps["last"] - gaps["first"] + 1)
+    return lost.unionByName(findings(repeats, "repeat", offset, offset, F.col("count") - 1))
 
 
 def stale_periods(rows: DataFrame, limit: timedelta) -> DataFrame:

@@ -13,6 +13,7 @@ from strata.functions.money import (
     from_cents,
     mean_amount,
     percent_change,
+    to_cents,
     total_amount,
     two_decimals,
 )
@@ -28,7 +29,7 @@ CALENDAR_DAYS = 1825
 
 def daily(current: DataFrame) -> DataFrame:
     """Orders, customers, revenue and order values per order date; undated orders form one row."""
-    cents = F.col("cents")
+    cents, finite = F.col("cents"), F.when(F.col("cents").isNotNull(), F.col("amount"))
     return current.groupBy("order_date").agg(
         F.date_format("order_date", "yyyyMMdd").alias("order_day_key"),
         F.count("*").alias("total_orders"),
@@ -37,8 +38,8 @@ def daily(current: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("unique_customers"),
         total_amount(F.col("revenue_cents")).alias("total_revenue"),
         mean_amount(cents).alias("avg_order_value"),
-        from_cents(F.min(cents)).alias("min_order_value"),
-        from_cents(F.max(cents)).alias("max_order_value"),
+        from_cents(to_cents(F.min(finite))).alias("min_order_value"),
+        from_cents(to_cents(F.max(finite))).alias("max_order_value"),
     )
 
 

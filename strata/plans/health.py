@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strata.functions.names import column_named
 from strata.functions.times import minutes_between, whole_seconds_between
 from strata.operators.checks import TIME_TYPES
 from strata.operators.union import union_labelled
@@ -36,7 +37,7 @@ def freshness(rows: DataFrame, limits: Sequence[FreshnessLimit], now: datetime)
     """Each limit on one table judged as FRESH, STALE or EMPTY, from a single scan."""
 
     def result(limit: FreshnessLimit) -> Column:
-        newest = F.max(f"`{limit.timestamp_column}`").cast("timestamp")
+        newest = F.max(column_named(limit.timestamp_column)).cast("timestamp")
         age = whole_seconds_between(newest, F.lit(now)) / 60
         status = F.when(age.isNull(), "EMPTY").when(age > limit.max_age_minutes, "STALE")
         return F.struct(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.json_text import json_type, parse_object, parse_value, utf8_text
+from strata.functions.json_text import is_object, json_type, parse_object, parse_value, utf8_text
 from strata.sources.catalog import ORDER_COLUMNS, SENT_ORDER
 
 POSITION = ("kafka_partition", "kafka_offset")
@@ -35,10 +35,6 @@ def _with_document(messages: DataFrame) -> DataFrame:
     return messages.withColumn("document", F.explode(F.array(document)))
 
 
-def _fields() -> Column:
-    return F.col("document").try_cast("map<string,variant>")
-
-
 def dead_letters(messages: DataFrame) -> DataFrame:
     """The messages that landing turns wholly or partly into nulls, with `fault` and payload."""
 
@@ -50,7 +46,7 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     fault = (
         F.when(F.zeroifnull(F.length("payload")) == 0, "no_payload")
         .when(F.col("document").isNull(), "malformed")
-        .when(_fields().isNull(), "not_object")
+        .when(~is_object(F.col("document")), "not_object")
         .when(mistyped != "", "wrong_type")
     )
     return (
@@ -68,9 +64,10 @@ def schema_drift(messages: DataFrame) -> DataFrame:
         for name, expected in PAYLOAD_FIELDS.items()
         for kind in (expected, "null")
     ]
+    fields = F.col("document").try_cast("map<string,variant>")
     return (
         _with_document(messages)
-        .select("broker_time", F.explode(_fields()).alias("field_name", "value"))
+        .select("broker_time", F.explode(fields).alias("field_name", "value"))
         .groupBy("field_name", json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("message_count"),

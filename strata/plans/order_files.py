@@ -1,61 +1,85 @@
-"""Turning the lines of order files into Bronze rows, without dropping what does not fit."""
+"""Turning the content of order files into Bronze rows, without dropping what does not fit.
 
-from collections.abc import Mapping
+In all formats, `added` maps the further names that files bring to the columns that hold them.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, NumericType
 
 from strata.functions import csv_text, json_text
+from strata.functions.names import column_named
+from strata.operators.skew import lookup
 from strata.sources.catalog import ORDER_COLUMNS, SENT_ORDER
 
-_CELL_KINDS = ("integer", "decimal", "boolean", "date", "text")
 
+def _columns_by_name(added: Mapping[str, str]) -> dict[str, str]:
+    return {name: name for name in ORDER_COLUMNS} | dict(added)
 
-def csv_headers(lines: DataFrame) -> DataFrame:
-    """The first line of each file, as `header`, and the column `names` in it."""
-    # Lines of one block are read in order, so the id gives their order within the block.
-    placed = lines.withColumn("place", F.struct("block", F.monotonically_increasing_id()))
-    first = placed.groupBy("file_path").agg(F.min_by("line", "place").alias("header"))
-    return first.withColumn("names", csv_text.cells_of(F.col("header")))
 
+def _rescued(**misfits: Column) -> Column:
+    """The `misfits` that are not null as a JSON object; null if there are none."""
+    as_json = F.to_json(F.struct(*(value.alias(name) for name, value in misfits.items())))
+    found = sum(value.isNotNull().cast("int") for value in misfits.values())
+    return F.when(found > 0, as_json).alias("rescued_data")
 
-def csv_rows(lines: DataFrame, headers: DataFrame, added: Mapping[str, str]) -> DataFrame:
-    """One row per line after the header. `added` maps further header names to their columns.
 
-    An amount that is no number, and cells beyond the header, go to `rescued_data`. Cells under a
-    name that has no column go to `extra_fields`.
-    """
-    names, cells = F.col("names"), F.col("cells")
-    named = lines.join(headers, "file_path").select("file_path", "header", "names", "line")
-    is_header = F.col("line") == F.col("header")
-    # Only the first line is the header; a later line with the same text is a row.
-    echoes = named.where(is_header).exceptAll(headers.withColumn("line", F.col("header")))
-    body = named.where(~is_header).unionByName(echoes)
-
-    columns = {name: name for name in ORDER_COLUMNS} | dict(added)
-    values = {column: csv_text.cell_named(names, cells, name) for name, column in columns.items()}
-    amount = csv_text.decimal_number(values["amount"])
-    unfit_amount = F.when(amount.isNull(), values["amount"])
-    surplus = F.when(F.size(cells) > F.size(names), F.slice(cells, F.size(names) + 1, F.size(cells)))
-    rescued = F.to_json(F.struct(unfit_amount.alias("amount"), surplus.alias("surplus_cells")))
-    return body.withColumn("cells", csv_text.cells_of(F.col("line"))).select(
-        "file_path",
-        *(value.alias(column) for column, value in (values | {"amount": amount}).items()),
-        F.when(unfit_amount.isNotNull() | surplus.isNotNull(), rescued).alias("rescued_data"),
-        _unclaimed_cells(names, cells, list(columns)).alias("extra_fields"),
+def placed_lines(lines: DataFrame) -> DataFrame:
+    """The lines of a `line_stream` batch with a `place` that orders them within their file."""
+    # A block is read in order by one task, so a retried task gives its lines the same ids.
+    place = F.struct("block", F.monotonically_increasing_id().alias("line_id"))
+    return lines.select("file_path", "line", place.alias("place"))
+
+
+def csv_headers(placed: DataFrame) -> DataFrame:
+    """For each file, the column `names` in its first line and that line's `header_place`."""
+    first = placed.groupBy("file_path").agg(F.min(F.struct("place", "line")).alias("first"))
+    names = csv_text.cells_of(F.col("first.line"))
+    return first.select("file_path", F.col("first.place").alias("header_place"), names.alias("names"))
+
+
+def _reading_guides(headers: DataFrame, known: Sequence[str]) -> DataFrame:
+    """Once per file: its `width`, the `indexes` of the known names, and its `unclaimed` cells."""
+    names = F.col("names")
+    indexes = F.transform(F.lit(known), lambda name: F.array_position(names, name).cast("int") - 1)
+    unclaimed = F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(names) - 1), indexes),
+        lambda at: F.struct(at.alias("index"), F.concat_ws(":", at + 1, names[at]).alias("label")),
     )
+    guides = {"width": F.size(names), "indexes": indexes, "unclaimed": unclaimed}
+    return headers.withColumns(guides).drop("names")
 
 
-def _unclaimed_cells(names: Column, cells: Column, known: list[str]) -> Column:
-    """The cells under unknown, empty or repeated header names, keyed by `position:name`."""
-    claimed = F.transform(F.lit(known), lambda name: F.array_position(names, name).cast("int"))
-    unclaimed = F.array_except(F.sequence(F.lit(1), F.size(names)), claimed)
-    entries = F.transform(
-        unclaimed,
-        lambda at: F.struct(F.concat_ws(":", at, F.get(names, at - 1)), F.get(cells, at - 1)),
+def csv_rows(placed: DataFrame, headers: DataFrame, added: Mapping[str, str]) -> DataFrame:
+    """One row per line after the header.
+
+    An amount that is no number, and cells beyond the header, go to `rescued_data`. Cells under an
+    empty or repeated name, or one that has no column, go to `extra_fields` as `position:name`.
+    """
+    columns = _columns_by_name(added)
+    cells, width = F.col("cells"), F.col("width")
+    values = {
+        column: csv_text.cell_at(cells, F.col("indexes")[number])
+        for number, column in enumerate(columns.values())
+    }
+    surplus = F.when(F.size(cells) > width, F.slice(cells, width + 1, F.size(cells)))
+    unfit_amount = F.when(F.col("amount").isNull(), values["amount"])
+    extra = F.transform("unclaimed", lambda it: F.struct(it["label"], F.get(cells, it["index"])))
+    return (
+        lookup(placed, _reading_guides(headers, list(columns)), ["file_path"], "inner")
+        .where(F.col("place") != F.col("header_place"))
+        .withColumn("cells", csv_text.cells_of(F.col("line")))
+        .withColumn("amount", csv_text.decimal_number(values.pop("amount")))
+        .select(
+            "file_path",
+            "amount",
+            *(value.alias(column) for column, value in values.items()),
+            _rescued(amount=unfit_amount, surplus_cells=surplus),
+            F.when(F.size("unclaimed") > 0, F.map_from_entries(extra)).alias("extra_fields"),
+        )
     )
-    has_unclaimed = F.size(F.array_intersect(names, F.lit(known))) < F.size(names)
-    return F.when(has_unclaimed, F.map_from_entries(entries))
 
 
 def json_objects(lines: DataFrame) -> DataFrame:
@@ -69,7 +93,7 @@ def json_objects(lines: DataFrame) -> DataFrame:
 
 
 def json_rows(objects: DataFrame, added: Mapping[str, str]) -> DataFrame:
-    """One row per line. `added` maps further field names to their columns.
+    """One row per line.
 
     The text of a line that is no JSON object, and an amount that is no number, go to
     `rescued_data`.
@@ -79,50 +103,39 @@ def json_rows(objects: DataFrame, added: Mapping[str, str]) -> DataFrame:
         named = F.filter("fields", lambda field: field["key"] == name)
         return F.try_element_at(named, F.lit(-1))["value"]
 
-    malformed = F.when(F.col("order").isNull(), F.col("line"))
-    unfit_amount = F.when(F.col("order.amount").isNull(), text_of("amount"))
-    rescued = F.to_json(F.struct(unfit_amount.alias("amount"), malformed.alias("line")))
     return objects.select(
         "file_path",
         *(f"order.{name}" for name in ORDER_COLUMNS),
         *(text_of(name).alias(column) for name, column in added.items()),
-        F.when(malformed.isNotNull() | unfit_amount.isNotNull(), rescued).alias("rescued_data"),
-        json_text.other_fields(F.col("fields"), [*ORDER_COLUMNS, *added]).alias("extra_fields"),
+        _rescued(
+            amount=F.when(F.col("order.amount").isNull(), text_of("amount")),
+            line=F.when(F.col("order").isNull(), F.col("line")),
+        ),
+        json_text.other_fields(F.col("fields"), _columns_by_name(added)).alias("extra_fields"),
     )
 
 
-def inferred_columns(files: DataFrame) -> DataFrame:
-    """Each column that the archived CSV `files` name, with its type and the evidence for it."""
-    lines = F.col("lines")
-    names = F.explode(F.array(csv_text.cells_of(F.get(lines, 0))))
-    # The header yields each of its names once, without a cell, and so counts the file.
-    is_header = F.col("line_no") == 0
-    pairs = F.arrays_zip(
-        F.when(is_header, F.array_distinct("names")).otherwise(F.col("names")).alias("column_name"),
-        F.when(is_header, F.array()).otherwise(csv_text.cells_of(F.col("line"))).alias("cell"),
-    )
-    kind = F.when(is_header, "file").when(F.col("cell") != "", csv_text.cell_kind(F.col("cell")))
-    evidence = (
-        files.select(csv_text.lines_of(F.col("content")).alias("lines"))
-        .withColumn("names", names)
-        .select("names", F.posexplode(lines).alias("line_no", "line"))
-        .select("line_no", F.inline(pairs))
-        .where(F.col("column_name") != "")
-        .select("column_name", kind.alias("kind"))
-        .groupBy("column_name")
-        .agg(
-            F.count_if(F.col("kind") == "file").alias("file_count"),
-            *(F.count_if(F.col("kind") == name).alias(f"{name}_cells") for name in _CELL_KINDS),
-        )
-    )
-    cells = {name: F.col(f"{name}_cells") for name in _CELL_KINDS}
-    total = sum(cells.values())
-    inferred = (
-        F.when(total == 0, "string")
-        .when(cells["integer"] == total, "bigint")
-        .when(cells["integer"] + cells["decimal"] == total, "double")
-        .when(cells["boolean"] == total, "boolean")
-        .when(cells["date"] == total, "date")
-        .otherwise("string")
+def typed_rows(records: DataFrame, file_path: Column, added: Mapping[str, str]) -> DataFrame:
+    """One row per record of files that declare their own columns, such as Parquet.
+
+    Values become text, nested ones JSON. An amount that is no number goes to `rescued_data`.
+    """
+    types = {field.name: field.dataType for field in records.schema}
+
+    def text_of(name: str) -> Column:
+        if name not in types:
+            return F.lit(None).cast("string")
+        value = column_named(name)
+        return value.cast("string") if isinstance(types[name], AtomicType) else F.to_json(value)
+
+    columns = _columns_by_name(added)
+    is_numeric = isinstance(types.get("amount"), NumericType)
+    amount = F.col("amount") if is_numeric else csv_text.decimal_number(text_of("amount"))
+    extra = [part for name in types if name not in columns for part in (F.lit(name), text_of(name))]
+    return records.select(
+        file_path.alias("file_path"),
+        amount.cast("double").alias("amount"),
+        *(text_of(name).alias(column) for name, column in columns.items() if name != "amount"),
+        _rescued(amount=F.when(amount.isNull(), text_of("amount"))),
+        (F.create_map(*extra) if extra else F.lit(None)).alias("extra_fields"),
     )
-    return evidence.withColumn("inferred_type", inferred)

@@ -48,11 +48,6 @@ def event_time() -> Column:
     return F.coalesce(zoned_time(F.col("produced_at")), F.col("ingestion_time"))
 
 
-def order_key() -> Column:
-    """The surrogate key of an order, stable across versions and runs."""
-    return F.md5(F.concat_ws("|", *KEY))
-
-
 def with_clean_ids(rows: DataFrame) -> DataFrame:
     """`rows` with both key columns cleaned."""
     return rows.withColumns({name: clean_id(name) for name in KEY})
@@ -86,10 +81,10 @@ def verdict() -> Column:
     return validation.first_broken(rules())
 
 
-def cleaned(rows: DataFrame) -> DataFrame:
-    """Bronze rows with cleaned ids and status, and `order_date` as a date."""
-    as_date = strict_date(F.col("order_date"))
-    return with_clean_ids(rows).withColumns({"status": clean_status(), "order_date": as_date})
+def cleaned(valid: DataFrame) -> DataFrame:
+    """Valid Bronze rows with cleaned ids and status, and `order_date` as a date."""
+    as_date = F.col("order_date").try_cast("date")
+    return with_clean_ids(valid).withColumns({"status": clean_status(), "order_date": as_date})
 
 
 def split(rows: DataFrame) -> validation.Verdicts:
@@ -131,7 +126,6 @@ def new_versions(winning: DataFrame, run_time: datetime) -> DataFrame:
         *KEY,
         *STATE,
         F.col("ingestion_time").alias("order_timestamp"),
-        order_key().alias("order_key"),
         F.lit(run_time).alias("processing_time"),
         "load_id",
     )

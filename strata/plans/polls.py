@@ -65,7 +65,7 @@ def sent_orders(polls: DataFrame) -> DataFrame:
             F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx").alias("api_fetched_at"),
             F.posexplode(F.from_json(envelope, "data array<string>")["data"]).alias("n", "record"),
         )
-        .withColumn("order", json_text.parse_object(record, SENT_ORDER))
+        .withColumn("order", json_text.declared_fields(record, SENT_ORDER))
         .select(
             "poll_id",
             (F.col("n") + 1).alias("record_no"),

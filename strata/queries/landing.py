@@ -10,7 +10,7 @@ from strata.functions.times import now, utc
 from strata.jobs import api_landing, file_landing, topic_landing
 from strata.jobs.failures import conclude
 from strata.operators.union import union_all
-from strata.plans import messages, order_files, polls
+from strata.plans import file_schema, messages, polls
 from strata.plans.messages import POSITION
 from strata.queries.snapshot import Snapshot
 from strata.session import concurrently, scratch_path
@@ -103,7 +103,7 @@ def land_api_orders(spark: SparkSession, folder: str, *, strict: bool = False) -
     """Land the orders in all successful API answers, and log the endpoints with failed polls."""
     snapshot = Snapshot(spark, folder)
     warehouse = snapshot.warehouse()
-    report = api_landing.land_responses(warehouse, snapshot.table("api_responses"), now())
+    report = api_landing.land_responses(warehouse, snapshot.responses(), now())
     conclude(report.failures(), strict)
     origin = ("api_source", "api_fetched_at", "load_id", "source_system")
     return warehouse.read("bronze_api").select(
@@ -114,7 +114,7 @@ def land_api_orders(spark: SparkSession, folder: str, *, strict: bool = False) -
 def api_poll_outcomes(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
     """Tell failed polls from empty and productive ones. With `strict`, any failed poll raises."""
     snapshot = Snapshot(spark, folder)
-    judged = polls.judged(snapshot.table("api_responses"))
+    judged = polls.judged(snapshot.responses())
     report = api_landing.record_outcomes(snapshot.warehouse(), judged, now())
     conclude(report.failures(), strict)
     return polls.with_endpoint_verdict(report.outcomes)
@@ -192,4 +192,4 @@ def land_file_sources(
 
 def file_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     """The columns and types of the CSV feed, inferred from every cell of every file."""
-    return order_files.inferred_columns(Snapshot(spark, folder).files("csv"))
+    return file_schema.inferred_columns(Snapshot(spark, folder).files("csv"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.times import utc
-from strata.plans.orders import order_key
+from strata.operators.skew import spread
 from strata.session import configure, scratch_path
 from strata.sources.catalog import APPENDED, FEEDS, VERSIONED
 from strata.sources.streams import parquet_stream
@@ -33,11 +33,7 @@ class Snapshot:
 
     def table(self, name: str) -> DataFrame:
         """A table with the columns that the catalog declares; those it lacks are null."""
-        rows = self.spark.read.schema((APPENDED | VERSIONED)[name].columns).parquet(self.path(name))
-        if name == "silver_orders":
-            # Exports leave out the surrogate key, since it follows from the ids.
-            return rows.withColumn("order_key", order_key())
-        return rows
+        return self.spark.read.schema((APPENDED | VERSIONED)[name].columns).parquet(self.path(name))
 
     def history(self) -> DataFrame:
         """All versions in Silver."""
@@ -49,7 +45,11 @@ class Snapshot:
 
     def files(self, file_format: str) -> DataFrame:
         """The archived landing files of one format."""
-        return self.table("landing_files").where(F.col("file_format") == file_format)
+        return spread(self.table("landing_files").where(F.col("file_format") == file_format))
+
+    def responses(self) -> DataFrame:
+        """The recorded answers of the order endpoints."""
+        return spread(self.table("api_responses"))
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream."""

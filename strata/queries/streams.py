@@ -38,7 +38,7 @@ def stream_silver_history(
 
 def stream_gold_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Keep daily figures live, taking back an order's earlier contribution when it changes."""
-    return _drained(spark, folder, daily.maintain_daily).read("live_daily")
+    return _drained(spark, folder, daily.maintain_daily).read("live_daily").drop("revenue_cents")
 
 
 def stream_dedupe(spark: SparkSession, folder: str) -> DataFrame:

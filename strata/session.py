@@ -18,12 +18,21 @@ Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
 
+# Tuning that Spark accepts only when a session starts.
+_START_OPTIONS = {
+    # One run generates more than the default 100 classes, so every run would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every expression costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(
     app_name: str = "strata", master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a configured session. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(options or {}))
+    settings = _START_OPTIONS | dict(options or {})
+    builder = SparkSession.builder.appName(app_name).config(map=settings)
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
@@ -74,9 +83,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for a block. The lineage stays, so lost partitions are recomputed."""
+    """Cache `rows` for a block. The lineage stays, so lost partitions are recomputed.
+
+    The rows are computed at once. Spark then knows their size, and joins a small batch to a large
+    table without shuffling the table.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -23,6 +23,15 @@ _DAY_COUNTS = (
     "total_orders bigint, completed_orders bigint, failed_orders bigint, "
     "unique_customers bigint, total_revenue double"
 )
+_HOUR = (
+    "hour_timestamp timestamp, order_date date, order_hour int, order_count bigint, "
+    "total_revenue double, avg_order_value double"
+)
+_CUSTOMER = (
+    "user_id string, total_orders bigint, completed_orders bigint, total_spent double, "
+    "avg_completed_order_value double, first_order_date date, last_order_date date, "
+    "customer_lifetime_value double, order_frequency_days double, is_active boolean"
+)
 
 APPENDED = {
     # Recorded raw input
@@ -52,10 +61,11 @@ APPENDED = {
     # Silver
     "order_sightings": Layout(f"{_ORDER}, valid_from timestamp, {_ARRIVAL}"),
     # What the streams remember and pass on
-    "distinct_events": Layout(f"{SENT_ORDER}, produced_at string, {_ARRIVAL}"),
-    "order_ledger": Layout(
-        f"{_KEY}, order_date date, status string, cents {CENTS}, {_ARRIVAL}, weight int"
+    "distinct_events": Layout(
+        f"{SENT_ORDER}, produced_at string, {_ARRIVAL}, sent_date date",
+        derived={"sent_date": "try_cast(left(produced_at, 10) AS date)"},
     ),
+    "order_ledger": Layout(f"{_ORDER}, {_ARRIVAL}, weight int"),
     "pending_sightings": Layout(f"{_KEY}, ingestion_time timestamp, is_pending boolean"),
     "pending_clock": Layout("ingestion_time timestamp", is_summary=True),
     "feed_sightings": Layout(
@@ -110,6 +120,8 @@ VERSIONED = {
         f"{_ORDER}, order_timestamp timestamp, order_key string, {_VALIDITY}, "
         "processing_time timestamp, load_id string",
         "order_date",
+        # The surrogate key of an order, stable across versions and runs.
+        derived={"order_key": "md5(concat_ws('|', order_id, user_id))"},
     ),
     "silver_marks": Layout(
         "source_table string, last_processed_time timestamp, updated_at timestamp",
@@ -126,7 +138,9 @@ VERSIONED = {
         f"source_table string, {_ORDER}, ingestion_time timestamp, load_id string"
     ),
     "order_history": Layout(
-        f"{_ORDER}, {_VALIDITY}, version_no int, start_date date", "start_date"
+        f"{_ORDER}, {_VALIDITY}, version_no int, start_date date",
+        "start_date",
+        derived={"start_date": "date(valid_from)"},
     ),
     # Gold
     "gold_daily": Layout(
@@ -135,18 +149,8 @@ VERSIONED = {
         "order_date",
         is_summary=True,
     ),
-    "gold_customers": Layout(
-        "user_id string, total_orders bigint, completed_orders bigint, total_spent double, "
-        "avg_completed_order_value double, first_order_date date, last_order_date date, "
-        "customer_lifetime_value double, order_frequency_days double, is_active boolean, "
-        "processing_timestamp timestamp"
-    ),
-    "gold_hourly": Layout(
-        "hour_timestamp timestamp, order_date date, order_hour int, order_count bigint, "
-        "total_revenue double, avg_order_value double, processing_timestamp timestamp",
-        "order_date",
-        is_summary=True,
-    ),
+    "gold_customers": Layout(f"{_CUSTOMER}, processing_timestamp timestamp"),
+    "gold_hourly": Layout(f"{_HOUR}, processing_timestamp timestamp", "order_date", is_summary=True),
     "date_dimension": Layout(
         "full_date date, date_key string, year int, month int, day int, day_of_week int, "
         "quarter int, week_of_year int, is_weekend boolean, month_name string, day_name string",
@@ -155,8 +159,18 @@ VERSIONED = {
     "customer_sketches": Layout(
         "order_date date, order_count bigint, customers binary", is_summary=True
     ),
+    # The BI views, stored for readers outside this library
+    "view_daily_orders": Layout(
+        f"full_date date, day_name string, is_weekend boolean, {_DAY_COUNTS}, "
+        "avg_order_value double",
+        is_summary=True,
+    ),
+    "view_ranked_customers": Layout(f"{_CUSTOMER}, customer_rank bigint"),
+    "view_hourly_trends": Layout(
+        f"{_HOUR}, prev_hour_count bigint, hour_over_hour_change_pct double", is_summary=True
+    ),
     # Kept up to date by streams
-    "live_daily": Layout(f"order_date date, {_DAY_COUNTS}", is_summary=True),
+    "live_daily": Layout(f"order_date date, {_DAY_COUNTS}, revenue_cents {CENTS}", is_summary=True),
     "live_hourly": Layout(
         "hour_timestamp timestamp, status string, update_count bigint, total_amount double",
         is_summary=True,
@@ -170,16 +184,19 @@ VERSIONED = {
         "user_id string, session_start timestamp, session_end timestamp, row_count bigint, "
         "completed_rows bigint, end_date date",
         "end_date",
+        derived={"end_date": "date(session_end)"},
     ),
     "waiting_orders": Layout(
         f"{_KEY}, pending_since timestamp, deadline timestamp, resolved_at timestamp, "
         "pending_date date",
         "pending_date",
+        derived={"pending_date": "date(pending_since)"},
     ),
     "feed_matches": Layout(
         f"{_KEY}, file_time timestamp, match_count bigint, first_match timestamp, "
         "last_match timestamp, file_date date",
         "file_date",
+        derived={"file_date": "date(file_time)"},
     ),
     # Models
     "segment_centres": Layout(

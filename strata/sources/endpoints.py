@@ -1,17 +1,19 @@
 """Polling order endpoints. Answers are fetched on executors and recorded as they came."""
 
 import logging
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from http.client import HTTPException
 from typing import NamedTuple
+from urllib.error import HTTPError
+from urllib.request import Request, urlopen
 
 import pyarrow as pa
-import requests
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from requests.adapters import HTTPAdapter, Retry
 
 from strata.functions.times import now
 from strata.sources.secrets import MissingSettingError, demand
@@ -25,7 +27,7 @@ _POLL = "endpoint string, fetched_at timestamp, http_status int, content_type st
 
 @dataclass(frozen=True)
 class Endpoint:
-    """An address that answers with orders as JSON."""
+    """An address that answers with orders as JSON, and the Bronze table that receives them."""
 
     name: str
     url: str
@@ -33,6 +35,7 @@ class Endpoint:
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout_seconds: float = 30
     retries: int = 3
+    table: str = "bronze_api"
 
     def __post_init__(self):
         if self.method not in ("GET", "POST"):
@@ -47,25 +50,41 @@ class Answer(NamedTuple):
     body: str | None = None
 
 
+def _ask_once(endpoint: Endpoint) -> Answer:
+    try:
+        request = Request(endpoint.url, method=endpoint.method)
+        for name, value in endpoint.headers.items():
+            # Headers hold credentials, which must not follow a redirect to another host.
+            request.add_unredirected_header(name, value)
+        with urlopen(request, timeout=endpoint.timeout_seconds) as reply:
+            body = reply.read().decode(reply.headers.get_content_charset("utf-8"), "replace")
+            return Answer(reply.status, reply.headers["Content-Type"], body)
+    except HTTPError as refusal:
+        with refusal:
+            return Answer(refusal.code, refusal.headers["Content-Type"], refusal.reason)
+    except (OSError, HTTPException, LookupError, ValueError) as error:
+        # The message may contain the address or a header, and those may be secret.
+        log.warning("no answer from endpoint %s: %s", endpoint.name, type(error).__name__)
+        return Answer()
+
+
 def ask(endpoint: Endpoint) -> Answer:
-    """Request `endpoint`, retrying passing trouble. An unfilled secret is never sent."""
-    patience = Retry(
-        endpoint.retries,
-        backoff_factor=1,
-        status_forcelist=_PASSING_TROUBLE,
-        allowed_methods=None,
-        raise_on_status=False,
-    )
+    """Request `endpoint`, with doubling pauses after silence or passing trouble.
+
+    A secret that was never filled in is not sent; the poll then counts as unanswered.
+    """
     try:
         demand({"url": endpoint.url, **endpoint.headers})
-        with requests.Session() as http:
-            http.mount(endpoint.url.partition("//")[0] + "//", HTTPAdapter(max_retries=patience))
-            http.headers.update(endpoint.headers)
-            reply = http.request(endpoint.method, endpoint.url, timeout=endpoint.timeout_seconds)
-    except (MissingSettingError, requests.RequestException) as error:
-        log.warning("no answer from endpoint %s: %s", endpoint.name, type(error).__name__)
+    except MissingSettingError as error:
+        log.warning("endpoint %s is not polled: %s", endpoint.name, error)
         return Answer()
-    return Answer(reply.status_code, reply.headers.get("Content-Type"), reply.text)
+    answer = _ask_once(endpoint)
+    for retry in range(endpoint.retries):
+        if answer.http_status not in (None, *_PASSING_TROUBLE):
+            break
+        time.sleep(2**retry)
+        answer = _ask_once(endpoint)
+    return answer
 
 
 def poll(

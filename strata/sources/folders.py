@@ -37,8 +37,16 @@ class Location:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted last components of the paths below this folder that match a glob."""
-        matches = self._fs.globStatus((self / pattern)._path) or []
-        return sorted(status.getPath().getName() for status in matches)
+        return sorted(status.getPath().getName() for status in self._matches(pattern))
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last component of the last path that matches a glob; None if none does."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
+
+    def _matches(self, pattern: str):
+        # Hadoop returns the matches sorted by path.
+        return self._fs.globStatus((self / pattern)._path) or []
 
     def make_folder(self) -> None:
         """Create this folder and its parents, as far as they are absent."""

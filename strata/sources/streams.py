@@ -2,14 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from strata.sources.folders import Location
 
 # A backlog is worked off in batches of at most this size, each of which is recorded as progress.
 _BATCH_BYTES = 512 << 30
+_BATCH_FILES = 10_000
 
 
 @dataclass(frozen=True)
@@ -33,24 +35,40 @@ def parquet_stream(
     return reader.parquet(path)
 
 
+def path_below(spark: SparkSession, folder: str) -> Column:
+    """The path, relative to `folder`, of the file that a row is being read from."""
+    folder_part = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{Location(spark, folder).depth()}}}/"
+    escaped = F.regexp_replace("_metadata.file_path", folder_part, "")
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
+def _arrivals(spark: SparkSession) -> DataStreamReader:
+    # Senders copy files with their original dates, which Spark would skip after a week.
+    return spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+
+
 def line_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty lines of all files below `folder` as a stream.
 
     Large files are split over tasks. `file_path` is relative to the folder and `block` is the byte
     at which the split of a `line` starts.
     """
-    folder_part = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{Location(spark, folder).depth()}}}/"
-    relative = F.regexp_replace("_metadata.file_path", folder_part, "")
     value = F.col("value")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    # Senders copy files with their original dates, which Spark would skip after a week.
-    reader = spark.readStream.options(maxBytesPerTrigger=_BATCH_BYTES, maxFileAge="36500d")
     return (
-        reader.text(folder, lineSep="\n", recursiveFileLookup=True)
+        _arrivals(spark)
+        .load(folder, "text", lineSep="\n", maxBytesPerTrigger=_BATCH_BYTES)
         .where(~value.isin("", "\r"))
         .select(
-            F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_path"),
+            path_below(spark, folder).alias("file_path"),
             F.col("_metadata.file_block_start").alias("block"),
             line.alias("line"),
         )
     )
+
+
+def path_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` of each non-empty file below `folder` as a stream. No file is opened."""
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    files = _arrivals(spark).load(folder, "binaryFile", listing, maxFilesPerTrigger=_BATCH_FILES)
+    return files.where(F.col("length") > 0).select("path")

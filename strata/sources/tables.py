@@ -1,27 +1,42 @@
-"""Parquet tables that a stopped job cannot leave half-written.
+"""Parquet folders that a stopped job cannot leave half-written.
 
-Every write goes to a hidden folder and is published by one rename, so the file system must rename
-atomically, as it must for Spark's streaming checkpoints. Published files are never changed or
-removed. A table has one writer at a time.
+Spark's `overwrite` first deletes and then writes, and its `append` repeats rows when a job is
+retried. Here every write goes to a new hidden folder and is published by one rename, so the file
+system must rename atomically, as it must for Spark's streaming checkpoints. Published files are
+never changed or removed. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from strata.functions.names import quoted
 from strata.session import small_frame
 from strata.sources.folders import Draft, Location
 from strata.sources.streams import parquet_stream
 
 # The folder name that Spark gives to the null value of a partition column.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+
+def days_in(rows: DataFrame, day: str) -> set[str]:
+    """The values of a date column, named as its partitions are. The calendar bounds their number."""
+    named = rows.select(day).distinct().select(F.ifnull(F.col(day).cast("string"), F.lit(_NO_DAY)))
+    return {name for (name,) in named.collect()}
+
+
+def on_days(day: str, days: Collection[str]) -> str:
+    """A SQL condition, which a scan can prune by, for the `days` that `days_in` has named."""
+    dates = ", ".join(f"DATE '{name}'" for name in sorted(days) if name != _NO_DAY)
+    dated = f"{day} IS NOT NULL AND {day} IN ({dates})" if dates else "false"
+    return f"({dated} OR {day} IS NULL)" if _NO_DAY in days else f"({dated})"
 
 
 @dataclass(frozen=True)
@@ -29,11 +44,13 @@ class Layout:
     """A table's columns and the date column, if any, by which it is partitioned.
 
     `is_summary` marks tables with a few rows per day or per run, however large the input is.
+    `derived` gives the SQL of columns that follow from the others and are filled in on writing.
     """
 
     columns: str
     partition_by: str | None = None
     is_summary: bool = False
+    derived: Mapping[str, str] = field(default_factory=dict)
 
 
 class Table:
@@ -61,55 +78,65 @@ class Table:
         declarations = self._declarations()
         if not declarations:
             return StructType.fromDDL(self.layout.columns)
-        stored = json.loads((self.folder / declarations[-1]).read_text())
-        return StructType.fromJson(stored["schema"])
+        return StructType.fromJson(json.loads((self.folder / declarations[-1]).read_text()))
 
     def widen(self, fields: Sequence[StructField]) -> None:
         """Add columns. Earlier rows read as null in them."""
         self._declare(StructType([*self.schema(), *fields]))
 
+    def with_derived(self, rows: DataFrame) -> DataFrame:
+        """`rows` with those derived columns that they lack."""
+        lacking = self.layout.derived.keys() - rows.columns
+        return rows.withColumns({name: F.expr(self.layout.derived[name]) for name in lacking})
+
     def _declarations(self) -> list[str]:
         return self.folder.names("_schema-*.json")
 
     def _declare(self, schema: StructType) -> None:
-        declaration = {"schema": schema.jsonValue(), "partition_by": self.layout.partition_by}
-        name = f"_schema-{len(self._declarations()):06d}.json"
-        (self.folder / name).write_text(json.dumps(declaration))
+        (self.folder / f"_schema-{len(self._declarations()):06d}.json").write_text(schema.json())
+
+    def _no_rows(self) -> DataFrame:
+        return small_frame(self.spark, [], self.schema())
 
     def _seed_rows(self) -> DataFrame:
-        if self._seed is None:
-            return small_frame(self.spark, [], self.schema())
-        return self._conformed(self._seed)
+        return self._no_rows() if self._seed is None else self._conformed(self._seed)
 
-    def _scan(self, *folders: str) -> DataFrame:
+    def _scan(self, *folders: str, where: Column | None = None) -> DataFrame:
         schema = self.schema()
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        paths = [f"{self.folder.path}/{name}" for name in folders]
-        return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in schema.names))
+        rows = reader.parquet(*(f"{self.folder.path}/{name}" for name in folders))
+        rows = rows if where is None else rows.where(where)
+        return rows.selectExpr(*map(quoted, schema.names))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         schema = self.schema()
         undeclared = set(rows.columns) - set(schema.names)
         if undeclared:
             raise ValueError(f"{self.folder.path} has no columns {sorted(undeclared)}")
-        return rows.to(schema)
+        return self.with_derived(rows).to(schema)
 
     def _write(self, rows: DataFrame, draft: Draft) -> None:
         self.create()
-        partition_by = self.layout.partition_by
-        self._conformed(rows).write.parquet(draft.path, partitionBy=partition_by)
+        self._conformed(rows).write.parquet(draft.path, partitionBy=self.layout.partition_by)
 
 
 class AppendTable(Table):
     """A table that only grows, by named batches. Any Parquet reader or file stream can read it."""
 
+    def folder_levels(self) -> list[str]:
+        """The names in the `name=value` folders that lead to a file, outermost first."""
+        return [name for name in (self.layout.partition_by, "batch") if name]
+
+    def is_blank(self) -> bool:
+        """Whether the table has neither a seed nor any batch."""
+        return self._seed is None and not self.holds("*")
+
     def read(self, from_day: date | None = None) -> DataFrame:
-        """All rows. With `from_day`, partition folders of earlier days are not opened."""
+        """All rows. With `from_day`, the files of earlier days are not opened."""
         if not self.folder.exists():
             return self._seed_rows()
-        rows = self._scan("")
-        if from_day is not None:
-            rows = rows.where(F.col(self.layout.partition_by) >= from_day)
+        recent = None if from_day is None else F.col(self.layout.partition_by) >= from_day
+        rows = self._scan("", where=recent)
         return rows if self._seed is None else self._seed_rows().unionByName(rows)
 
     def stream(self) -> DataFrame:
@@ -125,13 +152,17 @@ class AppendTable(Table):
 
     def holds(self, batch: str) -> bool:
         """Whether a batch of this name has been appended."""
-        return bool(self.folder.names(self._batch_pattern(batch)))
+        return self.folder.last_name(self._batch_pattern(batch)) is not None
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows of one batch."""
+        return self._scan(self._batch_pattern(batch)) if self.holds(batch) else self._no_rows()
+
+    def read_without(self, batch: str) -> DataFrame:
+        """The rows that the table would hold if this batch had not been appended."""
         if not self.holds(batch):
-            return small_frame(self.spark, [], self.schema())
-        return self._scan(self._batch_pattern(batch))
+            return self.read()
+        return self._seed_rows().unionByName(self._scan("", where=F.col("batch") != batch))
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add `rows` unless the table holds this batch already, so that a retry adds nothing.
@@ -163,10 +194,14 @@ class VersionedTable(Table):
     earlier versions that still count. Version 0 is the seed. Earlier versions stay readable.
     """
 
+    def folder_levels(self) -> list[str]:
+        """The names in the `name=value` folders that lead to a file, outermost first."""
+        return [name for name in ("version", self.layout.partition_by) if name]
+
     def version(self) -> int:
         """The number of the latest version."""
-        names = self.folder.names("version=*")
-        return max((int(name.partition("=")[2]) for name in names), default=0)
+        latest = self.folder.last_name("version=*")
+        return int(_value_of(latest)) if latest else 0
 
     def is_blank(self) -> bool:
         """Whether the table has neither a seed nor any version."""
@@ -175,14 +210,10 @@ class VersionedTable(Table):
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the latest or of the given version. Later writes do not disturb them."""
         version = self.version() if version is None else version
-        return self._scan(*self.live_folders(version)) if version else self._seed_rows()
-
-    def live_folders(self, version: int) -> list[str]:
-        """The folders, relative to the table, that a written version consists of."""
-        return [f"version={version}", *self._note(version)["kept"]]
+        return self._scan(*self._live_folders(version)) if version else self._seed_rows()
 
     def last_batch(self) -> str | None:
-        """The batch name given with the latest write, by which a stream recognizes a replay."""
+        """The batch name that was last given with a write, by which a stream knows a replay."""
         version = self.version()
         return self._note(version)["batch"] if version else None
 
@@ -193,48 +224,55 @@ class VersionedTable(Table):
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add `rows` without rewriting the stored ones."""
         version = self.version()
-        if version:
-            self._publish(rows, version, self.live_folders(version), batch)
-        else:
-            self._publish(self._seed_rows().unionByName(self._conformed(rows)), version, [], batch)
+        if not version:
+            rows = self._seed_rows().unionByName(self._conformed(rows))
+        self._publish(rows, version, self._live_folders(version), batch)
 
     def days_of(self, rows: DataFrame) -> set[str]:
-        """The partitions in which `rows` belong; at most one per day of the calendar."""
-        return {row[0] for row in rows.selectExpr(self._day_name()).distinct().collect()}
-
-    def on_days(self, days: Collection[str]) -> Column:
-        """A condition for the rows in the given partitions, as named by `days_of`."""
-        listed = ", ".join(f"'{day}'" for day in sorted(days))
-        return F.expr(f"{self._day_name()} IN ({listed})") if days else F.lit(False)
+        """The partitions in which `rows` belong."""
+        return days_in(rows, self.layout.partition_by)
 
     def replace_days(
         self, rows: DataFrame, days: Collection[str], batch: str | None = None
     ) -> None:
         """Give the listed days the content they have in `rows`; other days keep their files."""
         version = self.version()
-        listed = self.on_days(days)
+        listed = F.expr(on_days(self.layout.partition_by, days))
         rows = self._conformed(rows).where(listed)
         if not version:
             self._publish(self._seed_rows().where(~listed).unionByName(rows), version, [], batch)
         elif days:
-            kept = [day for day in self._day_folders(version) if day.rpartition("=")[2] not in days]
+            kept = [folder for folder in self._live_folders(version) if _value_of(folder) not in days]
             self._publish(rows, version, kept, batch)
 
-    def _day_name(self) -> str:
-        return f"coalesce(cast({self.layout.partition_by} AS string), '{_NULL_PARTITION}')"
+    def live_rows(self) -> str:
+        """A SQL condition on the `folder_levels` that picks the latest version from all files."""
+        day = self.layout.partition_by
+        conditions = []
+        for name, days in self._live_days().items():
+            of_version = f"version = '{_value_of(name)}'"
+            conditions.append(f"{of_version} AND {on_days(day, days)}" if day else of_version)
+        return " OR ".join(conditions) or "false"
+
+    def unused_versions(self) -> list[str]:
+        """The folders that only earlier versions need. An operator may archive or delete them."""
+        in_use = {_folder_of(self.version()), *self._live_days()}
+        return [name for name in self.folder.names("version=*") if name not in in_use]
 
-    def _day_folders(self, version: int) -> list[str]:
-        found = []
-        for folder in self.live_folders(version):
-            if "/" in folder:
-                found.append(folder)
-            else:
-                days = (self.folder / folder).names(f"{self.layout.partition_by}=*")
-                found.extend(f"{folder}/{day}" for day in days)
-        return found
+    def _scan(self, *folders: str, where: Column | None = None) -> DataFrame:
+        return super()._scan(*folders, where=where) if folders else self._no_rows()
 
     def _note(self, version: int) -> dict:
-        return json.loads((self.folder / f"version={version}/_note.json").read_text())
+        return json.loads((self.folder / f"{_folder_of(version)}/_note.json").read_text())
+
+    def _live_folders(self, version: int) -> list[str]:
+        return self._note(version)["folders"] if version else []
+
+    def _live_days(self) -> dict[str, list[str]]:
+        days: dict[str, list[str]] = {}
+        for folder in self._live_folders(self.version()):
+            days.setdefault(folder.partition("/")[0], []).append(_value_of(folder))
+        return days
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Shuffle so that the number of files of a day follows its size."""
@@ -242,14 +280,26 @@ class VersionedTable(Table):
         if day is None:
             return rows.repartition(1) if self.layout.is_summary else rows
         if self.layout.is_summary:
-            # Too few bytes for Spark to use more than one task, but many files to create.
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, day)
-        return rows.hint("rebalance", day)
-
-    def _publish(
-        self, rows: DataFrame, after: int, kept: list[str], batch: str | None = None
-    ) -> None:
+            # Too few bytes for Spark to use more than one task, but many files to create. By the
+            # plain date, Spark would drop this shuffle after an aggregation by that date.
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, F.unix_date(day))
+        # Derived columns are cheaper to compute again than to carry through the shuffle.
+        lean = self.with_derived(rows).drop(*self.layout.derived.keys() - {day})
+        return lean.hint("rebalance", day)
+
+    def _publish(self, rows: DataFrame, after: int, kept: list[str], batch: str | None) -> None:
+        name, day = _folder_of(after + 1), self.layout.partition_by
         with Draft(self.folder) as draft:
             self._write(self._arranged(rows), draft)
-            (draft / "_note.json").write_text(json.dumps({"kept": kept, "batch": batch}))
-            draft.rename(self.folder / f"version={after + 1}")
+            written = [f"{name}/{folder}" for folder in draft.names(f"{day}=*")] if day else [name]
+            note = {"folders": kept + written, "batch": batch or self.last_batch()}
+            (draft / "_note.json").write_text(json.dumps(note))
+            draft.rename(self.folder / name)
+
+
+def _folder_of(version: int) -> str:
+    return f"version={version:08d}"
+
+
+def _value_of(folder: str) -> str:
+    return folder.rpartition("=")[2]

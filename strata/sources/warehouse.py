@@ -36,14 +36,14 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._seeds = dict(seeds or {})
 
-    def table(self, name: str) -> AppendTable | VersionedTable:
-        """The table of this name. Names outside the catalog are Bronze tables of file sources."""
+    def table(self, name: str, like: str = "bronze_files") -> AppendTable | VersionedTable:
+        """The table of this name. One outside the catalog is a further Bronze table `like` that."""
         if not (name.isascii() and name.isidentifier()) or name.startswith("_"):
             raise MissingTableError(f"{name!r} is not a table name")
         path, seed = f"{self.root}/{name}", self._seeds.get(name)
         if name in VERSIONED:
             return VersionedTable(self.spark, path, VERSIONED[name], seed)
-        return AppendTable(self.spark, path, APPENDED.get(name, APPENDED["bronze_files"]), seed)
+        return AppendTable(self.spark, path, APPENDED.get(name, APPENDED[like]), seed)
 
     def create(self, *names: str) -> None:
         """Declare those of the named tables that are absent."""

@@ -1,7 +1,8 @@
 """Live daily figures in which every order counts once, in its latest state.
 
 A streaming aggregate can only add. To take a contribution back, each change of an order is booked
-in `order_ledger` as two entries: the new state with weight 1 and the old one with weight -1.
+in `order_ledger` as two entries: the new state with weight 1 and the old one with weight -1. The
+entries of a batch are then added to the stored figures; nothing is totalled a second time.
 """
 
 from datetime import timedelta
@@ -10,67 +11,98 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.functions.money import sum_or_zero, to_cents, total_amount
-from strata.jobs.writes import revise
-from strata.operators.latest import latest_per_key
+from strata.functions.money import from_cents, sum_or_zero, to_cents
+from strata.operators.skew import lookup
+from strata.operators.union import union_all
 from strata.plans import orders
+from strata.session import cached
+from strata.sources.tables import AppendTable, VersionedTable
 from strata.sources.warehouse import Warehouse
 from strata.streaming.runner import run_stream
 
+_ENTRY = (*orders.BY_POSITION, *orders.STATE)
+_CUSTOMER_DAY = ("order_date", "user_id")
+_SUMS = ("total_orders", "completed_orders", "failed_orders", "revenue_cents")
 
-def ledger_entries(topic_rows: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The entries for a batch. An order's row is booked only if it is newer than the booked one."""
-    key = list(orders.KEY)
-    entry = F.struct(*orders.BY_POSITION, "order_date", "status", "cents")
-    incoming = orders.winners(topic_rows).withColumn("cents", to_cents(F.col("amount")))
+
+def ledger_entries(winning: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The entries for a batch's newest row of each order, as far as it is newer than the booked."""
+    key, entry = list(orders.KEY), F.struct(*_ENTRY)
     # The ledger has at most one positive entry per order and batch, so no order is hot in it.
-    booked = ledger.where(F.col("weight") > 0).select(*key, entry.alias("old"))
-    paired = incoming.select(*key, entry.alias("new")).join(booked, key, "left")
+    theirs = ledger.where(F.col("weight") > 0).join(winning.select(*key), key, "semi")
+    booked = theirs.groupBy(*key).agg(F.max(entry).alias("old"))
 
-    new, old = F.col("new"), F.col("old")
-    entries = F.array(new.withField("weight", F.lit(1)), old.withField("weight", F.lit(-1)))
+    old = F.col("old")
+    entries = F.array(entry.withField("weight", F.lit(1)), old.withField("weight", F.lit(-1)))
     return (
-        latest_per_key(paired, key, ["old"])
-        .where(old.isNull() | (new > old))
+        winning.join(booked, key, "left")
+        .where(old.isNull() | (entry > old))
         .select(*key, F.inline(entries))
         .where(F.col("weight").isNotNull())
     )
 
 
-def daily_balance(ledger: DataFrame) -> DataFrame:
-    """The daily figures that the entries add up to. A date whose orders all left has no row."""
-    weight = F.col("weight")
+def daily_changes(entries: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What `entries` add to each date's figures, given the `earlier` ones of the same customers."""
+    weight, held = F.col("weight"), F.col("held")
 
     def of_status(status: str, value: Column) -> Column:
         return sum_or_zero(F.when(orders.has_status(status), value))
 
-    by_customer = ledger.groupBy("order_date", "user_id").agg(
-        F.sum(weight).alias("total_orders"),
-        of_status("completed", weight).alias("completed_orders"),
-        of_status("failed", weight).alias("failed_orders"),
-        of_status("completed", weight * F.col("cents")).alias("cents"),
+    by_customer = (
+        union_all([entries, earlier.select(*_CUSTOMER_DAY, weight.alias("held"))])
+        .groupBy(*_CUSTOMER_DAY)
+        .agg(
+            sum_or_zero(held).alias("held"),
+            sum_or_zero(weight).alias("total_orders"),
+            of_status("completed", weight).alias("completed_orders"),
+            of_status("failed", weight).alias("failed_orders"),
+            of_status("completed", weight * to_cents(F.col("amount"))).alias("revenue_cents"),
+        )
     )
-    counts = ("total_orders", "completed_orders", "failed_orders")
+    # A customer counts on a date for as long as they hold at least one order on it.
+    joined_or_left = (held + F.col("total_orders") > 0).cast("int") - (held > 0).cast("int")
+    return by_customer.select("order_date", *_SUMS, joined_or_left.alias("unique_customers"))
+
+
+def _added_up(figures: DataFrame, changes: DataFrame) -> DataFrame:
+    """The figures after the changes. A date whose orders have all left has no row."""
     return (
-        by_customer.where(F.col("total_orders") > 0)
+        union_all([figures, changes])
         .groupBy("order_date")
-        .agg(
-            *(F.sum(name).alias(name) for name in counts),
-            F.count("*").alias("unique_customers"),
-            total_amount(F.col("cents")).alias("total_revenue"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in (*_SUMS, "unique_customers")))
+        .where(F.col("total_orders") > 0)
+        .withColumn("total_revenue", from_cents(F.col("revenue_cents")))
     )
 
 
+def _book(ledger: AppendTable, winning: DataFrame, batch: str) -> None:
+    if ledger.is_blank():
+        ledger.append(winning.withColumn("weight", F.lit(1)), batch)
+    elif not ledger.holds(batch):
+        with cached(winning):
+            ledger.append(ledger_entries(winning, ledger.read()), batch)
+
+
+def _post(daily: VersionedTable, ledger: AppendTable, batch: str) -> None:
+    entries, earlier = ledger.read_batch(batch), ledger.read_without(batch)
+    if not daily.is_blank():
+        touched = entries.select(*_CUSTOMER_DAY).distinct()
+        earlier = lookup(earlier, touched, _CUSTOMER_DAY, "left_semi")
+    daily.replace(_added_up(daily.read(), daily_changes(entries, earlier)), batch)
+
+
 def maintain_daily(
     warehouse: Warehouse, topic_rows: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep `live_daily` up to date: book each batch, then total the dates that it touched."""
+    """Keep `live_daily` up to date: book each batch in the ledger, then add it to the figures."""
     ledger, daily = warehouse.table("order_ledger"), warehouse.table("live_daily")
     daily.create()
 
-    def book(rows: DataFrame, batch: str) -> None:
-        ledger.append(ledger_entries(rows, ledger.read()), batch)
-        revise(daily, ledger, batch, ["order_date"], daily_balance)
+    def update(rows: DataFrame, batch: str) -> None:
+        if daily.last_batch() != batch:
+            _book(ledger, orders.winners(rows), batch)
+            _post(daily, ledger, batch)
 
-    return run_stream(warehouse, "live_daily", topic_rows, book, every)
+    stream = topic_rows.select(*orders.KEY, *_ENTRY)
+    return run_stream(warehouse, "live_daily", stream, update, every)

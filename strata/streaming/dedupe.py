@@ -1,4 +1,9 @@
-"""Passing each distinct event on once, however often it is sent or landed."""
+"""Passing each distinct event on once, however often it is sent or landed.
+
+Copies may lie any time apart, so `dropDuplicates` would have to keep a second copy of every event
+in its state for good. Here the output table is the memory. Copies share the day on which they were
+sent, so a batch is compared with the stored events of its own days only.
+"""
 
 from datetime import timedelta
 
@@ -6,41 +11,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.operators.latest import earliest_per_key
 from strata.plans.orders import BY_POSITION
+from strata.session import cached
 from strata.sources.catalog import ORDER_COLUMNS
+from strata.sources.tables import days_in, on_days
 from strata.sources.warehouse import Warehouse
-from strata.streaming.runner import run_stream, state_on_disk
+from strata.streaming.runner import run_stream
 
 _EVENT = (*ORDER_COLUMNS, "produced_at")
 
 
+def unseen_events(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `events` that are not `stored`. Both hold each event once, so no key is hot."""
+    # In a struct, null equals null and NaN equals NaN.
+    event = F.struct(*_EVENT).alias("event")
+    same_days = stored.where(on_days("sent_date", days_in(events, "sent_date")))
+    return events.select("*", event).join(same_days.select(event), "event", "anti").drop("event")
+
+
 def drop_repeats(
     warehouse: Warehouse, topic_rows: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Append to `distinct_events` every event that the stream has not seen before.
-
-    Copies may lie any time apart, so events are remembered for good, in state on disk. An
-    aggregation stands in for `dropDuplicates` because it collapses a flood of copies before the
-    shuffle. An event is new if the first and the last batch that saw it are the same.
-    """
+    """Append to `distinct_events` every event that the stream has not seen before."""
     table = warehouse.table("distinct_events")
     table.create()
-    events = (
-        # In a stream this is the time of the batch, and a replayed batch gets its old time again.
-        topic_rows.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*_EVENT)
-        .agg(
-            F.min(F.struct(*BY_POSITION)).alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-    )
-
-    def pass_on(seen: DataFrame, batch: str) -> None:
-        if table.holds(batch):
-            # A replayed batch must still run, because that is what rebuilds its state.
-            seen.write.format("noop").mode("append").save()
-        else:
-            table.append(seen.where("is_new").select(*_EVENT, "first.*"), batch)
-
-    with state_on_disk(warehouse.spark):
-        return run_stream(warehouse, "distinct_events", events, pass_on, every, "update")
+
+    def store(events: DataFrame, batch: str) -> None:
+        # In sorted files, Parquet's statistics let later batches skip the other days.
+        table.append(events.sortWithinPartitions("sent_date"), batch)
+
+    def pass_on(rows: DataFrame, batch: str) -> None:
+        events = table.with_derived(earliest_per_key(rows, _EVENT, BY_POSITION))
+        if table.is_blank():
+            store(events, batch)
+        elif not table.holds(batch):
+            with cached(events):
+                store(unseen_events(events, table.read()), batch)
+
+    stream = topic_rows.select(*_EVENT, *BY_POSITION)
+    return run_stream(warehouse, "distinct_events", stream, pass_on, every)

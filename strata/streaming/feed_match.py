@@ -1,8 +1,8 @@
 """Matching the file feed against the topic feed as both stream in.
 
 A stream-to-stream join would form every pair of an order's rows, and hold back unmatched rows
-until a watermark passes. Here both streams record when they saw an order, and the matches of the
-orders that a batch touches are counted again.
+until a watermark passes. Here both streams record when they saw an order, and the matches that a
+batch can affect, those of its orders around its times, are counted again.
 """
 
 from datetime import timedelta
@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.jobs.writes import revise
+from strata.jobs.writes import upsert
 from strata.operators.nearby import nearby_events
+from strata.operators.skew import lookup
 from strata.operators.union import union_labelled
 from strata.plans import orders
+from strata.sources.tables import AppendTable, VersionedTable
 from strata.sources.warehouse import Warehouse
 from strata.streaming.runner import run_stream
 
@@ -27,8 +29,22 @@ def matches(sightings: DataFrame, distance: timedelta) -> DataFrame:
     in_files = sightings.where(F.col("file_rows") > 0).select(*orders.KEY, time).distinct()
     in_topic = sightings.where(F.col("topic_rows") > 0)
     matched = nearby_events(in_files, in_topic, orders.KEY, time, "topic_rows", distance)
-    dated = matched.withColumn("file_date", F.col(time).cast("date"))
-    return dated.withColumnRenamed(time, "file_time")
+    return matched.withColumnRenamed(time, "file_time")
+
+
+def _recount(
+    matched: VersionedTable, sightings: AppendTable, batch: str, distance: timedelta
+) -> None:
+    """Count again for the orders of a batch, from the first day that the batch can reach."""
+    latest, time = sightings.read_batch(batch), F.col("ingestion_time")
+    (first_day,) = latest.agg((F.min(time) - F.lit(distance)).cast("date")).first()
+    if first_day is None:
+        return
+    start = F.lit(first_day).cast("timestamp")
+    recent = sightings.read().where(time >= start - F.lit(distance))
+    theirs = lookup(recent, latest.select(*orders.KEY).distinct(), orders.KEY, "left_semi")
+    recounted = matches(theirs, distance).where(F.col("file_time") >= start)
+    upsert(matched, recounted, [*orders.KEY, "file_time"], batch, first_day)
 
 
 def match_feeds(
@@ -47,7 +63,10 @@ def match_feeds(
     def match(rows: DataFrame, batch: str) -> None:
         counts = [F.count_if(rows.feed == feed).alias(f"{feed}_rows") for feed in ("file", "topic")]
         sightings.append(rows.groupBy(*orders.KEY, "ingestion_time").agg(*counts), batch)
-        revise(matched, sightings, batch, orders.KEY, lambda seen: matches(seen, distance))
+        if matched.is_blank():
+            matched.replace(matches(sightings.read(), distance), batch)
+        else:
+            _recount(matched, sightings, batch, distance)
 
     stream = keyed.select("feed", *orders.KEY, "ingestion_time")
     return run_stream(warehouse, "feed_matches", stream, match, every)

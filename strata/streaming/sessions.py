@@ -4,7 +4,7 @@ Spark's `session_window` either drops late rows or re-emits every session with e
 the sessions are a table, and a batch is merged with just those that it can reach.
 """
 
-from datetime import UTC, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,22 +21,17 @@ from strata.streaming.runner import run_stream
 SESSION_GAP = timedelta(minutes=30)
 
 
-def _sessions(spans: DataFrame, gap: timedelta) -> DataFrame:
-    merged = merge_spans(spans, ["user_id"], gap)
-    return merged.withColumn("end_date", F.col("session_end").cast("date"))
-
-
 def _carry_on(table: VersionedTable, spans: DataFrame, gap: timedelta, batch: str) -> None:
     """Merge new spans with the stored sessions that end late enough to touch them."""
-    earliest = spans.agg(F.min("session_start")).first()[0]
-    if earliest is None:
+    earliest_end = F.min("session_start") - F.lit(gap)
+    (first_day,) = spans.agg(earliest_end.cast("date")).first()
+    if first_day is None:
         return
-    first_day = (earliest.astimezone(UTC) - gap).date()
-    reach = spans.groupBy("user_id").agg((F.min("session_start") - F.lit(gap)).alias("reach"))
+    reach = spans.groupBy("user_id").agg(earliest_end.alias("reach"))
     recent = table.read().where(F.col("end_date") >= first_day).join(reach, "user_id")
     with cached(recent.where("session_end >= reach").select(*spans.columns)) as reopened:
-        merged = _sessions(spans.unionByName(reopened), gap)
-        upsert(table, merged, reopened.select("user_id", "session_start"), batch)
+        merged = merge_spans(spans.unionByName(reopened), ["user_id"], gap)
+        upsert(table, merged, reopened.select("user_id", "session_start"), batch, first_day)
 
 
 def maintain_sessions(
@@ -58,7 +53,7 @@ def maintain_sessions(
         counts = {"row_count": F.count("*"), "completed_rows": F.count_if("is_completed")}
         spans = spans_of(rows, ["user_id"], "time", gap, counts)
         if table.is_blank():
-            table.replace(_sessions(spans, gap), batch)
+            table.replace(merge_spans(spans, ["user_id"], gap), batch)
         elif table.last_batch() != batch:
             with cached(spans):
                 _carry_on(table, spans, gap, batch)

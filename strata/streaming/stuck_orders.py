@@ -27,7 +27,7 @@ def unresolved_waits(sightings: DataFrame, patience: timedelta) -> DataFrame:
         lookup(sightings, starts, orders.KEY, "inner")
         .groupBy(*orders.KEY, since)
         .agg(F.min(F.when(~pending & (time >= since), time)).alias("resolved_at"))
-        .withColumns({"deadline": since + F.lit(patience), "pending_date": since.cast("date")})
+        .withColumn("deadline", since + F.lit(patience))
         .where("resolved_at IS NULL OR resolved_at > deadline")
     )
 
@@ -50,7 +50,8 @@ def watch_pending(
         reached = rows.agg(F.max("ingestion_time").alias("ingestion_time"))
         warehouse.table("pending_clock").append(reached, batch)
 
-    return run_stream(warehouse, "waiting_orders", topic_rows, watch, every)
+    stream = topic_rows.select(*orders.KEY, *orders.STATE, "ingestion_time")
+    return run_stream(warehouse, "waiting_orders", stream, watch, every)
 
 
 def overdue_orders(warehouse: Warehouse) -> DataFrame:

@@ -1,5 +1,6 @@
 """Declared checks and freshness limits against brute force, and what happens when they fail."""
 
+import json
 import logging
 import math
 from dataclasses import replace
@@ -9,7 +10,6 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-import requests
 
 from strata.functions.times import utc
 from strata.jobs import gold, monitoring
@@ -178,14 +178,15 @@ def test_metrics_are_stored_even_if_all_values_are_null(warehouse):
     assert found == [(2, "ERROR", None), (1, "ERROR", None)]
 
 
-def test_alerts_go_to_a_set_webhook_only_and_never_fail_the_job():
+def test_alerts_go_to_a_set_webhook_only_and_never_fail_the_job(monkeypatch):
     posted = []
 
-    def post(url, json, timeout):
-        posted.append((url, json, timeout > 0))
-        raise requests.ConnectionError(url)
+    def post(request, timeout):
+        posted.append((request.full_url, json.loads(request.data), timeout > 0))
+        raise ConnectionError(request.full_url)
 
+    monkeypatch.setattr("strata.jobs.failures.urlopen", post)
     # The address is made up.
     for webhook in (None, "${ALERT_WEBHOOK}", "https://chat.invalid/hook"):
-        notifier(webhook, post)(Alert("WARNING", "late"))
+        notifier(webhook)(Alert("WARNING", "late"))
     assert posted == [("https://chat.invalid/hook", {"text": "[WARNING] late"}, True)]

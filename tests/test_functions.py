@@ -1,6 +1,7 @@
 """Money and time expressions on values at and beyond their limits."""
 
 import random
+import re
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
@@ -74,6 +75,20 @@ def test_reading_times(spark, function, cases):
     assert dict(zip(cases, evaluated(spark, function, cases, "string"))) == cases
 
 
+def test_no_changed_character_of_a_date_is_forgiven(spark):
+    def by_hand(text: str) -> date | None:
+        try:
+            return date.fromisoformat(text) if re.fullmatch(r"\d{4}-\d\d-\d\d", text) else None
+        except ValueError:
+            return None
+
+    texts = {"2024-02-29", "0001-10-01"}
+    for _changes in range(2):
+        texts |= {t[:at] + c + t[at + 1 :] for t in texts for at in range(10) for c in "03 T-+\n\x7fé"}
+    texts = sorted(texts)
+    assert evaluated(spark, times.strict_date, texts, "string") == list(map(by_hand, texts))
+
+
 def test_ids_lose_only_plain_spaces(spark):
     ids = ["  größe ", "\ta", "\xa0a b", "   ", None]
     cleaned = evaluated(spark, lambda _: orders.clean_id("value"), ids, "string")

@@ -1,12 +1,19 @@
 """How the landing jobs behave across restarts, failures and changing files."""
 
 import json
-
+from datetime import date
+from email import message_from_string
+from io import BytesIO
+from types import SimpleNamespace
+from urllib.error import HTTPError
+from urllib.response import addinfourl
+
+import pyarrow as pa
 import pytest
-import requests
+from pyarrow import orc, parquet
 
 from strata.functions.times import utc
-from strata.jobs import api_landing, bronze, file_landing, topic_landing
+from strata.jobs import api_landing, bronze, file_landing, silver, topic_landing
 from strata.jobs.failures import RunFailedError
 from strata.queries import landing
 from strata.sources.broker import Broker
@@ -100,23 +107,53 @@ def test_failed_polls_fail_a_strict_run(spark, snapshots):
         landing.api_poll_outcomes(spark, snapshots["odd"], strict=True)
 
 
-def test_requests_carry_headers_but_never_an_unfilled_secret(monkeypatch):
-    sent = []
-
-    def answer(_adapter, request, **_options):
-        sent.append((request.method, request.headers["Authorization"]))
-        response = requests.Response()
-        response.status_code, response._content = 200, '["é"]'.encode()
-        response.headers["content-type"] = "application/json"
-        response.encoding = "utf-8"
-        return response
-
-    monkeypatch.setattr(requests.adapters.HTTPAdapter, "send", answer)
+@pytest.fixture
+def server(monkeypatch):
+    """Stands in for the network: gives the `statuses` in turn, and notes requests and pauses."""
+    seen = SimpleNamespace(statuses=[], requests=[], pauses=[])
+
+    def answer(request, timeout):
+        seen.requests.append((request.method, request.unredirected_hdrs.get("Authorization")))
+        status, headers = seen.statuses.pop(0), message_from_string("content-type: application/json")
+        if status is None:
+            raise TimeoutError(timeout)
+        if status >= 400:
+            raise HTTPError(request.full_url, status, "refused", headers, None)
+        return addinfourl(BytesIO('["é"]'.encode()), headers, request.full_url, status)
+
+    monkeypatch.setattr("strata.sources.endpoints.urlopen", answer)
+    monkeypatch.setattr("strata.sources.endpoints.time", SimpleNamespace(sleep=seen.pauses.append))
+    return seen
+
+
+def test_requests_carry_headers_but_never_an_unfilled_secret(server):
+    server.statuses = [200]
     unfilled = Endpoint("shop", "https://shop.invalid", headers={"Authorization": "Bearer ${KEY}"})
     assert ask(unfilled) == Answer()
     filled = Endpoint("shop", "https://shop.invalid", "POST", {"Authorization": "Bearer made-up"})
     assert ask(filled) == Answer(200, "application/json", '["é"]')
-    assert sent == [("POST", "Bearer made-up")]
+    assert server.requests == [("POST", "Bearer made-up")]
+
+
+@pytest.mark.parametrize(
+    ("statuses", "pauses"),
+    [([None, 503, 200], [1, 2]), ([404], []), ([429] * 4, [1, 2, 4]), ([None] * 4, [1, 2, 4])],
+)
+def test_only_passing_trouble_is_retried_and_not_for_ever(server, statuses, pauses):
+    server.statuses = list(statuses)
+    assert ask(Endpoint("shop", "https://shop.invalid")).http_status == statuses[-1]
+    assert (server.statuses, server.pauses) == ([], pauses)
+
+
+def test_an_endpoint_may_have_a_table_of_its_own(warehouse):
+    endpoints = [
+        Endpoint("shop", "https://shop.invalid"),
+        Endpoint("kiosk", "https://kiosk.invalid", table="bronze_kiosk"),
+    ]
+    answer = Answer(200, "application/json", "{}")
+    api_landing.poll_and_land(warehouse, endpoints, utc(2025, 4, 1), lambda _: answer)
+    assert tuples(warehouse.read("bronze_api"), "api_source") == [("shop",)]
+    assert tuples(warehouse.read("bronze_kiosk"), "api_source") == [("kiosk",)]
 
 
 @pytest.fixture
@@ -145,7 +182,7 @@ def test_no_cell_is_lost(warehouse, inbox, monkeypatch):
     assert dict(row["extra_fields"]) == {"3:second": "2", "4:": "3", "5:amount": "4"}
 
 
-def test_a_file_that_is_split_over_tasks_keeps_its_header(spark, warehouse, inbox):
+def test_a_file_that_is_split_over_tasks_keeps_its_header(spark, warehouse, inbox, either_route):
     (inbox / "big.csv").write_text("status,order_id\n" + "".join(f"a,{n}\n" for n in range(3000)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:
@@ -167,3 +204,43 @@ def test_a_failing_source_stops_no_other_and_malformed_lines_keep_their_text(war
     good, cut = tuples(warehouse.read("bronze_partners"), "order_id", "shop", "rescued_data")
     assert good == ("a", "3", None)
     assert json.loads(cut[2]) == {"line": '{"order_id": "cu'}
+
+
+@pytest.mark.parametrize("writer", [parquet, orc], ids=["parquet", "orc"])
+def test_typed_files_land_although_their_columns_and_types_differ(warehouse, inbox, writer):
+    source = FileSource(str(inbox), writer.__name__.removeprefix("pyarrow."))
+    (inbox / "day=1").mkdir()
+    (inbox / "empty").touch()
+    deliveries = [
+        {"a[1]": dict(order_id=7, amount=1e7, order_date=date(2025, 4, 1))},
+        {
+            "day=1/b": dict(order_id="b", amount="tbd", shop={"id": 3}),
+            "c d": dict(order_id="c", amount=2),
+            "e": dict(order_id="e", amount="1.50"),
+        },
+        {},
+    ]
+    for files in deliveries:
+        for name, record in files.items():
+            writer.write_table(pa.Table.from_pylist([record]), inbox / name)
+        file_landing.land_files(warehouse, source)
+
+    columns = ("file_path", "order_id", "amount", "order_date", "shop", "rescued_data")
+    assert tuples(warehouse.read("bronze_files"), *columns) == [
+        ("a[1]", "7", 1e7, "2025-04-01", None, None),
+        ("c d", "c", 2.0, None, None, None),
+        ("day=1/b", "b", None, None, '{"id":3}', '{"amount":"tbd"}'),
+        ("e", "e", 1.5, None, None, None),
+    ]
+
+
+def test_a_header_cannot_claim_a_column_that_silver_relies_on(warehouse, inbox):
+    header = "order_id,user_id,amount,order_date,status,source_table,kafka_offset,error_message"
+    (inbox / "a.csv").write_text(f"{header}\na,u,1,2025-01-01,failed,x,y,z\nb,,,,,x,y,z\n")
+    file_landing.land_files(warehouse, FileSource(str(inbox)))
+    silver.refine(warehouse, utc(2025, 4, 1), ["bronze_files"])
+
+    assert tuples(warehouse.read("silver_orders"), "order_id") == [("A",)]
+    (rejected,) = records(warehouse.read("quarantine"))
+    assert rejected["error_message"] == "missing_user_id"
+    assert {"x", "y", "z"} <= set(json.loads(rejected["original_data"]).values())

@@ -3,12 +3,14 @@
 import random
 import statistics
 from datetime import timedelta
+from itertools import pairwise
 
 import pytest
 
 from strata.functions.times import utc
 from strata.operators.as_of import as_of_join
 from strata.operators.components import connected_components
+from strata.operators.gaps import missing_runs
 from strata.operators.ranking import describe_exactly, rank_descending
 from strata.operators.skew import hot_key_condition, lookup
 from strata.queries import (
@@ -53,6 +55,11 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_no_other(spark):
     assert hot_key_condition(rows.where("key >= 0"), ["key"]) is None
 
 
+def test_a_large_key_is_not_hot_while_it_is_a_small_part_of_a_task(spark):
+    rows = spark.range(5_000_000).selectExpr("if(id < 50000, -1, id) AS key")
+    assert hot_key_condition(rows, ["key"]) is None
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, hot_keys, how):
     keys = [None, 1, 2] * 9 + [3, 4]
@@ -120,3 +127,18 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     frame = small_frame(spark, [{"a": a, "b": b} for a, b in links], "a int, b int")
     expected = [dict(node=n, component=min(part)) for part in (chain, hub, ring) for n in part]
     assert_same_rows(connected_components(frame), expected)
+
+
+def test_missing_runs_across_words_slices_and_zero(spark):
+    rng = random.Random(8)
+    near_edges = [edge + step for edge in (-64, 0, 1 << 20, 1 << 40) for step in range(-70, 70)]
+    groups = {"dense": rng.sample(near_edges, 500), "sparse": rng.sample(near_edges, 9), "one": [63]}
+    rows = [{"key": key, "n": n} for key, numbers in groups.items() for n in numbers * 2]
+    expected = [
+        dict(key=key, first=lower + 1, last=higher - 1)
+        for key, numbers in groups.items()
+        for lower, higher in pairwise(sorted(numbers))
+        if higher - lower > 1
+    ]
+    found = missing_runs(small_frame(spark, rows, "key string, n bigint"), ["key"], "n")
+    assert_same_rows(found, expected)

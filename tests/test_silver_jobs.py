@@ -66,7 +66,7 @@ def test_a_run_rewrites_only_the_dates_it_touches_and_nothing_without_new_rows(w
     silver.refine(warehouse, DAY[1])
     land(warehouse, landed(DAY[2], 2, order_date="2025-01-03"))
     silver.refine(warehouse, DAY[3])
-    written = warehouse.table("silver_orders").folder.names("version=2/order_date=*")
+    written = warehouse.table("silver_orders").folder.names("version=00000002/order_date=*")
     assert written == ["order_date=2025-01-01", "order_date=2025-01-03"]
     assert warehouse.read("silver_orders").count() == 3
 

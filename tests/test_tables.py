@@ -37,7 +37,7 @@ def versioned(spark, tmp_path):
 
 
 def written_days(table: VersionedTable) -> list[str]:
-    return table.folder.names(f"version={table.version()}/day=*")
+    return table.folder.names(f"version={table.version():08d}/day=*")
 
 
 def test_a_batch_is_appended_once_and_any_parquet_reader_sees_it(spark, appended, rows):
