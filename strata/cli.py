@@ -1,26 +1,32 @@
 """Run the jobs of a warehouse. A job that finds something wrong exits with status 1."""
 
-import argparse
 import logging
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame
 
 from strata.functions.times import now
 from strata.jobs import (
     api_landing,
+    backfill,
     bronze,
     file_landing,
     gold,
+    learning,
     monitoring,
     quality,
     quarantine,
+    reports,
     silver,
     topic_landing,
     workflow,
 )
 from strata.jobs.failures import RunFailedError, conclude, notifier
-from strata.session import start_session
+from strata.plans import versions
+from strata.session import start_session, tidy_scratch
 from strata.settings import Settings, load_settings
 from strata.sources.secrets import MissingSettingError, demand
 from strata.sources.warehouse import MissingTableError, Warehouse
@@ -29,6 +35,10 @@ from strata.streaming.runner import ALWAYS_ON
 
 log = logging.getLogger("strata")
 
+_Command = Callable[[Warehouse, Settings, Namespace], None]
+
+_HISTORIES = {"checks": quality.results_history, "health": monitoring.metrics_history}
+
 # Each streaming job with the Bronze tables that it follows.
 _STREAMS = {
     "history": (history.maintain_history, "bronze_kafka"),
@@ -42,6 +52,13 @@ _STREAMS = {
 }
 
 
+def _deliver(rows: DataFrame, options: Namespace) -> None:
+    if options.to:
+        rows.write.parquet(options.to)
+    else:
+        rows.show(options.rows, truncate=False)
+
+
 def _run(warehouse: Warehouse, settings: Settings, _options: Namespace) -> None:
     """Set up, land, refine, publish, check and monitor."""
     report = workflow.run_all(warehouse, settings)
@@ -91,9 +108,25 @@ def _restore(warehouse: Warehouse, _settings: Settings, options: Namespace) -> N
     print(f"The state before the restore is version {replaced} of silver_orders.")
 
 
-def _redrive(warehouse: Warehouse, _settings: Settings, _options: Namespace) -> None:
-    """Release the quarantined rows that can be repaired."""
+def _repair(warehouse: Warehouse, _settings: Settings, _options: Namespace) -> None:
+    """Close the gaps and overlaps of the order history."""
+    silver.repair(warehouse, now())
+
+
+def _redrive(warehouse: Warehouse, settings: Settings, _options: Namespace) -> None:
+    """Release the quarantined rows that can be repaired, and merge them into the history."""
     quarantine.redrive(warehouse)
+    silver.replay_released(warehouse, now(), settings.silver_feeds)
+
+
+def _backfill(warehouse: Warehouse, _settings: Settings, _options: Namespace) -> None:
+    """Build a history with every change of every order from all of Bronze."""
+    backfill.rebuild(warehouse, warehouse.read("bronze_kafka"))
+
+
+def _sort_out(warehouse: Warehouse, _settings: Settings, _options: Namespace) -> None:
+    """Write the topic's valid and rejected rows as two tables."""
+    bronze.sort_out(warehouse)
 
 
 def _compact(warehouse: Warehouse, _settings: Settings, _options: Namespace) -> None:
@@ -102,9 +135,15 @@ def _compact(warehouse: Warehouse, _settings: Settings, _options: Namespace) ->
     bronze.compact_api(warehouse)
 
 
-def _gold(warehouse: Warehouse, _settings: Settings, _options: Namespace) -> None:
-    """Publish the Gold tables."""
-    gold.control_totals(gold.publish(warehouse, now())).show(truncate=False)
+def _gold(warehouse: Warehouse, settings: Settings, options: Namespace) -> None:
+    """Publish the Gold tables and the BI views."""
+    if options.since:
+        published = gold.refresh(warehouse, options.since, now())
+    else:
+        published = gold.publish(warehouse, now())
+    if settings.bi_database:
+        gold.share_views(warehouse, settings.bi_database)
+    gold.control_totals(published).show(truncate=False)
 
 
 def _check(warehouse: Warehouse, settings: Settings, _options: Namespace) -> None:
@@ -119,19 +158,65 @@ def _monitor(warehouse: Warehouse, settings: Settings, _options: Namespace) -> N
     print(monitoring.monitor(warehouse, settings, now(), notifier(settings.alert_webhook)))
 
 
-def _stream(warehouse: Warehouse, _settings: Settings, options: Namespace) -> None:
+def _history(warehouse: Warehouse, _settings: Settings, options: Namespace) -> None:
+    """Show the stored check results or health metrics, newest first."""
+    _deliver(_HISTORIES[options.name](warehouse), options)
+
+
+def _stream(warehouse: Warehouse, settings: Settings, options: Namespace) -> None:
     """Run one of the streaming jobs over Bronze."""
     job, *tables = _STREAMS[options.name]
+    if job is windows.watch_reject_rate:
+        job = partial(job, notify=notifier(settings.alert_webhook))
     streams = [warehouse.table(name).stream() for name in tables]
     job(warehouse, *streams, every=options.every).awaitTermination()
 
 
+def _overdue(warehouse: Warehouse, _settings: Settings, options: Namespace) -> None:
+    """List the orders that the stream stuck-orders has found pending for too long."""
+    _deliver(stuck_orders.overdue_orders(warehouse), options)
+
+
+def _report(warehouse: Warehouse, _settings: Settings, options: Namespace) -> None:
+    """Run one of the reports."""
+    _deliver(reports.REPORTS[options.name](warehouse), options)
+
+
+def _as_of(warehouse: Warehouse, _settings: Settings, options: Namespace) -> None:
+    """Show every order as Silver knew it at a past moment."""
+    _deliver(versions.as_of(warehouse.read("silver_orders"), options.moment), options)
+
+
+def _restated(warehouse: Warehouse, _settings: Settings, options: Namespace) -> None:
+    """Show the days whose revenue has changed since a closing."""
+    _deliver(versions.restatements(warehouse.read("silver_orders"), options.moment), options)
+
+
+def _learn(warehouse: Warehouse, _settings: Settings, options: Namespace) -> None:
+    """Train a model on the orders before a day, and publish what it predicts."""
+    match options.name:
+        case "segments":
+            learning.learn_segments(warehouse, options.day - timedelta(1))
+        case "churn":
+            learning.score_churn(warehouse, options.day, timedelta(31), now())
+        case "failure-risk":
+            learning.score_failure_risk(warehouse, options.day, now())
+        case "forecast":
+            learning.forecast_volume(warehouse, options.day - timedelta(364), options.day, now())
+
+
 def _sql(warehouse: Warehouse, _settings: Settings, options: Namespace) -> None:
-    """Show the result of a SQL query over the tables and views."""
+    """Run a SQL query over the tables and views."""
     warehouse.register()
     if set(gold.TABLES) <= set(warehouse.names()):
         gold.register_views(warehouse)
-    warehouse.spark.sql(options.query).show(options.rows, truncate=False)
+    _deliver(warehouse.spark.sql(options.query), options)
+
+
+def _unused(warehouse: Warehouse, _settings: Settings, _options: Namespace) -> None:
+    """List the folders that only earlier versions of the tables need."""
+    for path in warehouse.unused_paths():
+        print(path)
 
 
 def _instant(text: str) -> datetime:
@@ -139,37 +224,60 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="strata", description=__doc__)
+def _shared_options() -> tuple[ArgumentParser, ArgumentParser, ArgumentParser]:
+    """The options of commands that stream, that deliver rows, and that look at a past moment."""
+    streams, delivers, looks_back = (ArgumentParser(add_help=False) for _ in range(3))
+    streams.add_argument(
+        "--every",
+        nargs="?",
+        const=ALWAYS_ON,
+        type=lambda seconds: timedelta(seconds=float(seconds)),
+        metavar="SECONDS",
+        help=f"stay on and look for new rows at this interval (default {ALWAYS_ON.seconds})",
+    )
+    delivers.add_argument("--rows", type=int, default=50, help="how many rows to show")
+    delivers.add_argument("--to", metavar="FOLDER", help="write all rows to a new Parquet folder")
+    looks_back.add_argument("moment", type=_instant, help="ISO 8601, UTC by default")
+    return streams, delivers, looks_back
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="strata", description=__doc__)
     parser.add_argument("--settings", required=True, help="the TOML file of this deployment")
     commands = parser.add_subparsers(required=True, metavar="command")
+    streams, delivers, looks_back = _shared_options()
 
-    def command(job: Callable[[Warehouse, Settings, Namespace], None]) -> argparse.ArgumentParser:
-        added = commands.add_parser(job.__name__.strip("_").replace("_", "-"), help=job.__doc__)
+    def command(job: _Command, *shared: ArgumentParser) -> ArgumentParser:
+        name = job.__name__.strip("_").replace("_", "-")
+        added = commands.add_parser(name, parents=shared, help=job.__doc__, description=job.__doc__)
         added.set_defaults(job=job)
         return added
 
-    def streaming(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added.add_argument(
-            "--every",
-            nargs="?",
-            const=ALWAYS_ON,
-            type=lambda seconds: timedelta(seconds=float(seconds)),
-            metavar="SECONDS",
-            help=f"stay on and look for new rows at this interval (default {ALWAYS_ON.seconds})",
-        )
-        return added
-
-    for job in (_run, _setup, _land_api, _land_files, _gold, _check, _monitor, _redrive, _compact):
-        command(job)
-    streaming(command(_land_topic))
-    streaming(command(_dead_letters))
-    streaming(command(_stream)).add_argument("name", choices=_STREAMS)
+    command(_run)
+    command(_setup)
+    command(_land_topic, streams)
+    command(_dead_letters, streams)
+    command(_land_api)
+    command(_land_files)
     command(_silver).add_argument("--reprocess", action="store_true", help="drop the marks first")
-    command(_restore).add_argument("moment", type=_instant, help="ISO 8601, UTC by default")
-    sql = command(_sql)
-    sql.add_argument("query")
-    sql.add_argument("--rows", type=int, default=50, help="how many rows to show")
+    command(_gold).add_argument("--since", type=_instant, help="recompute only later changes")
+    command(_check)
+    command(_monitor)
+    command(_stream, streams).add_argument("name", choices=_STREAMS)
+    learn = command(_learn)
+    learn.add_argument("name", choices=("segments", "churn", "failure-risk", "forecast"))
+    learn.add_argument("day", type=date.fromisoformat, help="the first day not to learn from")
+
+    command(_report, delivers).add_argument("name", choices=reports.REPORTS)
+    command(_history, delivers).add_argument("name", choices=_HISTORIES)
+    command(_sql, delivers).add_argument("query")
+    command(_overdue, delivers)
+    command(_as_of, delivers, looks_back)
+    command(_restated, delivers, looks_back)
+
+    command(_restore, looks_back)
+    for job in (_repair, _redrive, _backfill, _sort_out, _compact, _unused):
+        command(job)
     return parser
 
 
@@ -181,7 +289,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     settings = load_settings(options.settings)
     try:
         demand({"warehouse": settings.warehouse})
-        options.job(Warehouse(start_session(), settings.warehouse), settings, options)
+        spark = start_session()
+        with tidy_scratch(spark):
+            options.job(Warehouse(spark, settings.warehouse), settings, options)
     except (RunFailedError, MissingSettingError, MissingTableError) as failure:
         log.error("%s", failure)
         return 1

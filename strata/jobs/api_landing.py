@@ -44,7 +44,7 @@ class PollReport:
 def record_outcomes(warehouse: Warehouse, judged: DataFrame, run_time: datetime) -> PollReport:
     """Append the outcome of every judged poll to `api_polls`."""
     table = warehouse.table("api_polls")
-    table.append(judged.select(*polls.OUTCOME_COLUMNS), batch_name(run_time))
+    table.append(judged.select(*table.schema().names), batch_name(run_time))
     return PollReport(table.read_batch(batch_name(run_time)))
 
 

@@ -1,4 +1,4 @@
-"""Setting up, measuring and compacting the Bronze tables."""
+"""Setting up, measuring, sorting out and compacting the Bronze tables."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -6,7 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.plans import feeds
+from strata.operators.validation import Verdicts
+from strata.plans import feeds, orders
+from strata.session import concurrently
 from strata.sources.catalog import FEEDS
 from strata.sources.warehouse import Warehouse, batch_name
 
@@ -16,7 +18,9 @@ def set_up(warehouse: Warehouse) -> None:
     warehouse.create(*FEEDS)
 
 
-def log_metrics(warehouse: Warehouse, run_time: datetime, names: Sequence[str] = FEEDS) -> DataFrame:
+def log_metrics(
+    warehouse: Warehouse, run_time: datetime, names: Sequence[str] = FEEDS
+) -> DataFrame:
     """Append what each Bronze table holds to `ingestion_metrics`, and return these rows."""
     measured = feeds.ingestion_metrics({name: warehouse.read(name) for name in names})
     metrics = warehouse.table("ingestion_metrics")
@@ -24,6 +28,19 @@ def log_metrics(warehouse: Warehouse, run_time: datetime, names: Sequence[str] =
     return metrics.read_batch(batch_name(run_time))
 
 
+def sort_out(warehouse: Warehouse) -> Verdicts:
+    """Write every topic row once, to `valid_rows` or to `rejected_rows`, and return both."""
+    valid, rejected = orders.split(warehouse.read("bronze_kafka"))
+    outputs = {"valid_rows": valid, "rejected_rows": rejected}
+
+    def deliver(name: str) -> DataFrame:
+        table = warehouse.table(name)
+        table.replace(outputs[name].select(*table.schema().names))
+        return table.read()
+
+    return Verdicts(*concurrently(warehouse.spark, deliver, outputs))
+
+
 def compact_topic(warehouse: Warehouse) -> DataFrame:
     """Write each landed message once into `bronze_kafka_compact`, and report on every date.
 

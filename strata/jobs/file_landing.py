@@ -99,7 +99,9 @@ def _typed_rows(table: AppendTable, source: FileSource, files: DataFrame) -> Ite
     )
 
 
-def _agreeing_groups(spark: SparkSession, file_format: str, paths: Sequence[str]) -> list[DataFrame]:
+def _agreeing_groups(
+    spark: SparkSession, file_format: str, paths: Sequence[str]
+) -> list[DataFrame]:
     """Read files in as few groups as it takes for all in a group to agree on their types."""
     try:
         return [spark.read.load(list(paths), file_format, mergeSchema=True)]

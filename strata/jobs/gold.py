@@ -1,20 +1,24 @@
 """Publishing the Gold tables and their views, in full or only where Silver has changed."""
 
+from collections.abc import Callable
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.money import sum_or_zero, to_cents, total_amount
+from strata.functions.names import quoted
 from strata.operators.history import changed_after
 from strata.operators.skew import lookup
 from strata.operators.union import union_labelled
 from strata.plans import gold
 from strata.plans.orders import current_orders
-from strata.session import cached, side_by_side
+from strata.session import cached, concurrently, side_by_side
+from strata.sources.days import days_in, on_days
 from strata.sources.warehouse import Warehouse
 
 TABLES = ("gold_daily", "gold_customers", "gold_hourly", "date_dimension")
+VIEWS = ("view_daily_orders", "view_ranked_customers", "view_hourly_trends")
 
 # For each published object, the columns that hold its orders and its revenue.
 _CONTROL_COLUMNS = {
@@ -87,6 +91,24 @@ def register_views(warehouse: Warehouse) -> dict[str, DataFrame]:
     return objects
 
 
+def share_views(warehouse: Warehouse, database: str) -> None:
+    """Offer the three BI views in `database` of Spark's catalog, where other sessions find them.
+
+    Their rows are stored first, so that a dashboard does not rank all customers on every refresh.
+    """
+    spark, objects = warehouse.spark, register_views(warehouse)
+
+    def share(name: str) -> None:
+        table = warehouse.table(name)
+        table.replace(objects[name])
+        (path,) = table.paths()
+        view = f"{quoted(database)}.{name}"
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{quoted(path)}")
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+    concurrently(spark, share, VIEWS)
+
+
 def control_totals(objects: dict[str, DataFrame]) -> DataFrame:
     """The rows, orders and revenue of each published object, to reconcile them with Silver."""
 
@@ -101,15 +123,45 @@ def control_totals(objects: dict[str, DataFrame]) -> DataFrame:
     return union_labelled({name: totals(name) for name in objects}, "object_name")
 
 
+def refresh(warehouse: Warehouse, since: datetime, run_time: datetime) -> dict[str, DataFrame]:
+    """Like `publish`, for tables that were right at `since`: recompute only what changed after it.
+
+    A restore or a repair of Silver rewrites the past, and calls for `publish`.
+    """
+    if any(warehouse.table(name).is_blank() for name in TABLES):
+        return publish(warehouse, run_time)
+    side_by_side(
+        warehouse.spark,
+        lambda: refresh_daily(warehouse, since, run_time),
+        lambda: refresh_hourly(warehouse, since, run_time),
+        lambda: refresh_customers(warehouse, since, run_time),
+        lambda: publish_calendar(warehouse, _today(run_time)),
+    )
+    return register_views(warehouse)
+
+
+def _touched_days(
+    warehouse: Warehouse, figures_of: Callable[[DataFrame], DataFrame], day: str, since: datetime
+) -> tuple[DataFrame, set[str]]:
+    """The new figures of each `day` with a version that changed after `since`, and those days."""
+    history = warehouse.read("silver_orders")
+    days = days_in(history.where(changed_after(since)), day)
+    return figures_of(current_orders(history.where(on_days(day, days)))), days
+
+
 def refresh_daily(warehouse: Warehouse, since: datetime, run_time: datetime) -> None:
     """Recompute the dates of `gold_daily` on which a version was opened or closed after `since`.
 
     An order that moved touches both its dates. A date without current rows disappears.
     """
-    history, table = warehouse.read("silver_orders"), warehouse.table("gold_daily")
-    days = table.days_of(history.where(changed_after(since)))
-    figures = gold.daily(current_orders(history.where(table.on_days(days))))
-    table.replace_days(stamped(figures, run_time), days)
+    figures, days = _touched_days(warehouse, gold.daily, "order_date", since)
+    warehouse.table("gold_daily").replace_days(stamped(figures, run_time), days)
+
+
+def refresh_hourly(warehouse: Warehouse, since: datetime, run_time: datetime) -> None:
+    """Recompute the days of `gold_hourly` that gained or lost a version after `since`."""
+    figures, days = _touched_days(warehouse, gold.hourly, "date(order_timestamp)", since)
+    warehouse.table("gold_hourly").replace_days(stamped(figures, run_time), days)
 
 
 def refresh_customers(warehouse: Warehouse, since: datetime, run_time: datetime) -> None:

@@ -116,7 +116,9 @@ def monitor(
         lambda: _lag_metrics(warehouse, settings),
     )
     metrics = freshness + lag
-    records = [vars(each) | {"severity": each.severity, "measured_at": run_time} for each in metrics]
+    records = [
+        vars(metric) | {"severity": metric.severity, "measured_at": run_time} for metric in metrics
+    ]
     table = warehouse.table("health_metrics")
     table.append(small_frame(warehouse.spark, records, table.schema()), batch_name(run_time))
 

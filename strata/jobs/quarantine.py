@@ -27,7 +27,8 @@ def store_rejects(warehouse: Warehouse, batches: Sequence[Batch], run_time: date
     if not batches:
         return
     records = union_all(rejects.quarantine_records(batch.rows, batch.feed) for batch in batches)
-    same_loads = [(F.col("source_table") == batch.feed) & is_unread(batch.mark) for batch in batches]
+    source = F.col("source_table")
+    same_loads = [(source == batch.feed) & is_unread(batch.mark) for batch in batches]
     new = not_yet_stored(table, records, reduce(or_, same_loads))
     table.append(new.withColumn("quarantine_timestamp", F.lit(run_time)))
 

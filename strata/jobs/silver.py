@@ -59,16 +59,20 @@ def merge_unread(
     batches = marks.unread_batches(warehouse, feeds, before)
     log.info("unread rows: %s", {batch.feed: batch.size for batch in batches})
     if batches:
-        merge = _merge_topic if tuple(feeds) == TOPIC_ONLY else _merge_feeds
         rows = union_labelled({batch.feed: batch.rows for batch in batches}, "source_table")
         side_by_side(
             warehouse.spark,
-            lambda: merge(warehouse, rows, run_time),
+            lambda: _merge(warehouse, rows, feeds, run_time),
             lambda: quarantine.store_rejects(warehouse, batches, run_time),
         )
     return batches
 
 
+def _merge(warehouse: Warehouse, rows: DataFrame, feeds: Sequence[str], run_time: datetime) -> None:
+    merge = _merge_topic if tuple(feeds) == TOPIC_ONLY else _merge_feeds
+    merge(warehouse, rows, run_time)
+
+
 def _merge_topic(warehouse: Warehouse, rows: DataFrame, run_time: datetime) -> None:
     """Merge rows of the topic, whose positions tell which of two rows is the newer."""
     with cached(orders.winners(rows, "load_id").drop(*POSITION)) as winning:
@@ -123,6 +127,35 @@ def reprocess(warehouse: Warehouse, run_time: datetime, feeds: Sequence[str] = T
     refine(warehouse, run_time, feeds)
 
 
+def replay_released(
+    warehouse: Warehouse, run_time: datetime, feeds: Sequence[str] = TOPIC_ONLY
+) -> None:
+    """Merge the rows that were released from quarantine, with the load id `redrive`.
+
+    A released row competes with all Bronze rows of its order, so it becomes current only if it
+    would have won had it been valid when it came. Replaying again changes nothing.
+    """
+    as_landed = {"order_date": F.col("order_date").cast("string"), "load_id": F.lit("redrive")}
+    released = warehouse.read("released_orders").where(F.col("source_table").isin(*feeds))
+    landed = union_labelled({feed: warehouse.read(feed) for feed in feeds}, "source_table")
+    affected = released.select(*orders.KEY).distinct()
+    rivals = lookup(orders.with_clean_ids(landed), affected, orders.KEY, "left_semi")
+    _merge(warehouse, union_all([rivals, released.withColumns(as_landed)]), feeds, run_time)
+
+
+def repair(warehouse: Warehouse, run_time: datetime) -> None:
+    """Close the gaps and overlaps of `silver_orders`, and leave each order one current version.
+
+    No version is removed and no order value changes. Mended rows get `run_time` as their processing
+    time, and only their dates are written.
+    """
+    history = warehouse.table("silver_orders")
+    stored = history.read()
+    with cached(orders.VERSIONS.misfits(stored, "order_date")) as misfits:
+        mended = _restamped(orders.VERSIONS.mend(stored, misfits), "mended", run_time)
+        rewrite(history, mended, changed=misfits)
+
+
 def restore(warehouse: Warehouse, moment: datetime, run_time: datetime) -> int:
     """Roll `silver_orders` back to `moment`, and return the table version that this replaces.
 

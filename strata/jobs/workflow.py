@@ -50,6 +50,8 @@ def run_all(
         lambda: bronze.log_metrics(warehouse, clock()),
     )
     published = gold.publish(warehouse, clock())
+    if settings.bi_database:
+        gold.share_views(warehouse, settings.bi_database)
     checked, health = side_by_side(
         warehouse.spark,
         lambda: quality.run_checks(warehouse, settings.checks, clock(), notify),

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.union import union_all
@@ -59,5 +59,8 @@ def forecast_orders(history: DataFrame, learn_from: date, start: date, days: int
 
 def forecast_errors(forecast: DataFrame) -> DataFrame:
     """One row with the mean absolute error of the forecast and of the baseline."""
-    errors = {name: F.col(f"{name}_orders") - forecast.actual_orders for name in ("forecast", "baseline")}
-    return forecast.agg(*(F.avg(F.abs(off)).alias(f"{name}_error") for name, off in errors.items()))
+
+    def error(name: str) -> Column:
+        return F.avg(F.abs(F.col(f"{name}_orders") - F.col("actual_orders"))).alias(f"{name}_error")
+
+    return forecast.agg(error("forecast"), error("baseline"))

@@ -18,17 +18,16 @@ def fit_probability(training: DataFrame, features: Sequence[Column], outcome: Co
 
     If only one outcome occurs, or none, there is nothing to tell apart and the score is constant.
     """
-    examples = training.select(
-        array_to_vector(F.array(*(feature.cast("double") for feature in features))).alias("features"),
-        outcome.cast("double").alias("label"),
-    )
+    vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
+    examples = training.select(vector.alias("features"), outcome.cast("double").alias("label"))
     with cached(examples):
         rows, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if positives in (0, rows):
             return F.lit((positives + 1) / (rows + 2))
         # A penalty worth about one row keeps the fit finite where the outcomes separate perfectly.
         model = LogisticRegression(regParam=1 / rows, maxIter=50, tol=1e-4).fit(examples)
-    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray()))
+    weights = model.coefficients.toArray().tolist()
+    terms = (feature * weight for feature, weight in zip(features, weights))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 

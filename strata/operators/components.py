@@ -40,8 +40,8 @@ def _settled(edges: DataFrame) -> tuple[DataFrame, int, int]:
     """Store the distinct edges; also return how many there are and how many of them moved."""
     counts = Observation()
     distinct = edges.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-    watched = distinct.observe(counts, F.count("*").alias("all"), F.count_if("moved").alias("moved"))
-    return materialize(watched), counts.get["all"], counts.get["moved"]
+    measures = F.count("*").alias("all"), F.count_if("moved").alias("moved")
+    return materialize(distinct.observe(counts, *measures)), counts.get["all"], counts.get["moved"]
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -190,3 +190,26 @@ class Versioning:
             .unpivot(list(self.keys), list(problems), "problem", "occurrences")
             .where(F.col("occurrences") > 0)
         )
+
+    def misfits(self, versions: DataFrame, *carried: str) -> DataFrame:
+        """The versions whose end or flag is wrong, with their `proper_end` and `carried` columns.
+
+        A version should end where the next one starts, and only the last should be current.
+        """
+        end = F.col("proper_end")
+        return (
+            self.timeline(versions, "valid_to", "is_current", *carried)
+            .look(proper_end=following(F.col("valid_from")))
+            .where(~end.eqNullSafe(F.col("valid_to")) | (F.col("is_current") != end.isNull()))
+            .rows()
+            .drop("valid_to", "is_current")
+        )
+
+    def mend(self, versions: DataFrame, misfits: DataFrame) -> DataFrame:
+        """All `versions`, the `misfits` with their proper end and flag and marked as `mended`."""
+        identity = [*self.keys, "valid_from"]
+        fixes = misfits.select(*identity, "proper_end", F.lit(True).alias("mended"))
+        mended = F.col("mended").isNotNull()
+        end = F.when(mended, F.col("proper_end")).otherwise(F.col("valid_to"))
+        put_right = {"mended": mended, "valid_to": end, "is_current": end.isNull()}
+        return versions.join(fixes, identity, "left").withColumns(put_right).drop("proper_end")

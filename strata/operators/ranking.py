@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.timeline import Timeline, sum_before
-from strata.session import materialize
+from strata.operators.timeline import Timeline, sum_before, sum_of_all
 
 _BANDS_PER_DOUBLING = 128
 _SALTS = 256
@@ -47,19 +46,19 @@ def describe_exactly(rows: DataFrame, keys: Sequence[str], value: str) -> DataFr
     Spark's exact percentile holds all values of a group in one buffer. Here the distinct values
     are counted and sorted across tasks, and a running count finds the one or two in the middle.
     """
-    counted = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("_rows")))
-    totals = counted.groupBy(*keys).agg(
-        F.sum("_rows").alias("count"),
-        F.sum(F.col(value).cast("decimal(19,0)") * F.col("_rows")).cast("double").alias("_sum"),
-        F.max(value).alias("max"),
-    )
-    placed = Timeline.of_few_keys(counted, keys, [value]).look(_before=sum_before(F.col("_rows")))
-    before, through = F.col("_before"), F.col("_before") + F.col("_rows")
+    number, repeats, before = F.col(value), F.col("_rows"), F.col("_before")
+    counted = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    in_the_middle = F.col("_all").between(before * 2, (before + repeats) * 2)
+    exact_sum = F.sum(number.cast("decimal(19,0)") * repeats)
     return (
-        placed.rows()
-        .join(materialize(totals), list(keys))
-        .where(F.col("count").between(before * 2, through * 2))
-        .groupBy(*keys, "count", "_sum", "max")
-        .agg(F.avg(value).alias("median"))
-        .select(*keys, "count", (F.col("_sum") / F.col("count")).alias("mean"), "median", "max")
+        Timeline.of_few_keys(counted, keys, [value])
+        .look(_before=sum_before(repeats), _all=sum_of_all(repeats))
+        .rows()
+        .groupBy(*keys)
+        .agg(
+            F.sum(repeats).alias("count"),
+            (exact_sum.cast("double") / F.sum(repeats)).alias("mean"),
+            F.avg(F.when(in_the_middle, number)).alias("median"),
+            F.max(number).alias("max"),
+        )
     )

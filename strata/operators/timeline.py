@@ -64,6 +64,17 @@ def sum_before(value: Column) -> Look:
     )
 
 
+def sum_of_all(value: Column) -> Look:
+    """The sum of `value` over all rows."""
+    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
+    return Look(
+        value,
+        lambda column, window: F.sum(column).over(window.rowsBetween(*everything)),
+        lambda column, _: F.sum(column),
+        lambda _near, carried: carried,
+    )
+
+
 def max_before(value: Column) -> Look:
     """The greatest `value` among the earlier rows."""
     return Look(

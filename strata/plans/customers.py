@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from strata.functions.money import from_cents, total_amount
 from strata.operators.components import connected_components
 from strata.operators.skew import lookup
-from strata.operators.timeline import Timeline, sum_before
+from strata.operators.timeline import Timeline, sum_before, sum_of_all
 from strata.plans import orders
 from strata.plans.gold import ACTIVE_DAYS
-from strata.session import materialize
 
 # Accounts that many people use, so that sharing an order with them proves nothing.
 SHARED_ACCOUNTS = ("CU-GUEST", "")
@@ -34,16 +33,20 @@ def monthly_top(history: DataFrame, places: int) -> DataFrame:
 
 def concentration(history: DataFrame) -> DataFrame:
     """All paying customers by descending lifetime value, with decile and running revenue share."""
-    cents = F.col("cents")
+    cents, customers = F.col("cents"), F.col("customers")
     spend = orders.current_orders(history).where(orders.has_status("completed")).groupBy("user_id")
-    paying = materialize(spend.agg(F.sum(cents).alias("cents")).where(cents > 0))
-    customers, revenue = paying.agg(F.count("*"), F.sum(cents).cast("double")).first()
+    paying = spend.agg(F.sum(cents).alias("cents")).where(cents > 0)
 
     position, running = F.col("ahead") + 1, F.col("cents_ahead") + cents
-    decile = F.call_function("div", position * 10 + (customers - 1), F.lit(customers))
+    decile = F.call_function("div", position * 10 + (customers - 1), customers)
     return (
         Timeline.of_few_keys(paying.withColumn("descending", -cents), [], ["descending", "user_id"])
-        .look(ahead=sum_before(F.lit(1)), cents_ahead=sum_before(cents))
+        .look(
+            ahead=sum_before(F.lit(1)),
+            customers=sum_of_all(F.lit(1)),
+            cents_ahead=sum_before(cents),
+            all_cents=sum_of_all(cents),
+        )
         .rows()
         .select(
             "user_id",
@@ -51,7 +54,7 @@ def concentration(history: DataFrame) -> DataFrame:
             position.alias("customer_position"),
             decile.cast("int").alias("decile"),
             from_cents(running).alias("cumulative_value"),
-            (running.cast("double") / F.lit(revenue)).alias("cumulative_share"),
+            (running.cast("double") / F.col("all_cents").cast("double")).alias("cumulative_share"),
         )
     )
 

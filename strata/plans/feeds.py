@@ -1,18 +1,17 @@
 """Figures and audits over the Bronze feeds. `feeds` maps table names to their rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.money import sum_or_zero
 from strata.functions.times import lenient_date, minutes_between
 from strata.operators.gaps import missing_runs
 from strata.operators.latest import earliest_per_key
 from strata.operators.series import hourly_counts
 from strata.operators.timeline import Timeline, previous
-from strata.operators.union import union_all, union_labelled
+from strata.operators.union import union_labelled
 from strata.plans import orders
 from strata.plans.messages import POSITION
 from strata.sources.catalog import ORDER_COLUMNS
@@ -68,7 +67,9 @@ def offset_findings(topic_rows: DataFrame) -> DataFrame:
     """Runs of offsets that never reached Bronze, and offsets that reached it more than once."""
     offset = F.col("kafka_offset")
 
-    def findings(rows: DataFrame, name: str, first: Column, last: Column, count: Column) -> DataFrame:
+    def findings(
+        rows: DataFrame, name: str, first: Column, last: Column, count: Column
+    ) -> DataFrame:
         return rows.select(
             "kafka_partition",
             first.alias("first_offset"),
@@ -125,15 +126,18 @@ def reconcile_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Each order's latest valid state in every feed, and whether the feeds agree on it."""
     labels = [name.removeprefix("bronze_") for name in feeds]
     valid = orders.valid_orders(union_labelled(dict(zip(labels, feeds.values())), "feed"))
+    row = F.struct(*orders.BY_VALUE)
     latest = valid.groupBy(*orders.KEY).agg(
-        *(F.max(F.when(valid.feed == feed, F.struct(*orders.BY_VALUE))).alias(feed) for feed in labels)
+        *(F.max(F.when(F.col("feed") == feed, row)).alias(feed) for feed in labels)
     )
     states = [F.col(feed).dropFields("ingestion_time") for feed in labels]
     feed_count = sum(F.col(feed).isNotNull().cast("int") for feed in labels)
     all_equal = F.array_min(F.array(*states)) == F.array_max(F.array(*states))
     verdict = F.when(feed_count == 1, "single").when(all_equal, "agree").otherwise("differ")
     values = [
-        F.col(feed)[name].alias(f"{feed}_{name}") for feed in labels for name in ("amount", "status")
+        F.col(feed)[name].alias(f"{feed}_{name}")
+        for feed in labels
+        for name in ("amount", "status")
     ]
     return latest.select(
         *orders.KEY, *values, feed_count.alias("feed_count"), verdict.alias("verdict")

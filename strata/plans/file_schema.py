@@ -13,9 +13,9 @@ def _named_lines(files: DataFrame) -> DataFrame:
     # A generator's output is computed once per file; a plain expression would be once per line.
     names = F.explode(F.array(csv_text.cells_of(F.get("lines", 0))))
     return (
-        files.select("file_path", csv_text.lines_of(F.col("content")).alias("lines"))
+        files.withColumns({"file": F.hash("file_path"), "lines": csv_text.lines_of(files.content)})
         .withColumn("names", names)
-        .select(F.hash("file_path").alias("file"), "names", F.posexplode("lines").alias("n", "line"))
+        .select("file", "names", F.posexplode("lines").alias("n", "line"))
         .repartition("file", "n")
         .select("names", "line", (F.col("n") == 0).alias("is_header"))
     )

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.json_text import is_object, json_type, parse_object, parse_value, utf8_text
+from strata.operators.skew import lookup
+from strata.session import materialize
 from strata.sources.catalog import ORDER_COLUMNS, SENT_ORDER
 
 POSITION = ("kafka_partition", "kafka_offset")
@@ -76,3 +78,22 @@ def schema_drift(messages: DataFrame) -> DataFrame:
         )
         .withColumn("declared", F.struct("field_name", "json_type").isin(declared))
     )
+
+
+def backlog(messages: DataFrame, topic_rows: DataFrame) -> DataFrame:
+    """For each partition with messages beyond its last landed offset: how many, and since when.
+
+    `skipped_offsets` lie between that offset and the first waiting one, and can never be landed.
+    """
+    offset, landed = F.col("kafka_offset"), F.col("landed_offset")
+    progress = topic_rows.groupBy("kafka_partition").agg(F.max(offset).alias("landed_offset"))
+    return (
+        lookup(messages, materialize(progress), ["kafka_partition"])
+        .where(landed.isNull() | (offset > landed))
+        .groupBy("kafka_partition", landed)
+        .agg(
+            F.count("*").alias("waiting_messages"),
+            F.min("broker_time").alias("waiting_since"),
+            (F.min(offset) - landed - 1).alias("skipped_offsets"),
+        )
+    )

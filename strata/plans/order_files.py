@@ -36,8 +36,8 @@ def placed_lines(lines: DataFrame) -> DataFrame:
 def csv_headers(placed: DataFrame) -> DataFrame:
     """For each file, the column `names` in its first line and that line's `header_place`."""
     first = placed.groupBy("file_path").agg(F.min(F.struct("place", "line")).alias("first"))
-    names = csv_text.cells_of(F.col("first.line"))
-    return first.select("file_path", F.col("first.place").alias("header_place"), names.alias("names"))
+    names = csv_text.cells_of(F.col("first.line")).alias("names")
+    return first.select("file_path", F.col("first.place").alias("header_place"), names)
 
 
 def _reading_guides(headers: DataFrame, known: Sequence[str]) -> DataFrame:

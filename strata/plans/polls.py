@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from strata.functions import json_text
 from strata.operators.skew import lookup
+from strata.operators.timeline import Timeline, sum_before
 from strata.sources.catalog import ORDER_COLUMNS, SENT_ORDER
 
-OUTCOME_COLUMNS = ("poll_id", "endpoint", "outcome", "succeeded", "record_count")
-
 
 def judged(responses: DataFrame) -> DataFrame:
     """Add to each answer its `outcome`, `succeeded`, `record_count` and the `shape` of its body."""
@@ -92,4 +91,26 @@ def endpoint_report(outcomes: DataFrame) -> DataFrame:
 def with_endpoint_verdict(outcomes: DataFrame) -> DataFrame:
     """Every poll's outcome beside `endpoint_ok`, the verdict on its endpoint."""
     verdicts = endpoint_report(outcomes).select("endpoint", "endpoint_ok")
-    return lookup(outcomes, verdicts, ["endpoint"]).select(*OUTCOME_COLUMNS, "endpoint_ok")
+    return lookup(outcomes, verdicts, ["endpoint"]).select(
+        "poll_id", "endpoint", "outcome", "succeeded", "record_count", "endpoint_ok"
+    )
+
+
+def outages(outcomes: DataFrame) -> DataFrame:
+    """Each unbroken run of an endpoint's failed polls; `recovered_at` is null while it lasts."""
+    succeeded, time = F.col("succeeded"), F.col("fetched_at")
+    # Failed polls and the success that ends them have the same number of successes before them.
+    return (
+        Timeline.of_few_keys(outcomes, ["endpoint"], ["fetched_at", "poll_id"])
+        .look(successes=sum_before(succeeded.cast("int")))
+        .rows()
+        .groupBy("endpoint", "successes")
+        .agg(
+            F.min(F.when(~succeeded, time)).alias("first_failed_at"),
+            F.max(F.when(~succeeded, time)).alias("last_failed_at"),
+            F.count_if(~succeeded).alias("failed_polls"),
+            F.max(F.when(succeeded, time)).alias("recovered_at"),
+        )
+        .where(F.col("failed_polls") > 0)
+        .drop("successes")
+    )

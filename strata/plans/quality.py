@@ -53,7 +53,8 @@ def values_by_day(
         .withColumn("unaccepted", orders.rules()["invalid_status"])
     )
     in_range = F.min("least").isNotNull() & (F.sum("below") + F.sum("above") == 0)
-    by_frequency = F.when(unaccepted & F.col("status").isNotNull(), F.struct(-F.col("rows"), "status"))
+    nameable = unaccepted & F.col("status").isNotNull()
+    by_frequency = F.when(nameable, F.struct(-F.col("rows"), "status"))
     return by_status.groupBy(*_LOAD_DAY).agg(
         F.sum("rows").alias("row_count"),
         F.min("least").alias("min_amount"),
@@ -95,7 +96,7 @@ def orphans(checked: Mapping[str, DataFrame], known: Iterable[DataFrame]) -> Dat
 
     All tables meet in one grouping by id, so no id is joined to its own repeats.
     """
-    ids = F.create_map(*(part for name in orders.KEY for part in (F.lit(name), orders.given_id(name))))
+    ids = F.map_from_arrays(F.lit(list(orders.KEY)), F.array(*map(orders.given_id, orders.KEY)))
     table, value = F.col("table_name"), F.col("value")
     labelled = union_labelled({name: rows.select(*orders.KEY) for name, rows in checked.items()})
     by_value = (

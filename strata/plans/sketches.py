@@ -1,4 +1,4 @@
-"""Estimates from small summaries that merge, for questions where exactness is not worth a shuffle."""
+"""Estimates from small summaries that merge, where exactness is not worth a shuffle."""
 
 import math
 from collections.abc import Mapping

@@ -106,10 +106,11 @@ def midnight_snapshots(history: DataFrame) -> DataFrame:
         first_midnight_from(F.col("valid_to")).alias("beyond"),
     )
     sign = F.col("sign")
+    day = F.when(sign > 0, first).otherwise(F.greatest(first, beyond))
     steps = materialize(
         spans.withColumn("sign", F.explode(F.lit([1, -1])))
         .where((sign > 0) | beyond.isNotNull())
-        .groupBy("status", F.when(sign > 0, first).otherwise(F.greatest(first, beyond)).alias("day"))
+        .groupBy("status", day.alias("day"))
         .agg(
             F.sum(sign).alias("orders"),
             F.sum(sign * F.col("cents")).alias("cents"),

@@ -64,6 +64,17 @@ def valid(rows: str) -> str:
                 FROM {judged(rows)} WHERE len(broken) = 0)"""
 
 
+def repaired(rows: str) -> str:
+    """The rejected Bronze rows with day-first dates and the spelling `canceled` put right."""
+    return rf"""(
+        SELECT * EXCLUDE (day, broken) REPLACE (
+                   regexp_replace(order_date, '^(\d\d)/(\d\d)/(\d\d\d\d)$', '\3-\2-\1')
+                   AS order_date,
+                   CASE WHEN status = 'canceled' THEN 'cancelled' ELSE status END AS status),
+               contains(order_date, '/') AS date_repaired, status = 'canceled' AS status_repaired
+        FROM {judged(rows)} WHERE len(broken) > 0)"""
+
+
 def winners(rows: str, order: str = BY_POSITION) -> str:
     """The newest valid row of each order."""
     return f"""(SELECT * FROM {valid(rows)}

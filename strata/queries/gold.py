@@ -1,5 +1,6 @@
 """Publishing Gold from the current Silver rows, and the whole job that leads up to it."""
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 
@@ -14,6 +15,9 @@ from strata.plans.orders import current_orders
 from strata.queries.snapshot import CLOSING_TIME, GOLD_TIME, LANDING_TIME, Snapshot
 from strata.session import materialize
 from strata.settings import load_settings
+from strata.sources.warehouse import Warehouse
+
+_Publisher = Callable[[Warehouse, DataFrame, datetime], None]
 
 
 def orders_end_to_end(
@@ -38,7 +42,9 @@ def gold_publish(spark: SparkSession, folder: str, *, run_time: datetime = GOLD_
     return gold.control_totals(gold.publish(warehouse, run_time))
 
 
-def _published(spark: SparkSession, folder: str, name: str, publish, run_time: datetime):
+def _published(
+    spark: SparkSession, folder: str, name: str, publish: _Publisher, run_time: datetime
+) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     warehouse = snapshot.warehouse()
     publish(warehouse, snapshot.history(), run_time)
@@ -50,7 +56,9 @@ def gold_daily(spark: SparkSession, folder: str, *, run_time: datetime = GOLD_TI
     return _published(spark, folder, "gold_daily", gold.publish_daily, run_time)
 
 
-def gold_customers(spark: SparkSession, folder: str, *, run_time: datetime = GOLD_TIME) -> DataFrame:
+def gold_customers(
+    spark: SparkSession, folder: str, *, run_time: datetime = GOLD_TIME
+) -> DataFrame:
     """Publish orders, spend, lifetime value, order rhythm and activity per customer."""
     return _published(spark, folder, "gold_customers", gold.publish_customers, run_time)
 
@@ -74,7 +82,9 @@ def _as_view(rows: DataFrame, name: str) -> DataFrame:
     return rows
 
 
-def view_daily_orders(spark: SparkSession, folder: str, *, run_time: datetime = GOLD_TIME) -> DataFrame:
+def view_daily_orders(
+    spark: SparkSession, folder: str, *, run_time: datetime = GOLD_TIME
+) -> DataFrame:
     """Offer the daily figures with calendar attributes as a named view."""
     daily = figures.daily(current_orders(Snapshot(spark, folder).history()))
     view = figures.daily_view(daily, figures.calendar(spark, run_time.date()))
@@ -113,6 +123,22 @@ def gold_daily_incremental(
     )
 
 
+def gold_hourly_incremental(
+    spark: SparkSession,
+    folder: str,
+    *,
+    built_at: datetime = CLOSING_TIME,
+    run_time: datetime = GOLD_TIME,
+) -> DataFrame:
+    """Publish the hourly table as of `built_at`, then replace only the days touched since."""
+    warehouse = Snapshot(spark, folder).warehouse("silver_orders")
+    gold.publish_hourly(warehouse, rolled_back(warehouse.read("silver_orders"), built_at), built_at)
+    gold.refresh_hourly(warehouse, built_at, run_time)
+    hours = warehouse.read("gold_hourly")
+    refreshed = F.col("processing_timestamp") == run_time
+    return hours.withColumn("refreshed", refreshed).drop("processing_timestamp")
+
+
 def gold_customers_upsert(
     spark: SparkSession,
     folder: str,

@@ -107,6 +107,12 @@ SELECT * EXCLUDE (order_day_key, min_order_value, max_order_value),
 FROM ({GOLD_DAILY}) d
 """
 
+GOLD_HOURLY_INCREMENTAL = f"""
+SELECT *, EXISTS (SELECT 1 FROM {_CHANGED} c WHERE c.order_timestamp::DATE = h.order_date)
+          AS refreshed
+FROM ({GOLD_HOURLY}) h
+"""
+
 GOLD_CUSTOMERS_UPSERT = f"""
 SELECT user_id, total_orders, completed_orders, total_spent, first_order_date, last_order_date,
        CASE WHEN user_id NOT IN (

@@ -36,7 +36,9 @@ def history_late_arrivals(
     return warehouse.read("order_history").select(*VERSION_COLUMNS)
 
 
-def history_as_of(spark: SparkSession, folder: str, *, moment: datetime = _LAST_QUARTER) -> DataFrame:
+def history_as_of(
+    spark: SparkSession, folder: str, *, moment: datetime = _LAST_QUARTER
+) -> DataFrame:
     """Every order as Silver knew it at `moment`, next to its status today."""
     return versions.as_of(Snapshot(spark, folder).history(), moment)
 

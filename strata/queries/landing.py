@@ -10,7 +10,7 @@ from strata.functions.times import now, utc
 from strata.jobs import api_landing, file_landing, topic_landing
 from strata.jobs.failures import conclude
 from strata.operators.union import union_all
-from strata.plans import file_schema, messages, polls
+from strata.plans import file_copies, file_schema, messages, polls
 from strata.plans.messages import POSITION
 from strata.queries.snapshot import Snapshot
 from strata.session import concurrently, scratch_path
@@ -99,6 +99,12 @@ def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return messages.schema_drift(Snapshot(spark, folder).table("topic_messages"))
 
 
+def topic_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """How many messages wait in each partition of the topic beyond what Bronze has landed."""
+    snapshot = Snapshot(spark, folder)
+    return messages.backlog(snapshot.table("topic_messages"), snapshot.table("bronze_kafka"))
+
+
 def land_api_orders(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
     """Land the orders in all successful API answers, and log the endpoints with failed polls."""
     snapshot = Snapshot(spark, folder)
@@ -120,6 +126,13 @@ def api_poll_outcomes(spark: SparkSession, folder: str, *, strict: bool = False)
     return polls.with_endpoint_verdict(report.outcomes)
 
 
+def api_outage_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every period in which an endpoint's polls failed one after another, and when it recovered."""
+    snapshot = Snapshot(spark, folder)
+    judged = polls.judged(snapshot.responses())
+    return polls.outages(api_landing.record_outcomes(snapshot.warehouse(), judged, now()).outcomes)
+
+
 def _with_archived_path(landed: DataFrame) -> DataFrame:
     return landed.withColumn("file_path", F.url_decode("file_path"))
 
@@ -154,9 +167,10 @@ def land_files_new_columns(
         file_landing.land_files(warehouse, source)
         first_runs = dict.fromkeys(file_landing.added_columns(table), run_no) | first_runs
 
+    filled = {name: F.count(column) for name, column in file_landing.added_columns(table).items()}
     usage = [
-        F.struct(F.lit(name), F.lit(first_runs[name]), F.count(column), F.count("*") - F.count(column))
-        for name, column in file_landing.added_columns(table).items()
+        F.struct(F.lit(name), F.lit(first_runs[name]), count, F.count("*") - count)
+        for name, count in filled.items()
     ]
     fields = "column_name string, first_run int, filled_rows bigint, null_rows bigint"
     counted = table.read().agg(F.array(*usage).cast(f"array<struct<{fields}>>").alias("usage"))
@@ -193,3 +207,8 @@ def land_file_sources(
 def file_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     """The columns and types of the CSV feed, inferred from every cell of every file."""
     return file_schema.inferred_columns(Snapshot(spark, folder).files("csv"))
+
+
+def landing_file_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that repeat an earlier file byte for byte, and how many records each repeats."""
+    return file_copies.copies(Snapshot(spark, folder).table("landing_files"))

@@ -72,7 +72,8 @@ GROUP BY 1 HAVING count(*) > 1
 
 CHECK_REFERENCES = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
-               count(*) - count(id) AS missing_rows, count(id) FILTER (known IS NULL) AS orphan_rows,
+               count(*) - count(id) AS missing_rows,
+               count(id) FILTER (known IS NULL) AS orphan_rows,
                count(DISTINCT id) FILTER (known IS NULL) AS orphan_values,
                row_count > 0 AND orphan_rows = 0 AS passed
         FROM (SELECT nullif({clean_id(column)}, '') AS id FROM {table})

@@ -1,13 +1,13 @@
 """Silver runs in the situations that operators meet, and the accounts of a run."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.times import now, utc
-from strata.jobs import marks, silver
+from strata.jobs import marks, quarantine, silver
 from strata.plans import feeds, orders, versions
 from strata.plans.orders import KEY, STATE
 from strata.queries.snapshot import CLOSING_TIME, RUN_TIME, Snapshot
@@ -19,7 +19,9 @@ _RUN_TABLES = ("bronze_kafka", "silver_orders", "silver_marks")
 _MONTHLY_RUNS = (utc(2025, 2, 1), utc(2025, 3, 1), RUN_TIME)
 
 
-def silver_first_load(spark: SparkSession, folder: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
+def silver_first_load(
+    spark: SparkSession, folder: str, *, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Load an empty Silver table from all of Bronze: the latest valid row of each order."""
     warehouse = Snapshot(spark, folder).warehouse("bronze_kafka")
     silver.refine(warehouse, run_time)
@@ -35,7 +37,9 @@ def silver_incremental_run(
     return warehouse.read("silver_orders").select(*_VERSION, "load_id", "order_key")
 
 
-def silver_all_feeds(spark: SparkSession, folder: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
+def silver_all_feeds(
+    spark: SparkSession, folder: str, *, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Refine the three feeds together, each from its own mark, and return the whole history."""
     warehouse = Snapshot(spark, folder).warehouse(*FEEDS, "silver_orders", "silver_marks")
     silver.refine(warehouse, run_time, FEEDS)
@@ -68,7 +72,9 @@ def silver_restart_after_stop(
     return warehouse.read("silver_orders").select(*_VERSION)
 
 
-def silver_restore(spark: SparkSession, folder: str, *, moment: datetime = CLOSING_TIME) -> DataFrame:
+def silver_restore(
+    spark: SparkSession, folder: str, *, moment: datetime = CLOSING_TIME
+) -> DataFrame:
     """Roll the history back to `moment`; `reopened` marks the versions that are current again."""
     warehouse, run_time = Snapshot(spark, folder).warehouse("silver_orders"), now()
     silver.restore(warehouse, moment, run_time)
@@ -76,6 +82,26 @@ def silver_restore(spark: SparkSession, folder: str, *, moment: datetime = CLOSI
     return warehouse.read("silver_orders").select(*_VERSION, "load_id", reopened)
 
 
+def silver_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Put the ends and flags of a damaged history right; `mended` marks what was changed."""
+    warehouse, run_time = Snapshot(spark, folder).warehouse("silver_orders"), now()
+    silver.repair(warehouse, run_time)
+    mended = (F.col("processing_time") == run_time).alias("mended")
+    return warehouse.read("silver_orders").select(*_VERSION, mended)
+
+
+def silver_replay_released(
+    spark: SparkSession, folder: str, *, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Run Silver, merge its repairable rejects a day later, and return what they changed."""
+    warehouse, next_day = Snapshot(spark, folder).warehouse(*_RUN_TABLES), run_time + timedelta(1)
+    silver.refine(warehouse, run_time)
+    quarantine.redrive(warehouse)
+    silver.replay_released(warehouse, next_day)
+    touched = versions.touched_by_run(warehouse.read("silver_orders"), next_day)
+    return touched.select(*_VERSION, "action")
+
+
 def silver_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Log the health figures of the history."""
     return silver.log_profile(Snapshot(spark, folder).warehouse("silver_orders"), now())

@@ -10,6 +10,8 @@ from strata.queries.common_sql import (
     judged,
     mark_of,
     merged,
+    repaired,
+    valid,
     winners,
 )
 
@@ -61,6 +63,26 @@ FROM (SELECT *, coalesce(valid_to > {CLOSING_TIME}, false) AS reopened FROM silv
 WHERE valid_from <= {CLOSING_TIME}
 """
 
+SILVER_REPAIR = """
+SELECT order_id, user_id, valid_from, amount, order_date, status, order_timestamp,
+       next_start AS valid_to, next_start IS NULL AS is_current,
+       s.valid_to IS DISTINCT FROM next_start OR s.is_current != (next_start IS NULL) AS mended
+FROM (SELECT *, lead(valid_from) OVER (PARTITION BY order_id, user_id ORDER BY valid_from)
+                AS next_start
+      FROM silver_orders) s
+"""
+
+_WITH_RELEASED = f"""(
+    FROM {winners(f"(FROM bronze_kafka UNION ALL BY NAME FROM {repaired(UNREAD)})")}
+    SEMI JOIN {valid(repaired(UNREAD))} USING (order_id, user_id))"""
+
+SILVER_REPLAY_RELEASED = f"""
+WITH refined AS {merged("silver_orders", winners(UNREAD))}
+SELECT {_VERSION}, touched AS action
+FROM {merged("refined", _WITH_RELEASED, f"({RUN_TIME} + INTERVAL 1 DAY)")}
+WHERE touched IS NOT NULL
+"""
+
 # Without the time of the run.
 PROFILE_FIGURES = """
 SELECT 'silver_orders' AS table_name, count(*) AS total_rows,

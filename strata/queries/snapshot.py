@@ -1,5 +1,7 @@
 """A read-only snapshot of the order tables, and the dates that queries use by default."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +34,9 @@ class Snapshot:
         return f"{self._folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        """A table with the columns that the catalog declares; those it lacks are null."""
-        return self.spark.read.schema((APPENDED | VERSIONED)[name].columns).parquet(self.path(name))
+        """A table with the catalog's columns but for the derived ones; those it lacks are null."""
+        layout = (APPENDED | VERSIONED)[name]
+        return self.spark.read.schema(layout.columns).parquet(self.path(name)).drop(*layout.derived)
 
     def history(self) -> DataFrame:
         """All versions in Silver."""
@@ -55,7 +58,7 @@ class Snapshot:
         """A table as a stream."""
         return parquet_stream(self.spark, self.path(name), APPENDED[name].columns)
 
-    def reader(self, *names: str):
+    def reader(self, *names: str) -> Callable[[str], DataFrame]:
         """A function that reads any of the named tables exactly as stored, and no others."""
 
         def read(name: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """The streaming jobs, drained over the Bronze tables of a snapshot."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.times import utc
 from strata.queries.history import VERSION_COLUMNS
@@ -16,7 +18,9 @@ from strata.streaming import daily, dedupe, feed_match, history, sessions, stuck
 _RESTART = utc(2025, 3, 15)
 
 
-def _drained(spark: SparkSession, folder: str, job) -> Warehouse:
+def _drained(
+    spark: SparkSession, folder: str, job: Callable[[Warehouse, DataFrame], StreamingQuery]
+) -> Warehouse:
     snapshot = Snapshot(spark, folder)
     warehouse = snapshot.warehouse()
     job(warehouse, snapshot.stream("bronze_kafka"))
@@ -43,7 +47,7 @@ def stream_gold_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """Pass each distinct event on once, dropping re-sent and re-landed messages."""
-    return _drained(spark, folder, dedupe.drop_repeats).read("distinct_events")
+    return _drained(spark, folder, dedupe.drop_repeats).read("distinct_events").drop("sent_date")
 
 
 def stream_hourly(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.jobs import marks, quarantine
+from strata.jobs import bronze, marks, quarantine
+from strata.operators.union import union_all
 from strata.plans import orders, rejects
 from strata.plans.orders import ARRIVAL, KEY
 from strata.queries.snapshot import RUN_TIME, Snapshot
@@ -19,9 +20,11 @@ def orders_normalized(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """One verdict per topic row. `orders.split` delivers the two sides as separate outputs."""
-    rows = orders.verdicts(Snapshot(spark, folder).table("bronze_kafka"))
-    return rows.select(*ARRIVAL, *KEY, "is_valid", "error_message")
+    """Deliver the topic's valid and rejected rows as two tables, and return every row's verdict."""
+    valid, rejected = bronze.sort_out(Snapshot(spark, folder).warehouse("bronze_kafka"))
+    both = union_all(side.drop(*orders.STATE) for side in (valid, orders.with_clean_ids(rejected)))
+    is_valid = both["error_message"].isNull().alias("is_valid")
+    return both.select(*ARRIVAL, *KEY, is_valid, "error_message")
 
 
 def order_all_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The expected results of the validation queries, in DuckDB's SQL."""
 
-from strata.queries.common_sql import FEEDS, RUN_TIME, judged, valid
+from strata.queries.common_sql import FEEDS, RUN_TIME, judged, repaired, valid
 
 _JUDGED = judged("bronze_kafka")
 _ARRIVAL = "kafka_partition, kafka_offset, ingestion_time"
@@ -27,16 +27,9 @@ SELECT {_ARRIVAL}, broken[1] AS error_message, 'validation_error' AS error_type,
 FROM {_JUDGED} WHERE len(broken) > 0
 """
 
-_REPAIRED = rf"""(
-    SELECT * EXCLUDE (day, broken) REPLACE (
-               regexp_replace(order_date, '^(\d\d)/(\d\d)/(\d\d\d\d)$', '\3-\2-\1') AS order_date,
-               CASE WHEN status = 'canceled' THEN 'cancelled' ELSE status END AS status),
-           contains(order_date, '/') AS date_repaired, status = 'canceled' AS status_repaired
-    FROM {_JUDGED} WHERE len(broken) > 0)"""
-
 QUARANTINE_REDRIVE = f"""
 SELECT {_ARRIVAL}, order_id, user_id, amount, order_date, status, date_repaired, status_repaired
-FROM {valid(_REPAIRED)}
+FROM {valid(repaired("bronze_kafka"))}
 """
 
 QUARANTINE_SUMMARY = f"""

@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from strata.sources.folders import Draft, Location
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
+# A property of the running thread, which the threads of `concurrently` inherit.
+_SCRATCH_PROPERTY = "strata.scratch"
 
 # Tuning that Spark accepts only when a session starts.
 _START_OPTIONS = {
@@ -45,6 +49,8 @@ def configure(spark: SparkSession) -> SparkSession:
     tuning = {
         # The default encoding has no statistics, so time filters could not skip row groups.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # A task that creates a file for each of many days is slow, however few bytes it has.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # One listing task per core instead of one per partition folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
             max(spark.sparkContext.defaultParallelism, 8)
@@ -70,7 +76,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/strata/{label}-{uuid.uuid4().hex}"
+    scope = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY)
+    return f"{scope or shared_folder(spark)}/strata/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def tidy_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give a block a scratch folder of its own, and remove that folder when the block ends.
+
+    What was materialized inside the block cannot be read after it.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
+    with Draft(Location(spark, shared_folder(spark))) as scope:
+        context.setLocalProperty(_SCRATCH_PROPERTY, scope.path)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCRATCH_PROPERTY, outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -33,6 +33,7 @@ class Settings:
     endpoints: tuple[Endpoint, ...] = ()
     file_sources: tuple[FileSource, ...] = ()
     silver_feeds: tuple[str, ...] = ("bronze_kafka",)
+    bi_database: str | None = None
     alert_webhook: str | None = field(default=None, repr=False)
 
 

@@ -5,16 +5,19 @@ from pyspark.sql import functions as F
 
 from strata.sources.folders import Location
 
+# Endings by which Spark would take a file for compressed or for still being copied.
+_TELLING_ENDINGS = ("bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd", "_COPYING_")
+
 
 def safe_path(path: Column) -> Column:
-    """An archived path, escaped so that it stays inside the folder and is not hidden from Spark.
+    """An archived path, escaped so that it stays inside the folder and Spark reads it as text.
 
     Ordinary paths do not change. `F.url_decode` gives the archived path back.
     """
     escaped = F.regexp_replace(F.url_encode(path), r"(?<=.)(?<!%2F)%2F(?=.)", "/")
     for hidden, escape in ((r"\.", "%2E"), ("_", "%5F")):
         escaped = F.regexp_replace(escaped, rf"(?<![^/]){hidden}", escape)
-    return escaped
+    return F.regexp_replace(escaped, rf"(?i)\.(?=(?:{'|'.join(_TELLING_ENDINGS)})\z)", "%2E")
 
 
 def deliver_files(files: DataFrame, folder: str) -> None:
@@ -25,7 +28,8 @@ def deliver_files(files: DataFrame, folder: str) -> None:
     """
     target = Location(files.sparkSession, folder)
     target.make_folder()
-    address = target.uri()
+    # Hadoop and pyarrow have different names for the same store.
+    address = target.uri().replace("s3a://", "s3://", 1)
 
     # Self-contained, so that executors need only pyarrow to run it.
     def write(batches):

@@ -73,7 +73,8 @@ APPENDED = {
     ),
     # Monitoring
     "api_polls": Layout(
-        "poll_id bigint, endpoint string, outcome string, succeeded boolean, record_count bigint"
+        "poll_id bigint, endpoint string, fetched_at timestamp, outcome string, succeeded boolean, "
+        "record_count bigint"
     ),
     "ingestion_metrics": Layout(
         "table_name string, record_count bigint, unique_orders bigint, earliest_order date, "
@@ -109,7 +110,9 @@ VERSIONED = {
         "sla_id bigint, table_name string, timestamp_column string, max_age_minutes int",
         is_summary=True,
     ),
-    # Bronze, compacted
+    # Bronze, sorted out and compacted
+    "valid_rows": Layout(f"{_ARRIVAL}, {_ORDER}"),
+    "rejected_rows": Layout(f"{_ARRIVAL}, {SENT_ORDER}, error_message string"),
     "bronze_kafka_compact": Layout(_TOPIC_ROW, "ingestion_date"),
     "bronze_api_compact": Layout(
         f"api_source string, {SENT_ORDER}, row_count bigint, poll_count bigint, "
@@ -150,7 +153,9 @@ VERSIONED = {
         is_summary=True,
     ),
     "gold_customers": Layout(f"{_CUSTOMER}, processing_timestamp timestamp"),
-    "gold_hourly": Layout(f"{_HOUR}, processing_timestamp timestamp", "order_date", is_summary=True),
+    "gold_hourly": Layout(
+        f"{_HOUR}, processing_timestamp timestamp", "order_date", is_summary=True
+    ),
     "date_dimension": Layout(
         "full_date date, date_key string, year int, month int, day int, day_of_week int, "
         "quarter int, week_of_year int, is_weekend boolean, month_name string, day_name string",

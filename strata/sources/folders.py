@@ -13,9 +13,12 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self.path = path.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _java(self, class_name: str):
+        return getattr(self._spark._jvm, class_name)
+
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path}/{name}")
 
@@ -37,16 +40,13 @@ class Location:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted last components of the paths below this folder that match a glob."""
-        return sorted(status.getPath().getName() for status in self._matches(pattern))
-
-    def last_name(self, pattern: str) -> str | None:
-        """The last component of the last path that matches a glob; None if none does."""
-        matches = self._matches(pattern)
-        return matches[-1].getPath().getName() if matches else None
-
-    def _matches(self, pattern: str):
-        # Hadoop returns the matches sorted by path.
-        return self._fs.globStatus((self / pattern)._path) or []
+        matches = self._fs.globStatus((self / pattern)._path)
+        if not matches:
+            return []
+        # Joined in the JVM, because fetching each name on its own takes several round trips.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listed = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        return sorted(line.rpartition("/")[2] for line in listed.mkString("\n").split("\n"))
 
     def make_folder(self) -> None:
         """Create this folder and its parents, as far as they are absent."""

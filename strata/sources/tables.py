@@ -9,7 +9,7 @@ never changed or removed. A table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -19,25 +19,10 @@ from pyspark.sql.types import StructField, StructType
 
 from strata.functions.names import quoted
 from strata.session import small_frame
+from strata.sources.days import days_in, on_days
 from strata.sources.folders import Draft, Location
 from strata.sources.streams import parquet_stream
 
-# The folder name that Spark gives to the null value of a partition column.
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
-
-
-def days_in(rows: DataFrame, day: str) -> set[str]:
-    """The values of a date column, named as its partitions are. The calendar bounds their number."""
-    named = rows.select(day).distinct().select(F.ifnull(F.col(day).cast("string"), F.lit(_NO_DAY)))
-    return {name for (name,) in named.collect()}
-
-
-def on_days(day: str, days: Collection[str]) -> str:
-    """A SQL condition, which a scan can prune by, for the `days` that `days_in` has named."""
-    dates = ", ".join(f"DATE '{name}'" for name in sorted(days) if name != _NO_DAY)
-    dated = f"{day} IS NOT NULL AND {day} IN ({dates})" if dates else "false"
-    return f"({dated} OR {day} IS NULL)" if _NO_DAY in days else f"({dated})"
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -123,10 +108,6 @@ class Table:
 class AppendTable(Table):
     """A table that only grows, by named batches. Any Parquet reader or file stream can read it."""
 
-    def folder_levels(self) -> list[str]:
-        """The names in the `name=value` folders that lead to a file, outermost first."""
-        return [name for name in (self.layout.partition_by, "batch") if name]
-
     def is_blank(self) -> bool:
         """Whether the table has neither a seed nor any batch."""
         return self._seed is None and not self.holds("*")
@@ -152,7 +133,7 @@ class AppendTable(Table):
 
     def holds(self, batch: str) -> bool:
         """Whether a batch of this name has been appended."""
-        return self.folder.last_name(self._batch_pattern(batch)) is not None
+        return bool(self.folder.names(self._batch_pattern(batch)))
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows of one batch."""
@@ -190,18 +171,15 @@ class AppendTable(Table):
 class VersionedTable(Table):
     """A table whose content is replaced, in whole or by day.
 
-    Each write makes a folder `version=N` with the new rows and a note that lists the folders of
-    earlier versions that still count. Version 0 is the seed. Earlier versions stay readable.
+    Each write makes a folder `version=N` with the new rows and a note that lists the folders it has
+    `kept` from earlier versions. Version 0 is the seed. Earlier versions stay readable.
     """
 
-    def folder_levels(self) -> list[str]:
-        """The names in the `name=value` folders that lead to a file, outermost first."""
-        return [name for name in ("version", self.layout.partition_by) if name]
+    _last_read: tuple[int, DataFrame] | None = None
 
     def version(self) -> int:
         """The number of the latest version."""
-        latest = self.folder.last_name("version=*")
-        return int(_value_of(latest)) if latest else 0
+        return max((int(_value_of(name)) for name in self.folder.names("version=*")), default=0)
 
     def is_blank(self) -> bool:
         """Whether the table has neither a seed nor any version."""
@@ -210,7 +188,24 @@ class VersionedTable(Table):
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the latest or of the given version. Later writes do not disturb them."""
         version = self.version() if version is None else version
-        return self._scan(*self._live_folders(version)) if version else self._seed_rows()
+        if not version:
+            return self._seed_rows()
+        # A version never changes, so its files are listed once however many tasks read it.
+        known = self._last_read
+        if known is None or known[0] != version:
+            known = self._last_read = version, self._scan(*self._folders(version))
+        return known[1]
+
+    def paths(self) -> list[str]:
+        """The folders that make up the latest version, for other Parquet readers."""
+        return [f"{self.folder.path}/{name}" for name in self._folders(self.version())]
+
+    def unused_paths(self) -> list[str]:
+        """The folders that only earlier versions need. An operator may archive or delete them."""
+        versions = self.folder.names("version=*")
+        latest = int(_value_of(versions[-1])) if versions else 0
+        in_use = {name.partition("/")[0] for name in self._folders(latest)}
+        return [f"{self.folder.path}/{name}" for name in versions if name not in in_use]
 
     def last_batch(self) -> str | None:
         """The batch name that was last given with a write, by which a stream knows a replay."""
@@ -226,7 +221,7 @@ class VersionedTable(Table):
         version = self.version()
         if not version:
             rows = self._seed_rows().unionByName(self._conformed(rows))
-        self._publish(rows, version, self._live_folders(version), batch)
+        self._publish(rows, version, self._folders(version), batch)
 
     def days_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which `rows` belong."""
@@ -237,42 +232,27 @@ class VersionedTable(Table):
     ) -> None:
         """Give the listed days the content they have in `rows`; other days keep their files."""
         version = self.version()
-        listed = F.expr(on_days(self.layout.partition_by, days))
+        listed = on_days(self.layout.partition_by, days)
         rows = self._conformed(rows).where(listed)
         if not version:
             self._publish(self._seed_rows().where(~listed).unionByName(rows), version, [], batch)
         elif days:
-            kept = [folder for folder in self._live_folders(version) if _value_of(folder) not in days]
+            kept = [name for name in self._day_folders(version) if _value_of(name) not in days]
             self._publish(rows, version, kept, batch)
 
-    def live_rows(self) -> str:
-        """A SQL condition on the `folder_levels` that picks the latest version from all files."""
-        day = self.layout.partition_by
-        conditions = []
-        for name, days in self._live_days().items():
-            of_version = f"version = '{_value_of(name)}'"
-            conditions.append(f"{of_version} AND {on_days(day, days)}" if day else of_version)
-        return " OR ".join(conditions) or "false"
-
-    def unused_versions(self) -> list[str]:
-        """The folders that only earlier versions need. An operator may archive or delete them."""
-        in_use = {_folder_of(self.version()), *self._live_days()}
-        return [name for name in self.folder.names("version=*") if name not in in_use]
-
-    def _scan(self, *folders: str, where: Column | None = None) -> DataFrame:
-        return super()._scan(*folders, where=where) if folders else self._no_rows()
-
     def _note(self, version: int) -> dict:
         return json.loads((self.folder / f"{_folder_of(version)}/_note.json").read_text())
 
-    def _live_folders(self, version: int) -> list[str]:
-        return self._note(version)["folders"] if version else []
+    def _folders(self, version: int) -> list[str]:
+        return [*self._note(version)["kept"], _folder_of(version)] if version else []
 
-    def _live_days(self) -> dict[str, list[str]]:
-        days: dict[str, list[str]] = {}
-        for folder in self._live_folders(self.version()):
-            days.setdefault(folder.partition("/")[0], []).append(_value_of(folder))
-        return days
+    def _day_folders(self, version: int) -> Iterator[str]:
+        for name in self._folders(version):
+            if "/" in name:
+                yield name
+            else:
+                days = (self.folder / name).names(f"{self.layout.partition_by}=*")
+                yield from (f"{name}/{day}" for day in days)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Shuffle so that the number of files of a day follows its size."""
@@ -288,13 +268,11 @@ class VersionedTable(Table):
         return lean.hint("rebalance", day)
 
     def _publish(self, rows: DataFrame, after: int, kept: list[str], batch: str | None) -> None:
-        name, day = _folder_of(after + 1), self.layout.partition_by
         with Draft(self.folder) as draft:
             self._write(self._arranged(rows), draft)
-            written = [f"{name}/{folder}" for folder in draft.names(f"{day}=*")] if day else [name]
-            note = {"folders": kept + written, "batch": batch or self.last_batch()}
+            note = {"kept": kept, "batch": batch or self.last_batch()}
             (draft / "_note.json").write_text(json.dumps(note))
-            draft.rename(self.folder / name)
+            draft.rename(self.folder / _folder_of(after + 1))
 
 
 def _folder_of(version: int) -> str:

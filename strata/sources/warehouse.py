@@ -35,15 +35,18 @@ class Warehouse:
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self._seeds = dict(seeds or {})
+        self._versioned: dict[str, VersionedTable] = {}
 
     def table(self, name: str, like: str = "bronze_files") -> AppendTable | VersionedTable:
         """The table of this name. One outside the catalog is a further Bronze table `like` that."""
         if not (name.isascii() and name.isidentifier()) or name.startswith("_"):
             raise MissingTableError(f"{name!r} is not a table name")
         path, seed = f"{self.root}/{name}", self._seeds.get(name)
-        if name in VERSIONED:
-            return VersionedTable(self.spark, path, VERSIONED[name], seed)
-        return AppendTable(self.spark, path, APPENDED.get(name, APPENDED[like]), seed)
+        if name not in VERSIONED:
+            return AppendTable(self.spark, path, APPENDED.get(name, APPENDED[like]), seed)
+        if name not in self._versioned:
+            self._versioned[name] = VersionedTable(self.spark, path, VERSIONED[name], seed)
+        return self._versioned[name]
 
     def create(self, *names: str) -> None:
         """Declare those of the named tables that are absent."""
@@ -66,6 +69,11 @@ class Warehouse:
         for name in self.names():
             self.read(name).createOrReplaceTempView(name)
 
+    def unused_paths(self) -> list[str]:
+        """The folders that only earlier versions of the tables need."""
+        versioned = (self.table(name) for name in self.names() if name in VERSIONED)
+        return [path for table in versioned for path in table.unused_paths()]
+
     def progress_folder(self, stream: str) -> str:
         """Where a stream records its progress, apart from every table and schema."""
         return f"{self.root}/_progress/{stream}"

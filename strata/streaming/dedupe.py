@@ -15,7 +15,7 @@ from strata.operators.latest import earliest_per_key
 from strata.plans.orders import BY_POSITION
 from strata.session import cached
 from strata.sources.catalog import ORDER_COLUMNS
-from strata.sources.tables import days_in, on_days
+from strata.sources.days import days_in, on_days
 from strata.sources.warehouse import Warehouse
 from strata.streaming.runner import run_stream
 

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.session import tidy_scratch
 from strata.sources.folders import Location
 from strata.sources.warehouse import Warehouse
 
@@ -34,7 +35,8 @@ def run_stream(
     def handle(rows: DataFrame, number: int) -> None:
         # Numbers start again if the progress is lost, so the name includes the stream's identity.
         identity = json.loads(Location(warehouse.spark, f"{progress}/metadata").read_text())["id"]
-        on_batch(rows, f"stream-{identity[:13]}-{number:08d}")
+        with tidy_scratch(warehouse.spark):
+            on_batch(rows, f"stream-{identity[:13]}-{number:08d}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     if every is not None:

@@ -11,24 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.money import to_cents, total_amount
+from strata.jobs.failures import Alert, Notify, log_alert
 from strata.jobs.writes import upsert
 from strata.plans import orders
 from strata.sources.warehouse import Warehouse
 from strata.streaming.runner import run_stream
 
 
-def _keep_updated(
-    warehouse: Warehouse, name: str, figures: DataFrame, keys: list[str], every: timedelta | None
-) -> StreamingQuery:
-    table = warehouse.table(name)
-    table.create()
-
-    def store(changed: DataFrame, batch: str) -> None:
-        upsert(table, changed, keys, batch)
-
-    return run_stream(warehouse, name, figures, store, every, "update")
-
-
 def count_hourly_updates(
     warehouse: Warehouse, topic_rows: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:
@@ -41,16 +30,17 @@ def count_hourly_updates(
             total_amount(to_cents(F.col("amount"))).alias("total_amount"),
         )
     )
-    return _keep_updated(warehouse, "live_hourly", figures, ["hour_timestamp", "status"], every)
+    table = warehouse.table("live_hourly")
+    table.create()
 
+    def store(changed: DataFrame, batch: str) -> None:
+        upsert(table, changed, ["hour_timestamp", "status"], batch)
+
+    return run_stream(warehouse, "live_hourly", figures, store, every, "update")
 
-def watch_reject_rate(
-    warehouse: Warehouse, rows: DataFrame, every: timedelta | None = None, limit: float = 0.2
-) -> StreamingQuery:
-    """Keep `live_reject_rate`: the share of invalid rows in an hour that slides by 15 minutes.
 
-    `alert` is true for a window in which the share is above `limit`.
-    """
+def reject_rates(rows: DataFrame, limit: float) -> DataFrame:
+    """The share of invalid rows in an hour that slides by 15 minutes; `alert` if above `limit`."""
     share = F.count_if("is_rejected") / F.count("*")
     figures = {
         "row_count": F.count("*"),
@@ -58,11 +48,33 @@ def watch_reject_rate(
         "reject_share": share,
         "alert": share > limit,
     }
-    windows = (
+    return (
         rows.select("ingestion_time", orders.verdict().isNotNull().alias("is_rejected"))
         .groupBy(F.window("ingestion_time", "1 hour", "15 minutes"))
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         .drop("window")
     )
-    return _keep_updated(warehouse, "live_reject_rate", windows, ["window_start"], every)
+
+
+def watch_reject_rate(
+    warehouse: Warehouse,
+    rows: DataFrame,
+    every: timedelta | None = None,
+    limit: float = 0.2,
+    notify: Notify = log_alert,
+) -> StreamingQuery:
+    """Keep `live_reject_rate` up to date, and notify when a batch takes windows over `limit`."""
+    table = warehouse.table("live_reject_rate")
+    table.create()
+
+    def store(changed: DataFrame, batch: str) -> None:
+        reported = table.read().where("alert")
+        upsert(table, changed, ["window_start"], batch)
+        breached = table.read().where("alert").join(reported, "window_start", "anti")
+        count, worst = breached.agg(F.count("*"), F.max("reject_share")).first()
+        if count:
+            notify(Alert("WARNING", f"up to {worst:.0%} of rows are invalid in {count} window(s)"))
+
+    figures = reject_rates(rows, limit)
+    return run_stream(warehouse, "live_reject_rate", figures, store, every, "update")

@@ -44,7 +44,9 @@ def _comparable(name: str, value):
 
 
 def _multiset(rows: list[dict]) -> Counter:
-    return Counter(tuple((name, _comparable(name, row[name])) for name in sorted(row)) for row in rows)
+    return Counter(
+        tuple((name, _comparable(name, row[name])) for name in sorted(row)) for row in rows
+    )
 
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:

@@ -12,9 +12,11 @@ from tests import made_up
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     options = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("databases")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),

@@ -89,7 +89,9 @@ def version(start: datetime, end: datetime | None = None, **fields) -> dict:
     return order | times | dict(status="pending", is_current=end is None) | fields
 
 
-GOOD_ORDER = '{"order_id":"a1","user_id":"u1","amount":5,"order_date":"2025-04-02","status":"failed"}'
+GOOD_ORDER = (
+    '{"order_id":"a1","user_id":"u1","amount":5,"order_date":"2025-04-02","status":"failed"}'
+)
 
 PAYLOADS = [
     None,
@@ -160,11 +162,14 @@ FILES = {
     "a/day=1/crlf+100%.csv": "\ufeffstatus,amount,order_id\r\n\r\nfailed,-3,b\r\n ,,\r\nx,tbd,c",
     "_hidden/.late.csv": f"\n\n{_HEADER}\n{_HEADER}\nshort\n \nd,u,2,x,y,extra,\n{_HEADER}\n",
     "../up.csv": f'{_HEADER},note\n"e,1","""u""","1,5",,"","say ""hi"", 配達"\nf,u,7,,,"cut, of',
-    "/names.csv": "order_id,Status,file_path,a.b `c`,,batch,n\ng,X,p,q,r,TRUE,12\nh,,,,,false,1.5\n",
+    "/names.csv": (
+        "order_id,Status,file_path,a.b `c`,,batch,n\ng,X,p,q,r,TRUE,12\nh,,,,,false,1.5\n"
+    ),
     "types.csv": "n,day,big\n-4,2025-02-28,1234567890123456789\n,2024-02-29,1\n",
     "lines.json": f'\ufeff{GOOD_ORDER}\r\n\n{{"order_id": "cut\n[1]\n{{"amount": "tbd", "pos": 2}}',
     "none.json": "",
 }
+FILES |= {"a/again.csv.gz": FILES["plain.csv"], "a/header again.csv": FILES["a/header only.csv"]}
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
@@ -240,6 +245,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     ]
     tables = ["silver_orders", "bronze_kafka", "bronze_api", "bronze_files", "api_responses"]
     columns = ["order_id", "amount", "order_date", "load_id", "processing_time", "ingestion_date"]
+    odd_columns = ["Amount", "order_key", "valid_to", "http_status", "a`b"]
     return {
         "topic_messages": [
             dict(
@@ -286,7 +292,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
                 table_name=pick(tables, ["sla_rules", "../x", "Silver_Orders"]),
                 current_only=rng.choice([None, False, False, True]),
                 check_kind=pick(["not_null", "unique", "range", "freshness"], ["Unique"]),
-                column_name=pick(columns, ["Amount", "order_key", "valid_to", "http_status", "a`b"]),
+                column_name=pick(columns, odd_columns),
                 threshold=rng.choice([None, 0.5, 1.0]),
                 min_value=rng.choice([None, 0.0, -10.0]),
                 max_value=rng.choice([None, 1e6, INF]),

@@ -34,7 +34,8 @@ def test_unique_customers(spark, folder):
 
 
 def test_feed_overlap(spark, folder):
-    listed = exact(folder, f"SELECT table_name, list({clean_id('order_id')}) FROM {FEEDS} GROUP BY 1")
+    sql = f"SELECT table_name, list({clean_id('order_id')}) FROM {FEEDS} GROUP BY 1"
+    listed = exact(folder, sql)
     pairs = records(estimates.approx_feed_overlap(spark, folder))
     assert len({(row["table_a"], row["table_b"]) for row in pairs}) == len(pairs) == 3
     for row in pairs:
@@ -53,7 +54,8 @@ def assert_percentiles(row: dict, values: list) -> None:
 
 
 def test_order_value_percentiles(spark, folder):
-    sql = f"SELECT order_month, status, list(amount) FROM {DATED} WHERE isfinite(amount) GROUP BY ALL"
+    sql = f"""SELECT order_month, status, list(amount) FROM {DATED}
+              WHERE isfinite(amount) GROUP BY ALL"""
     truth = exact(folder, sql)
     for row in records(estimates.approx_order_value_quantiles(spark, folder)):
         amounts = truth.pop((row["order_month"], row["status"]))

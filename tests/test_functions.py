@@ -53,7 +53,8 @@ def test_quotients_are_rounded_once(spark):
         (
             times.strict_date,
             {"2024-02-29": date(2024, 2, 29), "0001-01-01": date(1, 1, 1)}
-            | dict.fromkeys(["2025-02-29", "2025-1-01", "2025-01-01 ", "2025-01-01\n", "٢٠٢٥-01-01"]),
+            | dict.fromkeys(["2025-02-29", "2025-1-01", "2025-01-01 "])
+            | dict.fromkeys(["2025-01-01\n", "٢٠٢٥-01-01"]),
         ),
         (
             times.lenient_date,
@@ -84,7 +85,9 @@ def test_no_changed_character_of_a_date_is_forgiven(spark):
 
     texts = {"2024-02-29", "0001-10-01"}
     for _changes in range(2):
-        texts |= {t[:at] + c + t[at + 1 :] for t in texts for at in range(10) for c in "03 T-+\n\x7fé"}
+        texts |= {
+            t[:at] + c + t[at + 1 :] for t in texts for at in range(10) for c in "03 T-+\n\x7fé"
+        }
     texts = sorted(texts)
     assert evaluated(spark, times.strict_date, texts, "string") == list(map(by_hand, texts))
 

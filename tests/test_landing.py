@@ -153,6 +153,28 @@ def test_schema_drift(spark, folder):
     assert_same_rows(landing.payload_schema_drift(spark, folder), expected)
 
 
+def test_topic_backlog(spark, folder):
+    landed, waiting = {}, defaultdict(list)
+    for row in sorted(stored(folder, "bronze_kafka"), key=lambda row: row["kafka_offset"]):
+        landed[row["kafka_partition"]] = row["kafka_offset"]
+    for message in stored(folder, "topic_messages"):
+        if message["kafka_offset"] > landed.get(message["kafka_partition"], -1):
+            waiting[message["kafka_partition"]].append(message)
+
+    def described(partition: int, messages: list[dict]) -> dict:
+        last, first = landed.get(partition), min(message["kafka_offset"] for message in messages)
+        return dict(
+            kafka_partition=partition,
+            landed_offset=last,
+            waiting_messages=len(messages),
+            waiting_since=min(message["broker_time"] for message in messages),
+            skipped_offsets=None if last is None else first - last - 1,
+        )
+
+    expected = [described(*entry) for entry in waiting.items()]
+    assert_same_rows(landing.topic_backlog(spark, folder), expected)
+
+
 def outcome_of(poll: dict) -> tuple[str, list | None]:
     if poll["http_status"] is None:
         return "no_response", None
@@ -189,6 +211,20 @@ def test_poll_outcomes(spark, folder):
     assert_same_rows(landing.api_poll_outcomes(spark, folder), expected)
 
 
+def test_api_outages(spark, folder):
+    expected, lasting = [], {}
+    polls = stored(folder, "api_responses")
+    for poll in sorted(polls, key=lambda poll: (poll["fetched_at"], poll["poll_id"])):
+        endpoint, time = poll["endpoint"], poll["fetched_at"]
+        if outcome_of(poll)[1] is None:
+            start = dict(endpoint=endpoint, first_failed_at=time, failed_polls=0, recovered_at=None)
+            outage = lasting.setdefault(endpoint, start)
+            outage.update(last_failed_at=time, failed_polls=outage["failed_polls"] + 1)
+        elif endpoint in lasting:
+            expected.append(lasting.pop(endpoint) | {"recovered_at": time})
+    assert_same_rows(landing.api_outage_periods(spark, folder), [*expected, *lasting.values()])
+
+
 def test_api_orders(spark, folder):
     expected = []
     for poll in stored(folder, "api_responses"):
@@ -201,7 +237,7 @@ def test_api_orders(spark, folder):
 
 
 def lines_in(file: dict) -> list[str]:
-    return [line for line in re.split(r"\r?\n", file["content"].removeprefix("﻿")) if line]
+    return [line for line in re.split(r"\r?\n", file["content"].removeprefix("\ufeff")) if line]
 
 
 def csv_table(file: dict) -> tuple[list[str], list[list[str]]]:
@@ -247,7 +283,8 @@ def test_new_columns(spark, folder):
         for name in set(header) - {"", "amount", *TEXT_FIELDS}:
             runs[name].add(1 if file["modified_at"] < utc(2025, 4, 13) else 2)
     expected = [
-        dict(column_name=n, first_run=min(runs[n]), filled_rows=filled[n], null_rows=total - filled[n])
+        dict(column_name=n, first_run=min(runs[n]))
+        | dict(filled_rows=filled[n], null_rows=total - filled[n])
         for n in runs
     ]
     assert_same_rows(landing.land_files_new_columns(spark, folder), expected)
@@ -297,3 +334,15 @@ def test_schema_inference(spark, folder):
         for name, count in files.items()
     ]
     assert_same_rows(landing.file_schema_inference(spark, folder), expected)
+
+
+def test_file_copies(spark, folder):
+    expected, originals = [], {}
+    files = stored(folder, "landing_files")
+    for file in sorted(files, key=lambda file: (file["modified_at"], file["file_path"])):
+        original = originals.setdefault(file["content"], file["file_path"])
+        record_count = len(lines_in(file)) - (file["file_format"] == "csv")
+        if record_count > 0 and original != file["file_path"]:
+            copy = {name: file[name] for name in ("file_path", "modified_at")}
+            expected.append(copy | dict(record_count=record_count, original_path=original))
+    assert_same_rows(landing.landing_file_copies(spark, folder), expected)

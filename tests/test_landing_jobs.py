@@ -48,7 +48,8 @@ def test_a_batch_landed_just_before_a_stop_is_not_landed_again(spark, warehouse,
 
 def test_dead_letters_keep_their_bytes(spark, warehouse, tmp_path):
     topic_landing.collect_dead_letters(warehouse, send(spark, tmp_path / "topic", [1], b"\x80\xff"))
-    assert tuples(warehouse.read("dead_letters"), "fault", "payload") == [("malformed", b"\x80\xff")]
+    kept = tuples(warehouse.read("dead_letters"), "fault", "payload")
+    assert kept == [("malformed", b"\x80\xff")]
 
 
 def test_setting_up_again_leaves_rows_alone_and_metrics_pile_up(spark, warehouse, tmp_path):
@@ -67,14 +68,15 @@ ACCOUNT = dict(servers="broker.invalid:9092", topic="orders", username="me", pas
 
 def test_broker_options_log_in_and_skip_expired_offsets():
     options = Broker(**ACCOUNT).reader_options()
-    assert options["kafka.sasl.jaas.config"].endswith('required username="me" password="p\\"w\\\\";')
+    login = options["kafka.sasl.jaas.config"]
+    assert login.endswith('required username="me" password="p\\"w\\\\";')
     assert (options["failOnDataLoss"], options["startingOffsets"]) == ("false", "earliest")
     assert "password" not in repr(Broker(**ACCOUNT))
 
 
 def test_an_open_broker_needs_no_account():
-    options = Broker("broker.invalid:9092", "orders", security_protocol="PLAINTEXT").reader_options()
-    assert "kafka.sasl.jaas.config" not in options
+    broker = Broker("broker.invalid:9092", "orders", security_protocol="PLAINTEXT")
+    assert "kafka.sasl.jaas.config" not in broker.reader_options()
 
 
 @pytest.mark.parametrize("password", ["", "${BROKER_PASSWORD}"])
@@ -114,7 +116,8 @@ def server(monkeypatch):
 
     def answer(request, timeout):
         seen.requests.append((request.method, request.unredirected_hdrs.get("Authorization")))
-        status, headers = seen.statuses.pop(0), message_from_string("content-type: application/json")
+        status = seen.statuses.pop(0)
+        headers = message_from_string("content-type: application/json")
         if status is None:
             raise TimeoutError(timeout)
         if status >= 400:

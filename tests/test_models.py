@@ -102,7 +102,8 @@ def test_later_orders_do_not_influence_churn_scores(history):
 def test_the_status_of_scored_orders_does_not_influence_their_risk(history):
     is_scored = (F.col("order_date") >= NOVEMBER) & (F.col("status") == "completed")
     all_fail = history.withColumn("status", F.when(is_scored, "failed").otherwise(F.col("status")))
-    assert_same_scores(*(failure_risk(rows, NOVEMBER) for rows in (history, all_fail)), "risk_score")
+    scores = (failure_risk(rows, NOVEMBER) for rows in (history, all_fail))
+    assert_same_scores(*scores, "risk_score")
 
 
 def test_other_days_do_not_influence_the_forecast(history):

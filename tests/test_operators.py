@@ -40,6 +40,7 @@ from tests.compare import assert_matches_sql, assert_same_rows, records, tuples
         (reports.revenue_concentration, reports_sql),
         (reports.linked_accounts, reports_sql),
         (silver.silver_incremental_run, silver_sql),
+        (silver.silver_repair, silver_sql),
         (gold.gold_customers_upsert, gold_sql),
         (validation.quarantine_recovery, validation_sql),
     ],
@@ -73,7 +74,8 @@ def test_as_of_join_with_nested_reversed_and_ancient_intervals(spark, either_rou
     years = (1, 1969, 1970, 2025, 9000)
     moments = [utc(year, 1, 2) + timedelta(microseconds=n) for year in years for n in range(-6, 6)]
     versions = [
-        dict(key=key, valid_from=start, valid_to=None if rng.random() < 0.1 else rng.choice(moments))
+        dict(key=key, valid_from=start)
+        | dict(valid_to=None if rng.random() < 0.1 else rng.choice(moments))
         for key, count in (("long", 40), ("short", 3))
         for start in rng.sample(moments, count)
     ]
@@ -104,7 +106,8 @@ def test_ranks_with_a_dominant_value_and_values_across_many_magnitudes(spark):
     values = [9.99] * 700 + [round(10 ** rng.uniform(-2, 12), 2) for _ in range(700)]
     values += [1000 + cents / 100 for cents in range(700)]
     rows = [{"id": number, "value": value} for number, value in enumerate(values)]
-    ranked = rank_descending(small_frame(spark, rows, "id int, value double"), "value", "id", "rank")
+    frame = small_frame(spark, rows, "id int, value double")
+    ranked = rank_descending(frame, "value", "id", "rank")
     expected = [row | {"rank": 1 + sum(other > row["value"] for other in values)} for row in rows]
     assert_same_rows(ranked, expected)
 
@@ -114,7 +117,8 @@ def test_medians_of_odd_even_and_tied_groups(spark, hot_keys):
     groups = {size: [rng.randrange(size + 3) for _ in range(size)] for size in (1, 2, 3, 200, 201)}
     groups |= {0: [5, 5, 9, 9], -1: [7] * 50}
     rows = [{"key": key, "value": value} for key, values in groups.items() for value in values]
-    described = describe_exactly(small_frame(spark, rows, "key int, value bigint"), ["key"], "value")
+    frame = small_frame(spark, rows, "key int, value bigint")
+    described = describe_exactly(frame, ["key"], "value")
     medians = {row["key"]: row["median"] for row in records(described)}
     assert medians == {key: statistics.median(values) for key, values in groups.items()}
 
@@ -132,7 +136,8 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
 def test_missing_runs_across_words_slices_and_zero(spark):
     rng = random.Random(8)
     near_edges = [edge + step for edge in (-64, 0, 1 << 20, 1 << 40) for step in range(-70, 70)]
-    groups = {"dense": rng.sample(near_edges, 500), "sparse": rng.sample(near_edges, 9), "one": [63]}
+    groups = {"dense": rng.sample(near_edges, 500), "sparse": rng.sample(near_edges, 9)}
+    groups["one"] = [63]
     rows = [{"key": key, "n": n} for key, numbers in groups.items() for n in numbers * 2]
     expected = [
         dict(key=key, first=lower + 1, last=higher - 1)

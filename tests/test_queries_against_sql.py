@@ -5,8 +5,16 @@ import inspect
 
 import pytest
 
-from strata.queries import bronze, bronze_sql, silver, silver_sql, streams, streams_sql
-from strata.queries import validation, validation_sql
+from strata.queries import (
+    bronze,
+    bronze_sql,
+    silver,
+    silver_sql,
+    streams,
+    streams_sql,
+    validation,
+    validation_sql,
+)
 from tests.compare import assert_matches_sql, assert_same_rows, sql_records
 
 AREAS = ("bronze", "validation", "silver", "history", "gold", "quality", "reports", "streams")
@@ -38,10 +46,14 @@ def test_whole_result(spark, snapshots, snapshot, query, sql):
     ("query", "sql"),
     [
         pytest.param(bronze.bronze_setup_metrics, bronze_sql.INGESTION_FIGURES, id="ingestion"),
-        pytest.param(validation.quarantine_records, validation_sql.QUARANTINE_REASONS, id="rejects"),
+        pytest.param(validation.quarantine_records, validation_sql.QUARANTINE_REASONS, id="causes"),
         pytest.param(silver.silver_profile, silver_sql.PROFILE_FIGURES, id="profile"),
         pytest.param(streams.stream_dedupe, streams_sql.DISTINCT_EVENTS, id="dedupe"),
     ],
 )
 def test_columns_that_do_not_depend_on_the_run(spark, snapshots, snapshot, query, sql):
     assert_matches_sql(query(spark, snapshots[snapshot]), snapshots[snapshot], sql)
+
+
+def test_distinct_events_come_without_the_helper_column_of_their_table(spark, snapshots):
+    assert streams.stream_dedupe(spark, snapshots["empty"]).columns[-1] == "ingestion_time"

@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.functions.times import utc
-from strata.jobs import backfill, gold, quarantine, silver
+from strata.jobs import backfill, quarantine, silver
 from strata.plans import orders
-from strata.queries import history_sql
+from strata.queries import history_sql, silver_sql
+from strata.queries.silver import silver_incremental_run
 from strata.queries.snapshot import RUN_TIME, Snapshot
 from strata.sources.catalog import FEEDS, ORDER_COLUMNS, SENT_ORDER
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
-from tests.made_up import frame, landed, version
+from tests.made_up import frame, landed, version, write_snapshot
 from tests.restarts import stopped
 
 DAY = [utc(2025, 3, day) for day in range(1, 10)]
@@ -76,6 +77,12 @@ def test_a_run_rewrites_only_the_dates_it_touches_and_nothing_without_new_rows(w
     assert tuples(warehouse.read("silver_metrics"), "total_rows") == [(2,), (3,)]
 
 
+def test_a_history_that_no_run_has_touched_has_its_order_keys(spark, tmp_path):
+    folder = write_snapshot(tmp_path, silver_orders=[version(DAY[0])])
+    history = silver_incremental_run(spark, folder)
+    assert_matches_sql(history, folder, silver_sql.SILVER_INCREMENTAL_RUN)
+
+
 def test_rejected_rows_alone_advance_the_mark(warehouse):
     land(warehouse, landed(DAY[0], user_id=None))
     silver.refine(warehouse, DAY[1])
@@ -127,6 +134,36 @@ def test_redrive_releases_each_repairable_row_once_even_after_a_stop(warehouse):
     assert json.loads(left)["order_date"] == "31/02/2025"
 
 
+@pytest.mark.parametrize("feeds", [silver.TOPIC_ONLY, FEEDS], ids=["topic", "all feeds"])
+def test_a_released_row_becomes_current_unless_a_later_row_came(warehouse, feeds):
+    warehouse.create(*FEEDS)
+    land(warehouse, landed(DAY[0]), landed(DAY[0], 1, order_id="B"))
+    silver.refine(warehouse, DAY[1], feeds)
+    misspelt = landed(DAY[2], 2, status="canceled")
+    land(warehouse, misspelt, misspelt | dict(order_id="B", kafka_offset=3))
+    # This row only confirms the stored state of B, and so leaves no trace in the history.
+    land(warehouse, landed(DAY[3], 4, order_id="B"))
+    silver.refine(warehouse, DAY[4], feeds)
+    quarantine.redrive(warehouse)
+    for run_time in DAY[5:7]:
+        silver.replay_released(warehouse, run_time, feeds)
+
+    assert tuples(warehouse.read("silver_orders"), "order_id", "status", "valid_to", "load_id") == [
+        ("A", "cancelled", None, "redrive"),
+        ("A", "pending", DAY[5], None),
+        ("B", "pending", None, None),
+    ]
+
+
+def test_a_repaired_history_passes_the_audit_and_needs_no_second_repair(spark, snapshots):
+    warehouse = Snapshot(spark, snapshots["odd"]).warehouse("silver_orders")
+    for run_time in DAY[:2]:
+        silver.repair(warehouse, run_time)
+    problems = tuples(orders.VERSIONS.audit(warehouse.read("silver_orders")), "problem")
+    assert set(problems) == {("no_change",)}
+    assert versions_of(warehouse, "silver_orders") == [1]
+
+
 def test_restore_keeps_the_replaced_state_readable_and_can_be_repeated(warehouse):
     for day, status in ((0, "pending"), (2, "failed")):
         land(warehouse, landed(DAY[day], day, status=status))
@@ -160,22 +197,3 @@ def test_the_split_into_batches_does_not_matter(spark, snapshots, warehouse, hot
         backfill.splice(warehouse, batch, f"partition-{partition}", orders.event_time())
     expected = history_sql.HISTORY_LATE_ARRIVALS
     assert_matches_sql(warehouse.read("order_history"), snapshots["odd"], expected)
-
-
-def test_gold_refreshes_follow_an_order_that_moved_or_vanished(spark, warehouse):
-    def silver_holds(*rows):
-        warehouse.table("silver_orders").replace(frame(spark, "silver_orders", list(rows)))
-
-    steady = version(DAY[0], order_id="S", user_id="STEADY", order_date=date(2025, 2, 1))
-    silver_holds(steady, version(DAY[0]), version(DAY[0], user_id="GONE"))
-    gold.publish(warehouse, DAY[1])
-    moved = version(DAY[2], order_date=date(2025, 1, 2))
-    silver_holds(steady, version(DAY[0], DAY[2]), moved, version(DAY[0], DAY[2], user_id="GONE"))
-    for _repeated in range(2):
-        gold.refresh_daily(warehouse, DAY[1], DAY[8])
-        gold.refresh_customers(warehouse, DAY[1], DAY[8])
-
-    daily = tuples(warehouse.read("gold_daily"), "order_date", "processing_timestamp")
-    assert daily == [(date(2025, 1, 2), DAY[8]), (date(2025, 2, 1), DAY[1])]
-    customers = tuples(warehouse.read("gold_customers"), "user_id", "is_active", "processing_timestamp")
-    assert customers == [("STEADY", False, DAY[1]), ("U", False, DAY[8])]

@@ -91,6 +91,15 @@ def test_an_order_turns_overdue_without_a_further_row_of_its_own(spark, warehous
     assert overdue == [[], [], [("A",)]]
 
 
+def test_a_window_over_the_reject_limit_is_reported_once(spark, warehouse):
+    bronze, alerts = warehouse.table("bronze_kafka"), []
+    for load, amounts in enumerate([[1.0] * 4 + [None], [None], [None]]):
+        rows = [landed(utc(2025, 3, 1), amount=amount) for amount in amounts]
+        bronze.append(frame(spark, "bronze_kafka", rows), f"load-{load}")
+        windows.watch_reject_rate(warehouse, bronze.stream(), notify=alerts.append)
+    assert [alert.text for alert in alerts] == ["up to 33% of rows are invalid in 4 window(s)"]
+
+
 def test_a_running_stream_follows_a_table_that_was_empty_at_its_start(spark, warehouse):
     bronze = warehouse.table("bronze_kafka")
     query = history.maintain_history(warehouse, bronze.stream(), every=timedelta(0))

@@ -87,6 +87,15 @@ def test_replacing_days_keeps_the_files_of_other_days_and_all_versions(versioned
     assert tuples(versioned.read(version=1)) == first
 
 
+def test_a_version_is_unused_once_all_its_days_are_replaced(versioned, rows):
+    versioned.replace(rows(("a", MONDAY, 1), ("b", TUESDAY, 2)))
+    versioned.replace_days(rows(("c", MONDAY, 3)), {str(MONDAY)})
+    assert versioned.unused_paths() == []
+    versioned.replace_days(rows(), {str(TUESDAY)})
+    assert [Path(path).name for path in versioned.unused_paths()] == ["version=00000001"]
+    assert tuples(versioned.read()) == [("c", MONDAY, 3)]
+
+
 def test_a_seed_is_the_version_before_the_first(spark, tmp_path, rows):
     table = VersionedTable(spark, str(tmp_path), LAYOUT, seed=rows(("a", MONDAY, 1)))
     table.append(rows(("b", MONDAY, 2)))

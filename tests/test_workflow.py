@@ -1,4 +1,4 @@
-"""The whole job, its settings and its command line."""
+"""The whole job, its session and its settings."""
 
 import time
 from dataclasses import replace
@@ -7,11 +7,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from strata import cli
 from strata.jobs import workflow
 from strata.queries import gold_sql, silver, silver_sql
 from strata.queries.snapshot import LANDING_TIME, Snapshot
-from strata.session import shared_folder
+from strata.session import materialize, shared_folder, side_by_side, tidy_scratch
 from strata.settings import load_settings
 from tests.compare import assert_matches_sql
 from tests.restarts import stopped
@@ -22,7 +21,8 @@ EXAMPLE = Path(__file__).parents[1] / "settings.example.toml"
 def test_restarts_after_every_task_repeat_no_data(spark, snapshots):
     snapshot = Snapshot(spark, snapshots["odd"])
     settings = replace(load_settings(), recorded_topic=snapshot.path("topic_messages"))
-    calm, troubled = (snapshot.warehouse("bronze_kafka", "silver_orders", "silver_marks") for _ in "ab")
+    tables = ("bronze_kafka", "silver_orders", "silver_marks")
+    calm, troubled = snapshot.warehouse(*tables), snapshot.warehouse(*tables)
 
     def run(warehouse):
         return workflow.run_all(warehouse, settings, lambda: LANDING_TIME)
@@ -38,7 +38,8 @@ def test_restarts_after_every_task_repeat_no_data(spark, snapshots):
 
     assert sizes(troubled) == sizes(calm)
     assert report.failures and sizes(calm)["health_metrics"] == 4
-    assert_matches_sql(spark.table("view_daily_orders"), snapshots["odd"], gold_sql.ORDERS_END_TO_END)
+    view = spark.table("view_daily_orders")
+    assert_matches_sql(view, snapshots["odd"], gold_sql.ORDERS_END_TO_END)
 
 
 def test_results_do_not_depend_on_the_time_zones_of_machine_and_session(spark, snapshots):
@@ -61,6 +62,17 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     assert shared_folder(named) == "hdfs:///shared"
 
 
+def test_a_block_removes_its_own_scratch_files_and_no_others(spark):
+    def stored() -> Path:
+        return Path(materialize(spark.range(1)).inputFiles()[0].removeprefix("file://"))
+
+    before = stored()
+    with tidy_scratch(spark):
+        inside = [stored(), *side_by_side(spark, stored)]
+        assert all(file.exists() for file in inside)
+    assert [file.exists() for file in (before, *inside, stored())] == [True, False, False, True]
+
+
 def test_settings_are_filled_in_from_the_environment():
     # The secrets are made up.
     settings = load_settings(EXAMPLE, {"BROKER_USER": "me", "SHOP_TOKEN": "made-up"})
@@ -74,26 +86,3 @@ def test_a_misspelt_setting_is_refused(tmp_path):
     (tmp_path / "settings.toml").write_text('wharehouse = "x"')
     with pytest.raises(TypeError, match="wharehouse"):
         load_settings(tmp_path / "settings.toml")
-
-
-@pytest.mark.usefixtures("spark")
-def test_the_command_line_ends_in_failure_only_after_storing_its_results(tmp_path, capsys):
-    inbox, settings = tmp_path / "inbox", tmp_path / "settings.toml"
-    inbox.mkdir()
-    settings.write_text(
-        f'warehouse = "{tmp_path}/warehouse"\nsilver_feeds = ["bronze_files"]\n'
-        f'file_sources = [{{ folder = "{inbox}" }}]\n'
-    )
-
-    def strata(*arguments):
-        return cli.main(["--settings", str(settings), *arguments])
-
-    header = "order_id,user_id,amount,order_date,status\n"
-    (inbox / "1.csv").write_text(header + "a,u,12.5,2025-01-01,completed\n")
-    assert strata("run") == 0
-    (inbox / "2.csv").write_text(header + "b,u,2000000,2025-01-01,completed\n")
-    assert strata("run") == 1
-    capsys.readouterr()
-    assert strata("sql", "SELECT total_spent, customer_rank FROM view_ranked_customers") == 0
-    assert "2000012.5" in capsys.readouterr().out
-    assert strata("land-topic") == 1
