@@ -63,10 +63,13 @@ def segment_customers(history: DataFrame, today: date, count: int = 4) -> Segmen
     if means[0] is None:
         return Segmentation(customers.withColumn("segment", F.lit(1)), [])
 
+    all_alike = not any(deviations)
     deviations = [deviation or 1.0 for deviation in deviations]
     point = [(x - mean) / deviation for x, mean, deviation in zip(logs, means, deviations)]
     points = customers.select(array_to_vector(F.array(*point)).alias("features"))
-    centres = sorted(_best_centres(points, count), key=lambda centre: centre[::-1])
+    # Spark's k-means fails unless there are at least two different points.
+    centres = [[0.0] * len(point)] if all_alike else _best_centres(points, count)
+    centres.sort(key=lambda centre: centre[::-1])
     described = [
         {"segment": number, "feature": name, "centre": at, "mean": mean, "deviation": deviation}
         for number, centre in enumerate(centres, 1)

@@ -268,7 +268,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "landing_files": [
             dict(
                 file_path=path,
-                file_format=path.rpartition(".")[2],
+                file_format="json" if path.endswith(".json") else "csv",
                 modified_at=utc(2025, 4, 12 + n % 2),
                 content=content,
             )
