@@ -19,7 +19,7 @@ from strata.operators.union import union_all
 from strata.plans import order_files
 from strata.plans.lineage import with_lineage
 from strata.plans.messages import POSITION
-from strata.session import cached, concurrently
+from strata.session import cached, cached_and_counted, concurrently
 from strata.sources.catalog import ORDER_COLUMNS
 from strata.sources.streams import FileSource, line_stream, path_below, path_stream
 from strata.sources.tables import AppendTable
@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 # Files without a header would add columns without end. Further names go to `extra_fields`.
 MAX_ADDED_COLUMNS = 1000
 
+_LINES_PER_TASK = 1_000_000
+
 # Names that mean something else to the jobs that read Bronze, so no sender may claim them.
 _RESERVED = ("batch", "source_table", "table_name", "error_message", "produced_at", *POSITION)
 
@@ -73,10 +75,18 @@ def _candidates(named: DataFrame) -> list[str]:
     return [row.name for row in further.orderBy("name").take(MAX_ADDED_COLUMNS)]
 
 
+@contextmanager
+def _gathered(lines: DataFrame) -> Iterator[DataFrame]:
+    """Read a batch's files once, into as many tasks, and later Bronze files, as its lines need."""
+    with cached_and_counted(lines) as (_, count):
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        yield lines.coalesce(max(cores, count // _LINES_PER_TASK))
+
+
 @contextmanager
 def _csv_rows(table: AppendTable, _source: FileSource, lines: DataFrame) -> Iterator[DataFrame]:
     with (
-        cached(order_files.placed_lines(lines)) as placed,
+        _gathered(order_files.placed_lines(lines)) as placed,
         cached(order_files.csv_headers(placed)) as headers,
     ):
         yield order_files.csv_rows(placed, headers, _widen(table, _candidates(headers)))
@@ -84,7 +94,7 @@ def _csv_rows(table: AppendTable, _source: FileSource, lines: DataFrame) -> Iter
 
 @contextmanager
 def _json_rows(table: AppendTable, _source: FileSource, lines: DataFrame) -> Iterator[DataFrame]:
-    with cached(order_files.json_objects(lines)) as objects:
+    with _gathered(order_files.json_objects(lines)) as objects:
         yield order_files.json_rows(objects, _widen(table, _candidates(objects)))
 
 
@@ -93,10 +103,11 @@ def _typed_rows(table: AppendTable, source: FileSource, files: DataFrame) -> Ite
     # `path_stream` bounds the files of a batch. Their names must not be taken for patterns.
     paths = sorted(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in files.collect())
     file_path = path_below(table.spark, source.folder)
-    yield union_all(
+    groups = [
         order_files.typed_rows(records, file_path, _widen(table, records.columns))
         for records in _agreeing_groups(table.spark, source.file_format, paths)
-    )
+    ]
+    yield union_all(groups) if groups else table.no_rows()
 
 
 def _agreeing_groups(
@@ -104,7 +115,7 @@ def _agreeing_groups(
 ) -> list[DataFrame]:
     """Read files in as few groups as it takes for all in a group to agree on their types."""
     try:
-        return [spark.read.load(list(paths), file_format, mergeSchema=True)]
+        return [spark.read.load(list(paths), file_format, mergeSchema=True)] if paths else []
     except Py4JJavaError as error:
         if "CANNOT_MERGE" not in str(error):
             raise
@@ -135,7 +146,7 @@ def land_files(
     table.create()
 
     def land(arrived: DataFrame, batch: str) -> None:
-        if not (table.holds(batch) or arrived.isEmpty()):
+        if not table.holds(batch):
             with rows_of(table, source, arrived) as rows:
                 table.append(with_lineage(rows, "cloud_files", clock()), batch)
 

@@ -15,7 +15,7 @@ from strata.jobs import marks, quarantine
 from strata.jobs.marks import Batch
 from strata.jobs.writes import not_yet_stored, rewrite
 from strata.operators.history import changed_after, rolled_back
-from strata.operators.skew import lookup
+from strata.operators.sieve import find_batch
 from strata.operators.union import union_all, union_labelled
 from strata.plans import orders, versions
 from strata.plans.messages import POSITION
@@ -97,7 +97,7 @@ def _merge_feeds(warehouse: Warehouse, rows: DataFrame, run_time: datetime) -> N
 def _overtaken(stored: DataFrame, winning: DataFrame) -> DataFrame:
     """The keys for which Silver has already seen a row that was landed after the winning one."""
     known = stored.select(*orders.KEY, "order_timestamp")
-    met = lookup(known, winning.select(*orders.KEY, "ingestion_time"), orders.KEY, "inner")
+    met = find_batch(known, winning.select(*orders.KEY, "ingestion_time"), orders.KEY, "inner")
     return met.where("order_timestamp > ingestion_time").select(*orders.KEY).distinct()
 
 
@@ -139,7 +139,7 @@ def replay_released(
     released = warehouse.read("released_orders").where(F.col("source_table").isin(*feeds))
     landed = union_labelled({feed: warehouse.read(feed) for feed in feeds}, "source_table")
     affected = released.select(*orders.KEY).distinct()
-    rivals = lookup(orders.with_clean_ids(landed), affected, orders.KEY, "left_semi")
+    rivals = find_batch(orders.with_clean_ids(landed), affected, orders.KEY)
     _merge(warehouse, union_all([rivals, released.withColumns(as_landed)]), feeds, run_time)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.times import now
+from strata.operators.skew import spread
 from strata.plans.lineage import with_lineage
 from strata.plans.messages import dead_letters, sent_orders
 from strata.settings import Settings
@@ -19,7 +20,8 @@ from strata.streaming.runner import run_stream
 
 def recorded_topic(spark: SparkSession, path: str) -> DataFrame:
     """Messages stored as Parquet, with the columns of `topic_messages`, as a stream."""
-    return parquet_stream(spark, path, APPENDED["topic_messages"].columns)
+    scan = spark.read.schema(APPENDED["topic_messages"].columns).parquet(path)
+    return spread(parquet_stream(spark, path, scan.schema), scan)
 
 
 def open_topic(spark: SparkSession, settings: Settings) -> DataFrame:

@@ -6,8 +6,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.sieve import find_batch
 from strata.operators.skew import lookup
 from strata.session import cached
+from strata.sources.days import on_days
 from strata.sources.tables import AppendTable, VersionedTable
 
 
@@ -29,14 +31,12 @@ def not_yet_stored(
     return lookup(rows.select(whole_row), held, ["_row"], "left_anti").select("_row.*")
 
 
-def rewrite(
-    table: VersionedTable, content: DataFrame, changed: DataFrame, batch: str | None = None
-) -> None:
+def rewrite(table: VersionedTable, content: DataFrame, changed: DataFrame) -> None:
     """Make `content` the content of `table`, writing only the days that hold `changed` rows."""
     if table.layout.partition_by and table.version():
-        table.replace_days(content, table.days_of(changed), batch)
+        table.replace_days(content, table.days_of(changed))
     else:
-        table.replace(content, batch)
+        table.replace(content)
 
 
 def upsert(
@@ -54,15 +54,19 @@ def upsert(
     if table.is_blank():
         table.replace(rows, batch)
         return
-    stored = table.read()
-    if from_day is not None and table.version():
-        stored = stored.where(F.col(table.layout.partition_by) >= from_day)
+    stored, day = table.read(), table.layout.partition_by
     with cached(table.with_derived(rows)) as new:
         keys = touched if isinstance(touched, DataFrame) else new.select(*touched).distinct()
-        marked = lookup(stored, keys.withColumn("_touched", F.lit(True)), keys.columns)
-        kept = marked.where(F.col("_touched").isNull()).drop("_touched")
-        replaced = marked.where("_touched").drop("_touched")
-        rewrite(table, kept.unionByName(new), _differences(replaced, new), batch)
+
+        def updated(part: DataFrame) -> DataFrame:
+            return lookup(part, keys, keys.columns, "left_anti").unionByName(new)
+
+        if day is None:
+            table.replace(updated(stored), batch)
+            return
+        in_reach = stored if from_day is None else stored.where(F.col(day) >= from_day)
+        days = table.days_of(_differences(find_batch(in_reach, keys, keys.columns), new))
+        table.replace_days(updated(stored.where(on_days(day, days))), days, batch)
 
 
 def revise(
@@ -82,7 +86,7 @@ def revise(
     latest = evidence.read_batch(batch)
     with (
         cached(latest.select(*keys).distinct()) as touched,
-        cached(lookup(evidence.read_without(batch), touched, keys, "left_semi")) as earlier,
+        cached(find_batch(evidence.read_without(batch), touched, keys)) as earlier,
     ):
         upsert(table, derive(earlier.unionByName(latest)), touched, batch)
 

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.skew import lookup
-from strata.operators.timeline import Timeline, max_before, previous
+from strata.operators.timeline import Timeline, max_before, previous, sum_before, sum_of_all
 from strata.operators.union import union_all
 from strata.session import materialize
 
-# Times are microseconds since 1970. An open version ends at 2**62, some 146,000 years on.
-_TOP_LEVEL = 62
+# Times are microseconds since 1970. An open version ends some 146,000 years on.
+_NEVER = 1 << 62
 
 
 def as_of_join(
@@ -27,7 +27,7 @@ def as_of_join(
     intervals = versions.dropna(subset=list(keys)).select(
         *keys,
         F.unix_micros("valid_from").alias("_at"),
-        F.coalesce(F.unix_micros("valid_to"), F.lit(1 << _TOP_LEVEL)).alias("_end"),
+        F.coalesce(F.unix_micros("valid_to"), F.lit(_NEVER)).alias("_end"),
         F.struct("valid_from", *columns).alias("version"),
     )
     timed = rows.withColumn("_at", F.unix_micros(time))
@@ -60,30 +60,52 @@ def _sweep(times: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataF
     )
 
 
+def _numbered(times: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each time and both ends of each interval, with the number of their key's earlier times."""
+    theirs = lookup(intervals, times.select(*keys).distinct(), keys, "left_semi")
+    ends = theirs.where("_at < _end").withColumn("_at", F.explode(F.array("_at", "_end")))
+    events = union_all([ends.drop("_end"), times]).withColumn("_is_time", F.col("version").isNull())
+    one_per_time = F.col("_is_time").cast("int")
+    return (
+        Timeline.per_key(events, keys, ["_at", "_is_time", "version"])
+        .look(_no=sum_before(one_per_time), _times=sum_of_all(one_per_time))
+        .rows()
+    )
+
+
 def _search(times: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The last-started version that contains each time, however the intervals overlap.
 
-    Time is divided into cells of 1, 2, 4, ... microseconds. An interval is covered exactly by at
-    most two cells of each size, and a time lies in one cell of each size. Keeping only the best
-    version per cell turns the range join into an equi-join with one partner per row.
+    A key's times are numbered and grouped into cells of 1, 2, 4, ... times. An interval is covered
+    exactly by at most two cells of each size, and a time lies in one cell of each size. Keeping
+    only the best version per cell turns the range join into an equi-join with one partner per row.
     """
-    levels = F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL)))
 
-    def cell_of(micros: Column) -> Column:
-        return F.call_function("shiftright", micros, F.col("_level"))
+    def levels_within(size: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.length(F.bin(size)) - 1))
+
+    def cell_of(number: Column) -> Column:
+        return F.call_function("shiftright", number, F.col("_level"))
 
-    first, beyond = -cell_of(-F.col("_at")), cell_of(F.col("_end"))
+    numbered = materialize(_numbered(times, intervals, keys))
+    low, high, cell = F.col("_low"), F.col("_high"), [*keys, "_level", "_cell"]
+    first, beyond = -cell_of(-low), cell_of(high)
     unpaired = F.array(F.when(first % 2 != 0, first), F.when(beyond % 2 != 0, beyond - 1))
-    cell = [*keys, "_level", "_cell"]
     best = (
-        lookup(intervals, times.select(*keys).distinct(), keys, "left_semi")
-        .withColumn("_level", levels)
+        numbered.where(~F.col("_is_time"))
+        .groupBy(*keys, "version")
+        .agg(F.min("_no").alias("_low"), F.max("_no").alias("_high"))
+        .withColumn("_level", levels_within(high - low))
         .where(first < beyond)
         .withColumn("_cell", F.explode(unpaired))
         .where(F.col("_cell").isNotNull())
         .groupBy(*cell)
         .agg(F.max("version").alias("version"))
     )
-    visits = times.withColumn("_level", levels).withColumn("_cell", cell_of(F.col("_at")))
+    visits = (
+        numbered.where("_is_time")
+        .withColumn("_level", levels_within(F.col("_times")))
+        .select(*keys, "_at", "_level", cell_of(F.col("_no")).alias("_cell"))
+    )
     found = lookup(visits, best, cell, "inner")
     return found.groupBy(*keys, "_at").agg(F.max("version").alias("version"))

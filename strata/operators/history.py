@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.latest import latest_per_key
-from strata.operators.skew import lookup
+from strata.operators.sieve import find_batch
 from strata.operators.timeline import Timeline, following, previous, sum_before
 from strata.operators.union import union_all
 
@@ -95,7 +95,7 @@ class Versioning:
         """
         current = versions.where("is_current").select(*self.keys, "valid_from", *self.tracked)
         states = incoming.select(*self.keys, self.state.alias("_incoming"))
-        met = lookup(current, states, self.keys, "inner")
+        met = find_batch(current, states, self.keys, "inner")
         return met.withColumn("outdated", self.state != F.col("_incoming")).drop("_incoming")
 
     def close(self, versions: DataFrame, confronted: DataFrame, time: datetime) -> DataFrame:

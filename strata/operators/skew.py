@@ -74,10 +74,12 @@ def lookup(
     return rows.where(~hot).join(table, on, how).unionByName(in_place)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal the rows of a scan out to all cores if its files have too few splits to occupy them.
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal freshly read rows out to all cores if their files have too few splits to occupy them.
 
-    This is for rows that are small on disk and costly to parse. A large table is not shuffled.
+    This is for rows that are small on disk and costly to parse. A large table is not shuffled. For
+    a stream, give a batch `scan` of the same files.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores) if splits < cores else rows

@@ -11,6 +11,9 @@ from strata.operators.skew import lookup
 from strata.operators.timeline import Timeline, sum_before
 from strata.sources.catalog import ORDER_COLUMNS, SENT_ORDER
 
+# The records of a longer answer are dealt out, so that one task does not parse them all.
+LONG_ANSWER_RECORDS = 10_000
+
 
 def judged(responses: DataFrame) -> DataFrame:
     """Add to each answer its `outcome`, `succeeded`, `record_count` and the `shape` of its body."""
@@ -45,36 +48,40 @@ def judged(responses: DataFrame) -> DataFrame:
     )
 
 
-def sent_orders(polls: DataFrame) -> DataFrame:
-    """One uncleaned order row per record of the `judged` polls that landed.
-
-    Fields beyond those of an order are kept in the map `extra_fields`.
-    """
-    body, record = F.col("body"), F.col("record")
+def _records(polls: DataFrame) -> DataFrame:
+    """The text of every `record` of the polls that landed, and its index `n` in the answer."""
+    body = F.col("body")
     envelope = (
         F.when(F.col("shape") == "list", F.concat(F.lit('{"data":'), body, F.lit("}")))
         .when(F.col("shape") == "single", F.concat(F.lit('{"data":['), body, F.lit("]}")))
         .otherwise(body)
     )
-    return (
-        polls.where(F.col("outcome") == "landed")
-        .select(
-            "poll_id",
-            F.col("endpoint").alias("api_source"),
-            F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx").alias("api_fetched_at"),
-            F.posexplode(F.from_json(envelope, "data array<string>")["data"]).alias("n", "record"),
-        )
-        .withColumn("order", json_text.declared_fields(record, SENT_ORDER))
-        .select(
-            "poll_id",
-            (F.col("n") + 1).alias("record_no"),
-            *(f"order.{name}" for name in ORDER_COLUMNS),
-            "api_source",
-            "api_fetched_at",
-            json_text.other_fields(json_text.text_fields(record), ORDER_COLUMNS).alias(
-                "extra_fields"
-            ),
-        )
+    records = polls.where(F.col("outcome") == "landed").select(
+        "poll_id",
+        F.col("endpoint").alias("api_source"),
+        F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx").alias("api_fetched_at"),
+        (F.col("record_count") > LONG_ANSWER_RECORDS).alias("is_long"),
+        F.posexplode(F.from_json(envelope, "data array<string>")["data"]).alias("n", "record"),
+    )
+    dealt_out = records.where("is_long").repartition("poll_id", "n")
+    return records.where("NOT is_long").unionByName(dealt_out)
+
+
+def sent_orders(polls: DataFrame) -> DataFrame:
+    """One uncleaned order row per record of the `judged` polls that landed.
+
+    Fields beyond those of an order are kept in the map `extra_fields`.
+    """
+    record = F.col("record")
+    extra_fields = json_text.other_fields(json_text.text_fields(record), ORDER_COLUMNS)
+    parsed = _records(polls).withColumn("order", json_text.declared_fields(record, SENT_ORDER))
+    return parsed.select(
+        "poll_id",
+        (F.col("n") + 1).alias("record_no"),
+        *(f"order.{name}" for name in ORDER_COLUMNS),
+        "api_source",
+        "api_fetched_at",
+        extra_fields.alias("extra_fields"),
     )
 
 

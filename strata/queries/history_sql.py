@@ -74,11 +74,12 @@ WITH stays AS (
     SELECT * FROM silver_orders {_IN_ORDER} QUALIFY status IS DISTINCT FROM lag(status) OVER w),
 moves AS (
     SELECT status AS from_status, lead(status) OVER w AS to_status,
-           (epoch_us(lead(valid_from) OVER w) - epoch_us(valid_from)) / 1e6 AS seconds
+           epoch_us(lead(valid_from) OVER w) - epoch_us(valid_from) AS micros
     FROM stays {_IN_ORDER})
 SELECT from_status, to_status, count(*) AS transitions,
        count(*) / sum(count(*)) OVER (PARTITION BY from_status) AS share,
-       avg(seconds) AS mean_seconds, median(seconds) AS median_seconds, max(seconds) AS max_seconds
+       sum(micros)::DOUBLE / count(*) / 1e6 AS mean_seconds, median(micros) / 1e6 AS median_seconds,
+       max(micros) / 1e6 AS max_seconds
 FROM moves WHERE to_status IS NOT NULL GROUP BY 1, 2
 """
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from strata.functions.times import now, utc
 from strata.jobs import api_landing, file_landing, topic_landing
 from strata.jobs.failures import conclude
+from strata.operators.skew import spread
 from strata.operators.union import union_all
 from strata.plans import file_copies, file_schema, messages, polls
 from strata.plans.messages import POSITION
@@ -29,11 +30,15 @@ FILE_SOURCES = (
 )
 
 
+def _topic_of(snapshot: Snapshot) -> DataFrame:
+    return topic_landing.recorded_topic(snapshot.spark, snapshot.path("topic_messages"))
+
+
 def land_topic_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the recorded topic into Bronze: one uncleaned row per message, with its lineage."""
     snapshot = Snapshot(spark, folder)
     warehouse = snapshot.warehouse()
-    topic_landing.land_topic(warehouse, snapshot.stream("topic_messages"))
+    topic_landing.land_topic(warehouse, _topic_of(snapshot))
     lineage = ("source_system", "load_id", "ingestion_time", "ingestion_date", "processing_time")
     return warehouse.read("bronze_kafka").select(*POSITION, *ORDER_COLUMNS, "produced_at", *lineage)
 
@@ -74,7 +79,7 @@ def land_live_topic(spark: SparkSession, folder: str, *, broker: Broker | None =
     """
     snapshot = Snapshot(spark, folder)
     warehouse = snapshot.warehouse()
-    topic = broker.messages(spark) if broker else snapshot.stream("topic_messages")
+    topic = broker.messages(spark) if broker else _topic_of(snapshot)
     query = topic_landing.land_topic(warehouse, topic, every=timedelta(0))
     try:
         query.processAllAvailable()
@@ -89,14 +94,14 @@ def topic_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """Set aside, with their bytes, the messages that landing would turn into nulls."""
     snapshot = Snapshot(spark, folder)
     warehouse = snapshot.warehouse()
-    topic_landing.collect_dead_letters(warehouse, snapshot.stream("topic_messages"))
+    topic_landing.collect_dead_letters(warehouse, _topic_of(snapshot))
     letters = warehouse.read("dead_letters")
     return letters.withColumn("payload_bytes", F.length("payload")).drop("payload")
 
 
 def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The fields and JSON types that senders really use, against the declared payload."""
-    return messages.schema_drift(Snapshot(spark, folder).table("topic_messages"))
+    return messages.schema_drift(spread(Snapshot(spark, folder).table("topic_messages")))
 
 
 def topic_backlog(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,19 +104,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached_and_counted(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """Cache `rows` for a block and count them. The lineage stays, so lost parts are recomputed."""
+    rows.persist()
+    try:
+        yield rows, rows.count()
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for a block. The lineage stays, so lost partitions are recomputed.
+    """Cache `rows` for a block.
 
     The rows are computed at once. Spark then knows their size, and joins a small batch to a large
     table without shuffling the table.
     """
-    rows.persist()
-    try:
-        rows.count()
+    with cached_and_counted(rows):
         yield rows
-    finally:
-        rows.unpersist()
 
 
 def small_frame(

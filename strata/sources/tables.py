@@ -74,17 +74,18 @@ class Table:
         lacking = self.layout.derived.keys() - rows.columns
         return rows.withColumns({name: F.expr(self.layout.derived[name]) for name in lacking})
 
+    def no_rows(self) -> DataFrame:
+        """An empty DataFrame with the table's columns."""
+        return small_frame(self.spark, [], self.schema())
+
     def _declarations(self) -> list[str]:
         return self.folder.names("_schema-*.json")
 
     def _declare(self, schema: StructType) -> None:
         (self.folder / f"_schema-{len(self._declarations()):06d}.json").write_text(schema.json())
 
-    def _no_rows(self) -> DataFrame:
-        return small_frame(self.spark, [], self.schema())
-
     def _seed_rows(self) -> DataFrame:
-        return self._no_rows() if self._seed is None else self._conformed(self._seed)
+        return self.no_rows() if self._seed is None else self._conformed(self._seed)
 
     def _scan(self, *folders: str, where: Column | None = None) -> DataFrame:
         schema = self.schema()
@@ -137,7 +138,7 @@ class AppendTable(Table):
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows of one batch."""
-        return self._scan(self._batch_pattern(batch)) if self.holds(batch) else self._no_rows()
+        return self._scan(self._batch_pattern(batch)) if self.holds(batch) else self.no_rows()
 
     def read_without(self, batch: str) -> DataFrame:
         """The rows that the table would hold if this batch had not been appended."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.money import from_cents, sum_or_zero, to_cents
-from strata.operators.skew import lookup
+from strata.operators.sieve import find_batch
 from strata.operators.union import union_all
 from strata.plans import orders
 from strata.session import cached
@@ -28,8 +28,7 @@ _SUMS = ("total_orders", "completed_orders", "failed_orders", "revenue_cents")
 def ledger_entries(winning: DataFrame, ledger: DataFrame) -> DataFrame:
     """The entries for a batch's newest row of each order, as far as it is newer than the booked."""
     key, entry = list(orders.KEY), F.struct(*_ENTRY)
-    # The ledger has at most one positive entry per order and batch, so no order is hot in it.
-    theirs = ledger.where(F.col("weight") > 0).join(winning.select(*key), key, "semi")
+    theirs = find_batch(ledger.where(F.col("weight") > 0), winning.select(*key), key)
     booked = theirs.groupBy(*key).agg(F.max(entry).alias("old"))
 
     old = F.col("old")
@@ -88,7 +87,7 @@ def _post(daily: VersionedTable, ledger: AppendTable, batch: str) -> None:
     entries, earlier = ledger.read_batch(batch), ledger.read_without(batch)
     if not daily.is_blank():
         touched = entries.select(*_CUSTOMER_DAY).distinct()
-        earlier = lookup(earlier, touched, _CUSTOMER_DAY, "left_semi")
+        earlier = find_batch(earlier.select(*_CUSTOMER_DAY, "weight"), touched, _CUSTOMER_DAY)
     daily.replace(_added_up(daily.read(), daily_changes(entries, earlier)), batch)
 
 

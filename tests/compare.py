@@ -1,4 +1,4 @@
-"""Comparing results as multisets of rows."""
+"""Comparing results as multisets of rows. Every value must be equal, doubles included."""
 
 import math
 from collections import Counter
@@ -10,9 +10,6 @@ from pyspark.sql import DataFrame
 
 from tests.made_up import SNAPSHOT_COLUMNS
 
-# Means of many doubles depend on the order of addition. Every other value must be equal.
-_INEXACT = ("mean_seconds", "median_seconds")
-
 
 def records(rows: DataFrame) -> list[dict]:
     """The rows as dictionaries, with times in UTC."""
@@ -35,18 +32,16 @@ def sql_records(folder: str, sql: str) -> tuple[list[str], list[dict]]:
         return result.columns, [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
-def _comparable(name: str, value):
+def _comparable(value):
     if isinstance(value, float) and math.isnan(value):
         return "NaN"
     if isinstance(value, datetime):
         return value.replace(tzinfo=None) - value.utcoffset()
-    return float(f"{value:.10g}") if name in _INEXACT else value
+    return value
 
 
 def _multiset(rows: list[dict]) -> Counter:
-    return Counter(
-        tuple((name, _comparable(name, row[name])) for name in sorted(row)) for row in rows
-    )
+    return Counter(tuple((name, _comparable(row[name])) for name in sorted(row)) for row in rows)
 
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:

@@ -17,6 +17,11 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("databases")),
+        # Tests run many small plans once each, so the optimizing compiler only costs time.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+        ),
+        "spark.driver.memory": "3g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
@@ -47,8 +52,9 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def hot_keys(spark):
-    """Treat a key as hot from five rows on, and keep Spark from merging small slices."""
+def hot_keys(spark, monkeypatch):
+    """Take the routes for large data: keys are hot from five rows on, and every batch is sifted."""
+    monkeypatch.setattr("strata.operators.sieve.SIFT_FROM_KEYS", 0)
     settings = {HOT_KEY_ROWS_SETTING: "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for key, value in settings.items():
         spark.conf.set(key, value)

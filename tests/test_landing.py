@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from strata.functions.times import utc
+from strata.plans import polls
 from strata.queries import landing
 from tests.compare import assert_same_rows, records
 
@@ -195,8 +196,8 @@ def outcome_of(poll: dict) -> tuple[str, list | None]:
 
 
 def test_poll_outcomes(spark, folder):
-    polls = [(poll, *outcome_of(poll)) for poll in stored(folder, "api_responses")]
-    failing = {poll["endpoint"] for poll, _, listed in polls if listed is None}
+    judged = [(poll, *outcome_of(poll)) for poll in stored(folder, "api_responses")]
+    failing = {poll["endpoint"] for poll, _, listed in judged if listed is None}
     expected = [
         dict(
             poll_id=poll["poll_id"],
@@ -206,15 +207,15 @@ def test_poll_outcomes(spark, folder):
             record_count=None if listed is None else len(listed),
             endpoint_ok=poll["endpoint"] not in failing,
         )
-        for poll, outcome, listed in polls
+        for poll, outcome, listed in judged
     ]
     assert_same_rows(landing.api_poll_outcomes(spark, folder), expected)
 
 
 def test_api_outages(spark, folder):
     expected, lasting = [], {}
-    polls = stored(folder, "api_responses")
-    for poll in sorted(polls, key=lambda poll: (poll["fetched_at"], poll["poll_id"])):
+    answers = stored(folder, "api_responses")
+    for poll in sorted(answers, key=lambda poll: (poll["fetched_at"], poll["poll_id"])):
         endpoint, time = poll["endpoint"], poll["fetched_at"]
         if outcome_of(poll)[1] is None:
             start = dict(endpoint=endpoint, first_failed_at=time, failed_polls=0, recovered_at=None)
@@ -225,7 +226,9 @@ def test_api_outages(spark, folder):
     assert_same_rows(landing.api_outage_periods(spark, folder), [*expected, *lasting.values()])
 
 
-def test_api_orders(spark, folder):
+@pytest.mark.parametrize("long_from", [polls.LONG_ANSWER_RECORDS, 2])
+def test_api_orders(spark, folder, monkeypatch, long_from):
+    monkeypatch.setattr(polls, "LONG_ANSWER_RECORDS", long_from)
     expected = []
     for poll in stored(folder, "api_responses"):
         fetched = poll["fetched_at"].isoformat(timespec="microseconds")

@@ -175,6 +175,16 @@ def test_later_files_widen_the_table_and_no_file_lands_twice(warehouse, inbox):
     assert landed == [("0.csv", "a", None), ("1.csv", "b", "2"), ("2.csv", "c", "a few")]
 
 
+def test_many_small_files_become_few_bronze_files(spark, warehouse, inbox):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(40 * cores):
+        (inbox / f"{number}.csv").write_text(f"order_id\n{number}\n")
+    file_landing.land_files(warehouse, FileSource(str(inbox)))
+    landed = warehouse.read("bronze_files")
+    assert landed.count() == 40 * cores
+    assert len(landed.inputFiles()) <= cores
+
+
 def test_no_cell_is_lost(warehouse, inbox, monkeypatch):
     monkeypatch.setattr(file_landing, "MAX_ADDED_COLUMNS", 1)
     (inbox / "a.csv").write_text("amount,first,second,,amount\ntbd,1,2,3,4,5,6\n")
@@ -215,6 +225,7 @@ def test_typed_files_land_although_their_columns_and_types_differ(warehouse, inb
     (inbox / "day=1").mkdir()
     (inbox / "empty").touch()
     deliveries = [
+        {},
         {"a[1]": dict(order_id=7, amount=1e7, order_date=date(2025, 4, 1))},
         {
             "day=1/b": dict(order_id="b", amount="tbd", shop={"id": 3}),
