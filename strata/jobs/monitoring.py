@@ -125,9 +125,7 @@ def monitor(
     for metric in metrics:
         if metric.severity:
             notify(Alert(metric.severity, str(metric)))
-    report = HealthReport(run_time, metrics, table.read_batch(batch_name(run_time)))
-    log.info("%s", report)
-    return report
+    return HealthReport(run_time, metrics, table.read_batch(batch_name(run_time)))
 
 
 def metrics_history(warehouse: Warehouse) -> DataFrame:

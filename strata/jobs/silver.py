@@ -137,7 +137,7 @@ def replay_released(
     """
     as_landed = {"order_date": F.col("order_date").cast("string"), "load_id": F.lit("redrive")}
     released = warehouse.read("released_orders").where(F.col("source_table").isin(*feeds))
-    landed = union_labelled({feed: warehouse.read(feed) for feed in feeds}, "source_table")
+    landed = union_labelled({feed: warehouse.table(feed).read() for feed in feeds}, "source_table")
     affected = released.select(*orders.KEY).distinct()
     rivals = find_batch(orders.with_clean_ids(landed), affected, orders.KEY)
     _merge(warehouse, union_all([rivals, released.withColumns(as_landed)]), feeds, run_time)

@@ -1,5 +1,6 @@
 """Data checks, freshness limits and lag."""
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from strata.session import small_frame
 from strata.settings import load_settings
 from strata.sources.catalog import FEEDS
 
+log = logging.getLogger(__name__)
+
 _GATE_TIME = utc(2025, 1, 1, 0, 30)
 
 
@@ -59,12 +62,14 @@ def quality_rule_runner(
 def monitoring_run(
     spark: SparkSession, folder: str, *, run_time: datetime = RUN_TIME, gold_age_minutes: int = 60
 ) -> DataFrame:
-    """Measure the freshness of the three layers and Silver's lag, and store the metrics."""
+    """Measure the freshness of the three layers and Silver's lag; store metrics, log a report."""
     snapshot = Snapshot(spark, folder)
     daily = _daily_as_published(snapshot, run_time - timedelta(minutes=gold_age_minutes))
     layers = ("bronze_kafka", "silver_orders", "silver_marks")
     warehouse = snapshot.warehouse(*layers, gold_daily=daily)
-    return monitoring.monitor(warehouse, load_settings(), run_time).stored.drop("row_count")
+    report = monitoring.monitor(warehouse, load_settings(), run_time)
+    log.info("%s", report)
+    return report.stored.drop("row_count")
 
 
 def sla_freshness_report(

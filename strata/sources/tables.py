@@ -114,11 +114,15 @@ class AppendTable(Table):
         return self._seed is None and not self.holds("*")
 
     def read(self, from_day: date | None = None) -> DataFrame:
-        """All rows. With `from_day`, the files of earlier days are not opened."""
-        if not self.folder.exists():
+        """All rows. With `from_day`, the files of earlier days are not even listed."""
+        if from_day is None:
+            folders = [""] if self.folder.exists() else []
+        else:
+            days = self.folder.names(f"{self.layout.partition_by}=*")
+            folders = [name for name in days if _value_of(name) >= from_day.isoformat()]
+        if not folders:
             return self._seed_rows()
-        recent = None if from_day is None else F.col(self.layout.partition_by) >= from_day
-        rows = self._scan("", where=recent)
+        rows = self._scan(*folders)
         return rows if self._seed is None else self._seed_rows().unionByName(rows)
 
     def stream(self) -> DataFrame:

@@ -195,7 +195,13 @@ def test_no_cell_is_lost(warehouse, inbox, monkeypatch):
     assert dict(row["extra_fields"]) == {"3:second": "2", "4:": "3", "5:amount": "4"}
 
 
-def test_a_file_that_is_split_over_tasks_keeps_its_header(spark, warehouse, inbox, either_route):
+@pytest.mark.parametrize("cache", ["kept", "lost"])
+def test_a_file_that_is_split_over_tasks_keeps_its_header(
+    spark, warehouse, inbox, either_route, monkeypatch, cache
+):
+    if cache == "lost":
+        # Every step then reads the file again, as it would after the loss of an executor.
+        monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: rows)
     (inbox / "big.csv").write_text("status,order_id\n" + "".join(f"a,{n}\n" for n in range(3000)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:

@@ -53,16 +53,18 @@ def entries(plan: str, label: str) -> list[str]:
     return re.findall(rf"(?m)^{label}: (.*)$", plan)
 
 
-def test_unread_rows_are_found_without_opening_earlier_days(spark, warehouse, plan_of):
+def test_unread_rows_are_found_without_listing_days_before_the_mark(spark, warehouse, plan_of):
     def land(day: int) -> list[marks.Batch]:
         rows = frame(spark, "bronze_kafka", [landed(utc(2025, 3, day))])
         warehouse.table("bronze_kafka").append(rows, f"load-{day}")
         return marks.unread_batches(warehouse, ["bronze_kafka"])
 
-    marks.advance(warehouse, land(1), RUN_TIME)
-    plan = plan_of(land(2)[0].rows)
-    assert re.search(r"ingestion_date#\d+ >= 2025-03-01", entries(plan, "PartitionFilters")[0])
-    assert "GreaterThan(ingestion_time" in entries(plan, "PushedFilters")[0]
+    land(1)
+    marks.advance(warehouse, land(2), RUN_TIME)
+    (batch,) = land(3)
+    listed = {re.search("ingestion_date=(.*?)/", file)[1] for file in batch.rows.inputFiles()}
+    assert listed == {"2025-03-02", "2025-03-03"}
+    assert "GreaterThan(ingestion_time" in entries(plan_of(batch.rows), "PushedFilters")[0]
 
 
 def test_gold_reads_only_current_rows_and_the_columns_it_needs(snapshot, plan_of):

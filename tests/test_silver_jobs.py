@@ -136,7 +136,6 @@ def test_redrive_releases_each_repairable_row_once_even_after_a_stop(warehouse):
 
 @pytest.mark.parametrize("feeds", [silver.TOPIC_ONLY, FEEDS], ids=["topic", "all feeds"])
 def test_a_released_row_becomes_current_unless_a_later_row_came(warehouse, feeds):
-    warehouse.create(*FEEDS)
     land(warehouse, landed(DAY[0]), landed(DAY[0], 1, order_id="B"))
     silver.refine(warehouse, DAY[1], feeds)
     misspelt = landed(DAY[2], 2, status="canceled")
