@@ -14,9 +14,12 @@ from strata.sources.tables import AppendTable, VersionedTable
 
 
 def not_yet_stored(
-    table: VersionedTable, rows: DataFrame, among: Column | None = None
+    table: VersionedTable,
+    rows: DataFrame,
+    among: Column | None = None,
+    identity: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """The `rows` that `table` does not hold, compared on their own columns.
+    """The `rows` that `table` does not hold, compared on `identity` or else on all their columns.
 
     `among` narrows the stored rows that could be equal. Unless a run is being repeated there are
     none, and nothing needs to be compared.
@@ -26,9 +29,9 @@ def not_yet_stored(
     stored = table.read() if among is None else table.read().where(among)
     if stored.isEmpty():
         return rows
-    whole_row = F.struct(*rows.columns).alias("_row")
-    held = stored.select(whole_row).distinct()
-    return lookup(rows.select(whole_row), held, ["_row"], "left_anti").select("_row.*")
+    compared = F.struct(*identity or rows.columns).alias("_row")
+    held = stored.select(compared).distinct()
+    return lookup(rows.select("*", compared), held, ["_row"], "left_anti").drop("_row")
 
 
 def rewrite(table: VersionedTable, content: DataFrame, changed: DataFrame) -> None:

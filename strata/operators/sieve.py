@@ -50,5 +50,6 @@ def find_batch(
     The batch is read more than once, so it should be cached or stored.
     """
     if batch.count() > SIFT_FROM_KEYS:
-        stored = materialize(sifted(stored, batch, keys))
+        # Without the rebalance, every task of the scan would leave a tiny file.
+        stored = materialize(sifted(stored, batch, keys).hint("rebalance"))
     return lookup(stored, batch, keys, how)

@@ -49,6 +49,8 @@ def configure(spark: SparkSession) -> SparkSession:
     tuning = {
         # The default encoding has no statistics, so time filters could not skip row groups.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Order rows compress so well that the default, 4 MB, leaves 200,000 of them to one task.
+        "spark.sql.files.openCostInBytes": "1m",
         # A task that creates a file for each of many days is slow, however few bytes it has.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # One listing task per core instead of one per partition folder.

@@ -86,6 +86,23 @@ def test_landing_refuses_to_start_without_credentials(spark, snapshots, password
         landing.land_live_topic(spark, snapshots["empty"], broker=broker)
 
 
+def test_a_broker_is_read_with_its_options_and_across_expired_offsets(
+    spark, snapshots, tmp_path, monkeypatch
+):
+    connector_columns = ("partition", "offset", "timestamp", "value")
+    stand_in, opened = send(spark, tmp_path / "topic", [1, 2, 900]).toDF(*connector_columns), []
+
+    def load(_reader, **options):
+        opened.append(options)
+        return stand_in
+
+    monkeypatch.setattr(type(spark.readStream), "load", load)
+    broker = Broker(**ACCOUNT)
+    landed = landing.land_live_topic(spark, snapshots["empty"], broker=broker)
+    assert opened == [{"format": "kafka"} | broker.reader_options()]
+    assert tuples(landed, "with_order_id", "skipped_offsets") == [(3, 897)]
+
+
 def test_a_failed_endpoint_stops_no_other_and_further_fields_are_kept(warehouse):
     answers = {
         "good": Answer(200, "application/json", '[{"order_id": "a", "seller": {"id": 7}}, {}]'),
@@ -177,11 +194,12 @@ def test_later_files_widen_the_table_and_no_file_lands_twice(warehouse, inbox):
 
 def test_many_small_files_become_few_bronze_files(spark, warehouse, inbox):
     cores = spark.sparkContext.defaultParallelism
-    for number in range(40 * cores):
+    # A task reads up to 128 small files, so these take more tasks than there are cores.
+    for number in range(140 * cores):
         (inbox / f"{number}.csv").write_text(f"order_id\n{number}\n")
     file_landing.land_files(warehouse, FileSource(str(inbox)))
     landed = warehouse.read("bronze_files")
-    assert landed.count() == 40 * cores
+    assert landed.count() == 140 * cores
     assert len(landed.inputFiles()) <= cores
 
 
@@ -264,3 +282,12 @@ def test_a_header_cannot_claim_a_column_that_silver_relies_on(warehouse, inbox):
     (rejected,) = records(warehouse.read("quarantine"))
     assert rejected["error_message"] == "missing_user_id"
     assert {"x", "y", "z"} <= set(json.loads(rejected["original_data"]).values())
+
+
+def test_a_rejected_row_is_not_quarantined_again_after_its_table_was_widened(warehouse, inbox):
+    for day, content in enumerate(["order_id\na\na\n", "order_id,note\na,\n"], 1):
+        (inbox / f"{day}.csv").write_text(content)
+        file_landing.land_files(warehouse, FileSource(str(inbox)))
+        silver.reprocess(warehouse, utc(2025, 4, day), ["bronze_files"])
+    kept = [json.loads(row) for (row,) in tuples(warehouse.read("quarantine"), "original_data")]
+    assert sorted(row["file_path"] for row in kept) == ["1.csv", "1.csv", "2.csv"]
