@@ -78,14 +78,17 @@ class Words:
         self.bounds = np.searchsorted(self.starts, texts.bounds)
         self.counts = np.diff(self.bounds)
 
+    def dictionary(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of each distinct word, and for every word its place among those."""
+        words = Texts(self.texts.data[self._solid], bounds_of(self.ends - self.starts))
+        encoded = words.to_arrow().dictionary_encode()
+        return encoded.dictionary.to_numpy(zero_copy_only=False), encoded.indices.to_numpy()
+
     @cached_property
     def symbols(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        words = Texts(self.texts.data[self._solid], bounds_of(self.ends - self.starts))
-        encoded = words.to_arrow().dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return hashes[encoded.indices.to_numpy()]
+        distinct, uses = self.dictionary()
+        return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))[uses]
 
 
 def growing_fingerprints(symbols: np.ndarray, length: int) -> Iterator[np.ndarray]:

@@ -1,14 +1,17 @@
 """Scoring toxicity with a linear model over character n-grams, weighted by naive Bayes.
 
-A feature is the presence of an n-gram times its log-count ratio: how much more often toxic texts
-have it than others (Wang and Manning, "Baselines and Bigrams", 2012). Under the penalty of the
-logistic regression, telling n-grams are then cheap to use and the others dear. N-grams catch
-inflected and run-together insults, and presence keeps a long text from diluting them.
+Each feature is scaled by its n-gram's log-count ratio: how much more often toxic texts have it than
+others (Wang and Manning, "Baselines and Bigrams", 2012). Under the penalty of the logistic
+regression, telling n-grams are then cheap to use and the others dear.
+
+N-grams catch inflected and run-together insults. Their counts are damped by what a clean text of
+the same length has by chance, so a long text neither piles up evidence nor dilutes an insult.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,67 +21,85 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.llm.arrays import bounds_of, owners, reduce_segments, tally, to_lists
+from strata.llm.arrays import bounds_of, owners, ranges, reduce_segments, tally, to_lists
 from strata.llm.labelled import labelled_sample, prior_log_odds, probability
 from strata.llm.storage import store
-from strata.llm.texts import Texts, per_text
+from strata.llm.texts import Texts, Words, per_text
 from strata.session import tidy_scratch
 
 _BUCKET_BITS = 22
+_BUCKETS = 1 << _BUCKET_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
+# An n-gram that has nothing to do with the label passes this chi-square once in 1,000 times.
+_SIGNIFICANT = 10.8
+
+
+def _word_grams(words: np.ndarray, lengths: range, wanted: np.ndarray) -> np.ndarray:
+    """The n-grams of some words, as sorted keys of the word's number and a `wanted` bucket."""
+    padded = [f" {word.decode(errors='replace').lower()} " for word in words]
+    characters = np.frombuffer(re.sub(r"[^\w ]", " ", "".join(padded)).encode("utf-32-le"), "u4")
+    owner = owners(np.fromiter(map(len, padded), np.int64, len(padded)))
+    hashes, unbroken = characters * _MULTIPLIER, np.ones(len(characters), bool)
+    found = []
+    for length in range(2, lengths.stop):
+        hashes, unbroken = (hashes[:-1] + characters[length - 1 :]) * _MULTIPLIER, unbroken[:-1]
+        if length in lengths:
+            buckets = hashes >> (32 - _BUCKET_BITS)
+            starts = np.flatnonzero(unbroken & wanted[buckets])
+            found.append(owner[starts] << _BUCKET_BITS | buckets[starts])
+        unbroken &= characters[length - 1 :] != ord(" ")
+    return np.sort(np.concatenate(found))
+
+
+def count_grams(
+    texts: Texts, lengths: range, buckets: np.ndarray | slice = slice(None)
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, the hash bucket and the count of each n-gram that falls into one of `buckets`.
+
+    An n-gram lies within a run of letters and digits, in lower case, with a space at either end.
+    Each distinct word is cut into n-grams only once.
+    """
+    words, wanted = Words(texts), np.zeros(_BUCKETS, bool)
+    wanted[buckets] = True
+    distinct, uses = words.dictionary()
+    grams = _word_grams(distinct, lengths, wanted)
+    sizes = np.bincount(grams >> _BUCKET_BITS, minlength=len(distinct))
+    occurring = (grams % _BUCKETS)[ranges(bounds_of(sizes)[uses], sizes[uses])]
+    keys, counts = tally(np.repeat(owners(words.counts), sizes[uses]) << _BUCKET_BITS | occurring)
+    return keys >> _BUCKET_BITS, keys % _BUCKETS, counts
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """The lengths of the n-grams, and the hash buckets that count as features; None for all."""
-
-    lengths: tuple[int, ...]
-    buckets: np.ndarray | None = None
-
-    @cached_property
-    def _counts(self) -> np.ndarray:
-        counts = np.zeros(1 << _BUCKET_BITS, bool)
-        counts[slice(None) if self.buckets is None else self.buckets] = True
-        return counts
-
-    def present(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ascending features of each text, end to end, and how many each text has.
-
-        A text is read in lower case between two spaces, and control characters count as spaces.
-        """
-        lowered = [f" {text.decode(errors='replace').lower()} " for text in texts.to_arrow().tolist()]
-        characters = np.frombuffer("".join(lowered).encode("utf-32-le"), np.uint32)
-        characters = np.maximum(characters, ord(" "))
-        sizes = np.fromiter(map(len, lowered), np.int64, len(lowered))
-        ends = bounds_of(sizes)[1:]
-
-        found, hashes = [], np.zeros(len(characters) + 1, np.uint32)
-        for length in range(1, max(self.lengths) + 1):
-            hashes = (hashes[:-1] + characters[length - 1 :]) * _MULTIPLIER
-            if length in self.lengths:
-                buckets = hashes >> (32 - _BUCKET_BITS)
-                starts = np.flatnonzero(self._counts[buckets])
-                owner = owners(np.diff(np.searchsorted(starts, ends), prepend=0))
-                keys = owner << _BUCKET_BITS | buckets[starts]
-                found.append(tally(keys[starts + length <= ends[owner]])[0])
-        keys, _ = tally(np.concatenate(found))
-        owner, buckets = keys >> _BUCKET_BITS, keys & ((1 << _BUCKET_BITS) - 1)
-        features = buckets if self.buckets is None else np.searchsorted(self.buckets, buckets)
-        return features, np.bincount(owner, minlength=len(texts))
+class Features:
+    """The sorted `buckets` that count, their log-count `ratios` and their rates per clean byte."""
+
+    lengths: range
+    buckets: np.ndarray
+    ratios: np.ndarray
+    clean_rates: np.ndarray
+
+    def of(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The numbers and the values of each text's features, end to end, and how many it has."""
+        owner, buckets, counts = count_grams(texts, self.lengths, self.buckets)
+        numbers = np.searchsorted(self.buckets, buckets)
+        by_chance = self.clean_rates[numbers] * texts.sizes[owner]
+        values = np.log2(1 + counts / (1 + by_chance)) * self.ratios[numbers]
+        return numbers, values, np.bincount(owner, minlength=len(texts))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A bias, and per feature its coefficient times its log-count ratio."""
+    """A logistic regression over some features."""
 
-    vocabulary: Vocabulary
+    features: Features
     weights: np.ndarray
     bias: float
 
     def predict(self, texts: Texts) -> np.ndarray:
-        """The probability that each text is toxic."""
-        features, sizes = self.vocabulary.present(texts)
-        return probability(self.bias + reduce_segments(np.add, self.weights[features], sizes))
+        """The score of each text."""
+        numbers, values, sizes = self.features.of(texts)
+        evidence = reduce_segments(np.add, self.weights[numbers] * values, sizes)
+        return probability(self.bias + evidence)
 
 
 def _by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Texts]]:
@@ -88,52 +109,49 @@ def _by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Texts]]:
             yield from ((label, chunk) for chunk in texts.chunks(1 << 20))
 
 
-def _count_buckets(
-    vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
+def _count_buckets(lengths: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = np.zeros((3, _BUCKETS), np.float32)
     for label, texts in _by_label(batches):
-        buckets, texts_with = tally(vocabulary.present(texts)[0])
-        counts[label, buckets] += texts_with
-    used = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch({"bucket": used, "clean": counts[0, used], "toxic": counts[1, used]})
-
-
-def _telling_buckets(
-    sample: DataFrame, lengths: tuple[int, ...], toxic: int, clean: int, most: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The `most` buckets that depend most on the label by chi-square, and their ratios."""
-    having = F.col("toxic") + F.col("clean")
-    surplus = F.col("toxic") * float(clean) - F.col("clean") * float(toxic)
-    chi_square = surplus**2 * ((toxic + clean) / toxic / clean) / having / (toxic + clean - having)
+        _, buckets, counts = count_grams(texts, lengths)
+        np.add.at(totals[label], buckets, np.float32(1))
+        if not label:
+            np.add.at(totals[2], buckets, counts.astype(np.float32))
+    used = np.flatnonzero(totals[0] + totals[1])
+    yield pa.record_batch([used, *totals[:, used]], ["bucket", "clean", "toxic", "clean_uses"])
+
+
+def _telling_features(sample: DataFrame, sizes: tuple, lengths: range, most: int) -> Features:
+    """Up to `most` buckets whose presence depends significantly on the label."""
+    clean, toxic, clean_bytes = sizes
+    having, lacking = F.expr("toxic + clean"), toxic + clean - F.expr("toxic + clean")
+    surplus = F.col("toxic") * clean - F.col("clean") * toxic
+    chi_square = F.try_divide(surplus**2 * (toxic + clean), having * lacking * toxic * clean)
+    layout = "bucket long, clean float, toxic float, clean_uses float"
     chosen = (
-        sample.mapInArrow(
-            partial(_count_buckets, Vocabulary(lengths)), "bucket long, clean int, toxic int"
-        )
+        sample.mapInArrow(partial(_count_buckets, lengths), layout)
         .groupBy("bucket")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where((having > 1) & (having < toxic + clean))
+        .agg(*(F.sum(name).alias(name) for name in ("clean", "toxic", "clean_uses")))
+        .where((having > 1) & (chi_square > _SIGNIFICANT))
         .orderBy(chi_square.desc(), "bucket")
         .limit(most)
         .toArrow()
         .sort_by("bucket")
     )
-    # Two imagined texts with every n-gram, shared out like the labels, pull rare ratios to zero.
-    smoothing = 2 / (toxic + clean)
-    in_toxic, in_clean = chosen["toxic"].to_numpy() / toxic, chosen["clean"].to_numpy() / clean
-    return chosen["bucket"].to_numpy(), np.log((in_toxic + smoothing) / (in_clean + smoothing))
+    buckets, in_clean, in_toxic, clean_uses = (column.to_numpy() for column in chosen.columns)
+    # Twenty imagined texts with every n-gram, shared out like the labels, pull rare ratios to 0.
+    smoothing = 20 / max(toxic + clean, 1)
+    ratios = np.log((in_toxic / toxic + smoothing) / (in_clean / clean + smoothing))
+    return Features(lengths, buckets, ratios, clean_uses / (clean_bytes or 1))
 
 
-def _scaled_vectors(
-    vocabulary: Vocabulary, ratios: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _vectors(features: Features, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for label, texts in _by_label(batches):
-        features, sizes = vocabulary.present(texts)
+        numbers, values, sizes = features.of(texts)
         sparse = {
             "type": np.zeros(len(texts), np.int8),
-            "size": np.full(len(texts), len(ratios), np.int32),
-            "indices": to_lists(features.astype(np.int32), sizes),
-            "values": to_lists(ratios[features], sizes),
+            "size": np.full(len(texts), len(features.buckets), np.int32),
+            "indices": to_lists(numbers.astype(np.int32), sizes),
+            "values": to_lists(values, sizes),
         }
         vectors = pa.StructArray.from_arrays(list(sparse.values()), list(sparse))
         yield pa.record_batch({"label": np.full(len(texts), float(label)), "features": vectors})
@@ -144,40 +162,37 @@ def train_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     max_rows: int = 50_000,
-    max_features: int = 8192,
-    lengths: tuple[int, ...] = (3, 4, 5),
+    max_features: int = 16_384,
+    lengths: range = range(4, 9),
     penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn a 0/1 `label` from the `text` of at most `max_rows` labelled documents.
 
-    Both frames have a `doc_id`; see `labelled_sample` for null and repeated labels. Copies of a
-    text count once. Spark counts the n-grams and fits the model on the `max_features` most telling
-    ones. Unless both labels occur, every text gets the smoothed share of label 1.
+    Both frames have a `doc_id`; see `labelled_sample` for null and repeated labels. Spark counts
+    the n-grams and fits the model on up to `max_features` telling ones. Copies of a text count
+    once, and both labels weigh the same however rare one is. If no n-gram tells the labels apart,
+    as when one of them is missing, every text scores the smoothed share of label 1.
     """
     spark = documents.sparkSession
     with tidy_scratch(spark):
         drawn = labelled_sample(documents, labels, label, max_rows)
         sample = store(drawn.select("text", "label").distinct())
-        toxic, clean = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-        buckets, ratios = np.zeros(0, np.int64), np.zeros(0)
-        if toxic and clean:
-            buckets, ratios = _telling_buckets(sample, lengths, toxic, clean, max_features)
-        vocabulary = Vocabulary(lengths, buckets)
-        if not len(buckets):
-            return ToxicityModel(vocabulary, ratios, prior_log_odds(toxic, clean))
+        clean, toxic, _ = sizes = sample.selectExpr(
+            "count_if(label = 0)", "count_if(label = 1)", "sum(octet_length(text) * (1 - label))"
+        ).first()
+        features = _telling_features(sample, sizes, lengths, max_features)
+        if not len(features.buckets):
+            return ToxicityModel(features, np.zeros(0), prior_log_odds(toxic, clean))
 
         layout = StructType().add("label", "double").add("features", VectorUDT())
-        vectors = store(sample.mapInArrow(partial(_scaled_vectors, vocabulary, ratios), layout))
-        regression = LogisticRegression(
-            regParam=penalty / (toxic + clean),
-            elasticNetParam=0.5,
-            standardization=False,
-            maxIter=60,
-        )
-        fitted = regression.fit(vectors.coalesce(spark.sparkContext.defaultParallelism))
-    return ToxicityModel(vocabulary, fitted.coefficients.toArray() * ratios, fitted.intercept)
+        vectors = store(sample.mapInArrow(partial(_vectors, features), layout))
+        weight = F.when(F.col("label") == 1, clean / toxic).otherwise(1.0)
+        fitted = LogisticRegression(
+            weightCol="weight", regParam=penalty / (toxic + clean), standardization=False, tol=1e-5
+        ).fit(vectors.withColumn("weight", weight).coalesce(spark.sparkContext.defaultParallelism))
+    return ToxicityModel(features, fitted.coefficients.toArray(), fitted.intercept)
 
 
 def toxicity_score(model: ToxicityModel, text: str = "text") -> Column:
-    """The probability that each whole text is toxic. A null text scores like an empty one."""
+    """From 0 to 1, how toxic each whole text is. A null text scores like an empty one."""
     return per_text(lambda texts: pa.array(model.predict(texts)), "double", text)
