@@ -3,8 +3,13 @@
 Amounts are stored as doubles, whose sums depend on the order of addition and so on how the data
 happens to be partitioned. They are turned into whole cents before any arithmetic and back into a
 double at the very end.
+
+No decimal type holds every double. So *money* is a struct of two parts that are added up side by
+side: the exact `cents` of ordinary amounts, and the `vast` amounts, which have no cents.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +17,10 @@ CENTS = "decimal(30,0)"
 
 # Below this size a double that prints with two decimals is off its cents by far less than a half.
 _SAFE_TO_SCALE = 1e12
+# From here on a double is a whole number. The cents of 10**14 smaller amounts fit 32 digits.
+_VAST = 1e16
+# Vast amounts are added in this unit, so that no partial sum overflows.
+_VAST_UNIT = 2.0**64
 
 
 def is_finite(amount: Column) -> Column:
@@ -20,7 +29,7 @@ def is_finite(amount: Column) -> Column:
 
 
 def to_cents(amount: Column) -> Column:
-    """`amount` in whole cents, halves away from zero; null if it is not finite."""
+    """`amount` in whole cents, halves away from zero; null unless it is below 1e28."""
     scaled = F.rint(amount * 100)
     already_whole = (F.abs(amount) < _SAFE_TO_SCALE) & (scaled / 100 == amount)
     # The cast to decimal prints the double first, so the usual amount is spared it.
@@ -39,14 +48,54 @@ def sum_or_zero(value: Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def total_amount(cents: Column) -> Column:
-    """Aggregate: the sum of `cents` as an amount, 0 if there is none."""
-    return from_cents(sum_or_zero(cents))
+def to_money(amount: Column) -> Column:
+    """Any finite amount as money; null for the others."""
+    cents = to_cents(F.when(F.abs(amount) < _VAST, amount).otherwise(0.0))
+    vast = F.when(F.abs(amount) < _VAST, 0.0).otherwise(amount / _VAST_UNIT)
+    return F.when(is_finite(amount), F.struct(cents.alias("cents"), vast.alias("vast")))
+
+
+def to_amount(money: Column) -> Column:
+    """Money as a double again."""
+    return from_cents(money["cents"]) + money["vast"] * _VAST_UNIT
+
+
+def by_part(operation: Callable[..., Column], *operands: Column) -> Column:
+    """The money that results from applying a linear `operation` to each part of the operands."""
+    return F.struct(
+        *(operation(*(money[part] for money in operands)).alias(part) for part in ("cents", "vast"))
+    )
+
+
+def by_size(money: Column) -> Column:
+    """A value that sorts as the money does, even where doubles no longer tell cents apart."""
+    return F.struct(to_amount(money).alias("amount"), money["cents"].alias("cents"))
+
+
+def to_the_cent(amount: Column) -> Column:
+    """A finite amount rounded to cents, halves away from zero."""
+    return F.when(F.abs(amount) < _VAST, from_cents(to_cents(amount))).otherwise(amount)
+
+
+def total_money(money: Column) -> Column:
+    """Aggregate: the sum, as money; 0 if there is none."""
+    return by_part(sum_or_zero, money)
+
+
+def total_amount(money: Column) -> Column:
+    """Aggregate: the sum, as an amount; 0 if there is none."""
+    return to_amount(total_money(money))
+
+
+def share_of(total: Column, count: Column) -> Column:
+    """Money divided by a count, as an amount rounded to cents; null if the count is 0."""
+    vast = F.try_divide(total["vast"], count) * _VAST_UNIT
+    return from_cents(rounded_quotient(total["cents"], count)) + vast
 
 
-def mean_amount(cents: Column) -> Column:
-    """Aggregate: the mean of `cents` as an amount rounded to cents, null if there is none."""
-    return from_cents(rounded_quotient(F.sum(cents), F.count(cents)))
+def mean_amount(money: Column) -> Column:
+    """Aggregate: the mean, as an amount rounded to cents; null if there is none."""
+    return share_of(total_money(money), F.count(money))
 
 
 def rounded_quotient(dividend: Column, divisor: Column) -> Column:

@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.money import sum_or_zero, to_cents, total_amount
+from strata.functions.money import sum_or_zero, to_money, total_amount
 from strata.functions.names import quoted
 from strata.operators.history import changed_after
 from strata.operators.skew import lookup
@@ -117,7 +117,7 @@ def control_totals(objects: dict[str, DataFrame]) -> DataFrame:
         if _CONTROL_COLUMNS[name]:
             order_count, revenue = map(F.col, _CONTROL_COLUMNS[name])
             measures.append(sum_or_zero(order_count).alias("order_count"))
-            measures.append(total_amount(to_cents(revenue)).alias("revenue"))
+            measures.append(total_amount(to_money(revenue)).alias("revenue"))
         return objects[name].agg(*measures)
 
     return union_labelled({name: totals(name) for name in objects}, "object_name")

@@ -53,7 +53,7 @@ def segment_customers(history: DataFrame, today: date, count: int = 4) -> Segmen
         .agg(
             F.datediff(F.lit(today), F.max("order_date")).alias("recency_days"),
             F.count("*").alias("total_orders"),
-            total_amount(F.col("revenue_cents")).alias("total_spent"),
+            total_amount(F.col("earned")).alias("total_spent"),
         )
     )
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in _FEATURES]

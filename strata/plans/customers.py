@@ -1,11 +1,12 @@
 """Reports on customers: who spends most, who stays, and which accounts belong together."""
 
 from collections.abc import Collection
+from operator import add, neg
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.money import from_cents, total_amount
+from strata.functions.money import by_part, by_size, to_amount, total_amount, total_money
 from strata.operators.components import connected_components
 from strata.operators.skew import lookup
 from strata.operators.timeline import Timeline, sum_before, sum_of_all
@@ -18,43 +19,54 @@ SHARED_ACCOUNTS = ("CU-GUEST", "")
 
 def monthly_top(history: DataFrame, places: int) -> DataFrame:
     """The customers in the first `places` of each month by spend; ties share a place."""
+    spent = F.col("total_spent")
     spend = (
         orders.dated_orders(history)
         .where(orders.has_status("completed"))
         .groupBy("order_month", "user_id")
-        .agg(F.count("*").alias("completed_orders"), F.sum("cents").alias("total_spent"))
-        .where(F.col("total_spent") > 0)
+        .agg(
+            F.count("*").alias("completed_orders"), total_money(F.col("money")).alias("total_spent")
+        )
+        .where(to_amount(spent) > 0)
     )
     # Spark applies a limit on a rank in every task first, so a month is never gathered whole.
-    place = F.rank().over(Window.partitionBy("order_month").orderBy(F.desc("total_spent")))
+    place = F.rank().over(Window.partitionBy("order_month").orderBy(by_size(spent).desc()))
     top = spend.withColumn("customer_rank", place).where(F.col("customer_rank") <= places)
-    return top.withColumn("total_spent", from_cents(F.col("total_spent")))
+    return top.withColumn("total_spent", to_amount(spent))
 
 
 def concentration(history: DataFrame) -> DataFrame:
     """All paying customers by descending lifetime value, with decile and running revenue share."""
-    cents, customers = F.col("cents"), F.col("customers")
+    money, customers = F.col("money"), F.col("customers")
     spend = orders.current_orders(history).where(orders.has_status("completed")).groupBy("user_id")
-    paying = spend.agg(F.sum(cents).alias("cents")).where(cents > 0)
+    paying = spend.agg(total_money(money).alias("money")).where(to_amount(money) > 0)
+    descending = paying.withColumn("descending", by_size(by_part(neg, money)))
+
+    def summed(scope: str) -> Column:
+        return F.struct(*(F.col(f"{part}_{scope}").alias(part) for part in ("cents", "vast")))
 
-    position, running = F.col("ahead") + 1, F.col("cents_ahead") + cents
+    position, running = F.col("ahead") + 1, to_amount(by_part(add, summed("ahead"), money))
     decile = F.call_function("div", position * 10 + (customers - 1), customers)
+    exact_share = (F.col("cents_ahead") + money["cents"]).cast("double") / F.col("cents_all")
+    share = F.when(F.col("vast_all") == 0, exact_share).otherwise(running / to_amount(summed("all")))
     return (
-        Timeline.of_few_keys(paying.withColumn("descending", -cents), [], ["descending", "user_id"])
+        Timeline.of_few_keys(descending, [], ["descending", "user_id"])
         .look(
             ahead=sum_before(F.lit(1)),
             customers=sum_of_all(F.lit(1)),
-            cents_ahead=sum_before(cents),
-            all_cents=sum_of_all(cents),
+            cents_ahead=sum_before(money["cents"]),
+            cents_all=sum_of_all(money["cents"]),
+            vast_ahead=sum_before(money["vast"]),
+            vast_all=sum_of_all(money["vast"]),
         )
         .rows()
         .select(
             "user_id",
-            from_cents(cents).alias("lifetime_value"),
+            to_amount(money).alias("lifetime_value"),
             position.alias("customer_position"),
             decile.cast("int").alias("decile"),
-            from_cents(running).alias("cumulative_value"),
-            (running.cast("double") / F.col("all_cents").cast("double")).alias("cumulative_share"),
+            running.alias("cumulative_value"),
+            share.alias("cumulative_share"),
         )
     )
 
@@ -106,10 +118,10 @@ def cohort_retention(history: DataFrame) -> DataFrame:
     cells = (
         orders.dated_orders(history)
         .groupBy("user_id", "order_month")
-        .agg(F.sum("revenue_cents").alias("cents"))
+        .agg(total_money(F.col("earned")).alias("earned"))
         .withColumn("cohort_month", cohort)
         .groupBy("cohort_month", months_since.alias("months_since"))
-        .agg(F.count("*").alias("active"), total_amount(F.col("cents")).alias("revenue"))
+        .agg(F.count("*").alias("active"), total_amount(F.col("earned")).alias("revenue"))
     )
     # The whole cohort is active in its first month.
     size = F.max("active").over(Window.partitionBy("cohort_month"))

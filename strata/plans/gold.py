@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.money import (
-    from_cents,
+    is_finite,
     mean_amount,
     percent_change,
-    to_cents,
+    to_the_cent,
     total_amount,
     two_decimals,
 )
@@ -29,17 +29,17 @@ CALENDAR_DAYS = 1825
 
 def daily(current: DataFrame) -> DataFrame:
     """Orders, customers, revenue and order values per order date; undated orders form one row."""
-    cents, finite = F.col("cents"), F.when(F.col("cents").isNotNull(), F.col("amount"))
+    finite = F.when(is_finite(F.col("amount")), F.col("amount"))
     return current.groupBy("order_date").agg(
         F.date_format("order_date", "yyyyMMdd").alias("order_day_key"),
         F.count("*").alias("total_orders"),
         F.count_if(has_status("completed")).alias("completed_orders"),
         F.count_if(has_status("failed")).alias("failed_orders"),
         F.count_distinct("user_id").alias("unique_customers"),
-        total_amount(F.col("revenue_cents")).alias("total_revenue"),
-        mean_amount(cents).alias("avg_order_value"),
-        from_cents(to_cents(F.min(finite))).alias("min_order_value"),
-        from_cents(to_cents(F.max(finite))).alias("max_order_value"),
+        total_amount(F.col("earned")).alias("total_revenue"),
+        mean_amount(F.col("money")).alias("avg_order_value"),
+        to_the_cent(F.min(finite)).alias("min_order_value"),
+        to_the_cent(F.max(finite)).alias("max_order_value"),
     )
 
 
@@ -50,7 +50,7 @@ def is_active(today: date) -> Column:
 
 def customers(current: DataFrame, today: date) -> DataFrame:
     """Orders, spend, lifetime value, order rhythm and activity per customer."""
-    revenue, first, last = F.col("revenue_cents"), F.min("order_date"), F.max("order_date")
+    revenue, first, last = F.col("earned"), F.min("order_date"), F.max("order_date")
     figures = current.groupBy("user_id").agg(
         F.count("*").alias("total_orders"),
         F.count_if(has_status("completed")).alias("completed_orders"),
@@ -75,8 +75,8 @@ def hourly(current: DataFrame) -> DataFrame:
             hour.cast("date").alias("order_date"),
             F.hour(hour).alias("order_hour"),
             F.count("*").alias("order_count"),
-            total_amount(F.col("revenue_cents")).alias("total_revenue"),
-            mean_amount(F.col("cents")).alias("avg_order_value"),
+            total_amount(F.col("earned")).alias("total_revenue"),
+            mean_amount(F.col("money")).alias("avg_order_value"),
         )
     )
 

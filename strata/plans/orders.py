@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.money import is_finite, to_cents
+from strata.functions.money import is_finite, to_money
 from strata.functions.times import strict_date, zoned_time
 from strata.operators import validation
 from strata.operators.history import Versioning, opened
@@ -132,10 +132,10 @@ def new_versions(winning: DataFrame, run_time: datetime) -> DataFrame:
     return opened(shaped, run_time)
 
 
-def with_cents(versions: DataFrame) -> DataFrame:
-    """Add the amount in exact `cents`, and `revenue_cents`, which only completed orders have."""
-    priced = versions.withColumn("cents", to_cents(F.col("amount")))
-    return priced.withColumn("revenue_cents", F.when(has_status("completed"), F.col("cents")))
+def with_money(versions: DataFrame) -> DataFrame:
+    """Add the amount as exact `money`, and as `earned` if the order is completed."""
+    priced = versions.withColumn("money", to_money(F.col("amount")))
+    return priced.withColumn("earned", F.when(has_status("completed"), F.col("money")))
 
 
 def has_status(status: str) -> Column:
@@ -144,8 +144,8 @@ def has_status(status: str) -> Column:
 
 
 def current_orders(history: DataFrame) -> DataFrame:
-    """The current Silver versions, priced in cents. A key with several counts several times."""
-    return with_cents(history.where("is_current"))
+    """The current Silver versions, with their money. A key with several counts several times."""
+    return with_money(history.where("is_current"))
 
 
 def dated_orders(history: DataFrame) -> DataFrame:

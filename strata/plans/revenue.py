@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.money import from_cents, percent_change, rounded_quotient, total_amount
+from strata.functions.money import percent_change, share_of, total_amount, total_money
 from strata.operators.series import hourly_counts
 from strata.plans import orders
 
@@ -17,14 +17,18 @@ def cube(history: DataFrame) -> DataFrame:
     by_customer = (
         orders.current_orders(history)
         .groupBy(month, "status", "user_id")
-        .agg(F.count("*").alias("rows"), F.sum("cents").alias("sum"), F.count("cents").alias("n"))
+        .agg(
+            F.count("*").alias("rows"),
+            total_money(F.col("money")).alias("sum"),
+            F.count("money").alias("n"),
+        )
     )
     levels = F.lit(["month_status", "month", "status", "total"])
     figures = {
         "order_count": F.sum("rows"),
         "unique_customers": F.count_distinct("user_id"),
         "total_amount": total_amount(F.col("sum")),
-        "avg_amount": from_cents(rounded_quotient(F.sum("sum"), F.sum("n"))),
+        "avg_amount": share_of(total_money(F.col("sum")), F.sum("n")),
     }
     return (
         by_customer.cube("order_month", "status")
@@ -41,7 +45,7 @@ def rolling(history: DataFrame) -> DataFrame:
 
     A day's total is passed on to the days that it counts for, so calendar gaps need no filling.
     """
-    age, cents = F.col("age"), F.col("cents")
+    age, earned = F.col("age"), F.col("earned")
     periods = {
         "revenue": age == 0,
         "revenue_7d": age < 7,
@@ -51,13 +55,13 @@ def rolling(history: DataFrame) -> DataFrame:
     return (
         orders.dated_orders(history)
         .groupBy("order_date")
-        .agg(F.sum("revenue_cents").alias("cents"))
+        .agg(total_money(earned).alias("earned"))
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(_DAYS_OF_THE_LONGEST_MONTH - 1))))
         .withColumn("order_date", F.date_add("order_date", age))
         .groupBy("order_date")
         .agg(
             F.bool_or(age == 0).alias("has_orders"),
-            *(total_amount(F.when(inside, cents)).alias(name) for name, inside in periods.items()),
+            *(total_amount(F.when(inside, earned)).alias(name) for name, inside in periods.items()),
         )
         .where("has_orders")
         .drop("has_orders")

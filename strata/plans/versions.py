@@ -1,16 +1,18 @@
 """Questions that only the Silver history can answer: what was known when, and what changed."""
 
 from datetime import datetime
+from operator import sub
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.money import from_cents, sum_or_zero
+from strata.functions.money import by_part, to_amount, total_money
 from strata.functions.times import first_midnight_from, micros_between
 from strata.operators.as_of import as_of_join
 from strata.operators.history import holds_at
 from strata.operators.ranking import describe_exactly
-from strata.operators.timeline import previous
+from strata.operators.timeline import Timeline, previous, sum_before, sum_of_all
+from strata.operators.union import union_all
 from strata.plans import orders
 from strata.session import materialize
 
@@ -98,9 +100,9 @@ def midnight_snapshots(history: DataFrame) -> DataFrame:
     day.
     """
     first, beyond = F.col("first"), F.col("beyond")
-    spans = orders.with_cents(history).select(
+    spans = orders.with_money(history).select(
         "status",
-        F.zeroifnull("cents").alias("cents"),
+        "money",
         F.col("valid_from").cast("date").alias("started"),
         first_midnight_from(F.col("valid_from")).alias("first"),
         first_midnight_from(F.col("valid_to")).alias("beyond"),
@@ -113,17 +115,18 @@ def midnight_snapshots(history: DataFrame) -> DataFrame:
         .groupBy("status", day.alias("day"))
         .agg(
             F.sum(sign).alias("orders"),
-            F.sum(sign * F.col("cents")).alias("cents"),
+            total_money(by_part(lambda part: sign * part, F.col("money"))).alias("money"),
             F.max("started").alias("started"),
         )
     )
     so_far = Window.partitionBy("status").orderBy("day")
+    standing = by_part(lambda part: F.sum(part).over(so_far), F.col("money"))
     levels = steps.withColumn("last_day", steps.select(F.max("started")).scalar()).select(
         "status",
         "day",
         F.least(F.date_sub(F.lead("day").over(so_far), 1), F.col("last_day")).alias("until"),
         F.sum("orders").over(so_far).alias("order_count"),
-        from_cents(F.sum("cents").over(so_far)).alias("total_amount"),
+        to_amount(standing).alias("total_amount"),
     )
     return levels.where((F.col("order_count") > 0) & (F.col("day") <= F.col("until"))).select(
         F.explode(F.sequence("day", "until")).alias("snapshot_date"),
@@ -136,14 +139,47 @@ def midnight_snapshots(history: DataFrame) -> DataFrame:
 def restatements(history: DataFrame, closing_time: datetime) -> DataFrame:
     """The days before a closing whose completed orders or revenue have changed since."""
     closed_days = F.col("order_date") < F.lit(closing_time).cast("date")
-    sales = orders.with_cents(history).where(orders.has_status("completed") & closed_days)
+    sales = orders.with_money(history).where(orders.has_status("completed") & closed_days)
     reported, current = holds_at(closing_time), F.col("is_current")
-    then, today = (sum_or_zero(F.when(side, F.col("cents"))) for side in (reported, current))
+    then, today = (total_money(F.when(side, F.col("money"))) for side in (reported, current))
     days = sales.groupBy("order_date").agg(
         F.count_if(reported).alias("reported_orders"),
-        from_cents(then).alias("reported_revenue"),
+        to_amount(then).alias("reported_revenue"),
         F.count_if(current).alias("current_orders"),
-        from_cents(today).alias("current_revenue"),
-        from_cents(today - then).alias("revenue_change"),
+        to_amount(today).alias("current_revenue"),
+        to_amount(by_part(sub, today, then)).alias("revenue_change"),
     )
     return days.where("reported_orders != current_orders OR revenue_change != 0")
+
+
+def restore_points(history: DataFrame) -> DataFrame:
+    """Every moment at which versions were opened or closed, and what a restore to it would do."""
+    start, end, one = F.col("valid_from"), F.col("valid_to"), F.lit(1)
+    firsts = history.groupBy(*orders.KEY).agg(F.min(start).alias("changed_at"))
+    # A restore reopens a version from its start until just before its end.
+    lasts = (end > start).cast("int")
+    events = [
+        firsts.select("changed_at", one.alias("new_keys")),
+        history.select(start.alias("changed_at"), one.alias("opened"), lasts.alias("lasting")),
+        history.where(end.isNotNull()).select(
+            end.alias("changed_at"), one.alias("closed_versions"), (-lasts).alias("lasting")
+        ),
+    ]
+    counts = ("new_keys", "opened", "closed_versions", "lasting")
+    moments = union_all(events).groupBy("changed_at")
+    moments = moments.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+    opened, lasting = F.col("opened"), F.col("lasting")
+    return (
+        Timeline.of_few_keys(moments, [], ["changed_at"])
+        .look(earlier=sum_before(opened), total=sum_of_all(opened), lasted=sum_before(lasting))
+        .rows()
+        .selectExpr(
+            "changed_at",
+            "new_keys",
+            "opened - new_keys AS later_versions",
+            "closed_versions",
+            "earlier + opened AS kept_rows",
+            "total - earlier - opened AS removed_rows",
+            "lasted + lasting AS reopened_rows",
+        )
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.functions.money import to_cents, total_amount
+from strata.functions.money import to_money, total_amount
 from strata.jobs.failures import Alert, Notify, log_alert
 from strata.jobs.writes import upsert
 from strata.plans import orders
@@ -27,7 +27,7 @@ def count_hourly_updates(
         .groupBy(F.date_trunc("hour", orders.event_time()).alias("hour_timestamp"), "status")
         .agg(
             F.count("*").alias("update_count"),
-            total_amount(to_cents(F.col("amount"))).alias("total_amount"),
+            total_amount(to_money(F.col("amount"))).alias("total_amount"),
         )
     )
     table = warehouse.table("live_hourly")
