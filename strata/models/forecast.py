@@ -1,4 +1,4 @@
-"""Daily order volume for the coming weeks: a trend in weekly totals, split by weekday."""
+"""Daily order volume for the coming weeks: a trend that favours recent days, times the weekday."""
 
 from datetime import date, timedelta
 
@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from strata.operators.union import union_all
 from strata.session import materialize
 
-# Growth changes over a year, so the trend follows the last weeks only.
-_TREND_WEEKS = 16
+# Growth changes over a year, so a day counts half as much as one this many days later.
+_HALF_LIFE_DAYS = 28
 
 
 def forecast_orders(history: DataFrame, learn_from: date, start: date, days: int = 28) -> DataFrame:
-    """Forecast `days` days from `start`, learning from the whole weeks since `learn_from`.
+    """Forecast `days` days from `start`, learning from every day since `learn_from`.
 
     Beside each forecast stand the actual count, which has no influence on it, and a baseline: the
     count of the same weekday in the week before `start`.
     """
-    first = -7 * ((start - learn_from).days // 7)
-    if first >= 0:
+    first = (learn_from - start).days
+    if first > -7:
         raise ValueError("a forecast needs at least one whole week to learn from")
     day, week, count = F.col("day"), F.col("week"), F.col("orders")
     in_range = F.col("order_date").between(start + timedelta(first), start + timedelta(days - 1))
@@ -33,18 +33,18 @@ def forecast_orders(history: DataFrame, learn_from: date, start: date, days: int
         .agg(F.count("one").alias("orders"))
     )
 
-    past = counts.where(day < 0)
-    weeks = past.groupBy(week).agg(F.sum(count).alias("orders"))
-    recent = F.when(week >= -_TREND_WEEKS, count)
-    total, slope, level = weeks.agg(
-        F.sum(count),
-        F.zeroifnull(F.regr_slope(recent, week)),
-        F.coalesce(F.regr_intercept(recent, week), F.avg(recent)),
-    ).first()
+    past, share = counts.where(day < 0), F.col("share")
     weekdays = past.groupBy("weekday").agg(
-        (F.sum(count) / max(total, 1)).alias("share"), F.max_by(count, day).alias("baseline_orders")
+        F.avg(count).alias("share"), F.max_by(count, day).alias("baseline_orders")
     )
-    forecast = F.greatest(level + slope * week, F.lit(0.0)) * F.col("share")
+    # Weighted least squares of each day's count, relative to its weekday's mean, on its week.
+    recency = F.pow(2.0, day / _HALF_LIFE_DAYS)
+    moments = (share * week, share * week**2, count, count * week)
+    means = [F.try_divide(F.sum(recency * moment), F.sum(recency * share)) for moment in moments]
+    x, xx, y, xy = past.join(weekdays, "weekday").agg(*map(F.zeroifnull, means)).first()
+    slope = (xy - x * y) / (xx - x * x) if xx - x * x > 1e-9 else 0.0
+    level = y - slope * x
+    forecast = F.greatest(level + slope * week, F.lit(0.0)) * share
     return (
         counts.where(day >= 0)
         .join(weekdays, "weekday")

@@ -4,14 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.timeline import Timeline, sum_before
 from strata.session import cached
 
-# Scores closer than one part in this many count as tied in the area under the ROC curve.
-_SCORE_STEPS = 10_000
-
 
 def fit_probability(training: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
     """Fit a logistic regression and return its score as an expression over the same columns.
@@ -34,16 +32,15 @@ def fit_probability(training: DataFrame, features: Sequence[Column], outcome: Co
 def score_quality(scored: DataFrame, score: str, outcome: str) -> DataFrame:
     """One row: `roc_area`, `brier_score`, `mean_score` and `outcome_share`; null if undefined."""
     yes, no = F.col("yes"), F.col("no")
-    steps = scored.groupBy(F.floor(F.col(score) * _SCORE_STEPS).alias("step")).agg(
+    steps = scored.groupBy(F.col(score).alias("step")).agg(
         F.count_if(outcome).cast("double").alias("yes"),
         F.count_if(~F.col(outcome)).cast("double").alias("no"),
         F.sum(score).alias("score"),
         F.sum((F.col(score) - F.col(outcome).cast("int")) ** 2).alias("squared_error"),
     )
-    # The window holds one row per step, however many rows were scored.
-    outranked = F.sum(no).over(Window.orderBy("step")) - no / 2
+    in_order = Timeline.of_few_keys(steps, [], ["step"]).look(lower=sum_before(no)).rows()
     rows = F.sum(yes + no)
-    return steps.withColumn("outranked", outranked).agg(
+    return in_order.withColumn("outranked", F.col("lower") + no / 2).agg(
         F.try_divide(F.sum(yes * F.col("outranked")), F.sum(yes) * F.sum(no)).alias("roc_area"),
         (F.sum("squared_error") / rows).alias("brier_score"),
         (F.sum("score") / rows).alias("mean_score"),

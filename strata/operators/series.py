@@ -26,6 +26,7 @@ def hourly_counts(rows: DataFrame, time: str, hours_back: Mapping[str, int]) ->
     every_hour = (
         counts.agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
         .withColumn("block", F.explode(F.sequence("first", "last", F.lit(_HOURS_PER_BLOCK))))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "block")
         .select("first", F.explode(F.sequence("block", block_end)).alias("hour"))
     )
     sent = counts.withColumn("back", F.explode(F.lit(sorted(set(hours_back.values())))))
