@@ -78,6 +78,11 @@ def _land_topic(warehouse: Warehouse, settings: Settings, options: Namespace) ->
     topic_landing.land_topic(warehouse, messages, options.every).awaitTermination()
 
 
+def _land_topics(warehouse: Warehouse, settings: Settings, options: Namespace) -> None:
+    """Land the further topics, each in its own table."""
+    conclude(topic_landing.land_topics(warehouse, settings.topics, settings.broker, options.every))
+
+
 def _dead_letters(warehouse: Warehouse, settings: Settings, options: Namespace) -> None:
     """Set the topic's faulty messages aside."""
     messages = topic_landing.open_topic(warehouse.spark, settings)
@@ -256,6 +261,7 @@ def _parser() -> ArgumentParser:
     command(_run)
     command(_setup)
     command(_land_topic, streams)
+    command(_land_topics, streams)
     command(_dead_letters, streams)
     command(_land_api)
     command(_land_files)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.times import strict_date
 
+INTEGER = r"\A-?\d{1,18}\z"
+
 # Possessive quantifiers keep matching linear in the length of a cell.
 _QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"?'
 _CELL = rf",((?:{_QUOTED})?[^,]*+)"
@@ -42,16 +44,16 @@ def decimal_number(cell: Column) -> Column:
 
 
 def cell_kind(cell: Column) -> Column:
-    """What a cell looks like: integer, decimal, boolean, date or text."""
+    """What a cell looks like: integer, decimal, boolean, date or text; null if it is empty."""
     # Most text is known by its first character, which spares it the patterns.
     numeric = (
         F.when(strict_date(cell).isNotNull(), "date")
         .when(cell.rlike(r"\A-?\d+\.\d+\z"), "decimal")
-        .when(cell.rlike(r"\A-?\d{1,18}\z"), "integer")
+        .when(cell.rlike(INTEGER), "integer")
         .otherwise("text")
     )
     return (
         F.when(cell.substr(1, 1).between("-", "9"), numeric)
         .when(F.lower(cell).isin("true", "false"), "boolean")
-        .otherwise("text")
+        .when(cell != "", "text")
     )

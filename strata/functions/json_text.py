@@ -1,40 +1,34 @@
-"""Strict reading of JSON text.
+"""Strict reading of JSON text, with every value kept as its sender wrote it.
 
-Spark's parsers stop after the first value and ignore what follows it, so `{"a": 1} junk` would
-pass. The text is therefore parsed inside an array that ends with a seal, a random number that no
-sender can know. The seal comes out as the second element only if the text was exactly one
-well-formed value.
+Spark's parser stops after the first value and ignores what follows it, so `{"a": 1} junk` would
+pass. The text is therefore parsed inside an array that ends with a seal, a random word that no
+sender can know. The seal comes out as the second element only if the text was one whole object.
+
+Spark also rounds numbers through a double, and read as text `7` looks like `"7"`. So numbers and
+booleans are wrapped in two seals before parsing, and a string that could be taken for an array or
+an object starts with two. A *value* below is such a text; a JSON null is SQL's null.
+
+The parser skips a value of any depth, but cannot return one that is nested more than 1,000 deep.
+Where reading all fields fails, reading the declared ones may therefore still succeed.
 """
 
 import secrets
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEAL_FIELD = "__seal"
-_SEAL = secrets.randbits(62)
-
-# The JSON types by the first letters of the name that Spark gives to a variant's type.
-_JSON_TYPES = {
-    "STR": "string",
-    "BIG": "number",
-    "DEC": "number",
-    "DOU": "number",
-    "BOO": "boolean",
-    "VOI": "null",
-    "ARR": "array",
-    "OBJ": "object",
-}
-
-
-def _parse_sealed(text: Column, value_type: str, seal_of: Callable[[Column], Column]) -> Column:
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL_FIELD}":{_SEAL}}}]'))
-    parsed = F.from_json(sealed, f"array<{value_type}>", _STRICT)
-    # Inside a lambda the parsed pair can be used twice without being parsed twice.
-    intact = F.filter(F.array(parsed), lambda pair: seal_of(F.get(pair, 1)) == _SEAL)
-    return F.get(F.get(intact, 0), 0)
+# By default the parser calls long strings and deep nesting malformed.
+ANY_SIZE = dict.fromkeys(("maxStringLen", "maxNestingDepth", "maxNumLen"), str(2**31 - 1))
+
+_STRICT = ANY_SIZE | {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = f"~{secrets.token_hex(6)}"
+
+# Possessive quantifiers keep matching linear in the length of the text.
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_LEFT_ALONE = rf'(?:[^"\dtf-]++|"(?![\[{{\\]){_CHARACTERS}"|"{_CHARACTERS}"\s*+:)*+'
+_NEXT_TO_WRAP = rf'\G({_LEFT_ALONE})(?:({_NUMBER}|true|false)(?!\s*+:)|"({_CHARACTERS})")'
 
 
 def utf8_text(payload: Column) -> Column:
@@ -42,55 +36,115 @@ def utf8_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def parse_object(text: Column, fields: str) -> Column:
-    """A struct of the declared `fields`, or null unless `text` is one well-formed JSON object.
+def _parse_sealed(text: Column, object_type: str) -> Column:
+    wrapped = F.regexp_replace(text, _NEXT_TO_WRAP, f'$1"{_SEAL}$2{_SEAL}$3"')
+    sealed = F.concat(F.lit("["), wrapped, F.lit(f',{{"__seal":"{_SEAL}"}}]'))
+    parsed = F.from_json(sealed, f"array<{object_type}>", _STRICT)
+    # Inside a lambda the parsed pair can be used twice without being parsed twice.
+    intact = F.filter(F.array(parsed), lambda pair: F.get(pair, 1)["__seal"] == _SEAL)
+    return F.get(F.get(intact, 0), 0)
+
+
+def parse_object(text: Column, names: Iterable[str], listed_under: str | None = None) -> Column:
+    """A struct of the named values, or null unless `text` is one well-formed JSON object.
 
-    A field of the wrong type is null and leaves the others intact, except that a string field
-    takes any value as its compact JSON text.
+    The field `listed_under` is read as an array of such structs.
     """
-    with_seal = f"struct<{fields}, {_SEAL_FIELD} bigint>"
-    return _parse_sealed(text, with_seal, lambda element: element[_SEAL_FIELD])
+    declared = ", ".join(f"{name} string" for name in (*names, "__seal"))
+    nested = f", {listed_under} array<struct<{declared}>>" if listed_under else ""
+    return _parse_sealed(text, f"struct<{declared}{nested}>")
 
 
-def declared_fields(well_formed: Column, fields: str) -> Column:
-    """Like `parse_object`, for text that is already known to be one JSON object."""
-    return F.from_json(well_formed, fields, _STRICT)
+def as_fields(objects: Column, names: Iterable[str]) -> Column:
+    """The named (key, value) fields of each struct in an array from `parse_object`."""
 
+    def fields(parsed: Column) -> Column:
+        each = (F.struct(F.lit(name).alias("key"), parsed[name].alias("value")) for name in names)
+        return F.when(parsed.isNotNull(), F.array(*each))
 
-def parse_value(text: Column) -> Column:
-    """A variant, or null unless `text` is one well-formed JSON value."""
-    path = f"$.{_SEAL_FIELD}"
-    return _parse_sealed(text, "variant", lambda element: F.try_variant_get(element, path, "long"))
+    return F.transform(objects, fields)
 
 
-def json_type(value: Column) -> Column:
-    """A variant's JSON type: string, number, boolean, null, array or object."""
-    types = F.create_map(*(F.lit(part) for pair in _JSON_TYPES.items() for part in pair))
-    return F.try_element_at(types, F.substring(F.schema_of_variant(value), 1, 3))
+def parse_fields(text: Column) -> Column:
+    """An array of all (key, value) fields, or null unless `text` is one well-formed JSON object."""
+    return F.map_entries(_parse_sealed(text, "map<string,string>"))
+
+
+def opens_object(text: Column) -> Column:
+    """Whether a text begins like a JSON object."""
+    return text.rlike(r"\A[ \t\r\n]*+\{")
+
+
+def as_object(text: Column, name: str) -> Column:
+    """A text that is a JSON object just if `text` is one JSON value. No object is put in `name`."""
+    # Whatever could follow the value inside an object cannot follow it inside an array.
+    boxed = F.concat(F.lit(f'{{"{name}":'), text, F.lit(',"":['), text, F.lit("]}"))
+    return F.when(opens_object(text), text).otherwise(boxed)
+
 
+def parse_any(text: Column, name: str) -> Column:
+    """Like `parse_fields`, but a JSON value that is no object becomes a single field `name`."""
+    boxed = F.concat(F.lit(f'{{"{name}":'), text, F.lit("}"))
+    fields = parse_fields(F.when(opens_object(text), text).otherwise(boxed))
+    whole = F.filter(F.array(fields), lambda found: opens_object(text) | (F.size(found) == 1))
+    return F.get(whole, 0)
 
-def is_object(value: Column) -> Column:
-    """Whether a variant is a JSON object, found without walking its fields."""
-    return value.try_cast(f"struct<{_SEAL_FIELD}: variant>").isNotNull()
 
+def objects_in(value: Column) -> Column:
+    """The fields of each element of an array of objects. For any other value, null or with nulls."""
+    listed = F.from_json(value, "array<map<string,string>>", _STRICT)
+    return F.when(value.startswith("["), F.transform(listed, F.map_entries))
 
-def text_fields(text: Column) -> Column:
-    """The top-level fields of a JSON object as an array of (key, value) with values as text."""
-    return F.map_entries(F.from_json(text, "map<string,string>", _STRICT))
+
+def has_field(fields: Column, name: str) -> Column:
+    """Whether a name occurs, even with a null."""
+    return F.array_contains(fields["key"], name)
+
+
+def field(fields: Column, name: Column | str) -> Column:
+    """The value of a name. If the name repeats, its last value counts."""
+    from_end = F.array_position(F.reverse(fields["key"]), name).cast("int")
+    return F.get(fields, F.size(fields) - from_end)["value"]
 
 
 def other_fields(fields: Column, known: Iterable[str]) -> Column:
-    """A map of the (key, value) `fields` that are not `known`, or null if there are none.
+    """The fields whose names are not `known`, each name once with its last value."""
+    return F.transform(
+        F.array_except(fields["key"], F.lit(list(known))),
+        lambda name: F.struct(name.alias("key"), field(fields, name).alias("value")),
+    )
 
-    If a name repeats, its last value counts.
-    """
-    others = F.filter(fields, lambda field: ~field["key"].isin(*known))
-    return F.aggregate(
-        others,
-        F.create_map().cast("map<string,string>"),
-        lambda kept, field: F.map_concat(
-            F.map_filter(kept, lambda name, _: name != field["key"]),
-            F.create_map(field["key"], field["value"]),
-        ),
-        lambda kept: F.when(F.size(kept) > 0, kept),
+
+def text_map(fields: Column) -> Column:
+    """Fields with distinct names as a map to their texts; null if there are none."""
+    texts = F.transform(fields, lambda each: F.struct(each["key"], as_text(each["value"])))
+    return F.map_from_entries(F.get(F.filter(F.array(texts), lambda some: F.size(some) > 0), 0))
+
+
+def as_text(value: Column) -> Column:
+    """A string's content, and the compact JSON of any other value."""
+    bare = F.regexp_replace(value, rf'{_SEAL}{_SEAL}|"?{_SEAL}([\w.+-]++){_SEAL}"?', "$1")
+    return F.when(value.contains(_SEAL), bare).otherwise(value)
+
+
+def as_literal(value: Column) -> Column:
+    """A number or a boolean as it was written; null for any other value."""
+    is_literal = value.startswith(_SEAL) & ~value.startswith(_SEAL * 2)
+    return F.when(is_literal, F.replace(value, F.lit(_SEAL)))
+
+
+def as_number(value: Column) -> Column:
+    """The double nearest to a number; null for any other value."""
+    return as_literal(value).try_cast("double")
+
+
+def json_type(value: Column) -> Column:
+    """A value's JSON type: string, number, boolean, null, array or object."""
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(as_literal(value).isNull(), "string")
+        .when(as_literal(value).isin("true", "false"), "boolean")
+        .otherwise("number")
     )

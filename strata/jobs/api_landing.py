@@ -8,16 +8,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.jobs import widening
+from strata.operators.union import union_all
 from strata.plans import polls
 from strata.plans.lineage import with_lineage
-from strata.session import cached
-from strata.sources.endpoints import Answer, Endpoint, ask, poll
+from strata.plans.sent_columns import json_cells
+from strata.session import cached, concurrently
+from strata.sources.endpoints import SHARED_TABLE, Answer, Endpoint, ask, poll
 from strata.sources.warehouse import Warehouse, batch_name
 
 log = logging.getLogger(__name__)
 
-_NAMED_FAILURES = 100
-
 
 @dataclass(frozen=True)
 class PollReport:
@@ -30,22 +31,18 @@ class PollReport:
         return polls.endpoint_report(self.outcomes)
 
     def failures(self) -> list[str]:
-        """Lines that name the endpoints with a failed poll. A run with any such line has failed."""
-        failed = self.endpoints().where(~F.col("endpoint_ok"))
-        lines = [
+        """A line for each endpoint with a failed poll. A run with any such line has failed."""
+        return sorted(
             f"endpoint {row.endpoint}: {row.failed_polls} of {row.polls} polls failed"
-            for row in failed.orderBy("endpoint").take(_NAMED_FAILURES + 1)
-        ]
-        if len(lines) > _NAMED_FAILURES:
-            lines[-1] = "further endpoints failed; api_polls lists them all"
-        return lines
+            for row in self.endpoints().where(~F.col("endpoint_ok")).collect()
+        )
 
 
-def record_outcomes(warehouse: Warehouse, judged: DataFrame, run_time: datetime) -> PollReport:
+def record_outcomes(warehouse: Warehouse, judged: DataFrame, batch: str) -> PollReport:
     """Append the outcome of every judged poll to `api_polls`."""
     table = warehouse.table("api_polls")
-    table.append(judged.select(*table.schema().names), batch_name(run_time))
-    return PollReport(table.read_batch(batch_name(run_time)))
+    table.append(judged.select(*table.schema().names), batch)
+    return PollReport(table.read_batch(batch))
 
 
 def land_responses(
@@ -53,20 +50,46 @@ def land_responses(
     responses: DataFrame,
     run_time: datetime,
     endpoints: Sequence[Endpoint] = (),
+    batch: str | None = None,
 ) -> PollReport:
     """Append the orders of all successful polls to their endpoint's table, or else `bronze_api`.
 
-    A failed poll lands nothing and does not stop the others; the report tells which failed.
+    A failed poll lands nothing and does not stop the others; the report tells which failed. The
+    outcomes are stored last, so they also say that the `batch` has landed in full.
     """
+    batch = batch or batch_name(run_time)
     routes = (F.when(F.col("endpoint") == endpoint.name, endpoint.table) for endpoint in endpoints)
-    target = F.coalesce(*routes, F.lit("bronze_api"))
+    target = F.coalesce(*routes, F.lit(SHARED_TABLE))
+    typed = {endpoint.table for endpoint in endpoints if endpoint.typed_fields}
     load_id = F.concat(F.lit("api_"), "api_fetched_at")
+
+    def land(name: str) -> None:
+        table = warehouse.table(name, like=SHARED_TABLE)
+        if table.holds(batch):
+            return
+        records, types = polls.records(judged.where(target == name)), {}
+        if name in typed:
+            types = widening.types_of(json_cells(records).where(F.col("kind").isNotNull()))
+        sent = polls.sent_orders(records, widening.widen(table, types))
+        table.append(with_lineage(sent, "api", run_time, load_id), batch)
+
     with cached(polls.judged(responses)) as judged:
-        for name in sorted({"bronze_api", *(endpoint.table for endpoint in endpoints)}):
-            sent = polls.sent_orders(judged.where(target == name))
-            table = warehouse.table(name, like="bronze_api")
-            table.append(with_lineage(sent, "api", run_time, load_id), batch_name(run_time))
-        return record_outcomes(warehouse, judged, run_time)
+        concurrently(warehouse.spark, land, {SHARED_TABLE, *(each.table for each in endpoints)})
+        return record_outcomes(warehouse, judged, batch)
+
+
+def land_stored(
+    warehouse: Warehouse, endpoints: Sequence[Endpoint], run_time: datetime
+) -> PollReport:
+    """Land every batch of `api_responses` that has not landed yet, however long ago it was fetched.
+
+    The report covers those batches and the one that was fetched at `run_time`.
+    """
+    responses, outcomes = warehouse.table("api_responses"), warehouse.table("api_polls")
+    waiting = sorted(responses.batches() - outcomes.batches())
+    for batch in waiting:
+        land_responses(warehouse, responses.read_batch(batch), run_time, endpoints, batch)
+    return PollReport(union_all(map(outcomes.read_batch, {*waiting, batch_name(run_time)})))
 
 
 def poll_and_land(
@@ -75,9 +98,8 @@ def poll_and_land(
     run_time: datetime,
     fetch: Callable[[Endpoint], Answer] = ask,
 ) -> PollReport:
-    """Poll every endpoint once, keep the answers in `api_responses`, and land them."""
-    responses = warehouse.table("api_responses")
-    responses.append(poll(warehouse.spark, endpoints, fetch), batch_name(run_time))
+    """Poll every endpoint once, keep the answers in `api_responses`, and land what waits there."""
+    answers = poll(warehouse.spark, endpoints, fetch)
+    warehouse.table("api_responses").append(answers, batch_name(run_time))
     log.info("polled %d endpoints", len(endpoints))
-    answers = responses.read_batch(batch_name(run_time))
-    return land_responses(warehouse, answers, run_time, endpoints)
+    return land_stored(warehouse, endpoints, run_time)

@@ -2,14 +2,16 @@
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from http.client import HTTPException
 from typing import NamedTuple
 from urllib.request import Request, urlopen
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 
+from strata.session import concurrently
 from strata.sources.secrets import is_set
 from strata.sources.warehouse import MissingTableError
 
@@ -43,6 +45,20 @@ def summary_of(error: Exception) -> str:
     return str(error).strip().partition("\n")[0]
 
 
+def attempt_all(spark: SparkSession, steps: Mapping[str, Callable[[], object]]) -> list[str]:
+    """Run named steps side by side. Returns a line for each that failed; the others go on."""
+
+    def attempt(name: str) -> str | None:
+        try:
+            steps[name]()
+        except JOB_ERRORS as error:
+            log.error("%s failed: %s", name, error)
+            return f"{name}: {summary_of(error)}"
+        return None
+
+    return [failure for failure in concurrently(spark, attempt, steps) if failure]
+
+
 def conclude(failures: Sequence[str], strict: bool = True) -> None:
     """End the run in failure if there are `failures`. Unless `strict`, only log that it failed."""
     if failures and strict:

@@ -1,78 +1,39 @@
 """Landing order files in Bronze, and widening the table when files bring new columns."""
 
-import hashlib
-import logging
 import re
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField
 
 from strata.functions.times import now
-from strata.jobs.failures import JOB_ERRORS, summary_of
+from strata.jobs.failures import attempt_all
+from strata.jobs.widening import new_names, types_of, widen
 from strata.operators.union import union_all
 from strata.plans import order_files
 from strata.plans.lineage import with_lineage
-from strata.plans.messages import POSITION
-from strata.session import cached, cached_and_counted, concurrently
-from strata.sources.catalog import ORDER_COLUMNS
+from strata.plans.sent_columns import SentColumns, json_cells
+from strata.session import cached, cached_and_counted
 from strata.sources.streams import FileSource, line_stream, path_below, path_stream
 from strata.sources.tables import AppendTable
 from strata.sources.warehouse import Warehouse
 from strata.streaming.runner import run_stream
 
-log = logging.getLogger(__name__)
-
-# Files without a header would add columns without end. Further names go to `extra_fields`.
-MAX_ADDED_COLUMNS = 1000
-
 _LINES_PER_TASK = 1_000_000
 
-# Names that mean something else to the jobs that read Bronze, so no sender may claim them.
-_RESERVED = ("batch", "source_table", "table_name", "error_message", "produced_at", *POSITION)
-
-
-def added_columns(table: AppendTable) -> dict[str, str]:
-    """The names that files have brought, each with the column that holds its cells."""
-    added = [field for field in table.schema() if "sent_as" in field.metadata]
-    return {field.metadata["sent_as"]: field.name for field in added}
-
-
-def _column_for(name: str, taken: Collection[str]) -> str:
-    """`name` itself if Spark can tell it from the taken names, which it compares without case."""
-    if re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name) and name.lower() not in taken:
-        return name
-    readable = re.sub(r"[^A-Za-z0-9]+", "_", name)
-    return f"sent_{readable}_{hashlib.sha256(name.encode()).hexdigest()[:8]}"
 
-
-def _widen(table: AppendTable, names: Iterable[str]) -> dict[str, str]:
-    """Add a column for each of the `names` that is new, and return all added columns.
-
-    New columns hold text, so a later cell of another type is never lost.
-    """
-    added = added_columns(table)
-    new_names = sorted(set(names) - {"", *ORDER_COLUMNS, *added})
-    taken, fields = {*_RESERVED, *map(str.lower, table.schema().names)}, []
-    for name in new_names[: MAX_ADDED_COLUMNS - len(added)]:
-        added[name] = _column_for(name, taken)
-        taken.add(added[name].lower())
-        fields.append(StructField(added[name], StringType(), metadata={"sent_as": name}))
-    if fields:
-        table.widen(fields)
-    return added
-
-
-def _candidates(named: DataFrame) -> list[str]:
-    """The distinct entries of the arrays `names`, as far as a table could have room for them."""
-    names = named.select(F.explode("names").alias("name"))
-    further = names.where(~F.col("name").isin("", *ORDER_COLUMNS)).distinct()
-    return [row.name for row in further.orderBy("name").take(MAX_ADDED_COLUMNS)]
+def _columns_for(
+    table: AppendTable, source: FileSource, names: DataFrame, cells: Callable[[], DataFrame]
+) -> SentColumns:
+    """Widen the table by the `names` of a batch. Its `cells` are looked at only for a new type."""
+    new = new_names(table, (name for (name,) in names.distinct().collect()))
+    inferred = types_of(cells()) if new and source.typed_columns else {}
+    return widen(table, {name: inferred.get(name, "string") for name in new})
 
 
 @contextmanager
@@ -84,18 +45,22 @@ def _gathered(lines: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _csv_rows(table: AppendTable, _source: FileSource, lines: DataFrame) -> Iterator[DataFrame]:
+def _csv_rows(table: AppendTable, source: FileSource, lines: DataFrame) -> Iterator[DataFrame]:
     with (
         _gathered(order_files.placed_lines(lines)) as placed,
         cached(order_files.csv_headers(placed)) as headers,
     ):
-        yield order_files.csv_rows(placed, headers, _widen(table, _candidates(headers)))
+        names = headers.select(F.explode("names"))
+        columns = _columns_for(table, source, names, lambda: order_files.csv_cells(placed, headers))
+        yield order_files.csv_rows(placed, headers, columns)
 
 
 @contextmanager
-def _json_rows(table: AppendTable, _source: FileSource, lines: DataFrame) -> Iterator[DataFrame]:
+def _json_rows(table: AppendTable, source: FileSource, lines: DataFrame) -> Iterator[DataFrame]:
     with _gathered(order_files.json_objects(lines)) as objects:
-        yield order_files.json_rows(objects, _widen(table, _candidates(objects)))
+        names = objects.select(F.explode("fields.key"))
+        columns = _columns_for(table, source, names, lambda: json_cells(objects))
+        yield order_files.json_rows(objects, columns)
 
 
 @contextmanager
@@ -103,10 +68,13 @@ def _typed_rows(table: AppendTable, source: FileSource, files: DataFrame) -> Ite
     # `path_stream` bounds the files of a batch. Their names must not be taken for patterns.
     paths = sorted(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in files.collect())
     file_path = path_below(table.spark, source.folder)
-    groups = [
-        order_files.typed_rows(records, file_path, _widen(table, records.columns))
-        for records in _agreeing_groups(table.spark, source.file_format, paths)
-    ]
+    groups = []
+    for records in _agreeing_groups(table.spark, source.file_format, paths):
+        types = {
+            field.name: order_files.bronze_type(field.dataType) if source.typed_columns else "string"
+            for field in records.schema
+        }
+        groups.append(order_files.typed_rows(records, file_path, widen(table, types)))
     yield union_all(groups) if groups else table.no_rows()
 
 
@@ -161,13 +129,6 @@ def land_sources(
     sources = list(sources)
     if len({source.table for source in sources}) < len(sources):
         raise ValueError("each file source needs a table of its own")
-
-    def attempt(source: FileSource) -> str | None:
-        try:
-            land_files(warehouse, source, clock=clock)
-        except JOB_ERRORS as error:
-            log.error("landing %s failed: %s", source.folder, error)
-            return f"file source {source.folder}: {summary_of(error)}"
-        return None
-
-    return [failure for failure in concurrently(warehouse.spark, attempt, sources) if failure]
+    land = partial(land_files, warehouse, clock=clock)
+    steps = {f"{each.folder} into {each.table}": partial(land, each) for each in sources}
+    return attempt_all(warehouse.spark, steps)

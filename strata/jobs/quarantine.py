@@ -7,7 +7,7 @@ from operator import or_
 
 from pyspark.sql import functions as F
 
-from strata.functions.json_text import text_fields
+from strata.functions.json_text import ANY_SIZE
 from strata.jobs.marks import Batch
 from strata.jobs.writes import not_yet_stored
 from strata.operators.union import union_all
@@ -31,7 +31,8 @@ def store_rejects(warehouse: Warehouse, batches: Sequence[Batch], run_time: date
     source = F.col("source_table")
     same_loads = [(source == batch.feed) & is_unread(batch.mark) for batch in batches]
     # A row gains null fields when its table is widened, and is still the same row.
-    filled = F.filter(text_fields(F.col("original_data")), lambda field: field["value"].isNotNull())
+    fields = F.map_entries(F.from_json("original_data", "map<string,string>", ANY_SIZE))
+    filled = F.filter(fields, lambda field: field["value"].isNotNull())
     new = not_yet_stored(table, records, reduce(or_, same_loads), [source, filled])
     table.append(new.withColumn("quarantine_timestamp", F.lit(run_time)))
 

@@ -5,7 +5,7 @@ when they see the same rows again, so a run that was stopped anywhere is simply
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -59,7 +59,7 @@ def merge_unread(
     batches = marks.unread_batches(warehouse, feeds, before)
     log.info("unread rows: %s", {batch.feed: batch.size for batch in batches})
     if batches:
-        rows = union_labelled({batch.feed: batch.rows for batch in batches}, "source_table")
+        rows = _mergeable({batch.feed: batch.rows for batch in batches})
         side_by_side(
             warehouse.spark,
             lambda: _merge(warehouse, rows, feeds, run_time),
@@ -68,6 +68,13 @@ def merge_unread(
     return batches
 
 
+def _mergeable(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all feeds with their `source_table`, without the columns that senders added."""
+    needed = (*orders.KEY, *orders.STATE, *orders.ARRIVAL, "load_id")
+    narrow = {name: rows.drop(*set(rows.columns) - {*needed}) for name, rows in feeds.items()}
+    return union_labelled(narrow, "source_table")
+
+
 def _merge(warehouse: Warehouse, rows: DataFrame, feeds: Sequence[str], run_time: datetime) -> None:
     merge = _merge_topic if tuple(feeds) == TOPIC_ONLY else _merge_feeds
     merge(warehouse, rows, run_time)
@@ -137,7 +144,7 @@ def replay_released(
     """
     as_landed = {"order_date": F.col("order_date").cast("string"), "load_id": F.lit("redrive")}
     released = warehouse.read("released_orders").where(F.col("source_table").isin(*feeds))
-    landed = union_labelled({feed: warehouse.table(feed).read() for feed in feeds}, "source_table")
+    landed = _mergeable({feed: warehouse.table(feed).read() for feed in feeds})
     affected = released.select(*orders.KEY).distinct()
     rivals = find_batch(orders.with_clean_ids(landed), affected, orders.KEY)
     _merge(warehouse, union_all([rivals, released.withColumns(as_landed)]), feeds, run_time)

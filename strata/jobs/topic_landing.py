@@ -1,22 +1,29 @@
-"""Landing the order topic in Bronze, each message exactly once."""
+"""Landing order topics in Bronze, each message exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.times import now
+from strata.jobs.failures import attempt_all
 from strata.operators.skew import spread
 from strata.plans.lineage import with_lineage
 from strata.plans.messages import dead_letters, sent_orders
 from strata.settings import Settings
+from strata.sources.broker import Broker, Topic
 from strata.sources.catalog import APPENDED
 from strata.sources.secrets import demand
 from strata.sources.streams import parquet_stream
 from strata.sources.warehouse import Warehouse
 from strata.streaming.runner import run_stream
 
+MAIN_TOPIC = Topic("orders", "bronze_kafka", stream="land_topic")
+
 
 def recorded_topic(spark: SparkSession, path: str) -> DataFrame:
     """Messages stored as Parquet, with the columns of `topic_messages`, as a stream."""
@@ -38,18 +45,48 @@ def land_topic(
     every: timedelta | None = None,
     clock: Callable[[], datetime] = now,
     load_id: str | None = None,
+    topic: Topic = MAIN_TOPIC,
 ) -> StreamingQuery:
-    """Append every new message to `bronze_kafka`, however broken its payload is.
+    """Append every new message to the topic's table, however broken its payload is.
 
     Drains the topic and stops, unless `every` asks it to stay on. `load_id` labels a replay.
     """
-    bronze = warehouse.table("bronze_kafka")
+    bronze = warehouse.table(topic.table, like="bronze_topics")
     bronze.create()
+    sent = sent_orders(messages)
+    if "topic" in bronze.schema().names:
+        sent = sent.withColumn("topic", F.lit(topic.name))
 
     def land(rows: DataFrame, batch: str) -> None:
-        bronze.append(with_lineage(rows, "kafka", clock(), load_id), batch)
+        if not bronze.holds(batch):
+            bronze.append(with_lineage(rows, "kafka", clock(), load_id), batch)
+
+    return run_stream(warehouse, topic.stream, sent, land, every)
+
+
+def land_topics(
+    warehouse: Warehouse,
+    topics: Sequence[Topic],
+    broker: Broker | None = None,
+    every: timedelta | None = None,
+    clock: Callable[[], datetime] = now,
+    load_id: str | None = None,
+) -> list[str]:
+    """Land topics side by side, each from its own progress. Returns a line for each that failed."""
+    for names in ({topic.table for topic in topics}, {topic.stream for topic in topics}):
+        if len(names) < len(topics):
+            raise ValueError("each topic needs a table and a stream name of its own")
+
+    def land(topic: Topic) -> None:
+        if topic.recorded or broker is None:
+            demand({f"broker or a recording of {topic.name}": topic.recorded})
+            messages = recorded_topic(warehouse.spark, topic.recorded)
+        else:
+            messages = replace(broker, topic=topic.name).messages(warehouse.spark)
+        land_topic(warehouse, messages, every, clock, load_id, topic).awaitTermination()
 
-    return run_stream(warehouse, "land_topic", sent_orders(messages), land, every)
+    steps = {f"topic {topic.name} into {topic.table}": partial(land, topic) for topic in topics}
+    return attempt_all(warehouse.spark, steps)
 
 
 def collect_dead_letters(

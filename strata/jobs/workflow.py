@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from strata.functions.times import now
 from strata.jobs import api_landing, bronze, file_landing, gold, monitoring, quality, silver
 from strata.jobs.failures import notifier
-from strata.jobs.topic_landing import land_topic, open_topic
+from strata.jobs.topic_landing import land_topic, land_topics, open_topic
 from strata.session import side_by_side
 from strata.settings import Settings
 from strata.sources.warehouse import Warehouse
@@ -25,10 +25,11 @@ class RunReport:
 
 
 def land_all(warehouse: Warehouse, settings: Settings, clock: Callable[[], datetime]) -> list[str]:
-    """Land every configured feed, and return a line for each endpoint or folder that failed."""
+    """Land every configured feed, and return a line for each source that failed."""
     if settings.broker or settings.recorded_topic:
         land_topic(warehouse, open_topic(warehouse.spark, settings), clock=clock)
-    failures = file_landing.land_sources(warehouse, settings.file_sources, clock)
+    failures = land_topics(warehouse, settings.topics, settings.broker, clock=clock)
+    failures += file_landing.land_sources(warehouse, settings.file_sources, clock)
     if settings.endpoints:
         failures += api_landing.poll_and_land(warehouse, settings.endpoints, clock()).failures()
     return failures

@@ -13,5 +13,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def union_labelled(frames: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
-    """Like `union_all`, with a first column that names the frame each row came from."""
-    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+    """Like `union_all`, with a first column that names the frame each row came from.
+
+    That column replaces one of the same name.
+    """
+    return union_all(
+        rows.drop(label).select(F.lit(name).alias(label), "*") for name, rows in frames.items()
+    )

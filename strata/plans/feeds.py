@@ -17,6 +17,12 @@ from strata.plans.messages import POSITION
 from strata.sources.catalog import ORDER_COLUMNS
 
 
+def landed_orders(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The orders of all feeds with their `table_name` and landing time, and no sender's column."""
+    columns = (*ORDER_COLUMNS, "ingestion_time", "ingestion_date")
+    return union_labelled({name: rows.select(*columns) for name, rows in feeds.items()})
+
+
 def ingestion_metrics(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """What each table holds, even an empty one: rows, orders, their dates and the last load."""
 
@@ -125,10 +131,10 @@ def volume_anomalies(rows: DataFrame, factor: float = 2.0) -> DataFrame:
 def reconcile_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Each order's latest valid state in every feed, and whether the feeds agree on it."""
     labels = [name.removeprefix("bronze_") for name in feeds]
-    valid = orders.valid_orders(union_labelled(dict(zip(labels, feeds.values())), "feed"))
+    valid = orders.valid_orders(landed_orders(dict(zip(labels, feeds.values()))))
     row = F.struct(*orders.BY_VALUE)
     latest = valid.groupBy(*orders.KEY).agg(
-        *(F.max(F.when(F.col("feed") == feed, row)).alias(feed) for feed in labels)
+        *(F.max(F.when(F.col("table_name") == feed, row)).alias(feed) for feed in labels)
     )
     states = [F.col(feed).dropFields("ingestion_time") for feed in labels]
     feed_count = sum(F.col(feed).isNotNull().cast("int") for feed in labels)

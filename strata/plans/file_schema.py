@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import csv_text
-
-_CELL_KINDS = ("integer", "decimal", "boolean", "date", "text")
+from strata.functions.cells import inferred_types
 
 
 def _named_lines(files: DataFrame) -> DataFrame:
@@ -21,19 +20,6 @@ def _named_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _narrowest_type() -> Column:
-    cells = {kind: F.col(f"{kind}_cells") for kind in _CELL_KINDS}
-    total = sum(cells.values())
-    return (
-        F.when(total == 0, "string")
-        .when(cells["integer"] == total, "bigint")
-        .when(cells["integer"] + cells["decimal"] == total, "double")
-        .when(cells["boolean"] == total, "boolean")
-        .when(cells["date"] == total, "date")
-        .otherwise("string")
-    )
-
-
 def inferred_columns(files: DataFrame) -> DataFrame:
     """Each column that the archived CSV `files` name, with its type and the evidence for it."""
     is_header, cell = F.col("is_header"), F.col("cell")
@@ -42,16 +28,6 @@ def inferred_columns(files: DataFrame) -> DataFrame:
         F.when(is_header, F.array_distinct("names")).otherwise(F.col("names")).alias("column_name"),
         F.when(is_header, F.array()).otherwise(csv_text.cells_of(F.col("line"))).alias("cell"),
     )
-    kind = F.when(is_header, "file").when(cell != "", csv_text.cell_kind(cell))
-    return (
-        _named_lines(files)
-        .select(is_header, F.inline(pairs))
-        .where(F.col("column_name") != "")
-        .select("column_name", kind.alias("kind"))
-        .groupBy("column_name")
-        .agg(
-            F.count_if(F.col("kind") == "file").alias("file_count"),
-            *(F.count_if(F.col("kind") == name).alias(f"{name}_cells") for name in _CELL_KINDS),
-        )
-        .withColumn("inferred_type", _narrowest_type())
-    )
+    named = _named_lines(files).select(is_header, F.inline(pairs))
+    file_count = F.count_if(is_header).alias("file_count")
+    return inferred_types(named.withColumn("kind", csv_text.cell_kind(cell)), file_count)

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.json_text import is_object, json_type, parse_object, parse_value, utf8_text
+from strata.functions import cells, json_text
 from strata.operators.skew import lookup
+from strata.plans.sent_columns import ORDER_FIELDS, SentColumn, filled
 from strata.session import materialize
-from strata.sources.catalog import ORDER_COLUMNS, SENT_ORDER
 
 POSITION = ("kafka_partition", "kafka_offset")
 
@@ -23,36 +23,37 @@ PAYLOAD_FIELDS = {
 
 def sent_orders(messages: DataFrame) -> DataFrame:
     """One uncleaned order row per message. An unreadable payload gives a row of nulls."""
-    order = parse_object(utf8_text(F.col("payload")), f"{SENT_ORDER}, _ingested_at string")
-    return messages.select(*POSITION, order.alias("order")).select(
-        *(f"order.{name}" for name in ORDER_COLUMNS),
-        F.col("order._ingested_at").alias("produced_at"),
-        *POSITION,
-    )
+    columns = {**ORDER_FIELDS, "_ingested_at": SentColumn("produced_at")}
+    parsed = messages.select(*POSITION, json_text.parse_object(_text(), columns).alias("order"))
+    return parsed.select(*filled(columns, cells.JSON, F.col("order").getField), *POSITION)
+
+
+def _text() -> Column:
+    return json_text.utf8_text(F.col("payload"))
 
 
-def _with_document(messages: DataFrame) -> DataFrame:
+def _with_fields(messages: DataFrame, fields: Column) -> DataFrame:
     # A generator's output is computed once; later filters would each repeat a plain expression.
-    document = parse_value(utf8_text(F.col("payload")))
-    return messages.withColumn("document", F.explode(F.array(document)))
+    return messages.withColumn("fields", F.explode(F.array(fields)))
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:
     """The messages that landing turns wholly or partly into nulls, with `fault` and payload."""
 
     def if_mistyped(name: str) -> Column:
-        found = json_type(F.try_variant_get("document", f"$.{name}", "variant"))
+        found = json_text.json_type(F.col("fields")[name])
         return F.when(~found.isin(PAYLOAD_FIELDS[name], "null"), name)
 
+    declared = json_text.parse_object(json_text.as_object(_text(), "value"), PAYLOAD_FIELDS)
     mistyped = F.concat_ws(",", *map(if_mistyped, sorted(PAYLOAD_FIELDS)))
     fault = (
         F.when(F.zeroifnull(F.length("payload")) == 0, "no_payload")
-        .when(F.col("document").isNull(), "malformed")
-        .when(~is_object(F.col("document")), "not_object")
+        .when(F.col("fields").isNull(), "malformed")
+        .when(~json_text.opens_object(_text()), "not_object")
         .when(mistyped != "", "wrong_type")
     )
     return (
-        _with_document(messages)
+        _with_fields(messages, declared)
         .withColumns({"fault": fault, "bad_fields": F.nullif(mistyped, F.lit(""))})
         .where(F.col("fault").isNotNull())
         .select(*POSITION, "broker_time", "fault", "bad_fields", "payload")
@@ -66,11 +67,11 @@ def schema_drift(messages: DataFrame) -> DataFrame:
         for name, expected in PAYLOAD_FIELDS.items()
         for kind in (expected, "null")
     ]
-    fields = F.col("document").try_cast("map<string,variant>")
+    fields = json_text.other_fields(F.col("fields"), ())
     return (
-        _with_document(messages)
-        .select("broker_time", F.explode(fields).alias("field_name", "value"))
-        .groupBy("field_name", json_type(F.col("value")).alias("json_type"))
+        _with_fields(messages, json_text.parse_fields(_text()))
+        .select("broker_time", F.inline(fields).alias("field_name", "value"))
+        .groupBy("field_name", json_text.json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("message_count"),
             F.min("broker_time").alias("first_seen"),

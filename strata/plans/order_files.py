@@ -1,29 +1,16 @@
-"""Turning the content of order files into Bronze rows, without dropping what does not fit.
+"""Turning the content of order files into Bronze rows, without dropping what does not fit."""
 
-In all formats, `added` maps the further names that files bring to the columns that hold them.
-"""
-
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, NumericType
+from pyspark.sql.types import AtomicType, DataType, IntegralType, NumericType
 
-from strata.functions import csv_text, json_text
+from strata.functions import cells, csv_text, json_text
 from strata.functions.names import column_named
 from strata.operators.skew import lookup
-from strata.sources.catalog import ORDER_COLUMNS, SENT_ORDER
-
-
-def _columns_by_name(added: Mapping[str, str]) -> dict[str, str]:
-    return {name: name for name in ORDER_COLUMNS} | dict(added)
-
-
-def _rescued(**misfits: Column) -> Column:
-    """The `misfits` that are not null as a JSON object; null if there are none."""
-    as_json = F.to_json(F.struct(*(value.alias(name) for name, value in misfits.items())))
-    found = sum(value.isNotNull().cast("int") for value in misfits.values())
-    return F.when(found > 0, as_json).alias("rescued_data")
+from strata.plans.sent_columns import SentColumns, filled, rescued
+from strata.sources.catalog import ORDER_COLUMNS
 
 
 def placed_lines(lines: DataFrame) -> DataFrame:
@@ -40,6 +27,18 @@ def csv_headers(placed: DataFrame) -> DataFrame:
     return first.select("file_path", F.col("first.place").alias("header_place"), names)
 
 
+def _body_lines(placed: DataFrame, headers: DataFrame) -> DataFrame:
+    body = lookup(placed, headers, ["file_path"], "inner").where("place != header_place")
+    return body.withColumn("cells", csv_text.cells_of(F.col("line")))
+
+
+def csv_cells(placed: DataFrame, headers: DataFrame) -> DataFrame:
+    """The `column_name` and `kind` of every cell after the headers."""
+    pairs = _body_lines(placed, headers).select(F.inline(F.arrays_zip("names", "cells")))
+    kind = cells.CSV.kind(F.col("cells"))
+    return pairs.select(F.col("names").alias("column_name"), kind.alias("kind"))
+
+
 def _reading_guides(headers: DataFrame, known: Sequence[str]) -> DataFrame:
     """Once per file: its `width`, the `indexes` of the known names, and its `unclaimed` cells."""
     names = F.col("names")
@@ -52,73 +51,60 @@ def _reading_guides(headers: DataFrame, known: Sequence[str]) -> DataFrame:
     return headers.withColumns(guides).drop("names")
 
 
-def csv_rows(placed: DataFrame, headers: DataFrame, added: Mapping[str, str]) -> DataFrame:
+def csv_rows(placed: DataFrame, headers: DataFrame, columns: SentColumns) -> DataFrame:
     """One row per line after the header.
 
-    An amount that is no number, and cells beyond the header, go to `rescued_data`. Cells under an
-    empty or repeated name, or one that has no column, go to `extra_fields` as `position:name`.
+    Cells that do not fit their column, and cells beyond the header, go to `rescued_data`. Cells
+    under an empty or repeated name go to `extra_fields` as `position:name`.
     """
-    columns = _columns_by_name(added)
-    cells, width = F.col("cells"), F.col("width")
-    values = {
-        column: csv_text.cell_at(cells, F.col("indexes")[number])
-        for number, column in enumerate(columns.values())
-    }
-    surplus = F.when(F.size(cells) > width, F.slice(cells, width + 1, F.size(cells)))
-    unfit_amount = F.when(F.col("amount").isNull(), values["amount"])
-    extra = F.transform("unclaimed", lambda it: F.struct(it["label"], F.get(cells, it["index"])))
-    return (
-        lookup(placed, _reading_guides(headers, list(columns)), ["file_path"], "inner")
-        .where(F.col("place") != F.col("header_place"))
-        .withColumn("cells", csv_text.cells_of(F.col("line")))
-        .withColumn("amount", csv_text.decimal_number(values.pop("amount")))
-        .select(
-            "file_path",
-            "amount",
-            *(value.alias(column) for column, value in values.items()),
-            _rescued(amount=unfit_amount, surplus_cells=surplus),
-            F.when(F.size("unclaimed") > 0, F.map_from_entries(extra)).alias("extra_fields"),
-        )
+    line, width = F.col("cells"), F.col("width")
+    named = {name: csv_text.cell_at(line, F.col("indexes")[at]) for at, name in enumerate(columns)}
+    surplus = F.when(F.size(line) > width, F.slice(line, width + 1, F.size(line)))
+    extra = F.transform("unclaimed", lambda it: F.struct(it["label"], F.get(line, it["index"])))
+    return _body_lines(placed, _reading_guides(headers, list(columns))).select(
+        "file_path",
+        *filled(columns, cells.CSV, named.get),
+        rescued(columns, cells.CSV, named.get, surplus_cells=surplus),
+        F.when(F.size("unclaimed") > 0, F.map_from_entries(extra)).alias("extra_fields"),
     )
 
 
 def json_objects(lines: DataFrame) -> DataFrame:
-    """Add to each line its `order`, its (key, value) `fields` and their `names`, if it has any."""
+    """Add to each JSON object its (key, value) `fields`, and whether these are `all_fields`."""
     line = F.col("line")
-    return (
-        lines.withColumn("order", json_text.parse_object(line, SENT_ORDER))
-        .withColumn("fields", F.when(F.col("order").isNotNull(), json_text.text_fields(line)))
-        .withColumn("names", F.col("fields.key"))
-    )
+    order = F.array(json_text.parse_object(line, ORDER_COLUMNS))
+    fields = F.coalesce("fields", F.get(json_text.as_fields(order, ORDER_COLUMNS), 0))
+    parsed = lines.withColumn("fields", json_text.parse_fields(line))
+    return parsed.withColumns({"all_fields": F.col("fields").isNotNull(), "fields": fields})
 
 
-def json_rows(objects: DataFrame, added: Mapping[str, str]) -> DataFrame:
+def json_rows(objects: DataFrame, columns: SentColumns) -> DataFrame:
     """One row per line.
 
-    The text of a line that is no JSON object, and an amount that is no number, go to
-    `rescued_data`.
+    Values that do not fit their column, and a line that was not read whole, go to `rescued_data`.
     """
-
-    def text_of(name: str) -> Column:
-        named = F.filter("fields", lambda field: field["key"] == name)
-        return F.try_element_at(named, F.lit(-1))["value"]
-
+    fields = F.col("fields")
+    named = {name: json_text.field(fields, name) for name in columns}
     return objects.select(
         "file_path",
-        *(f"order.{name}" for name in ORDER_COLUMNS),
-        *(text_of(name).alias(column) for name, column in added.items()),
-        _rescued(
-            amount=F.when(F.col("order.amount").isNull(), text_of("amount")),
-            line=F.when(F.col("order").isNull(), F.col("line")),
-        ),
-        json_text.other_fields(F.col("fields"), _columns_by_name(added)).alias("extra_fields"),
+        *filled(columns, cells.JSON, named.get),
+        rescued(columns, cells.JSON, named.get, line=F.when(~F.col("all_fields"), F.col("line"))),
+        json_text.text_map(json_text.other_fields(fields, columns)).alias("extra_fields"),
     )
 
 
-def typed_rows(records: DataFrame, file_path: Column, added: Mapping[str, str]) -> DataFrame:
+def bronze_type(declared: DataType) -> str:
+    """The type of the Bronze column for one that a file declares."""
+    if isinstance(declared, NumericType):
+        return "bigint" if isinstance(declared, IntegralType) else "double"
+    return declared.simpleString() if declared.simpleString() in ("boolean", "date") else "string"
+
+
+def typed_rows(records: DataFrame, file_path: Column, columns: SentColumns) -> DataFrame:
     """One row per record of files that declare their own columns, such as Parquet.
 
-    Values become text, nested ones JSON. An amount that is no number goes to `rescued_data`.
+    A value of another type than its column is read by its text, which is JSON if it is nested.
+    What does not fit that way goes to `rescued_data`.
     """
     types = {field.name: field.dataType for field in records.schema}
 
@@ -128,14 +114,17 @@ def typed_rows(records: DataFrame, file_path: Column, added: Mapping[str, str])
         value = column_named(name)
         return value.cast("string") if isinstance(types[name], AtomicType) else F.to_json(value)
 
-    columns = _columns_by_name(added)
-    is_numeric = isinstance(types.get("amount"), NumericType)
-    amount = F.col("amount") if is_numeric else csv_text.decimal_number(text_of("amount"))
+    def agrees(name: str) -> bool:
+        sent, stored = bronze_type(types[name]), columns[name].data_type
+        return sent == stored != "string" or (sent, stored) == ("bigint", "double")
+
+    direct = {name: columns[name] for name in types if name in columns and agrees(name)}
+    by_text = {name: column for name, column in columns.items() if name not in direct}
     extra = [part for name in types if name not in columns for part in (F.lit(name), text_of(name))]
     return records.select(
         file_path.alias("file_path"),
-        amount.cast("double").alias("amount"),
-        *(text_of(name).alias(column) for name, column in columns.items() if name != "amount"),
-        _rescued(amount=F.when(amount.isNull(), text_of("amount"))),
+        *(column_named(sent).cast(kind).alias(name) for sent, (name, kind) in direct.items()),
+        *filled(by_text, cells.CSV, text_of),
+        rescued(by_text, cells.CSV, text_of),
         (F.create_map(*extra) if extra else F.lit(None)).alias("extra_fields"),
     )

@@ -3,85 +3,86 @@
 An answer may be a list of orders, an object with such a list under `data`, or a single order.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions import json_text
+from strata.functions import cells, json_text
 from strata.operators.skew import lookup
 from strata.operators.timeline import Timeline, sum_before
-from strata.sources.catalog import ORDER_COLUMNS, SENT_ORDER
+from strata.plans.sent_columns import SentColumns, filled, rescued
+from strata.sources.catalog import ORDER_COLUMNS
 
-# The records of a longer answer are dealt out, so that one task does not parse them all.
+# The records of a longer answer are dealt out, so that one task does not unpack them all.
 LONG_ANSWER_RECORDS = 10_000
 
 
-def judged(responses: DataFrame) -> DataFrame:
-    """Add to each answer its `outcome`, `succeeded`, `record_count` and the `shape` of its body."""
-    document, records = F.col("document"), F.col("records")
-    top_list = document.try_cast("array<variant>")
-    data = F.try_variant_get(document, "$.data", "variant")
-    shape = F.when(top_list.isNotNull(), "list").when(data.isNotNull(), "envelope")
-    listed = (
-        F.when(F.col("shape") == "list", top_list)
-        .when(F.col("shape") == "envelope", data.try_cast("array<variant>"))
-        .otherwise(F.array(document))
+def _listed_records(document: Column, declared: Column) -> Column:
+    """The fields of each record: all that the `document` has, or else the `declared` ones."""
+    single = F.when(json_text.opens_object(F.col("body")), F.array(declared.dropFields("data")))
+    under_data = json_text.objects_in(json_text.field(document, "data"))
+    return (
+        F.when(json_text.has_field(document, "data"), under_data)
+        .when(document.isNotNull(), F.array(document))
+        .otherwise(json_text.as_fields(F.coalesce(declared["data"], single), ORDER_COLUMNS))
     )
+
+
+def judged(responses: DataFrame) -> DataFrame:
+    """Trade each answer's body for its `outcome`, `succeeded`, `record_count` and `records`."""
+    body, document, declared, listed = map(F.col, ("body", "document", "declared", "records"))
+    orders_only = json_text.parse_object(json_text.as_object(body, "data"), ORDER_COLUMNS, "data")
     declares_json = F.coalesce(F.col("content_type").contains("application/json"), F.lit(False))
     outcome = (
         F.when(F.col("http_status").isNull(), "no_response")
         .when(F.col("http_status") >= 400, "http_error")
         .when(~declares_json, "not_json")
-        .when(document.isNull(), "invalid_json")
-        .when(records.isNull() | ~F.forall(records, json_text.is_object), "bad_shape")
-        .when(F.size(records) == 0, "empty")
+        .when(document.isNull() & declared.isNull(), "invalid_json")
+        .when(listed.isNull() | F.exists(listed, F.isnull), "bad_shape")
+        .when(F.size(listed) == 0, "empty")
         .otherwise("landed")
     )
     succeeded = F.col("outcome").isin("empty", "landed")
     return (
-        responses.withColumn("document", json_text.parse_value(F.col("body")))
-        .withColumn("shape", shape.otherwise("single"))
-        .withColumn("records", listed)
+        responses.withColumn("document", json_text.parse_any(body, "data"))
+        .withColumn("declared", F.when(document.isNull(), orders_only))
+        .withColumn("records", _listed_records(document, declared))
         .withColumn("outcome", outcome)
-        .withColumns({"succeeded": succeeded, "record_count": F.when(succeeded, F.size(records))})
+        .withColumns({"succeeded": succeeded, "record_count": F.when(succeeded, F.size(listed))})
         .withColumn("record_count", F.col("record_count").cast("bigint"))
-        .drop("document", "records")
+        .drop("body", "document", "declared")
     )
 
 
-def _records(polls: DataFrame) -> DataFrame:
-    """The text of every `record` of the polls that landed, and its index `n` in the answer."""
-    body = F.col("body")
-    envelope = (
-        F.when(F.col("shape") == "list", F.concat(F.lit('{"data":'), body, F.lit("}")))
-        .when(F.col("shape") == "single", F.concat(F.lit('{"data":['), body, F.lit("]}")))
-        .otherwise(body)
-    )
-    records = polls.where(F.col("outcome") == "landed").select(
+def records(polls: DataFrame) -> DataFrame:
+    """The `fields` of every record of the `judged` polls that landed, and its index `n`."""
+    each = polls.where(F.col("outcome") == "landed").select(
         "poll_id",
         F.col("endpoint").alias("api_source"),
         F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx").alias("api_fetched_at"),
         (F.col("record_count") > LONG_ANSWER_RECORDS).alias("is_long"),
-        F.posexplode(F.from_json(envelope, "data array<string>")["data"]).alias("n", "record"),
+        F.posexplode("records").alias("n", "fields"),
     )
-    dealt_out = records.where("is_long").repartition("poll_id", "n")
-    return records.where("NOT is_long").unionByName(dealt_out)
+    dealt_out = each.where("is_long").repartition("poll_id", "n")
+    return each.where("NOT is_long").unionByName(dealt_out)
 
 
-def sent_orders(polls: DataFrame) -> DataFrame:
-    """One uncleaned order row per record of the `judged` polls that landed.
+def sent_orders(unpacked: DataFrame, columns: SentColumns) -> DataFrame:
+    """One uncleaned row for each of the `records`.
 
-    Fields beyond those of an order are kept in the map `extra_fields`.
+    Values that do not fit their column go to `rescued_data`, and fields without a column to the
+    map `extra_fields`.
     """
-    record = F.col("record")
-    extra_fields = json_text.other_fields(json_text.text_fields(record), ORDER_COLUMNS)
-    parsed = _records(polls).withColumn("order", json_text.declared_fields(record, SENT_ORDER))
-    return parsed.select(
+    fields = F.col("fields")
+    values = F.array(*(json_text.field(fields, name) for name in columns))
+    named = {name: F.col("values")[at] for at, name in enumerate(columns)}
+    return unpacked.withColumn("values", values).select(
         "poll_id",
         (F.col("n") + 1).alias("record_no"),
-        *(f"order.{name}" for name in ORDER_COLUMNS),
+        *filled(columns, cells.JSON, named.get),
         "api_source",
         "api_fetched_at",
-        extra_fields.alias("extra_fields"),
+        rescued(columns, cells.JSON, named.get),
+        json_text.text_map(json_text.other_fields(fields, columns)).alias("extra_fields"),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata.functions.money import sum_or_zero
 from strata.operators.union import union_all, union_labelled
 from strata.plans import orders
+from strata.plans.feeds import landed_orders
 
 # The share of nulls that a day's load may have in each order column.
 NULL_SHARES = {"order_id": 0.0, "user_id": 0.01, "amount": 0.0, "order_date": 0.0, "status": 0.0}
@@ -31,7 +32,7 @@ def nulls_by_day(
             (share <= allowed[name]).alias("passed"),
         )
 
-    days = union_labelled(feeds).groupBy(*_LOAD_DAY)
+    days = landed_orders(feeds).groupBy(*_LOAD_DAY)
     return days.agg(F.array(*map(result, allowed)).alias("all")).select(*_LOAD_DAY, F.inline("all"))
 
 
@@ -41,7 +42,7 @@ def values_by_day(
     """The amount range and the accepted statuses for each feed and ingestion date."""
     amount, unaccepted = F.when(~F.isnan("amount"), F.col("amount")), F.col("unaccepted")
     by_status = (
-        union_labelled(feeds)
+        landed_orders(feeds)
         .groupBy(*_LOAD_DAY, orders.clean_status().alias("status"))
         .agg(
             F.count("*").alias("rows"),

@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.json_text import ANY_SIZE
 from strata.operators.skew import lookup
-from strata.operators.union import union_labelled
 from strata.plans import orders
+from strata.plans.feeds import landed_orders
 from strata.sources.catalog import SENT_ORDER
 
 _LOSSLESS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -31,7 +32,8 @@ def with_repairs(quarantined: DataFrame) -> DataFrame:
     Some senders write dates day first, and some spell `cancelled` with one l. `is_released` says
     whether the row is valid afterwards.
     """
-    sent = quarantined.select("*", F.inline(F.array(F.from_json("original_data", SENT_ORDER))))
+    original = F.from_json("original_data", SENT_ORDER, ANY_SIZE)
+    sent = quarantined.select("*", F.inline(F.array(original)))
     day_first = r"\A(\d\d)/(\d\d)/(\d{4})\z"
     misspelt = orders.clean_status() == "canceled"
     repaired = sent.withColumns(
@@ -48,7 +50,7 @@ def with_repairs(quarantined: DataFrame) -> DataFrame:
 def summary(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Per feed and reason: the rejected rows, their share of the feed, and when they came."""
     by_verdict = (
-        union_labelled(feeds)
+        landed_orders(feeds)
         .groupBy("table_name", orders.verdict().alias("error_message"))
         .agg(
             F.count("*").alias("rejected_rows"),

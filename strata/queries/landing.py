@@ -1,5 +1,6 @@
 """Landing the topic, the API answers and the order files in Bronze."""
 
+from collections.abc import Iterator
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -9,18 +10,24 @@ from pyspark.sql import functions as F
 from strata.functions.times import now, utc
 from strata.jobs import api_landing, file_landing, topic_landing
 from strata.jobs.failures import conclude
+from strata.jobs.widening import added_columns
 from strata.operators.skew import spread
-from strata.operators.union import union_all
+from strata.operators.union import union_all, union_labelled
 from strata.plans import file_copies, file_schema, messages, polls
 from strata.plans.messages import POSITION
+from strata.plans.sent_columns import ORDER_FIELDS, column_usage
 from strata.queries.snapshot import Snapshot
 from strata.session import concurrently, scratch_path
-from strata.sources.archive import deliver_files
-from strata.sources.broker import Broker
+from strata.sources.archive import archived_path, deliver_files
+from strata.sources.broker import Broker, Topic
 from strata.sources.catalog import ORDER_COLUMNS
+from strata.sources.endpoints import Endpoint
 from strata.sources.streams import FileSource
+from strata.sources.tables import AppendTable
+from strata.sources.warehouse import batch_name
 
 _TOPIC_RESTART = utc(2025, 4, 11)
+_API_RESTART = utc(2025, 4, 11)
 _FILES_RESTART = utc(2025, 4, 13)
 
 # Folders are relative to the landing folder.
@@ -71,6 +78,29 @@ def land_topic_restart(
     return _landed_offsets(landed, "run_no")
 
 
+def land_many_topics(
+    spark: SparkSession, folder: str, *, restart: datetime = _TOPIC_RESTART
+) -> DataFrame:
+    """Land two topics in a table each, the second of them only from the second run on.
+
+    The even partitions of the recording are the topic east, and the others the topic west.
+    """
+    snapshot = Snapshot(spark, folder)
+    warehouse, recording = snapshot.warehouse(), snapshot.table("topic_messages")
+    east, west = (
+        Topic(name, f"bronze_{name}", recorded=scratch_path(spark, name))
+        for name in ("east", "west")
+    )
+    early, even = F.col("broker_time") < restart, F.col("kafka_partition") % 2 == 0
+    for run_no, (arriving, configured) in enumerate([(early, [east]), (~early, [east, west])], 1):
+        for topic, own in ((east, even), (west, ~even)):
+            recording.where(arriving & own).write.parquet(topic.recorded, mode="append")
+        conclude(topic_landing.land_topics(warehouse, configured, load_id=str(run_no)))
+    landed = union_labelled({topic.table: warehouse.read(topic.table) for topic in (east, west)})
+    run_no = F.col("load_id").cast("int").alias("run_no")
+    return landed.select("table_name", *POSITION, "topic", run_no, *ORDER_COLUMNS, "produced_at")
+
+
 def land_live_topic(spark: SparkSession, folder: str, *, broker: Broker | None = None) -> DataFrame:
     """Run always-on landing until it has caught up, and report on every partition of the topic.
 
@@ -122,11 +152,43 @@ def land_api_orders(spark: SparkSession, folder: str, *, strict: bool = False) -
     )
 
 
+def _typed_usage(table: AppendTable, *keys: str) -> DataFrame:
+    columns = {"amount": ORDER_FIELDS["amount"], **added_columns(table)}
+    return column_usage(table.read(), columns, *keys)
+
+
+def land_api_typed_fields(
+    spark: SparkSession, folder: str, *, restart: datetime = _API_RESTART
+) -> DataFrame:
+    """Land each endpoint in its own table in two runs, with a typed column for every new field.
+
+    Returns, per endpoint and column, the rows that have a value, had it rescued, or lack it.
+    """
+    snapshot = Snapshot(spark, folder)
+    warehouse, responses = snapshot.warehouse(), snapshot.responses()
+    names = snapshot.table("api_responses").select("endpoint").distinct().collect()
+    endpoints = [Endpoint(name, url="", typed_fields=True) for (name,) in names]
+    early = F.col("fetched_at") < restart
+    for fetched in (early, ~early):
+        run_time = now()
+        warehouse.table("api_responses").append(responses.where(fetched), batch_name(run_time))
+        conclude(api_landing.land_stored(warehouse, endpoints, run_time).failures(), strict=False)
+
+    tables = {each.name: each.table for each in endpoints} or {"": "bronze_api"}
+    usage = {name: _typed_usage(warehouse.table(table)) for name, table in tables.items()}
+    missing = F.expr("row_count - filled_rows - rescued_rows").alias("missing_rows")
+    return (
+        union_labelled(usage, "endpoint")
+        .where(F.col("row_count") > 0)
+        .select("endpoint", "column_name", "data_type", "filled_rows", "rescued_rows", missing)
+    )
+
+
 def api_poll_outcomes(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
     """Tell failed polls from empty and productive ones. With `strict`, any failed poll raises."""
     snapshot = Snapshot(spark, folder)
     judged = polls.judged(snapshot.responses())
-    report = api_landing.record_outcomes(snapshot.warehouse(), judged, now())
+    report = api_landing.record_outcomes(snapshot.warehouse(), judged, batch_name(now()))
     conclude(report.failures(), strict)
     return polls.with_endpoint_verdict(report.outcomes)
 
@@ -135,11 +197,12 @@ def api_outage_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Every period in which an endpoint's polls failed one after another, and when it recovered."""
     snapshot = Snapshot(spark, folder)
     judged = polls.judged(snapshot.responses())
-    return polls.outages(api_landing.record_outcomes(snapshot.warehouse(), judged, now()).outcomes)
+    report = api_landing.record_outcomes(snapshot.warehouse(), judged, batch_name(now()))
+    return polls.outages(report.outcomes)
 
 
 def _with_archived_path(landed: DataFrame) -> DataFrame:
-    return landed.withColumn("file_path", F.url_decode("file_path"))
+    return landed.withColumn("file_path", archived_path(F.col("file_path")))
 
 
 def land_csv_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,27 +222,40 @@ def land_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _two_csv_runs(snapshot: Snapshot, restart: datetime, typed: bool) -> Iterator[AppendTable]:
+    """Land the CSV files from before `restart`, then the others; yield the table after each run."""
+    warehouse, early = snapshot.warehouse(), F.col("modified_at") < restart
+    source = FileSource(scratch_path(snapshot.spark, "landing"), typed_columns=typed)
+    for arriving in (early, ~early):
+        deliver_files(snapshot.files("csv").where(arriving), source.folder)
+        file_landing.land_files(warehouse, source)
+        yield warehouse.table(source.table)
+
+
 def land_files_new_columns(
     spark: SparkSession, folder: str, *, restart: datetime = _FILES_RESTART
 ) -> DataFrame:
     """Land the CSV files in two runs, and report on each column that they added to the table."""
-    snapshot = Snapshot(spark, folder)
-    warehouse, source = snapshot.warehouse(), FileSource(scratch_path(spark, "landing"))
-    table, early = warehouse.table(source.table), F.col("modified_at") < restart
-    first_runs: dict[str, int] = {}
-    for run_no, arriving in enumerate([early, ~early], 1):
-        deliver_files(snapshot.files("csv").where(arriving), source.folder)
-        file_landing.land_files(warehouse, source)
-        first_runs = dict.fromkeys(file_landing.added_columns(table), run_no) | first_runs
-
-    filled = {name: F.count(column) for name, column in file_landing.added_columns(table).items()}
-    usage = [
-        F.struct(F.lit(name), F.lit(first_runs[name]), count, F.count("*") - count)
-        for name, count in filled.items()
-    ]
-    fields = "column_name string, first_run int, filled_rows bigint, null_rows bigint"
-    counted = table.read().agg(F.array(*usage).cast(f"array<struct<{fields}>>").alias("usage"))
-    return counted.select(F.inline("usage"))
+    runs = _two_csv_runs(Snapshot(spark, folder), restart, typed=False)
+    first_names, table = list(added_columns(next(runs))), next(runs)
+    return column_usage(table.read(), added_columns(table)).select(
+        "column_name",
+        F.when(F.col("column_name").isin(first_names), 1).otherwise(2).alias("first_run"),
+        "filled_rows",
+        F.expr("row_count - filled_rows").alias("null_rows"),
+    )
+
+
+def land_files_typed_columns(
+    spark: SparkSession, folder: str, *, restart: datetime = _FILES_RESTART
+) -> DataFrame:
+    """Land the CSV files in two runs with typed new columns, rescuing cells that do not fit.
+
+    Returns, per file and column, the values that were stored, their total, and the rescued cells.
+    """
+    _, table = _two_csv_runs(Snapshot(spark, folder), restart, typed=True)
+    usage = _typed_usage(table, "file_path").where("filled_rows + rescued_rows > 0")
+    return _with_archived_path(usage).drop("row_count")
 
 
 def land_file_sources(

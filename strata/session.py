@@ -43,9 +43,8 @@ def start_session(
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the two settings that results depend on, and tuning that the user left open."""
+    """Apply the time zone, which results depend on, and tuning that the user left open."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     tuning = {
         # The default encoding has no statistics, so time filters could not skip row groups.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

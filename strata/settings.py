@@ -14,7 +14,7 @@ from typing import Any
 
 from strata.operators.checks import Check
 from strata.plans.health import FreshnessLimit
-from strata.sources.broker import Broker
+from strata.sources.broker import Broker, Topic
 from strata.sources.endpoints import Endpoint
 from strata.sources.secrets import filled_in
 from strata.sources.streams import FileSource
@@ -30,6 +30,7 @@ class Settings:
     warehouse: str = ""
     broker: Broker | None = None
     recorded_topic: str | None = None
+    topics: tuple[Topic, ...] = ()
     endpoints: tuple[Endpoint, ...] = ()
     file_sources: tuple[FileSource, ...] = ()
     silver_feeds: tuple[str, ...] = ("bronze_kafka",)
@@ -39,6 +40,7 @@ class Settings:
 
 _BUILDERS = {
     "broker": lambda entry: Broker(**entry),
+    "topics": lambda entries: tuple(Topic(**entry) for entry in entries),
     "endpoints": lambda entries: tuple(Endpoint(**entry) for entry in entries),
     "file_sources": lambda entries: tuple(FileSource(**entry) for entry in entries),
     "silver_feeds": tuple,

@@ -7,17 +7,26 @@ from strata.sources.folders import Location
 
 # Endings by which Spark would take a file for compressed or for still being copied.
 _TELLING_ENDINGS = ("bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd", "_COPYING_")
+# Escaping can make a name too long for a file system. It then goes on in a folder below.
+_LONGEST_NAME = 200
+_CONTINUED = "~/~"
 
 
 def safe_path(path: Column) -> Column:
     """An archived path, escaped so that it stays inside the folder and Spark reads it as text.
 
-    Ordinary paths do not change. `F.url_decode` gives the archived path back.
+    Ordinary paths do not change. `archived_path` gives the archived path back.
     """
     escaped = F.regexp_replace(F.url_encode(path), r"(?<=.)(?<!%2F)%2F(?=.)", "/")
     for hidden, escape in ((r"\.", "%2E"), ("_", "%5F")):
         escaped = F.regexp_replace(escaped, rf"(?<![^/]){hidden}", escape)
-    return F.regexp_replace(escaped, rf"(?i)\.(?=(?:{'|'.join(_TELLING_ENDINGS)})\z)", "%2E")
+    escaped = F.regexp_replace(escaped, rf"(?i)\.(?=(?:{'|'.join(_TELLING_ENDINGS)})\z)", "%2E")
+    return F.regexp_replace(escaped, rf"[^/]{{{_LONGEST_NAME}}}(?=[^/])", f"$0{_CONTINUED}")
+
+
+def archived_path(path: Column) -> Column:
+    """The path in the archive of a file that `deliver_files` has written."""
+    return F.url_decode(F.replace(path, F.lit(_CONTINUED)))
 
 
 def deliver_files(files: DataFrame, folder: str) -> None:

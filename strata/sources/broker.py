@@ -19,6 +19,23 @@ def _quoted(text: str) -> str:
     return '"' + text.replace("\\", "\\\\").replace('"', '\\"') + '"'
 
 
+@dataclass(frozen=True)
+class Topic:
+    """A further topic of orders, and the Bronze table that receives it.
+
+    It is read from the broker, or from the Parquet folder in which it was `recorded`. Its progress
+    is kept under the name `stream`, which by default follows from the table.
+    """
+
+    name: str
+    table: str
+    stream: str = ""
+    recorded: str = ""
+
+    def __post_init__(self):
+        object.__setattr__(self, "stream", self.stream or f"land_{self.table}")
+
+
 @dataclass(frozen=True)
 class Broker:
     """How to reach a topic. Set `login_module` on platforms that relocate the Kafka client."""

@@ -45,9 +45,10 @@ APPENDED = {
     ),
     # Bronze
     "bronze_kafka": Layout(_TOPIC_ROW, "ingestion_date"),
+    "bronze_topics": Layout(f"{_TOPIC_ROW}, topic string", "ingestion_date"),
     "bronze_api": Layout(
         f"{SENT_ORDER}, api_source string, api_fetched_at string, {_LINEAGE}, "
-        "poll_id bigint, record_no int, extra_fields map<string,string>",
+        "poll_id bigint, record_no int, rescued_data string, extra_fields map<string,string>",
         "ingestion_date",
     ),
     "bronze_files": Layout(

@@ -1,6 +1,8 @@
 """Polling order endpoints. Answers are fetched on executors and recorded as they came."""
 
+import hashlib
 import logging
+import re
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -20,6 +22,8 @@ from strata.sources.secrets import MissingSettingError, demand
 
 log = logging.getLogger(__name__)
 
+SHARED_TABLE = "bronze_api"
+
 # Statuses with which a server asks to be tried again.
 _PASSING_TROUBLE = (429, 500, 502, 503, 504)
 _POLL = "endpoint string, fetched_at timestamp, http_status int, content_type string, body string"
@@ -27,7 +31,11 @@ _POLL = "endpoint string, fetched_at timestamp, http_status int, content_type st
 
 @dataclass(frozen=True)
 class Endpoint:
-    """An address that answers with orders as JSON, and the Bronze table that receives them."""
+    """An address that answers with orders as JSON, and the Bronze table that receives them.
+
+    With `typed_fields`, every further field of the records becomes a typed column, and the table
+    is by default the endpoint's own. Otherwise such fields are kept as text, in `bronze_api`.
+    """
 
     name: str
     url: str
@@ -35,11 +43,23 @@ class Endpoint:
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout_seconds: float = 30
     retries: int = 3
-    table: str = "bronze_api"
+    table: str = ""
+    typed_fields: bool = False
 
     def __post_init__(self):
         if self.method not in ("GET", "POST"):
             raise ValueError(f"endpoint {self.name}: method must be GET or POST")
+        if not self.table:
+            default = _own_table(self.name) if self.typed_fields else SHARED_TABLE
+            object.__setattr__(self, "table", default)
+
+
+def _own_table(endpoint: str) -> str:
+    """A table name that no other endpoint has, even one that differs only in case."""
+    if re.fullmatch("[a-z0-9_]{1,60}", endpoint):
+        return f"bronze_{endpoint}_records"
+    readable = re.sub("[^a-z0-9]+", "_", endpoint.lower())[:60]
+    return f"bronze_{readable}_records_{hashlib.sha256(endpoint.encode()).hexdigest()[:8]}"
 
 
 class Answer(NamedTuple):

@@ -16,11 +16,16 @@ _BATCH_FILES = 10_000
 
 @dataclass(frozen=True)
 class FileSource:
-    """A folder into which files of one format arrive, and the Bronze table that receives them."""
+    """A folder into which files of one format arrive, and the Bronze table that receives them.
+
+    New columns hold text. With `typed_columns`, each gets the narrowest type that fits all its
+    cells in the batch that brings it, and later cells that do not fit are rescued.
+    """
 
     folder: str
     file_format: str = "csv"
     table: str = "bronze_files"
+    typed_columns: bool = False
 
 
 def parquet_stream(

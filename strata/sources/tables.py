@@ -140,6 +140,10 @@ class AppendTable(Table):
         """Whether a batch of this name has been appended."""
         return bool(self.folder.names(self._batch_pattern(batch)))
 
+    def batches(self) -> set[str]:
+        """The names of all batches."""
+        return set(map(_value_of, self.folder.names(self._batch_pattern("*"))))
+
     def read_batch(self, batch: str) -> DataFrame:
         """The rows of one batch."""
         return self._scan(self._batch_pattern(batch)) if self.holds(batch) else self.no_rows()

@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.jobs.writes import upsert
 from strata.operators.nearby import nearby_events
 from strata.operators.skew import lookup
-from strata.operators.union import union_labelled
 from strata.plans import orders
+from strata.plans.feeds import landed_orders
 from strata.sources.tables import AppendTable, VersionedTable
 from strata.sources.warehouse import Warehouse
 from strata.streaming.runner import run_stream
@@ -57,7 +57,7 @@ def match_feeds(
     """Keep `feed_matches` up to date, whichever feed brings an order first."""
     sightings, matched = warehouse.table("feed_sightings"), warehouse.table("feed_matches")
     matched.create()
-    both = orders.with_clean_ids(union_labelled({"file": file_rows, "topic": topic_rows}, "feed"))
+    both = orders.with_clean_ids(landed_orders({"file": file_rows, "topic": topic_rows}))
     keyed = both.where((F.col("order_id") != "") & F.col("user_id").isNotNull())
 
     def match(rows: DataFrame, batch: str) -> None:
@@ -68,5 +68,5 @@ def match_feeds(
         else:
             _recount(matched, sightings, batch, distance)
 
-    stream = keyed.select("feed", *orders.KEY, "ingestion_time")
+    stream = keyed.select(F.col("table_name").alias("feed"), *orders.KEY, "ingestion_time")
     return run_stream(warehouse, "feed_matches", stream, match, every)

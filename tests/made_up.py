@@ -119,6 +119,10 @@ PAYLOADS = [
             '{"amount": NaN}',
             '{"order_id": "x", "amount": 01}',
             '{"order_id": "x",}',
+            '{1: 2}',
+            '1, "more": 2',
+            '{"amount": 1.}',
+            '{"amount": true, "order_id": "{}", "user_id": "\\u005b1]", "[k": ["[", 2, false]}',
             '{"order_id": "", "amount": "12.5", "status": null}',
             '{"order_id": 17, "user_id": true, "amount": "NaN", "order_date": [1, "é"]}',
             '{"status": {"z": 1.0, "a": null}, "amount": {"amount": 3}, "user_id": "after"}',
@@ -150,6 +154,9 @@ BODIES = [
     '{"data": null}',
     '{"data": []}',
     '{"data": "[]"}',
+    '[], "data": []',
+    '[{"n": 1, "x": 2, "ok": true, "N": "1", "load_id": 3, "none": null, "": 1}, {"x": 2.0}]',
+    '[{"n": 1.0, "x": "3", "ok": 1, "N": [], "none": 1234567890123456789, "amount": false}]',
     ' [{"order_id": 5, "amount": "1.5", "seller": {"id": 7}, "tag": 1, "tag": 2, "data": 1}] ',
 ]
 
@@ -166,6 +173,8 @@ FILES = {
         "order_id,Status,file_path,a.b `c`,,batch,n\ng,X,p,q,r,TRUE,12\nh,,,,,false,1.5\n"
     ),
     "types.csv": "n,day,big\n-4,2025-02-28,1234567890123456789\n,2024-02-29,1\n",
+    "注文" * 60 + ".csv": "n,day,big,flag,m\nx,2025-02-30,7,TRUE,1\n3,,,false,2\n",
+    "later types.csv": "flag,m,amount\nyes,1.5,1e3\nfalse,4,\n",
     "lines.json": f'\ufeff{GOOD_ORDER}\r\n\n{{"order_id": "cut\n[1]\n{{"amount": "tbd", "pos": 2}}',
     "none.json": "",
 }
@@ -260,7 +269,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             dict(
                 poll_id=n,
                 endpoint="calm" if answer[2] == '{"data": []}' else "shop",
-                fetched_at=utc(2025, 4, 2, 7, 5, 9, n % 2 * 120),
+                fetched_at=utc(2025, 4, 12 if "1.0" in str(answer) else 2, 7, 5, 9, n % 2 * 120),
                 **dict(zip(("http_status", "content_type", "body"), answer)),
             )
             for n, answer in enumerate(answers)

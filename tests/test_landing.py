@@ -18,6 +18,13 @@ TEXT_FIELDS = ("order_id", "user_id", "order_date", "status")
 DECLARED = dict.fromkeys((*TEXT_FIELDS, "_ingested_at"), "string") | {"amount": "number"}
 JSON_TYPES = {str: "string", bool: "boolean", type(None): "null", list: "array", dict: "object"}
 MALFORMED = object()
+INFERRED = {
+    ("integer",): "bigint",
+    ("decimal",): "double",
+    ("decimal", "integer"): "double",
+    ("boolean",): "boolean",
+    ("date",): "date",
+}
 
 
 @pytest.fixture(params=["sf0.01", "odd", "empty"])
@@ -103,6 +110,17 @@ def test_topic_restart(spark, folder):
     assert_same_rows(landing.land_topic_restart(spark, folder), expected)
 
 
+def test_many_topics(spark, folder):
+    expected = []
+    for message in stored(folder, "topic_messages"):
+        topic, fields = ["east", "west"][message["kafka_partition"] % 2], fields_of(message["payload"])
+        run_no = 1 if topic == "east" and message["broker_time"] < utc(2025, 4, 11) else 2
+        origin = dict(table_name=f"bronze_{topic}", topic=topic, run_no=run_no)
+        sent = order_in(fields) | dict(produced_at=as_text(fields.get("_ingested_at")))
+        expected.append(position(message) | origin | sent)
+    assert_same_rows(landing.land_many_topics(spark, folder), expected)
+
+
 def test_always_on_landing_catches_up(spark, folder):
     partitions = defaultdict(list)
     for message in stored(folder, "topic_messages"):
@@ -239,6 +257,39 @@ def test_api_orders(spark, folder, monkeypatch, long_from):
     assert_same_rows(without_landing_time(landing.land_api_orders(spark, folder)), expected)
 
 
+def takes(data_type: str, value) -> bool:
+    return {
+        "bigint": type(value) is int and abs(value) < 10**18,
+        "double": json_type(value) == "number",
+        "boolean": type(value) is bool,
+        "string": True,
+    }[data_type]
+
+
+def test_typed_api_fields(spark, folder):
+    sent = defaultdict(list)
+    for poll in stored(folder, "api_responses"):
+        run_no = 1 if poll["fetched_at"] < utc(2025, 4, 11) else 2
+        for record in outcome_of(poll)[1] or []:
+            sent[poll["endpoint"]].append((run_no, record))
+    expected = []
+    for endpoint, rows in sent.items():
+        names = {name for _, record in rows for name, value in record.items() if value is not None}
+        for name in (names - {"", *TEXT_FIELDS}) | {"amount"}:
+            values = [(run, record[name]) for run, record in rows if record.get(name) is not None]
+            first_run = min((run for run, _ in values), default=1)
+            deciding = [value for run, value in values if run == first_run]
+            types = ("bigint", "double", "boolean", "string")
+            inferred = next(each for each in types if all(takes(each, v) for v in deciding))
+            data_type = "double" if name == "amount" else inferred
+            filled = sum(takes(data_type, value) for _, value in values)
+            expected.append(
+                dict(endpoint=endpoint, column_name=name, data_type=data_type, filled_rows=filled)
+                | dict(rescued_rows=len(values) - filled, missing_rows=len(rows) - len(values))
+            )
+    assert_same_rows(landing.land_api_typed_fields(spark, folder), expected)
+
+
 def lines_in(file: dict) -> list[str]:
     return [line for line in re.split(r"\r?\n", file["content"].removeprefix("\ufeff")) if line]
 
@@ -323,22 +374,41 @@ def test_schema_inference(spark, folder):
         files.update(set(header) - {""})
         for name, cell in (pair for cells in body for pair in zip(header, cells) if pair[1]):
             kinds[name][kind_of(cell)] += 1
-    types = {
-        ("integer",): "bigint",
-        ("decimal",): "double",
-        ("decimal", "integer"): "double",
-        ("boolean",): "boolean",
-        ("date",): "date",
-    }
     expected = [
         {f"{k}_cells": kinds[name][k] for k in ("integer", "decimal", "boolean", "date", "text")}
         | dict(column_name=name, file_count=count)
-        | dict(inferred_type=types.get(tuple(sorted(kinds[name])), "string"))
+        | dict(inferred_type=INFERRED.get(tuple(sorted(kinds[name])), "string"))
         for name, count in files.items()
     ]
     assert_same_rows(landing.file_schema_inference(spark, folder), expected)
 
 
+def test_typed_file_columns(spark, folder):
+    cells, kinds = defaultdict(list), defaultdict(dict)
+    for file in csv_files(folder):
+        header, body = csv_table(file)
+        for at, name in enumerate(header):
+            own = [line[at] for line in body if at < len(line) and line[at]]
+            run_no = 1 if file["modified_at"] < utc(2025, 4, 13) else 2
+            kinds[name].setdefault(run_no, set()).update(map(kind_of, own))
+            if own and name not in ("", *TEXT_FIELDS):
+                cells[file["file_path"], name] += own
+    expected = {}
+    for (path, name), own in cells.items():
+        deciding = tuple(sorted(kinds[name][min(kinds[name])]))
+        data_type = "double" if name == "amount" else INFERRED.get(deciding, "string")
+        fitting = [c for c in own if data_type in ("string", INFERRED.get((kind_of(c),)))]
+        if data_type == "double":
+            fitting = [cell for cell in own if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", cell)]
+        total = None
+        if fitting and data_type not in ("string", "date"):
+            total = sum(c.lower() == "true" if data_type == "boolean" else float(c) for c in fitting)
+        expected[path, name] = data_type, len(fitting), len(own) - len(fitting), pytest.approx(total)
+    found = landing.land_files_typed_columns(spark, folder).collect()
+    assert len(found) == len(expected)
+    assert {row[:2]: row[2:] for row in found} == expected
+
+
 def test_file_copies(spark, folder):
     expected, originals = [], {}
     files = stored(folder, "landing_files")

@@ -16,7 +16,7 @@ from strata.functions.times import utc
 from strata.jobs import api_landing, bronze, file_landing, silver, topic_landing
 from strata.jobs.failures import RunFailedError
 from strata.queries import landing
-from strata.sources.broker import Broker
+from strata.sources.broker import Broker, Topic
 from strata.sources.endpoints import Answer, Endpoint, ask
 from strata.sources.secrets import MissingSettingError
 from strata.sources.streams import FileSource
@@ -121,6 +121,29 @@ def test_a_failed_endpoint_stops_no_other_and_further_fields_are_kept(warehouse)
     assert landed == [("a", [("seller", '{"id":7}')]), (None, None)]
 
 
+@pytest.mark.parametrize("table", ["api_responses", "bronze_shop_records"])
+def test_a_stopped_poll_is_landed_once_by_a_later_run(warehouse, table):
+    def poll(order_id: str, *time: int):
+        answer = Answer(200, "application/json", json.dumps({"order_id": order_id, "items": 2}))
+        endpoints = [Endpoint("shop", "https://shop.invalid", typed_fields=True)]
+        return api_landing.poll_and_land(warehouse, endpoints, utc(*time), lambda _: answer)
+
+    with stopped("after", table):
+        poll("first", 2025, 4, 1, 23, 58)
+    assert poll("second", 2025, 4, 2, 0, 3).outcomes.count() == 2
+    landed = tuples(warehouse.read("bronze_shop_records"), "order_id", "items")
+    assert landed == [("first", 2), ("second", 2)]
+
+
+def test_a_failing_topic_stops_no_other_and_a_rerun_adds_nothing(spark, warehouse, tmp_path):
+    send(spark, tmp_path / "east", [1, 2])
+    topics = [Topic(name, f"bronze_{name}", recorded=f"{tmp_path}/{name}") for name in ("east", "gone")]
+    for _repeated in range(2):
+        (failure,) = topic_landing.land_topics(warehouse, topics)
+    assert failure.startswith("topic gone")
+    assert tuples(warehouse.read("bronze_east"), "topic", "kafka_offset") == [("east", 1), ("east", 2)]
+
+
 def test_failed_polls_fail_a_strict_run(spark, snapshots):
     with pytest.raises(RunFailedError, match="endpoint shop"):
         landing.api_poll_outcomes(spark, snapshots["odd"], strict=True)
@@ -203,14 +226,13 @@ def test_many_small_files_become_few_bronze_files(spark, warehouse, inbox):
     assert len(landed.inputFiles()) <= cores
 
 
-def test_no_cell_is_lost(warehouse, inbox, monkeypatch):
-    monkeypatch.setattr(file_landing, "MAX_ADDED_COLUMNS", 1)
+def test_no_cell_is_lost(warehouse, inbox):
     (inbox / "a.csv").write_text("amount,first,second,,amount\ntbd,1,2,3,4,5,6\n")
     file_landing.land_files(warehouse, FileSource(str(inbox)))
     (row,) = records(warehouse.read("bronze_files"))
     assert json.loads(row["rescued_data"]) == {"amount": "tbd", "surplus_cells": ["5", "6"]}
-    assert row["first"] == "1"
-    assert dict(row["extra_fields"]) == {"3:second": "2", "4:": "3", "5:amount": "4"}
+    assert (row["first"], row["second"]) == ("1", "2")
+    assert dict(row["extra_fields"]) == {"4:": "3", "5:amount": "4"}
 
 
 @pytest.mark.parametrize("cache", ["kept", "lost"])
