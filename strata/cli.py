@@ -67,8 +67,9 @@ def _run(warehouse: Warehouse, settings: Settings, _options: Namespace) -> None:
 
 
 def _setup(warehouse: Warehouse, _settings: Settings, _options: Namespace) -> None:
-    """Declare the Bronze tables and log what they hold."""
+    """Declare the Bronze tables, log what they hold, and offer all tables under their names."""
     bronze.set_up(warehouse)
+    warehouse.create(*warehouse.names())
     bronze.log_metrics(warehouse, now()).show(truncate=False)
 
 
@@ -135,9 +136,10 @@ def _sort_out(warehouse: Warehouse, _settings: Settings, _options: Namespace) ->
 
 
 def _compact(warehouse: Warehouse, _settings: Settings, _options: Namespace) -> None:
-    """Write the topic and API feeds without their repeats."""
-    bronze.compact_topic(warehouse)
+    """Rewrite small files into large ones, and the topic and API feeds without their repeats."""
+    bronze.compact_topic(warehouse, (now() - bronze.LONGEST_LOAD).date())
     bronze.compact_api(warehouse)
+    bronze.compact_appends(warehouse)
 
 
 def _gold(warehouse: Warehouse, settings: Settings, options: Namespace) -> None:
@@ -146,8 +148,6 @@ def _gold(warehouse: Warehouse, settings: Settings, options: Namespace) -> None:
         published = gold.refresh(warehouse, options.since, now())
     else:
         published = gold.publish(warehouse, now())
-    if settings.bi_database:
-        gold.share_views(warehouse, settings.bi_database)
     gold.control_totals(published).show(truncate=False)
 
 
@@ -219,7 +219,7 @@ def _sql(warehouse: Warehouse, _settings: Settings, options: Namespace) -> None:
 
 
 def _unused(warehouse: Warehouse, _settings: Settings, _options: Namespace) -> None:
-    """List the folders that only earlier versions of the tables need."""
+    """List the folders whose rows have been replaced or compacted."""
     for path in warehouse.unused_paths():
         print(path)
 
@@ -297,7 +297,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         demand({"warehouse": settings.warehouse})
         spark = start_session()
         with tidy_scratch(spark):
-            options.job(Warehouse(spark, settings.warehouse), settings, options)
+            warehouse = Warehouse(spark, settings.warehouse, naming=settings.naming)
+            options.job(warehouse, settings, options)
     except (RunFailedError, MissingSettingError, MissingTableError) as failure:
         log.error("%s", failure)
         return 1

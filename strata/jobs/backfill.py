@@ -1,14 +1,27 @@
-"""Building `order_history` from the times in the rows themselves and not from run times."""
+"""Building a history from the times in the rows themselves and not from run times."""
+
+from collections.abc import Callable
+from datetime import UTC
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.jobs.writes import revise
+from strata.jobs.writes import current_versions, revise
+from strata.operators.skew import lookup
+from strata.operators.union import union_all
 from strata.plans import orders
+from strata.session import cached, cached_and_counted
+from strata.sources.tables import AppendTable, VersionedTable
 from strata.sources.warehouse import Warehouse
 
+VERSION_KEY = (*orders.KEY, "valid_from")
+
+# Completes rebuilt versions, given the stored ones that they replace.
+Finish = Callable[[DataFrame, DataFrame], DataFrame]
+
 
-def _sightings(topic_rows: DataFrame, time: Column) -> DataFrame:
+def sightings_of(topic_rows: DataFrame, time: Column) -> DataFrame:
+    """The valid rows, each as the state in which its order was seen at `time`."""
     valid = orders.valid_orders(topic_rows)
     return valid.select(*orders.KEY, *orders.STATE, time.alias("valid_from"), *orders.ARRIVAL)
 
@@ -18,18 +31,55 @@ def _history(sightings: DataFrame) -> DataFrame:
 
 
 def rebuild(warehouse: Warehouse, topic_rows: DataFrame) -> None:
-    """Replace the history in one go, as if every load had been merged in turn."""
-    history = _history(_sightings(topic_rows, F.col("ingestion_time")))
+    """Replace `order_history` in one go, as if every load had been merged in turn."""
+    history = _history(sightings_of(topic_rows, F.col("ingestion_time")))
     warehouse.table("order_history").replace(history)
 
 
-def splice(warehouse: Warehouse, topic_rows: DataFrame, batch: str, time: Column) -> None:
-    """Fit a batch of rows into the history at their `time`, however late they come.
+def extend_history(
+    history: VersionedTable, evidence: AppendTable, sightings: DataFrame, batch: str, finish: Finish
+) -> None:
+    """Fit a batch of sightings into a history, however late they come.
 
-    A row that repeats the state before it opens no version, but a late row may yet fall between
-    the two. All valid rows are therefore kept in `order_sightings`, and the orders that a batch
-    touches are rebuilt from there. Applying a batch of the same name again changes nothing.
+    A sighting that repeats the state before it opens no version, but a late one may yet fall
+    between the two. All are therefore kept as `evidence`, by day. A batch reads that evidence only
+    from its own first moment on, and closed versions only if it reaches back before a current one.
+    Applying a batch again changes nothing.
     """
-    sightings = warehouse.table("order_sightings")
-    sightings.append(_sightings(topic_rows, time), batch)
-    revise(warehouse.table("order_history"), sightings, batch, orders.KEY, _history)
+    if history.last_batch() == batch:
+        return
+    evidence.append(sightings, batch, many_days=True)
+    latest, key, start = evidence.read_batch(batch), list(orders.KEY), F.col("valid_from")
+    if history.is_blank():
+        history.replace(finish(_history(latest), history.no_rows()), batch)
+        return
+    with (
+        cached_and_counted(latest.groupBy(*key).agg(F.min(start).alias("first"))) as (touched, size),
+        cached(touched.join(current_versions(history), key, "left")) as met,
+    ):
+        if not size:
+            return
+        first, is_late = met.agg(F.min("first"), F.bool_or(start >= F.col("first"))).first()
+        first = first.astimezone(UTC)
+        old = met.where("is_current")
+        if is_late:
+            closed = history.read().where(~F.col("is_current") & (F.col("valid_to") >= first))
+            old = union_all([old, lookup(closed, touched, key, "left_semi")])
+        recent = evidence.read(from_day=first.date()).where(start >= first)
+        # A stored version stands for its own sighting, which may be older than the evidence read.
+        with cached(union_all([old, lookup(recent, touched, key, "left_semi")])) as known:
+            stored = known.where(F.col("is_current").isNotNull())
+            revise(history, stored, finish(_history(known), stored), VERSION_KEY, batch)
+
+
+def _numbered_on(built: DataFrame, stored: DataFrame) -> DataFrame:
+    before = stored.groupBy(*orders.KEY).agg((F.min("version_no") - 1).alias("before"))
+    number = F.col("version_no") + F.zeroifnull("before")
+    numbered = built.join(before, list(orders.KEY), "left").withColumn("version_no", number)
+    return numbered.drop("before")
+
+
+def splice(warehouse: Warehouse, topic_rows: DataFrame, batch: str, time: Column) -> None:
+    """Fit a batch of rows into `order_history` at their `time`."""
+    history, evidence = warehouse.table("order_history"), warehouse.table("order_sightings")
+    extend_history(history, evidence, sightings_of(topic_rows, time), batch, _numbered_on)

@@ -1,17 +1,22 @@
 """Setting up, measuring, sorting out and compacting the Bronze tables."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.jobs.writes import consolidate
 from strata.operators.validation import Verdicts
 from strata.plans import feeds, orders
+from strata.plans.messages import POSITION
 from strata.session import concurrently
-from strata.sources.catalog import FEEDS
+from strata.sources.catalog import FEEDS, VERSIONED
 from strata.sources.warehouse import Warehouse, batch_name
 
+# A day is finished when no load that began on it can still be running.
+LONGEST_LOAD = timedelta(hours=24)
+
 
 def set_up(warehouse: Warehouse) -> None:
     """Declare the Bronze tables that are absent. Existing tables and rows stay untouched."""
@@ -41,14 +46,26 @@ def sort_out(warehouse: Warehouse) -> Verdicts:
     return Verdicts(*concurrently(warehouse.spark, deliver, outputs))
 
 
-def compact_topic(warehouse: Warehouse) -> DataFrame:
-    """Write each landed message once into `bronze_kafka_compact`, and report on every date.
+def compact_topic(warehouse: Warehouse, until: date) -> DataFrame:
+    """Rewrite the topic's days before `until`, each message once, and report on every such date.
 
-    Landing leaves a folder per load. The compacted table has as many files as a date's size needs.
+    Landing leaves a folder per load; a compacted day has as many files as its size needs, and all
+    batch readers use those. Nothing may land on these days any more. A day is compacted once.
     """
-    landed, compact = warehouse.read("bronze_kafka"), warehouse.table("bronze_kafka_compact")
-    compact.replace(feeds.first_landings(landed))
-    return feeds.compaction_report(landed, compact.read())
+    bronze = warehouse.table("bronze_kafka")
+    due = bronze.loads().where(F.col("ingestion_date") < until)
+    if until.isoformat() > bronze.compacted_until():
+        known = bronze.compact.read().select(*POSITION)
+        first = feeds.first_landings(due).join(known, list(POSITION), "anti")
+        bronze.compact.append(first, until.isoformat())
+    warehouse.offer("bronze_kafka")
+    return feeds.compaction_report(due, bronze.compact.read())
+
+
+def compact_appends(warehouse: Warehouse) -> None:
+    """Merge the small folders that runs have added to closed history, quarantine and the like."""
+    tables = [warehouse.table(name) for name in warehouse.names() if name in VERSIONED]
+    concurrently(warehouse.spark, consolidate, tables)
 
 
 def compact_api(warehouse: Warehouse) -> DataFrame:

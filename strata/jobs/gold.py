@@ -1,24 +1,23 @@
 """Publishing the Gold tables and their views, in full or only where Silver has changed."""
 
-from collections.abc import Callable
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.money import sum_or_zero, to_money, total_amount
-from strata.functions.names import quoted
 from strata.operators.history import changed_after
 from strata.operators.skew import lookup
 from strata.operators.union import union_labelled
-from strata.plans import gold
+from strata.plans import gold, views
 from strata.plans.orders import current_orders
-from strata.session import cached, concurrently, side_by_side
-from strata.sources.days import days_in, on_days
+from strata.session import cached, side_by_side
+from strata.sources.days import days_in, during_days, on_days
+from strata.sources.naming import define_view, in_sql
 from strata.sources.warehouse import Warehouse
 
 TABLES = ("gold_daily", "gold_customers", "gold_hourly", "date_dimension")
-VIEWS = ("view_daily_orders", "view_ranked_customers", "view_hourly_trends")
+VIEWS = tuple(views.DEFINITIONS)
 
 # For each published object, the columns that hold its orders and its revenue.
 _CONTROL_COLUMNS = {
@@ -62,9 +61,11 @@ def publish_calendar(warehouse: Warehouse, today: date | None) -> None:
     warehouse.table("date_dimension").replace(gold.calendar(warehouse.spark, today))
 
 
-def publish(warehouse: Warehouse, run_time: datetime) -> dict[str, DataFrame]:
-    """Rebuild all Gold tables from one version of Silver, and return the published objects."""
-    history = warehouse.read("silver_orders")
+def publish(
+    warehouse: Warehouse, run_time: datetime, history: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Rebuild all Gold tables from Silver, or from `history`, and return the published objects."""
+    history = warehouse.read("silver_orders") if history is None else history
     side_by_side(
         warehouse.spark,
         lambda: publish_daily(warehouse, history, run_time),
@@ -78,35 +79,18 @@ def publish(warehouse: Warehouse, run_time: datetime) -> dict[str, DataFrame]:
 def register_views(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Offer the Gold tables and the three BI views to `spark.sql`, and return them by name.
 
-    The views are neither sorted nor limited; that is for their readers to decide.
+    If Gold has a database, the views are also defined there, once, over the names of the tables.
+    Other sessions then see every later publication through them.
     """
-    daily, customers, hourly, dates = tables = [warehouse.read(name) for name in TABLES]
-    objects = dict(zip(TABLES, tables)) | {
-        "view_daily_orders": gold.daily_view(daily, dates),
-        "view_ranked_customers": gold.ranked_customers_view(customers),
-        "view_hourly_trends": gold.hourly_trends_view(hourly),
-    }
-    for name, rows in objects.items():
+    if warehouse.naming.gold:
+        names = {name: in_sql(warehouse.naming.of(name)) for name in TABLES}
+        for name, sql in views.DEFINITIONS.items():
+            offered_as = warehouse.naming.of(name)
+            define_view(warehouse.spark, offered_as, sql.format(**names), replace=False)
+    tables = {name: warehouse.read(name) for name in TABLES}
+    for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
-    return objects
-
-
-def share_views(warehouse: Warehouse, database: str) -> None:
-    """Offer the three BI views in `database` of Spark's catalog, where other sessions find them.
-
-    Their rows are stored first, so that a dashboard does not rank all customers on every refresh.
-    """
-    spark, objects = warehouse.spark, register_views(warehouse)
-
-    def share(name: str) -> None:
-        table = warehouse.table(name)
-        table.replace(objects[name])
-        (path,) = table.paths()
-        view = f"{quoted(database)}.{name}"
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{quoted(path)}")
-
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-    concurrently(spark, share, VIEWS)
+    return tables | {name: views.view_over(name, **tables) for name in VIEWS}
 
 
 def control_totals(objects: dict[str, DataFrame]) -> DataFrame:
@@ -140,27 +124,26 @@ def refresh(warehouse: Warehouse, since: datetime, run_time: datetime) -> dict[s
     return register_views(warehouse)
 
 
-def _touched_days(
-    warehouse: Warehouse, figures_of: Callable[[DataFrame], DataFrame], day: str, since: datetime
-) -> tuple[DataFrame, set[str]]:
-    """The new figures of each `day` with a version that changed after `since`, and those days."""
-    history = warehouse.read("silver_orders")
-    days = days_in(history.where(changed_after(since)), day)
-    return figures_of(current_orders(history.where(on_days(day, days)))), days
-
-
 def refresh_daily(warehouse: Warehouse, since: datetime, run_time: datetime) -> None:
     """Recompute the dates of `gold_daily` on which a version was opened or closed after `since`.
 
     An order that moved touches both its dates. A date without current rows disappears.
     """
-    figures, days = _touched_days(warehouse, gold.daily, "order_date", since)
+    history = warehouse.read("silver_orders")
+    days = days_in(history.where(changed_after(since)), "order_date")
+    figures = gold.daily(current_orders(history.where(on_days("order_date", days))))
     warehouse.table("gold_daily").replace_days(stamped(figures, run_time), days)
 
 
+def changed_hours(history: DataFrame, since: datetime) -> tuple[DataFrame, set[str]]:
+    """The hourly figures of each day that gained or lost a version after `since`, and the days."""
+    days = days_in(history.where(changed_after(since)), "date(order_timestamp)")
+    return gold.hourly(current_orders(history.where(during_days("order_timestamp", days)))), days
+
+
 def refresh_hourly(warehouse: Warehouse, since: datetime, run_time: datetime) -> None:
     """Recompute the days of `gold_hourly` that gained or lost a version after `since`."""
-    figures, days = _touched_days(warehouse, gold.hourly, "date(order_timestamp)", since)
+    figures, days = changed_hours(warehouse.read("silver_orders"), since)
     warehouse.table("gold_hourly").replace_days(stamped(figures, run_time), days)
 
 

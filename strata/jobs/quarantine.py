@@ -45,6 +45,7 @@ def redrive(warehouse: Warehouse) -> None:
     quarantine, released = warehouse.table("quarantine"), warehouse.table("released_orders")
     stored = quarantine.read()
     with cached(rejects.with_repairs(stored)) as repaired:
-        passing = orders.cleaned(repaired.where("is_released")).select(*released.schema().names)
-        released.append(not_yet_stored(released, passing))
+        passing = orders.cleaned(repaired.where("is_released"))
+        new = not_yet_stored(released, passing.select(*released.no_rows().drop("replayed").columns))
+        released.append(new.withColumn("replayed", F.lit(False)))
         quarantine.replace(repaired.where(~F.col("is_released")).select(*stored.columns))

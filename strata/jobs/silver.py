@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from strata.jobs import marks, quarantine
 from strata.jobs.marks import Batch
-from strata.jobs.writes import not_yet_stored, rewrite
-from strata.operators.history import changed_after, rolled_back
-from strata.operators.sieve import find_batch
+from strata.jobs.writes import amend, current_versions, not_yet_stored, rewrite
+from strata.operators.history import changed_after, closed, rolled_back
+from strata.operators.skew import lookup
 from strata.operators.union import union_all, union_labelled
 from strata.plans import orders, versions
 from strata.plans.messages import POSITION
@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 
 TOPIC_ONLY = ("bronze_kafka",)
 
+_REDRIVE = "redrive"
+
 
 def refine(
     warehouse: Warehouse,
@@ -62,7 +64,7 @@ def merge_unread(
         rows = _mergeable({batch.feed: batch.rows for batch in batches})
         side_by_side(
             warehouse.spark,
-            lambda: _merge(warehouse, rows, feeds, run_time),
+            lambda: _merge(warehouse, _winners(rows, feeds), feeds, run_time),
             lambda: quarantine.store_rejects(warehouse, batches, run_time),
         )
     return batches
@@ -75,50 +77,55 @@ def _mergeable(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return union_labelled(narrow, "source_table")
 
 
-def _merge(warehouse: Warehouse, rows: DataFrame, feeds: Sequence[str], run_time: datetime) -> None:
-    merge = _merge_topic if tuple(feeds) == TOPIC_ONLY else _merge_feeds
-    merge(warehouse, rows, run_time)
-
-
-def _merge_topic(warehouse: Warehouse, rows: DataFrame, run_time: datetime) -> None:
-    """Merge rows of the topic, whose positions tell which of two rows is the newer."""
-    with cached(orders.winners(rows, "load_id").drop(*POSITION)) as winning:
-        _open_and_close(warehouse.table("silver_orders"), winning, run_time)
+def _winners(rows: DataFrame, feeds: Sequence[str]) -> DataFrame:
+    """The newest valid row of each order. Positions settle ties only within a single topic."""
+    one_topic = len(feeds) == 1 and set(POSITION) <= set(rows.columns)
+    precedence = orders.BY_POSITION if one_topic else orders.BY_VALUE
+    return orders.winners(rows, "load_id", "source_table", precedence=precedence).drop(*POSITION)
 
 
-def _merge_feeds(warehouse: Warehouse, rows: DataFrame, run_time: datetime) -> None:
-    """Merge rows of several feeds.
+def _merge(
+    warehouse: Warehouse, winning: DataFrame, feeds: Sequence[str], run_time: datetime
+) -> None:
+    """Merge one row per order.
 
-    A feed that was behind may bring a state older than the stored one. Such a row must not become
-    current, and goes to `late_orders`.
+    Of several feeds, one that was behind may bring a state older than the stored one. Such a row
+    must not become current, and goes to `late_orders`.
     """
     history, late = warehouse.table("silver_orders"), warehouse.table("late_orders")
     key = list(orders.KEY)
-    newest = orders.winners(rows, "load_id", "source_table", precedence=orders.BY_VALUE)
-    with cached(newest) as winning, cached(_overtaken(history.read(), winning)) as overtaken:
-        too_old = winning.join(overtaken, key, "semi").select(*late.schema().names)
-        late.append(not_yet_stored(late, too_old))
-        _open_and_close(history, winning.join(overtaken, key, "anti"), run_time)
+    with cached(winning):
+        if tuple(feeds) == TOPIC_ONLY:
+            _open_and_close(history, winning, run_time)
+            return
+        with cached(_overtaken(history.read(), winning)) as overtaken:
+            too_old = winning.join(overtaken, key, "semi").select(*late.schema().names)
+            late.append(not_yet_stored(late, too_old))
+            _open_and_close(history, winning.join(overtaken, key, "anti"), run_time)
 
 
 def _overtaken(stored: DataFrame, winning: DataFrame) -> DataFrame:
     """The keys for which Silver has already seen a row that was landed after the winning one."""
-    known = stored.select(*orders.KEY, "order_timestamp")
-    met = find_batch(known, winning.select(*orders.KEY, "ingestion_time"), orders.KEY, "inner")
+    (oldest,) = winning.agg(F.min("ingestion_time")).first()
+    later = stored.select(*orders.KEY, "order_timestamp").where(F.col("order_timestamp") > oldest)
+    met = lookup(later, winning.select(*orders.KEY, "ingestion_time"), orders.KEY, "inner")
     return met.where("order_timestamp > ingestion_time").select(*orders.KEY).distinct()
 
 
 def _open_and_close(history: VersionedTable, winning: DataFrame, run_time: datetime) -> None:
-    """Close outdated versions and open their replacements in one write of the days they touch."""
+    """Close outdated versions and open their replacements, in one write.
+
+    Versions that were closed before are neither read nor written.
+    """
     if history.is_blank():
         history.replace(orders.new_versions(winning, run_time))
         return
-    stored = history.read().drop("order_key")
-    with cached(orders.VERSIONS.confront(stored, winning)) as confronted:
-        kept = orders.VERSIONS.close(stored, confronted, run_time)
+    current = current_versions(history).drop("order_key", "valid_to", "processing_time")
+    with cached(orders.VERSIONS.confront(current, winning)) as confronted:
+        outdated = confronted.where("outdated").drop("outdated")
+        ended = closed(outdated, run_time).withColumn("processing_time", F.lit(run_time))
         added = orders.new_versions(orders.VERSIONS.unconfirmed(winning, confronted), run_time)
-        content = _restamped(kept, "just_closed", run_time).unionByName(added)
-        rewrite(history, content, changed=union_all([added, confronted.where("outdated")]))
+        amend(history, outdated, ended.unionByName(added), [*orders.KEY, "valid_from"])
 
 
 def _restamped(rows: DataFrame, flag: str, run_time: datetime) -> DataFrame:
@@ -128,26 +135,43 @@ def _restamped(rows: DataFrame, flag: str, run_time: datetime) -> DataFrame:
 
 
 def reprocess(warehouse: Warehouse, run_time: datetime, feeds: Sequence[str] = TOPIC_ONLY) -> None:
-    """Read `feeds` from their beginning again. All earlier versions are kept."""
+    """Read `feeds` from their beginning again. All earlier versions are kept.
+
+    Bronze's own rows win again, so the released rows wait for another `replay_released`.
+    """
+    _set_replayed(warehouse, feeds, False)
     for feed in feeds:
         marks.forget(warehouse, feed)
     refine(warehouse, run_time, feeds)
 
 
+def _set_replayed(warehouse: Warehouse, feeds: Sequence[str], replayed: bool) -> None:
+    table = warehouse.table("released_orders")
+    if not table.is_blank():
+        flag = F.when(F.col("source_table").isin(*feeds), replayed).otherwise(F.col("replayed"))
+        table.replace(table.read().withColumn("replayed", flag))
+
+
 def replay_released(
     warehouse: Warehouse, run_time: datetime, feeds: Sequence[str] = TOPIC_ONLY
 ) -> None:
     """Merge the rows that were released from quarantine, with the load id `redrive`.
 
-    A released row competes with all Bronze rows of its order, so it becomes current only if it
-    would have won had it been valid when it came. Replaying again changes nothing.
+    A released row is merged only if no Bronze row of its order beats it. Those rows are never
+    merged themselves, and a released row is replayed once, so a restore stays in force.
     """
-    as_landed = {"order_date": F.col("order_date").cast("string"), "load_id": F.lit("redrive")}
-    released = warehouse.read("released_orders").where(F.col("source_table").isin(*feeds))
-    landed = _mergeable({feed: warehouse.table(feed).read() for feed in feeds})
+    as_landed = {"order_date": F.col("order_date").cast("string"), "load_id": F.lit(_REDRIVE)}
+    waiting = F.col("source_table").isin(*feeds) & ~F.col("replayed")
+    released = warehouse.read("released_orders").where(waiting).withColumns(as_landed)
+    (oldest,) = released.agg(F.min("ingestion_time").cast("date")).first()
+    if oldest is None:
+        return
+    landed = _mergeable({feed: warehouse.table(feed).read(from_day=oldest) for feed in feeds})
     affected = released.select(*orders.KEY).distinct()
-    rivals = find_batch(orders.with_clean_ids(landed), affected, orders.KEY)
-    _merge(warehouse, union_all([rivals, released.withColumns(as_landed)]), feeds, run_time)
+    rivals = lookup(orders.with_clean_ids(landed), affected, orders.KEY, "left_semi")
+    winning = _winners(rivals.unionByName(released.select(*rivals.columns)), feeds)
+    _merge(warehouse, winning.where(F.col("load_id") == _REDRIVE), feeds, run_time)
+    _set_replayed(warehouse, feeds, True)
 
 
 def repair(warehouse: Warehouse, run_time: datetime) -> None:

@@ -1,7 +1,7 @@
 """The whole job from one entry point. Tasks hand over through tables, and each can be repeated."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -42,7 +42,6 @@ def run_all(
 
     A failed check, endpoint or file source marks the run as failed but stops no task.
     """
-    notify = notifier(settings.alert_webhook)
     bronze.set_up(warehouse)
     landing_failures = land_all(warehouse, settings, clock)
     side_by_side(
@@ -50,12 +49,19 @@ def run_all(
         lambda: silver.refine(warehouse, clock(), settings.silver_feeds),
         lambda: bronze.log_metrics(warehouse, clock()),
     )
+    report = publish_and_inspect(warehouse, settings, clock)
+    return replace(report, failures=landing_failures + report.failures)
+
+
+def publish_and_inspect(
+    warehouse: Warehouse, settings: Settings, clock: Callable[[], datetime] = now
+) -> RunReport:
+    """The second half of a run, which also follows a streamed Silver: publish, check, monitor."""
+    notify = notifier(settings.alert_webhook)
     published = gold.publish(warehouse, clock())
-    if settings.bi_database:
-        gold.share_views(warehouse, settings.bi_database)
     checked, health = side_by_side(
         warehouse.spark,
         lambda: quality.run_checks(warehouse, settings.checks, clock(), notify),
         lambda: monitoring.monitor(warehouse, settings, clock(), notify),
     )
-    return RunReport(published, health, landing_failures + checked.failures)
+    return RunReport(published, health, checked.failures)

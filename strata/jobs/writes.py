@@ -1,16 +1,22 @@
 """Changing part of a versioned table in ways that are safe to repeat."""
 
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.sieve import find_batch
 from strata.operators.skew import lookup
+from strata.operators.union import union_all
 from strata.session import cached
-from strata.sources.days import on_days
-from strata.sources.tables import AppendTable, VersionedTable
+from strata.sources.days import days_in
+from strata.sources.layout import CURRENT
+from strata.sources.tables import VersionedTable
+
+
+def current_versions(history: VersionedTable) -> DataFrame:
+    """The current rows of a history. The files of closed versions are not even listed."""
+    return history.read(within=[CURRENT]).where("is_current")
 
 
 def not_yet_stored(
@@ -37,64 +43,63 @@ def not_yet_stored(
 def rewrite(table: VersionedTable, content: DataFrame, changed: DataFrame) -> None:
     """Make `content` the content of `table`, writing only the days that hold `changed` rows."""
     if table.layout.partition_by and table.version():
-        table.replace_days(content, table.days_of(changed))
+        table.replace_days(content, days_in(changed, table.layout.partition_by))
     else:
         table.replace(content)
 
 
-def upsert(
+def amend(
     table: VersionedTable,
-    rows: DataFrame,
-    touched: DataFrame | Sequence[str],
+    removed: DataFrame,
+    added: DataFrame,
+    identity: Sequence[str],
     batch: str | None = None,
-    from_day: date | None = None,
 ) -> None:
-    """Give the touched keys exactly the rows that `rows` has for them, which may be none.
+    """Take out the stored rows with the `identity` of a `removed` one, and put in the `added` ones.
 
-    `touched` holds each key once. Given as column names, it is the keys that occur in `rows`.
-    `from_day` promises that no earlier partition is affected, so that those need not be read.
+    Only the partitions of those rows are written. Closed versions are appended to theirs, unless
+    one is removed there. Both frames are read twice, so they should come from a cache.
     """
-    if table.is_blank():
-        table.replace(rows, batch)
-        return
-    stored, day = table.read(), table.layout.partition_by
-    with cached(table.with_derived(rows)) as new:
-        keys = touched if isinstance(touched, DataFrame) else new.select(*touched).distinct()
+    layout, gone = table.layout, removed.select(*identity)
 
-        def updated(part: DataFrame) -> DataFrame:
-            return lookup(part, keys, keys.columns, "left_anti").unionByName(new)
+    def amended(stored: DataFrame) -> DataFrame:
+        return union_all([stored.join(gone, list(identity), "anti"), layout.with_derived(added)])
 
-        if day is None:
-            table.replace(updated(stored), batch)
-            return
-        in_reach = stored if from_day is None else stored.where(F.col(day) >= from_day)
-        days = table.days_of(_differences(find_batch(in_reach, keys, keys.columns), new))
-        table.replace_days(updated(stored.where(on_days(day, days))), days, batch)
+    if not (layout.partition_by and table.version()):
+        table.replace(amended(table.read()), batch)
+        return
+    joining = added.where("is_current") if layout.is_history else added
+    touched = layout.partitions_of(union_all(map(layout.with_derived, (removed, joining))))
+    if touched or not added.isEmpty():
+        table.write(amended(table.read(within=touched)), touched, batch)
 
 
 def revise(
     table: VersionedTable,
-    evidence: AppendTable,
-    batch: str,
-    keys: Sequence[str],
-    derive: Callable[[DataFrame], DataFrame],
+    old: DataFrame,
+    new: DataFrame,
+    identity: Sequence[str],
+    batch: str | None = None,
 ) -> None:
-    """Derive anew, from all their `evidence`, the rows of the keys that occur in one batch of it.
+    """Exchange the stored rows `old` for `new`, writing only where they differ."""
+    sign = F.col("_sign")
+    signed = old.select(*new.columns, F.lit(-1).alias("_sign")).union(new.select("*", F.lit(1)))
+    balance = signed.groupBy(*new.columns).agg(F.sum(sign).alias("_sign"))
+    with cached(balance.where(sign != 0)) as differences:
+        removed, added = (differences.where(side).drop("_sign") for side in (sign < 0, sign > 0))
+        amend(table, removed, added, identity, batch)
 
-    The outcome depends neither on the order of the batches nor on how often one is applied.
-    """
-    if table.is_blank():
-        table.replace(derive(evidence.read()), batch)
-        return
-    latest = evidence.read_batch(batch)
-    with (
-        cached(latest.select(*keys).distinct()) as touched,
-        cached(find_batch(evidence.read_without(batch), touched, keys)) as earlier,
-    ):
-        upsert(table, derive(earlier.unionByName(latest)), touched, batch)
-
-
-def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
-    balance = signed.groupBy(*old.columns).agg(F.sum("_sign").alias("_sign"))
-    return balance.where(F.col("_sign") != 0)
+
+def upsert(
+    table: VersionedTable, rows: DataFrame, keys: Sequence[str], batch: str | None = None
+) -> None:
+    """Give the `keys` that occur in `rows` those rows, in a table that is not partitioned."""
+    with cached(rows):
+        amend(table, rows, rows, keys, batch)
+
+
+def consolidate(table: VersionedTable) -> None:
+    """Rewrite each partition that has been appended to, so that it is one folder again."""
+    folders = Counter(name.partition("/")[2] for name in table.folders(table.version()))
+    if scattered := [partition for partition, count in folders.items() if count > 1]:
+        table.write(table.read(within=scattered), scattered)

@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.latest import latest_per_key
-from strata.operators.sieve import find_batch
+from strata.operators.skew import lookup
 from strata.operators.timeline import Timeline, following, previous, sum_before
-from strata.operators.union import union_all
 
 
 def holds_at(moment: datetime) -> Column:
@@ -36,6 +35,11 @@ def opened(rows: DataFrame, time: datetime) -> DataFrame:
     )
 
 
+def closed(versions: DataFrame, time: datetime) -> DataFrame:
+    """`versions`, ended at `time`."""
+    return versions.withColumns({"valid_to": F.lit(time), "is_current": F.lit(False)})
+
+
 def rolled_back(versions: DataFrame, moment: datetime) -> DataFrame:
     """The history as it stood at `moment`; `reopened` marks versions that were closed since."""
     reopened = F.coalesce(F.col("valid_to") > moment, F.lit(False))
@@ -87,31 +91,15 @@ class Versioning:
             )
         )
 
-    def confront(self, versions: DataFrame, incoming: DataFrame) -> DataFrame:
-        """Start and state of the incoming keys' current versions, and if they are `outdated`.
+    def confront(self, current: DataFrame, incoming: DataFrame) -> DataFrame:
+        """The `current` versions of the incoming keys, and whether they are `outdated`.
 
-        `incoming` has one row per key. This is the only step of a merge that looks at the whole
-        history, so it reads no more columns than it must.
+        `incoming` has one row per key, and a key has few current versions, so no key is hot.
         """
-        current = versions.where("is_current").select(*self.keys, "valid_from", *self.tracked)
         states = incoming.select(*self.keys, self.state.alias("_incoming"))
-        met = find_batch(current, states, self.keys, "inner")
+        met = current.join(states, list(self.keys))
         return met.withColumn("outdated", self.state != F.col("_incoming")).drop("_incoming")
 
-    def close(self, versions: DataFrame, confronted: DataFrame, time: datetime) -> DataFrame:
-        """All `versions`, the outdated ones ended at `time` and marked as `just_closed`."""
-        identity = [*self.keys, "valid_from"]
-        outdated = confronted.where("outdated").select(*identity, "outdated")
-        current = versions.where("is_current").join(outdated, identity, "left")
-        ends = F.col("outdated").isNotNull()
-        ended = {
-            "just_closed": ends,
-            "valid_to": F.when(ends, F.lit(time)).otherwise(F.col("valid_to")),
-            "is_current": F.col("is_current") & ~ends,
-        }
-        both = union_all([current, versions.where(~F.col("is_current"))])
-        return both.withColumns(ended).drop("outdated")
-
     def unconfirmed(self, incoming: DataFrame, confronted: DataFrame) -> DataFrame:
         """The incoming rows that need a new version, because no current version equals them."""
         confirmed = confronted.where(~F.col("outdated")).select(*self.keys).distinct()
@@ -120,7 +108,8 @@ class Versioning:
     def preview(self, versions: DataFrame, incoming: DataFrame) -> DataFrame:
         """What merging would do with each incoming row: new, reopened, changed or unchanged."""
         current_state = F.when(F.col("is_current"), self.state)
-        stored = versions.groupBy(*self.keys).agg(
+        theirs = lookup(versions, incoming.select(*self.keys), self.keys, "left_semi")
+        stored = theirs.groupBy(*self.keys).agg(
             F.count_if("is_current").alias("current_versions"),
             F.count_if(~F.col("is_current")).alias("closed_versions"),
             F.min(current_state).alias("least"),

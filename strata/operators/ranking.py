@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.timeline import Timeline, sum_before, sum_of_all
@@ -11,33 +11,35 @@ _BANDS_PER_DOUBLING = 128
 _SALTS = 256
 
 
-def rank_descending(rows: DataFrame, value: str, identity: str, name: str) -> DataFrame:
-    """Add `name`: 1 plus the number of rows with a greater `value`, which must be positive.
+def descending_rank_sql(rows: str, value: str, identity: str, name: str) -> str:
+    """SQL that adds `name`: 1 plus the number of `rows` with a greater `value`, which is positive.
 
     Values are ranked inside narrow logarithmic bands, and each band is offset by the size of the
     bands above it. Only the band sizes meet in one task: about 425 per power of ten. Ties are
     counted and joined under a salt taken from `identity`, so a dominant value is spread out too.
-    The plan runs no job of its own and can stand behind a view.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(identity), F.lit(_SALTS)))
-    ties = (
-        salted.groupBy(value, "_salt")
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_band", F.floor(F.log2(value) * _BANDS_PER_DOUBLING))
-    )
-    bands = ties.groupBy("_band").agg(F.sum("_rows").alias("_rows"))
-    in_higher_bands = F.sum("_rows").over(Window.orderBy(F.desc("_band"))) - F.col("_rows")
-    offsets = bands.select("_band", in_higher_bands.alias("_offset"))
+    return f"""
+        WITH salted AS (SELECT *, pmod(xxhash64({identity}), {_SALTS}) AS salt FROM {rows}),
+        ties AS (
+            SELECT {value} AS tied, salt, count(*) AS size,
+                   floor(log2({value}) * {_BANDS_PER_DOUBLING}) AS band
+            FROM salted GROUP BY {value}, salt),
+        bands AS (
+            SELECT band, sum(sum(size)) OVER (ORDER BY band DESC) - sum(size) AS in_higher_bands
+            FROM ties GROUP BY band),
+        ranks AS (
+            SELECT tied, salt, 1 + in_higher_bands
+                   + sum(size) OVER (PARTITION BY band ORDER BY tied DESC)
+                   - sum(size) OVER (PARTITION BY band ORDER BY tied DESC
+                                     RANGE BETWEEN CURRENT ROW AND CURRENT ROW) AS place
+            FROM ties JOIN bands USING (band))
+        SELECT salted.* EXCEPT (salt), place AS {name}
+        FROM salted JOIN ranks ON salted.{value} = tied AND salted.salt = ranks.salt"""
 
-    band = Window.partitionBy("_band").orderBy(F.desc(value))
-    equal = band.rangeBetween(Window.currentRow, Window.currentRow)
-    greater_in_band = F.sum("_rows").over(band) - F.sum("_rows").over(equal)
-    ranks = (
-        ties.withColumn("_greater", greater_in_band)
-        .join(offsets, "_band")
-        .select(value, "_salt", (F.col("_offset") + F.col("_greater") + 1).alias(name))
-    )
-    return salted.join(ranks, [value, "_salt"]).select(*rows.columns, name)
+
+def rank_descending(rows: DataFrame, value: str, identity: str, name: str) -> DataFrame:
+    """`rows` with the rank of `descending_rank_sql`."""
+    return rows.sparkSession.sql(descending_rank_sql("{rows}", value, identity, name), rows=rows)
 
 
 def describe_exactly(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

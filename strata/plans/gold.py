@@ -1,4 +1,4 @@
-"""The Gold figures, the calendar and the views that BI tools read.
+"""The Gold figures and the calendar.
 
 `current` is always the output of `orders.current_orders`. Revenue counts completed orders only;
 order values describe all orders, whatever their status.
@@ -12,13 +12,10 @@ from pyspark.sql import functions as F
 from strata.functions.money import (
     is_finite,
     mean_amount,
-    percent_change,
     to_the_cent,
     total_amount,
     two_decimals,
 )
-from strata.operators.ranking import rank_descending
-from strata.operators.timeline import Timeline, previous
 from strata.plans.orders import has_status
 
 # A customer is active for this many days after an order.
@@ -101,37 +98,3 @@ def calendar(spark: SparkSession, today: date | None) -> DataFrame:
             "day_name": F.date_format(day, "EEEE"),
         }
     )
-
-
-def daily_view(daily_figures: DataFrame, dates: DataFrame) -> DataFrame:
-    """The daily figures that lie inside the calendar, with their weekday."""
-    # The calendar has 2 * CALENDAR_DAYS + 1 rows, whatever the size of the data.
-    days = F.broadcast(dates.select("full_date", "day_name", "is_weekend"))
-    return daily_figures.join(days, F.col("order_date") == F.col("full_date")).select(
-        *days.columns,
-        "total_orders",
-        "completed_orders",
-        "failed_orders",
-        "unique_customers",
-        "total_revenue",
-        "avg_order_value",
-    )
-
-
-def ranked_customers_view(customer_figures: DataFrame) -> DataFrame:
-    """Every paying customer with a rank by lifetime value; ties share a rank and leave a gap."""
-    paying = customer_figures.where(F.col("customer_lifetime_value") > 0)
-    ranked = rank_descending(paying, "customer_lifetime_value", "user_id", "customer_rank")
-    return ranked.drop("processing_timestamp")
-
-
-def hourly_trends_view(hourly_figures: DataFrame) -> DataFrame:
-    """The hourly figures with the change from the nearest earlier hour that had orders."""
-    count = F.col("order_count")
-    hours = hourly_figures.drop("processing_timestamp")
-    return (
-        Timeline.in_slices(hours, [], ["hour_timestamp"], F.trunc("order_date", "month"))
-        .look(prev_hour_count=previous(count))
-        .rows()
-        .withColumn("hour_over_hour_change_pct", percent_change(F.col("prev_hour_count"), count))
-    )

@@ -1,6 +1,6 @@
 """What the Bronze tables hold, and what is wrong with how it got there."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,7 +30,7 @@ def bronze_union(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the topic's table without messages that were landed twice; report per date."""
-    return bronze.compact_topic(Snapshot(spark, folder).warehouse("bronze_kafka"))
+    return bronze.compact_topic(Snapshot(spark, folder).warehouse("bronze_kafka"), date.max)
 
 
 def api_repeat_compaction(spark: SparkSession, folder: str) -> DataFrame:

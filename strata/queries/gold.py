@@ -12,8 +12,8 @@ from strata.jobs.failures import conclude
 from strata.operators.history import rolled_back
 from strata.plans import gold as figures
 from strata.plans.orders import current_orders
+from strata.plans.views import view_over
 from strata.queries.snapshot import CLOSING_TIME, GOLD_TIME, LANDING_TIME, Snapshot
-from strata.session import materialize
 from strata.settings import load_settings
 from strata.sources.warehouse import Warehouse
 
@@ -77,18 +77,13 @@ def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read("date_dimension")
 
 
-def _as_view(rows: DataFrame, name: str) -> DataFrame:
-    rows.createOrReplaceTempView(name)
-    return rows
-
-
 def view_daily_orders(
     spark: SparkSession, folder: str, *, run_time: datetime = GOLD_TIME
 ) -> DataFrame:
     """Offer the daily figures with calendar attributes as a named view."""
     daily = figures.daily(current_orders(Snapshot(spark, folder).history()))
-    view = figures.daily_view(daily, figures.calendar(spark, run_time.date()))
-    return _as_view(view, "view_daily_orders")
+    dates = figures.calendar(spark, run_time.date())
+    return view_over("view_daily_orders", gold_daily=daily, date_dimension=dates)
 
 
 def view_ranked_customers(
@@ -96,13 +91,13 @@ def view_ranked_customers(
 ) -> DataFrame:
     """Offer all paying customers, ranked by lifetime value, as a named view."""
     customers = gold_customers(spark, folder, run_time=run_time)
-    return _as_view(figures.ranked_customers_view(customers), "view_ranked_customers")
+    return view_over("view_ranked_customers", gold_customers=customers)
 
 
 def view_hourly_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Offer the hourly figures with their change from the hour before as a named view."""
-    hourly = materialize(figures.hourly(current_orders(Snapshot(spark, folder).history())))
-    return _as_view(figures.hourly_trends_view(hourly), "view_hourly_trends")
+    hourly = figures.hourly(current_orders(Snapshot(spark, folder).history()))
+    return view_over("view_hourly_trends", gold_hourly=hourly)
 
 
 def gold_daily_incremental(

@@ -24,7 +24,8 @@ def _daily(current: str) -> str:
         FROM {current} GROUP BY ALL"""
 
 
-def _daily_view(current: str, today: str) -> str:
+def daily_view(current: str, today: str) -> str:
+    """The view of daily orders for some current versions."""
     return f"""
         SELECT order_date AS full_date, dayname(order_date) AS day_name,
                isodow(order_date) > 5 AS is_weekend, total_orders, completed_orders, failed_orders,
@@ -36,22 +37,45 @@ GOLD_DAILY = _daily(CURRENT)
 
 _FREQUENCY = hundredths("100 * (max(order_date) - min(order_date))", "count(*) - 1")
 
-GOLD_CUSTOMERS = f"""
-SELECT user_id, count(*) AS total_orders,
-       count(*) FILTER (status = 'completed') AS completed_orders,
-       {money("earned")} AS total_spent, {mean("earned")} AS avg_completed_order_value,
-       min(order_date) AS first_order_date, max(order_date) AS last_order_date,
-       {money("earned")} AS customer_lifetime_value, {_FREQUENCY} AS order_frequency_days,
-       max(order_date) >= DATE '2024-12-01' AS is_active
-FROM {CURRENT} GROUP BY 1
-"""
 
-GOLD_HOURLY = f"""
-SELECT date_trunc('hour', order_timestamp) AS hour_timestamp, order_timestamp::DATE AS order_date,
-       hour(order_timestamp)::INT AS order_hour, count(*) AS order_count,
-       {money("earned")} AS total_revenue, {mean("cents")} AS avg_order_value
-FROM {CURRENT} WHERE order_timestamp IS NOT NULL GROUP BY 1, 2, 3
-"""
+def _customers(current: str) -> str:
+    return f"""
+        SELECT user_id, count(*) AS total_orders,
+               count(*) FILTER (status = 'completed') AS completed_orders,
+               {money("earned")} AS total_spent, {mean("earned")} AS avg_completed_order_value,
+               min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+               {money("earned")} AS customer_lifetime_value, {_FREQUENCY} AS order_frequency_days,
+               max(order_date) >= DATE '2024-12-01' AS is_active
+        FROM {current} GROUP BY 1"""
+
+
+def _hourly(current: str) -> str:
+    return f"""
+        SELECT date_trunc('hour', order_timestamp) AS hour_timestamp, order_timestamp::DATE AS order_date,
+               hour(order_timestamp)::INT AS order_hour, count(*) AS order_count,
+               {money("earned")} AS total_revenue, {mean("cents")} AS avg_order_value
+        FROM {current} WHERE order_timestamp IS NOT NULL GROUP BY 1, 2, 3"""
+
+
+def ranked_view(current: str) -> str:
+    """The view of ranked customers for some current versions."""
+    return f"""
+        SELECT *, rank() OVER (ORDER BY customer_lifetime_value DESC) AS customer_rank
+        FROM ({_customers(current)}) WHERE customer_lifetime_value > 0"""
+
+
+def hourly_view(current: str) -> str:
+    """The view of hourly trends for some current versions."""
+    return f"""
+        SELECT *, {hundredths("10000 * (order_count - prev_hour_count)", "prev_hour_count")}
+                  AS hour_over_hour_change_pct
+        FROM (SELECT *, lag(order_count) OVER (ORDER BY hour_timestamp) AS prev_hour_count
+              FROM ({_hourly(current)}))"""
+
+
+GOLD_CUSTOMERS = _customers(CURRENT)
+
+GOLD_HOURLY = _hourly(CURRENT)
 
 DATE_DIMENSION = """
 SELECT d AS full_date, strftime(d, '%Y%m%d') AS date_key, year(d)::INT AS year,
@@ -62,19 +86,11 @@ FROM (SELECT max(processing_time)::DATE + unnest(range(-1825, 1826))::INT AS d F
 WHERE d IS NOT NULL
 """
 
-VIEW_DAILY_ORDERS = _daily_view(CURRENT, "2024-12-31")
+VIEW_DAILY_ORDERS = daily_view(CURRENT, "2024-12-31")
 
-VIEW_RANKED_CUSTOMERS = f"""
-SELECT *, rank() OVER (ORDER BY customer_lifetime_value DESC) AS customer_rank
-FROM ({GOLD_CUSTOMERS}) WHERE customer_lifetime_value > 0
-"""
+VIEW_RANKED_CUSTOMERS = ranked_view(CURRENT)
 
-VIEW_HOURLY_TRENDS = f"""
-SELECT *, {hundredths("10000 * (order_count - prev_hour_count)", "prev_hour_count")}
-          AS hour_over_hour_change_pct
-FROM (SELECT *, lag(order_count) OVER (ORDER BY hour_timestamp) AS prev_hour_count
-      FROM ({GOLD_HOURLY}))
-"""
+VIEW_HOURLY_TRENDS = hourly_view(CURRENT)
 
 _COVERED = {
     "gold_daily": (GOLD_DAILY, "true"),
@@ -144,5 +160,5 @@ _AFTER_LANDING = merged("silver_orders", winners(_UNREAD_AFTER_LANDING), _LANDIN
 
 ORDERS_END_TO_END = f"""
 SELECT * EXCLUDE (unique_customers), unique_customers
-FROM ({_daily_view(priced(f"(FROM {_AFTER_LANDING} WHERE is_current)"), "2025-04-22")})
+FROM ({daily_view(priced(f"(FROM {_AFTER_LANDING} WHERE is_current)"), "2025-04-22")})
 """

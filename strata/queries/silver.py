@@ -82,6 +82,11 @@ def silver_restore(
     return warehouse.read("silver_orders").select(*_VERSION, "load_id", reopened)
 
 
+def silver_restore_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Every moment at which the history changed, and what a restore to it would keep and undo."""
+    return versions.restore_points(Snapshot(spark, folder).history())
+
+
 def silver_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Put the ends and flags of a damaged history right; `mended` marks what was changed."""
     warehouse, run_time = Snapshot(spark, folder).warehouse("silver_orders"), now()

@@ -44,15 +44,16 @@ WHERE touched IS NOT NULL
 """
 
 
-def _run(history: str, since: str, until: str) -> str:
+def after_run(history: str, since: str, until: str) -> str:
+    """The history after a run at `until` has merged the unread rows from `since` on."""
     rows = f"(FROM {UNREAD} WHERE ingestion_time >= '{since}' AND ingestion_time < '{until}')"
     return merged(history, winners(rows), f"TIMESTAMPTZ '{until}'")
 
 
 SILVER_RESTART_AFTER_STOP = f"""
-WITH first_run AS {_run("silver_orders", "-infinity", "2025-02-01 00:00:00+00")},
-second_run AS {_run("first_run", "2025-02-01 00:00:00+00", "2025-03-01 00:00:00+00")}
-SELECT {_VERSION} FROM {_run("second_run", "2025-03-01 00:00:00+00", "2025-04-01 00:00:00+00")}
+WITH first_run AS {after_run("silver_orders", "-infinity", "2025-02-01 00:00:00+00")},
+second_run AS {after_run("first_run", "2025-02-01 00:00:00+00", "2025-03-01 00:00:00+00")}
+SELECT {_VERSION} FROM {after_run("second_run", "2025-03-01 00:00:00+00", "2025-04-01 00:00:00+00")}
 """
 
 SILVER_RESTORE = f"""
@@ -127,3 +128,19 @@ SELECT source_table, m.last_processed_time AS previous_time,
             ELSE 'updated' END AS action
 FROM silver_marks m FULL JOIN batches USING (source_table)
 """
+
+SILVER_RESTORE_POINTS = """
+WITH versions AS (
+    SELECT valid_from, valid_to,
+           valid_from = min(valid_from) OVER (PARTITION BY order_id, user_id) AS is_first
+    FROM silver_orders),
+alike AS (SELECT *, count(*) AS n FROM versions GROUP BY ALL),
+moments AS (SELECT valid_from AS t FROM versions UNION SELECT valid_to FROM versions)
+SELECT t AS changed_at, sum(if(valid_from = t AND is_first, n, 0))::BIGINT AS new_keys,
+       sum(if(valid_from = t AND NOT is_first, n, 0))::BIGINT AS later_versions,
+       sum(if(valid_to = t, n, 0))::BIGINT AS closed_versions,
+       sum(if(valid_from <= t, n, 0))::BIGINT AS kept_rows,
+       sum(if(valid_from > t, n, 0))::BIGINT AS removed_rows,
+       sum(if(valid_from <= t AND valid_to > t, n, 0))::BIGINT AS reopened_rows
+FROM moments, alike WHERE t IS NOT NULL GROUP BY t
+"""

@@ -9,7 +9,7 @@ from strata.functions.times import utc
 from strata.operators.skew import spread
 from strata.session import configure, scratch_path
 from strata.sources.catalog import APPENDED, FEEDS, VERSIONED
-from strata.sources.streams import parquet_stream
+from strata.sources.naming import Naming
 from strata.sources.warehouse import MissingTableError, Warehouse
 
 # The last monthly closing of the year that Silver holds.
@@ -54,10 +54,6 @@ class Snapshot:
         """The recorded answers of the order endpoints."""
         return spread(self.table("api_responses"))
 
-    def stream(self, name: str) -> DataFrame:
-        """A table as a stream."""
-        return parquet_stream(self.spark, self.path(name), APPENDED[name].columns)
-
     def reader(self, *names: str) -> Callable[[str], DataFrame]:
         """A function that reads any of the named tables exactly as stored, and no others."""
 
@@ -68,7 +64,7 @@ class Snapshot:
 
         return read
 
-    def warehouse(self, *names: str, **derived: DataFrame) -> Warehouse:
+    def warehouse(self, *names: str, naming: Naming = Naming(), **derived: DataFrame) -> Warehouse:
         """A fresh warehouse that starts with the named tables and the `derived` ones."""
         seeds = {name: self.table(name) for name in names} | derived
-        return Warehouse(self.spark, scratch_path(self.spark, "warehouse"), seeds)
+        return Warehouse(self.spark, scratch_path(self.spark, "warehouse"), seeds, naming)

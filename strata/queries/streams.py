@@ -1,48 +1,102 @@
-"""The streaming jobs, drained over the Bronze tables of a snapshot."""
+"""The streaming jobs, fed with the Bronze tables of a snapshot in several batches."""
 
-from collections.abc import Callable
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.times import utc
+from strata.jobs import gold, workflow
+from strata.jobs.failures import conclude
 from strata.queries.history import VERSION_COLUMNS
-from strata.queries.snapshot import Snapshot
+from strata.queries.snapshot import RUN_TIME, Snapshot
 from strata.session import scratch_path
-from strata.sources.streams import parquet_stream
+from strata.settings import load_settings
+from strata.sources.catalog import APPENDED
+from strata.sources.layout import Layout
+from strata.sources.tables import AppendTable
 from strata.sources.warehouse import Warehouse
 from strata.streaming import daily, dedupe, feed_match, history, sessions, stuck_orders, windows
 
+_FIRST_BATCH_END = utc(2025, 2, 15)
 _RESTART = utc(2025, 3, 15)
 
 
+class Replay:
+    """Delivers the rows of some Bronze tables to a streaming job again, in their landing order."""
+
+    def __init__(self, snapshot: Snapshot, feeds: Sequence[str] = ("bronze_kafka",)):
+        spark = snapshot.spark
+        self.warehouse = snapshot.warehouse(*feeds)
+        self._waiting = {name: snapshot.table(name) for name in feeds}
+        self._inboxes = {
+            name: AppendTable(spark, scratch_path(spark, name), Layout(APPENDED[name].columns))
+            for name in feeds
+        }
+
+    def run(self, job: Callable[..., StreamingQuery], *batch_ends: datetime | None) -> None:
+        """Start the job, give it the rows before each end as a batch, and stop it.
+
+        An end of None takes all remaining rows.
+        """
+        streams = [inbox.stream() for inbox in self._inboxes.values()]
+        query = job(self.warehouse, *streams, every=timedelta(0))
+        try:
+            for end in batch_ends:
+                due = F.lit(True) if end is None else F.col("ingestion_time") < end
+                for name, inbox in self._inboxes.items():
+                    inbox.append(self._waiting[name].where(due), f"part-{len(inbox.batches())}")
+                    self._waiting[name] = self._waiting[name].where(~due)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+
 def _drained(
-    spark: SparkSession, folder: str, job: Callable[[Warehouse, DataFrame], StreamingQuery]
+    spark: SparkSession,
+    folder: str,
+    job: Callable[..., StreamingQuery],
+    feeds: Sequence[str] = ("bronze_kafka",),
 ) -> Warehouse:
-    snapshot = Snapshot(spark, folder)
-    warehouse = snapshot.warehouse()
-    job(warehouse, snapshot.stream("bronze_kafka"))
-    return warehouse
+    replay = Replay(Snapshot(spark, folder), feeds)
+    replay.run(job, _FIRST_BATCH_END, _RESTART, None)
+    return replay.warehouse
 
 
 def stream_silver_history(
     spark: SparkSession, folder: str, *, restart: datetime = _RESTART
 ) -> DataFrame:
     """Maintain history and quarantine from a stream that stops at `restart` and then resumes."""
-    snapshot = Snapshot(spark, folder)
-    warehouse, arrived = snapshot.warehouse(), scratch_path(spark, "bronze")
-    rows, early = snapshot.table("bronze_kafka"), F.col("ingestion_time") < restart
-    for arriving in (early, ~early):
-        rows.where(arriving).write.parquet(arrived, mode="append")
-        history.maintain_history(warehouse, parquet_stream(spark, arrived, rows.schema))
-    return warehouse.read("order_history").select(*VERSION_COLUMNS)
+    replay = Replay(Snapshot(spark, folder))
+    replay.run(history.maintain_history, min(_FIRST_BATCH_END, restart), restart)
+    replay.run(history.maintain_history, None)
+    return replay.warehouse.read("silver_orders").select(*VERSION_COLUMNS)
+
+
+def stream_end_to_end(
+    spark: SparkSession, folder: str, *, run_time: datetime = RUN_TIME, strict: bool = False
+) -> DataFrame:
+    """Stream Bronze into Silver, and publish Gold at a stop midway and at the end.
+
+    Checks and monitoring follow. Returns the hourly view as it was last published. A failed check
+    is logged as a failed run, or raised with `strict`.
+    """
+    replay = Replay(Snapshot(spark, folder))
+    refine = partial(history.maintain_history, clock=lambda: run_time)
+    replay.run(refine, _FIRST_BATCH_END)
+    gold.publish(replay.warehouse, run_time)
+    replay.run(refine, _RESTART, None)
+    report = workflow.publish_and_inspect(replay.warehouse, load_settings(), lambda: run_time)
+    conclude(report.failures, strict)
+    return report.published["view_hourly_trends"]
 
 
 def stream_gold_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Keep daily figures live, taking back an order's earlier contribution when it changes."""
-    return _drained(spark, folder, daily.maintain_daily).read("live_daily").drop("revenue_cents")
+    return _drained(spark, folder, daily.maintain_daily).read("live_daily")
 
 
 def stream_dedupe(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +127,5 @@ def stream_stuck_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_feed_match(spark: SparkSession, folder: str) -> DataFrame:
     """Count for each order in the file feed the topic rows that confirm it within a day."""
-    snapshot = Snapshot(spark, folder)
-    warehouse = snapshot.warehouse()
-    feed_match.match_feeds(warehouse, *map(snapshot.stream, ("bronze_files", "bronze_kafka")))
+    warehouse = _drained(spark, folder, feed_match.match_feeds, ("bronze_files", "bronze_kafka"))
     return warehouse.read("feed_matches").drop("file_date")

@@ -10,9 +10,14 @@ from strata.queries.common_sql import (
     versions_at,
     winners,
 )
+from strata.queries.gold_sql import hourly_view
 
 STREAM_SILVER_HISTORY = f"SELECT * EXCLUDE (version_no) FROM ({versions_at('ingestion_time')})"
 
+_STREAMED = f"SELECT *, valid_from AS order_timestamp FROM ({STREAM_SILVER_HISTORY})"
+
+STREAM_END_TO_END = hourly_view(priced(f"({_STREAMED} WHERE is_current)"))
+
 STREAM_GOLD_DAILY = f"""
 SELECT order_date, count(*) AS total_orders,
        count(*) FILTER (status = 'completed') AS completed_orders,

@@ -52,7 +52,7 @@ def quarantine_redrive(
     """Quarantine the rejected rows, repair known sender faults and release those that now pass."""
     warehouse = _with_quarantine(spark, folder, run_time)
     quarantine.redrive(warehouse)
-    return warehouse.read("released_orders").drop("source_table")
+    return warehouse.read("released_orders").drop("source_table", "replayed")
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:

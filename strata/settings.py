@@ -16,6 +16,7 @@ from strata.operators.checks import Check
 from strata.plans.health import FreshnessLimit
 from strata.sources.broker import Broker, Topic
 from strata.sources.endpoints import Endpoint
+from strata.sources.naming import Naming
 from strata.sources.secrets import filled_in
 from strata.sources.streams import FileSource
 
@@ -34,12 +35,13 @@ class Settings:
     endpoints: tuple[Endpoint, ...] = ()
     file_sources: tuple[FileSource, ...] = ()
     silver_feeds: tuple[str, ...] = ("bronze_kafka",)
-    bi_database: str | None = None
+    naming: Naming = Naming()
     alert_webhook: str | None = field(default=None, repr=False)
 
 
 _BUILDERS = {
     "broker": lambda entry: Broker(**entry),
+    "naming": lambda entry: Naming(**entry),
     "topics": lambda entries: tuple(Topic(**entry) for entry in entries),
     "endpoints": lambda entries: tuple(Endpoint(**entry) for entry in entries),
     "file_sources": lambda entries: tuple(FileSource(**entry) for entry in entries),

@@ -1,7 +1,6 @@
 """The tables of an order warehouse."""
 
-from strata.functions.money import CENTS
-from strata.sources.tables import Layout
+from strata.sources.layout import Layout
 
 FEEDS = ("bronze_kafka", "bronze_api", "bronze_files")
 
@@ -33,6 +32,15 @@ _CUSTOMER = (
     "customer_lifetime_value double, order_frequency_days double, is_active boolean"
 )
 
+
+def _by_day(columns: str, day: str, time: str, is_history: bool = False) -> Layout:
+    """A table that is partitioned by a further column `day`, the date of its `time`."""
+    derived = {day: f"date({time})"}
+    return Layout(f"{columns}, {day} date", day, is_history=is_history, derived=derived)
+
+
+_SIGHTINGS = _by_day(f"{_ORDER}, valid_from timestamp, {_ARRIVAL}", "seen_date", "valid_from")
+
 APPENDED = {
     # Recorded raw input
     "topic_messages": Layout(f"{_POSITION}, broker_time timestamp, payload binary"),
@@ -60,17 +68,20 @@ APPENDED = {
         f"{_POSITION}, broker_time timestamp, fault string, bad_fields string, payload binary"
     ),
     # Silver
-    "order_sightings": Layout(f"{_ORDER}, valid_from timestamp, {_ARRIVAL}"),
+    "order_sightings": _SIGHTINGS,
+    "silver_sightings": _SIGHTINGS,
     # What the streams remember and pass on
     "distinct_events": Layout(
-        f"{SENT_ORDER}, produced_at string, {_ARRIVAL}, sent_date date",
-        derived={"sent_date": "try_cast(left(produced_at, 10) AS date)"},
+        f"{SENT_ORDER}, produced_at string, {_ARRIVAL}, sent_date date", "sent_date"
+    ),
+    "pending_sightings": _by_day(
+        f"{_KEY}, ingestion_time timestamp, is_pending boolean", "ingestion_date", "ingestion_time"
     ),
-    "order_ledger": Layout(f"{_ORDER}, {_ARRIVAL}, weight int"),
-    "pending_sightings": Layout(f"{_KEY}, ingestion_time timestamp, is_pending boolean"),
     "pending_clock": Layout("ingestion_time timestamp", is_summary=True),
-    "feed_sightings": Layout(
-        f"{_KEY}, ingestion_time timestamp, file_rows bigint, topic_rows bigint"
+    "feed_sightings": _by_day(
+        f"{_KEY}, ingestion_time timestamp, file_rows bigint, topic_rows bigint",
+        "ingestion_date",
+        "ingestion_time",
     ),
     # Monitoring
     "api_polls": Layout(
@@ -124,6 +135,7 @@ VERSIONED = {
         f"{_ORDER}, order_timestamp timestamp, order_key string, {_VALIDITY}, "
         "processing_time timestamp, load_id string",
         "order_date",
+        is_history=True,
         # The surrogate key of an order, stable across versions and runs.
         derived={"order_key": "md5(concat_ws('|', order_id, user_id))"},
     ),
@@ -136,15 +148,14 @@ VERSIONED = {
         "error_type string, bronze_load_id string, quarantine_timestamp timestamp"
     ),
     "released_orders": Layout(
-        f"source_table string, {_ARRIVAL}, {_ORDER}, date_repaired boolean, status_repaired boolean"
+        f"source_table string, {_ARRIVAL}, {_ORDER}, date_repaired boolean, "
+        "status_repaired boolean, replayed boolean"
     ),
     "late_orders": Layout(
         f"source_table string, {_ORDER}, ingestion_time timestamp, load_id string"
     ),
-    "order_history": Layout(
-        f"{_ORDER}, {_VALIDITY}, version_no int, start_date date",
-        "start_date",
-        derived={"start_date": "date(valid_from)"},
+    "order_history": _by_day(
+        f"{_ORDER}, {_VALIDITY}, version_no int", "start_date", "valid_from", is_history=True
     ),
     # Gold
     "gold_daily": Layout(
@@ -165,18 +176,9 @@ VERSIONED = {
     "customer_sketches": Layout(
         "order_date date, order_count bigint, customers binary", is_summary=True
     ),
-    # The BI views, stored for readers outside this library
-    "view_daily_orders": Layout(
-        f"full_date date, day_name string, is_weekend boolean, {_DAY_COUNTS}, "
-        "avg_order_value double",
-        is_summary=True,
-    ),
-    "view_ranked_customers": Layout(f"{_CUSTOMER}, customer_rank bigint"),
-    "view_hourly_trends": Layout(
-        f"{_HOUR}, prev_hour_count bigint, hour_over_hour_change_pct double", is_summary=True
-    ),
     # Kept up to date by streams
-    "live_daily": Layout(f"order_date date, {_DAY_COUNTS}, revenue_cents {CENTS}", is_summary=True),
+    "live_orders": Layout(f"{_ORDER}, {_ARRIVAL}", "order_date"),
+    "live_daily": Layout(f"order_date date, {_DAY_COUNTS}", is_summary=True),
     "live_hourly": Layout(
         "hour_timestamp timestamp, status string, update_count bigint, total_amount double",
         is_summary=True,
@@ -186,23 +188,22 @@ VERSIONED = {
         "reject_share double, alert boolean",
         is_summary=True,
     ),
-    "customer_sessions": Layout(
+    "customer_sessions": _by_day(
         "user_id string, session_start timestamp, session_end timestamp, row_count bigint, "
-        "completed_rows bigint, end_date date",
+        "completed_rows bigint",
         "end_date",
-        derived={"end_date": "date(session_end)"},
+        "session_end",
     ),
-    "waiting_orders": Layout(
-        f"{_KEY}, pending_since timestamp, deadline timestamp, resolved_at timestamp, "
-        "pending_date date",
+    "waiting_orders": _by_day(
+        f"{_KEY}, pending_since timestamp, deadline timestamp, resolved_at timestamp",
         "pending_date",
-        derived={"pending_date": "date(pending_since)"},
+        "pending_since",
     ),
-    "feed_matches": Layout(
+    "feed_matches": _by_day(
         f"{_KEY}, file_time timestamp, match_count bigint, first_match timestamp, "
-        "last_match timestamp, file_date date",
+        "last_match timestamp",
         "file_date",
-        derived={"file_date": "date(file_time)"},
+        "file_time",
     ),
     # Models
     "segment_centres": Layout(
@@ -226,3 +227,24 @@ VERSIONED = {
         "model string, metric string, value double, measured_at timestamp", is_summary=True
     ),
 }
+
+# Bronze tables whose finished days are read from another table.
+COMPACTED = {"bronze_kafka": "bronze_kafka_compact"}
+
+# The tables and views of the layers above Bronze.
+LAYERS = {
+    "silver": """
+        silver_orders silver_marks silver_sightings quarantine released_orders late_orders
+        valid_rows rejected_rows order_history order_sightings live_orders pending_sightings
+        feed_sightings
+        """.split(),
+    "gold": """
+        gold_daily gold_customers gold_hourly date_dimension customer_sketches view_daily_orders
+        view_ranked_customers view_hourly_trends live_daily live_hourly customer_sessions
+        segment_centres customer_segments churn_scores failure_risks order_forecast
+        """.split(),
+    "monitoring": """
+        api_polls ingestion_metrics silver_metrics quality_results health_metrics quality_rules
+        sla_rules live_reject_rate waiting_orders pending_clock feed_matches model_quality
+        """.split(),
+}

@@ -1,23 +1,48 @@
 """Naming the days that a change touches, so that only their partitions are read and written."""
 
 from collections.abc import Collection
+from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The folder name that Spark gives to the null value of a partition column.
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+_MOST_RANGES = 32
+
+
+def value_of(folder: str) -> str:
+    """The value in the name of a partition's folder."""
+    return folder.rpartition("=")[2]
 
 
 def days_in(rows: DataFrame, day: str) -> set[str]:
     """The values of a date in SQL, named as partitions are. The calendar bounds their number."""
     days = rows.select(F.expr(day).alias("day")).distinct()
-    named = days.select(F.ifnull(F.col("day").cast("string"), F.lit(_NO_DAY)))
+    named = days.select(F.ifnull(F.col("day").cast("string"), F.lit(NO_DAY)))
     return {name for (name,) in named.collect()}
 
 
 def on_days(day: str, days: Collection[str]) -> Column:
     """A condition, which a scan can prune by, for the `days` that `days_in` has named."""
-    dates = ", ".join(f"DATE '{name}'" for name in sorted(days) if name != _NO_DAY)
+    dates = ", ".join(f"DATE '{name}'" for name in sorted(days) if name != NO_DAY)
     dated = f"{day} IS NOT NULL AND {day} IN ({dates})" if dates else "false"
-    return F.expr(f"{dated} OR {day} IS NULL" if _NO_DAY in days else dated)
+    return F.expr(f"{dated} OR {day} IS NULL" if NO_DAY in days else dated)
+
+
+def during_days(time: str, days: Collection[str]) -> Column:
+    """Whether a timestamp falls on one of the `days`, with ranges that Parquet can skip by.
+
+    The ranges leave out the longest gaps between the days.
+    """
+    dates = sorted(date.fromisoformat(name) for name in days if name != NO_DAY)
+    gaps = sorted(pairwise(dates), key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1]
+    inner = [day for gap in sorted(gaps) if (gap[1] - gap[0]).days > 1 for day in gap]
+    ends = [*dates[:1], *inner, *dates[-1:]]
+    ranges = " OR ".join(
+        f"{time} >= TIMESTAMP '{first}' AND {time} < TIMESTAMP '{last}' + INTERVAL 1 DAY"
+        for first, last in zip(ends[::2], ends[1::2])
+    )
+    return F.expr(ranges or "false") & on_days(f"date({time})", days)

@@ -38,15 +38,16 @@ class Location:
         """The number of components of the absolute path."""
         return self._fs.makeQualified(self._path).depth()
 
-    def names(self, pattern: str) -> list[str]:
-        """The sorted last components of the paths below this folder that match a glob."""
+    def names(self, pattern: str, levels: int = 1) -> list[str]:
+        """The last `levels` components of each path below this folder that matches a glob."""
         matches = self._fs.globStatus((self / pattern)._path)
         if not matches:
             return []
         # Joined in the JVM, because fetching each name on its own takes several round trips.
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
         listed = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
-        return sorted(line.rpartition("/")[2] for line in listed.mkString("\n").split("\n"))
+        lines = listed.mkString("\n").split("\n")
+        return sorted("/".join(line.split("/")[-levels:]) for line in lines)
 
     def make_folder(self) -> None:
         """Create this folder and its parents, as far as they are absent."""

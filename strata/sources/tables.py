@@ -1,7 +1,7 @@
 """Parquet folders that a stopped job cannot leave half-written.
 
 Spark's `overwrite` first deletes and then writes, and its `append` repeats rows when a job is
-retried. Here every write goes to a new hidden folder and is published by one rename, so the file
+retried. Here every write goes to a new hidden folder and is published by a rename, so the file
 system must rename atomically, as it must for Spark's streaming checkpoints. Published files are
 never changed or removed. A table has one writer at a time.
 """
@@ -9,45 +9,34 @@ never changed or removed. A table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from strata.functions.names import quoted
 from strata.session import small_frame
-from strata.sources.days import days_in, on_days
+from strata.sources.days import on_days, value_of
 from strata.sources.folders import Draft, Location
+from strata.sources.layout import Layout
 from strata.sources.streams import parquet_stream
 
 
-@dataclass(frozen=True)
-class Layout:
-    """A table's columns and the date column, if any, by which it is partitioned.
-
-    `is_summary` marks tables with a few rows per day or per run, however large the input is.
-    `derived` gives the SQL of columns that follow from the others and are filled in on writing.
-    """
-
-    columns: str
-    partition_by: str | None = None
-    is_summary: bool = False
-    derived: Mapping[str, str] = field(default_factory=dict)
-
-
 class Table:
     """A folder with a declared schema. `seed` holds rows that the table had before it came here."""
 
     def __init__(
-        self, spark: SparkSession, path: str, layout: Layout, seed: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout,
+        seed: DataFrame | None = None,
+        on_change: Callable[[], None] = lambda: None,
     ):
-        self.spark = spark
-        self.folder = Location(spark, path)
-        self.layout = layout
-        self._seed = seed
+        self.spark, self.folder, self.layout = spark, Location(spark, path), layout
+        self._seed, self._on_change = seed, on_change
 
     def exists(self) -> bool:
         """Whether the table was created or seeded."""
@@ -55,8 +44,8 @@ class Table:
 
     def create(self) -> None:
         """Declare the table unless it is declared. Existing columns and rows stay as they are."""
-        if not self._declarations():
-            self._declare(self.schema())
+        self.widen([])
+        self._on_change()
 
     def schema(self) -> StructType:
         """The declared columns, with those added since."""
@@ -67,12 +56,10 @@ class Table:
 
     def widen(self, fields: Sequence[StructField]) -> None:
         """Add columns. Earlier rows read as null in them."""
-        self._declare(StructType([*self.schema(), *fields]))
-
-    def with_derived(self, rows: DataFrame) -> DataFrame:
-        """`rows` with those derived columns that they lack."""
-        lacking = self.layout.derived.keys() - rows.columns
-        return rows.withColumns({name: F.expr(self.layout.derived[name]) for name in lacking})
+        number = len(self._declarations())
+        if fields or not number:
+            declared = StructType([*self.schema(), *fields])
+            (self.folder / f"_schema-{number:06d}.json").write_text(declared.json())
 
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's columns."""
@@ -81,49 +68,42 @@ class Table:
     def _declarations(self) -> list[str]:
         return self.folder.names("_schema-*.json")
 
-    def _declare(self, schema: StructType) -> None:
-        (self.folder / f"_schema-{len(self._declarations()):06d}.json").write_text(schema.json())
-
-    def _seed_rows(self) -> DataFrame:
-        return self.no_rows() if self._seed is None else self._conformed(self._seed)
-
-    def _scan(self, *folders: str, where: Column | None = None) -> DataFrame:
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return self.no_rows()
         schema = self.schema()
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
         rows = reader.parquet(*(f"{self.folder.path}/{name}" for name in folders))
-        rows = rows if where is None else rows.where(where)
         return rows.selectExpr(*map(quoted, schema.names))
 
+    def _with_seed(self, rows: DataFrame) -> DataFrame:
+        return rows if self._seed is None else self._conformed(self._seed).unionByName(rows)
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         schema = self.schema()
         undeclared = set(rows.columns) - set(schema.names)
         if undeclared:
             raise ValueError(f"{self.folder.path} has no columns {sorted(undeclared)}")
-        return self.with_derived(rows).to(schema)
+        return self.layout.with_derived(rows).to(schema)
 
     def _write(self, rows: DataFrame, draft: Draft) -> None:
-        self.create()
-        self._conformed(rows).write.parquet(draft.path, partitionBy=self.layout.partition_by)
+        self.widen([])
+        self._conformed(rows).write.parquet(draft.path, partitionBy=self.layout.partitioning)
 
 
 class AppendTable(Table):
     """A table that only grows, by named batches. Any Parquet reader or file stream can read it."""
 
-    def is_blank(self) -> bool:
-        """Whether the table has neither a seed nor any batch."""
-        return self._seed is None and not self.holds("*")
-
     def read(self, from_day: date | None = None) -> DataFrame:
         """All rows. With `from_day`, the files of earlier days are not even listed."""
         if from_day is None:
-            folders = [""] if self.folder.exists() else []
-        else:
-            days = self.folder.names(f"{self.layout.partition_by}=*")
-            folders = [name for name in days if _value_of(name) >= from_day.isoformat()]
-        if not folders:
-            return self._seed_rows()
-        rows = self._scan(*folders)
-        return rows if self._seed is None else self._seed_rows().unionByName(rows)
+            return self._with_seed(self._scan([""] if self.folder.exists() else []))
+        return self._with_seed(self.read_days(lambda day: day >= from_day.isoformat()))
+
+    def read_days(self, wanted: Callable[[str], bool]) -> DataFrame:
+        """The appended rows of the `wanted` days."""
+        days = self.layout.partitions_below(self.folder)
+        return self._scan([name for name in days if wanted(value_of(name))])
 
     def stream(self) -> DataFrame:
         """The appended rows as a stream, which may start before the first batch."""
@@ -136,157 +116,144 @@ class AppendTable(Table):
         in_path = F.substring_index("_metadata.file_path", f"/{day}=", -1)
         return rows.withColumn(day, F.substring_index(in_path, "/", 1).try_cast("date"))
 
+    def batches(self, pattern: str = "*") -> set[str]:
+        """The names of the batches."""
+        return set(map(value_of, self.folder.names(self._batch_pattern(pattern))))
+
     def holds(self, batch: str) -> bool:
         """Whether a batch of this name has been appended."""
-        return bool(self.folder.names(self._batch_pattern(batch)))
-
-    def batches(self) -> set[str]:
-        """The names of all batches."""
-        return set(map(_value_of, self.folder.names(self._batch_pattern("*"))))
+        return bool(self.batches(batch))
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows of one batch."""
-        return self._scan(self._batch_pattern(batch)) if self.holds(batch) else self.no_rows()
-
-    def read_without(self, batch: str) -> DataFrame:
-        """The rows that the table would hold if this batch had not been appended."""
-        if not self.holds(batch):
-            return self.read()
-        return self._seed_rows().unionByName(self._scan("", where=F.col("batch") != batch))
+        return self._scan([self._batch_pattern(batch)] if self.holds(batch) else [])
 
-    def append(self, rows: DataFrame, batch: str) -> None:
+    def append(self, rows: DataFrame, batch: str, many_days: bool = False) -> None:
         """Add `rows` unless the table holds this batch already, so that a retry adds nothing.
 
-        In a partitioned table, a batch is one load and belongs to one day.
+        In a partitioned table, a batch is one load and belongs to one day. With `many_days` it
+        appears day by day, and a retry with the same rows adds the days that are still missing.
         """
-        if self.holds(batch):
+        if not many_days and self.holds(batch):
             return
         with Draft(self.folder) as draft:
-            self._write(rows.repartition(1) if self.layout.is_summary else rows, draft)
-            if self.layout.partition_by is None:
-                draft.rename(self.folder / f"batch={batch}")
-                return
-            days = draft.names(f"{self.layout.partition_by}=*")
-            if len(days) > 1:
+            is_scattered = many_days or self.layout.is_summary
+            self._write(self.layout.arranged(rows) if is_scattered else rows, draft)
+            days = self.layout.partitions_below(draft)
+            if len(days) > 1 and not many_days:
                 raise ValueError(f"batch {batch} spans several days: {days}")
             for day in days:
-                (draft / day).rename(self.folder / day / f"batch={batch}")
+                if not (target := self.folder / day / f"batch={batch}").exists():
+                    (draft / day).rename(target)
+        self._on_change()
 
     def _batch_pattern(self, batch: str) -> str:
-        day = f"{self.layout.partition_by}=*/" if self.layout.partition_by else ""
-        return f"{day}batch={batch}"
+        return "/".join([*(f"{name}=*" for name in self.layout.partitioning), f"batch={batch}"])
 
 
 class VersionedTable(Table):
-    """A table whose content is replaced, in whole or by day.
+    """A table whose partitions are replaced or added to, any number of them in one step.
 
-    Each write makes a folder `version=N` with the new rows and a note that lists the folders it has
-    `kept` from earlier versions. Version 0 is the seed. Earlier versions stay readable.
+    Each write is a folder `version=N`. Its note gives for every partition the first and the last
+    version that hold its rows. Version 0 is the seed. Earlier versions stay readable.
     """
 
-    _last_read: tuple[int, DataFrame] | None = None
+    _last_read: tuple[list[str], DataFrame] | None = None
 
     def version(self) -> int:
         """The number of the latest version."""
-        return max((int(_value_of(name)) for name in self.folder.names("version=*")), default=0)
+        return max((int(value_of(name)) for name in self.folder.names("version=*")), default=0)
 
     def is_blank(self) -> bool:
         """Whether the table has neither a seed nor any version."""
         return self._seed is None and self.version() == 0
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of the latest or of the given version. Later writes do not disturb them."""
+    def last_batch(self) -> str | None:
+        """The batch name that was last given with a write, by which a stream knows a replay."""
+        return self._note(self.version())["batch"]
+
+    def read(self, version: int | None = None, within: Collection[str] = ("",)) -> DataFrame:
+        """The rows of the latest or of the given version. Later writes do not disturb them.
+
+        Partitions whose name starts with none of `within` may be left out.
+        """
         version = self.version() if version is None else version
         if not version:
-            return self._seed_rows()
-        # A version never changes, so its files are listed once however many tasks read it.
-        known = self._last_read
-        if known is None or known[0] != version:
-            known = self._last_read = version, self._scan(*self._folders(version))
+            return self._with_seed(self.no_rows())
+        # Published folders never change, so their files are listed once.
+        folders, known = self.folders(version, within), self._last_read
+        if known is None or known[0] != folders:
+            known = self._last_read = folders, self._scan(folders)
         return known[1]
 
-    def paths(self) -> list[str]:
-        """The folders that make up the latest version, for other Parquet readers."""
-        return [f"{self.folder.path}/{name}" for name in self._folders(self.version())]
+    def folders(self, version: int, within: Collection[str] = ("",)) -> list[str]:
+        """The folders that make up a version."""
+        every, starts = self._note(version)["partitions"], tuple(within)
+        spans = {name: span for name, span in every.items() if name.startswith(starts)}
+        if spans == every and {first for first, _ in spans.values()} == {version}:
+            return [_folder_of(version)]
+        if all(first == last for first, last in spans.values()):
+            return [f"{_folder_of(first)}/{name}" for name, (first, _) in spans.items()]
+        return [name for name, is_live in self._written(spans).items() if is_live]
 
     def unused_paths(self) -> list[str]:
         """The folders that only earlier versions need. An operator may archive or delete them."""
-        versions = self.folder.names("version=*")
-        latest = int(_value_of(versions[-1])) if versions else 0
-        in_use = {name.partition("/")[0] for name in self._folders(latest)}
-        return [f"{self.folder.path}/{name}" for name in versions if name not in in_use]
-
-    def last_batch(self) -> str | None:
-        """The batch name that was last given with a write, by which a stream knows a replay."""
         version = self.version()
-        return self._note(version)["batch"] if version else None
+        written = self._written(self._note(version)["partitions"])
+        dead = [name for name, live in written.items() if not live and name < _folder_of(version)]
+        return [f"{self.folder.path}/{name}" for name in dead]
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make `rows` the whole content."""
-        self._publish(rows, self.version(), [], batch)
+        self._publish(rows, None, batch)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add `rows` without rewriting the stored ones."""
-        version = self.version()
-        if not version:
-            rows = self._seed_rows().unionByName(self._conformed(rows))
-        self._publish(rows, version, self._folders(version), batch)
-
-    def days_of(self, rows: DataFrame) -> set[str]:
-        """The partitions in which `rows` belong."""
-        return days_in(rows, self.layout.partition_by)
+        self.write(rows, (), batch)
 
     def replace_days(
         self, rows: DataFrame, days: Collection[str], batch: str | None = None
     ) -> None:
         """Give the listed days the content they have in `rows`; other days keep their files."""
-        version = self.version()
-        listed = on_days(self.layout.partition_by, days)
-        rows = self._conformed(rows).where(listed)
-        if not version:
-            self._publish(self._seed_rows().where(~listed).unionByName(rows), version, [], batch)
-        elif days:
-            kept = [name for name in self._day_folders(version) if _value_of(name) not in days]
-            self._publish(rows, version, kept, batch)
+        if days or not self.version():
+            listed = self._conformed(rows).where(on_days(self.layout.partition_by, days))
+            self.write(listed, self.layout.partitions_on(days), batch)
+
+    def write(self, rows: DataFrame, emptied: Collection[str], batch: str | None = None) -> None:
+        """Drop the rows of the `emptied` partitions and add `rows`, both at once."""
+        if self._seed is not None and not self.version():
+            kept = self._conformed(self._seed).where(~self.layout.in_partitions(emptied))
+            rows = kept.unionByName(self._conformed(rows))
+        self._publish(rows, emptied, batch)
+
+    def _publish(self, rows: DataFrame, emptied: Collection[str] | None, batch: str | None) -> None:
+        number = self.version() + 1
+        note = self._note(number - 1)
+        spans = note["partitions"]
+        kept = {} if emptied is None else {name: spans[name] for name in spans.keys() - {*emptied}}
+        with Draft(self.folder) as draft:
+            self._write(self.layout.arranged(rows), draft)
+            for name in self.layout.partitions_below(draft):
+                kept[name] = [kept.get(name, [number])[0], number]
+            note = {"partitions": kept, "batch": batch or note["batch"]}
+            (draft / "_note.json").write_text(json.dumps(note))
+            draft.rename(self.folder / _folder_of(number))
+        self._on_change()
 
     def _note(self, version: int) -> dict:
+        if not version:
+            return {"partitions": {}, "batch": None}
         return json.loads((self.folder / f"{_folder_of(version)}/_note.json").read_text())
 
-    def _folders(self, version: int) -> list[str]:
-        return [*self._note(version)["kept"], _folder_of(version)] if version else []
-
-    def _day_folders(self, version: int) -> Iterator[str]:
-        for name in self._folders(version):
-            if "/" in name:
-                yield name
-            else:
-                days = (self.folder / name).names(f"{self.layout.partition_by}=*")
-                yield from (f"{name}/{day}" for day in days)
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Shuffle so that the number of files of a day follows its size."""
-        day = self.layout.partition_by
-        if day is None:
-            return rows.repartition(1) if self.layout.is_summary else rows
-        if self.layout.is_summary:
-            # Too few bytes for Spark to use more than one task, but many files to create. By the
-            # plain date, Spark would drop this shuffle after an aggregation by that date.
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, F.unix_date(day))
-        # Derived columns are cheaper to compute again than to carry through the shuffle.
-        lean = self.with_derived(rows).drop(*self.layout.derived.keys() - {day})
-        return lean.hint("rebalance", day)
-
-    def _publish(self, rows: DataFrame, after: int, kept: list[str], batch: str | None) -> None:
-        with Draft(self.folder) as draft:
-            self._write(self._arranged(rows), draft)
-            note = {"kept": kept, "batch": batch or self.last_batch()}
-            (draft / "_note.json").write_text(json.dumps(note))
-            draft.rename(self.folder / _folder_of(after + 1))
+    def _written(self, spans: dict[str, list[int]]) -> dict[str, bool]:
+        """Every partition folder of every version, and whether it lies within its span."""
+        found = {}
+        for name in self.layout.partitions_below(self.folder, "version"):
+            version, _, partition = name.partition("/")
+            first, last = spans.get(partition, (0, 0))
+            found[name] = first <= int(value_of(version)) <= last
+        return found
 
 
 def _folder_of(version: int) -> str:
     return f"version={version:08d}"
-
-
-def _value_of(folder: str) -> str:
-    return folder.rpartition("=")[2]

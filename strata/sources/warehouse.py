@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.session import configure
-from strata.sources.catalog import APPENDED, VERSIONED
+from strata.sources.catalog import APPENDED, COMPACTED, VERSIONED
+from strata.sources.compacted import CompactedTable
 from strata.sources.folders import Location
+from strata.sources.naming import Naming, define_view, live_rows
 from strata.sources.tables import AppendTable, VersionedTable
 
 
@@ -27,13 +30,19 @@ class Warehouse:
 
     `seeds` gives tables their earlier rows, for instance from an export. Seeds are only read, so a
     job can be tried on production data in a warehouse of its own without copying that data first.
+    With a `naming`, what is written to the tables is also offered in Spark's catalog.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, seeds: Mapping[str, DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        seeds: Mapping[str, DataFrame] | None = None,
+        naming: Naming = Naming(),
     ):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
+        self.naming = naming
         self._seeds = dict(seeds or {})
         self._versioned: dict[str, VersionedTable] = {}
 
@@ -41,11 +50,15 @@ class Warehouse:
         """The table of this name. One outside the catalog is a further Bronze table `like` that."""
         if not (name.isascii() and name.isidentifier()) or name.startswith("_"):
             raise MissingTableError(f"{name!r} is not a table name")
-        path, seed = f"{self.root}/{name}", self._seeds.get(name)
+        layout = VERSIONED.get(name) or APPENDED.get(name, APPENDED[like])
+        on_change = partial(self.offer, name)
+        parts = self.spark, f"{self.root}/{name}", layout, self._seeds.get(name), on_change
+        if name in COMPACTED:
+            return CompactedTable(self.table(COMPACTED[name]), *parts)
         if name not in VERSIONED:
-            return AppendTable(self.spark, path, APPENDED.get(name, APPENDED[like]), seed)
+            return AppendTable(*parts)
         if name not in self._versioned:
-            self._versioned[name] = VersionedTable(self.spark, path, VERSIONED[name], seed)
+            self._versioned[name] = VersionedTable(*parts)
         return self._versioned[name]
 
     def create(self, *names: str) -> None:
@@ -64,15 +77,26 @@ class Warehouse:
         """The tables that exist."""
         return sorted({*Location(self.spark, self.root).names("[a-zA-Z]*"), *self._seeds})
 
+    def store_seeds(self) -> None:
+        """Write the seeds of the versioned tables that no job has written, for other readers."""
+        for table in map(self.table, self._seeds.keys() & VERSIONED.keys()):
+            if not table.version():
+                table.replace(table.read())
+
+    def offer(self, name: str) -> None:
+        """Point a table's name in Spark's catalog, if it has one, at the rows that it holds now."""
+        if offered_as := self.naming.of(name):
+            define_view(self.spark, offered_as, live_rows(self.table(name)), replace=True)
+
     def register(self) -> None:
-        """Offer every table to `spark.sql` under its name, as it stands now."""
+        """Offer every table to this session's `spark.sql` under its name, as it stands now."""
         for name in self.names():
             self.read(name).createOrReplaceTempView(name)
 
     def unused_paths(self) -> list[str]:
-        """The folders that only earlier versions of the tables need."""
-        versioned = (self.table(name) for name in self.names() if name in VERSIONED)
-        return [path for table in versioned for path in table.unused_paths()]
+        """The folders whose rows have been replaced or compacted."""
+        tables = (self.table(name) for name in self.names() if name in VERSIONED | COMPACTED)
+        return [path for table in tables for path in table.unused_paths()]
 
     def progress_folder(self, stream: str) -> str:
         """Where a stream records its progress, apart from every table and schema."""

@@ -1,107 +1,55 @@
 """Live daily figures in which every order counts once, in its latest state.
 
-A streaming aggregate can only add. To take a contribution back, each change of an order is booked
-in `order_ledger` as two entries: the new state with weight 1 and the old one with weight -1. The
-entries of a batch are then added to the stored figures; nothing is totalled a second time.
+A streaming aggregate can only add. To take a contribution back, the stream keeps one row per order
+in `live_orders`, by order date, and totals again just the dates that an order entered or left.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.functions.money import from_cents, sum_or_zero, to_cents
-from strata.operators.sieve import find_batch
-from strata.operators.union import union_all
-from strata.plans import orders
+from strata.plans import gold, orders
 from strata.session import cached
-from strata.sources.tables import AppendTable, VersionedTable
+from strata.sources.days import days_in, on_days
+from strata.sources.tables import VersionedTable
 from strata.sources.warehouse import Warehouse
 from strata.streaming.runner import run_stream
 
 _ENTRY = (*orders.BY_POSITION, *orders.STATE)
-_CUSTOMER_DAY = ("order_date", "user_id")
-_SUMS = ("total_orders", "completed_orders", "failed_orders", "revenue_cents")
 
 
-def ledger_entries(winning: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The entries for a batch's newest row of each order, as far as it is newer than the booked."""
-    key, entry = list(orders.KEY), F.struct(*_ENTRY)
-    theirs = find_batch(ledger.where(F.col("weight") > 0), winning.select(*key), key)
-    booked = theirs.groupBy(*key).agg(F.max(entry).alias("old"))
+def _newer(winning: DataFrame, stored: DataFrame) -> DataFrame:
+    """The winners that are newer than their stored row, with the date that their order `left`."""
+    entry, old = F.struct(*_ENTRY), F.col("old")
+    met = winning.join(stored.select(*orders.KEY, entry.alias("old")), list(orders.KEY), "left")
+    return met.where(old.isNull() | (entry > old)).withColumn("left", old["order_date"]).drop("old")
 
-    old = F.col("old")
-    entries = F.array(entry.withField("weight", F.lit(1)), old.withField("weight", F.lit(-1)))
-    return (
-        winning.join(booked, key, "left")
-        .where(old.isNull() | (entry > old))
-        .select(*key, F.inline(entries))
-        .where(F.col("weight").isNotNull())
-    )
 
-
-def daily_changes(entries: DataFrame, earlier: DataFrame) -> DataFrame:
-    """What `entries` add to each date's figures, given the `earlier` ones of the same customers."""
-    weight, held = F.col("weight"), F.col("held")
-
-    def of_status(status: str, value: Column) -> Column:
-        return sum_or_zero(F.when(orders.has_status(status), value))
-
-    by_customer = (
-        union_all([entries, earlier.select(*_CUSTOMER_DAY, weight.alias("held"))])
-        .groupBy(*_CUSTOMER_DAY)
-        .agg(
-            sum_or_zero(held).alias("held"),
-            sum_or_zero(weight).alias("total_orders"),
-            of_status("completed", weight).alias("completed_orders"),
-            of_status("failed", weight).alias("failed_orders"),
-            of_status("completed", weight * to_cents(F.col("amount"))).alias("revenue_cents"),
-        )
-    )
-    # A customer counts on a date for as long as they hold at least one order on it.
-    joined_or_left = (held + F.col("total_orders") > 0).cast("int") - (held > 0).cast("int")
-    return by_customer.select("order_date", *_SUMS, joined_or_left.alias("unique_customers"))
-
-
-def _added_up(figures: DataFrame, changes: DataFrame) -> DataFrame:
-    """The figures after the changes. A date whose orders have all left has no row."""
-    return (
-        union_all([figures, changes])
-        .groupBy("order_date")
-        .agg(*(F.sum(name).alias(name) for name in (*_SUMS, "unique_customers")))
-        .where(F.col("total_orders") > 0)
-        .withColumn("total_revenue", from_cents(F.col("revenue_cents")))
-    )
-
-
-def _book(ledger: AppendTable, winning: DataFrame, batch: str) -> None:
-    if ledger.is_blank():
-        ledger.append(winning.withColumn("weight", F.lit(1)), batch)
-    elif not ledger.holds(batch):
-        with cached(winning):
-            ledger.append(ledger_entries(winning, ledger.read()), batch)
-
-
-def _post(daily: VersionedTable, ledger: AppendTable, batch: str) -> None:
-    entries, earlier = ledger.read_batch(batch), ledger.read_without(batch)
-    if not daily.is_blank():
-        touched = entries.select(*_CUSTOMER_DAY).distinct()
-        earlier = find_batch(earlier.select(*_CUSTOMER_DAY, "weight"), touched, _CUSTOMER_DAY)
-    daily.replace(_added_up(daily.read(), daily_changes(entries, earlier)), batch)
+def _apply(latest: VersionedTable, daily: VersionedTable, newer: DataFrame, batch: str) -> None:
+    days = days_in(newer, "explode(array(order_date, coalesce(left, order_date)))")
+    kept = latest.read(within=latest.layout.partitions_on(days))
+    content = kept.join(newer, list(orders.KEY), "anti").unionByName(newer.drop("left"))
+    figures = gold.daily(orders.with_money(content)).select(*daily.schema().names)
+    # The orders are written last. Until then, a repeated batch arrives at the same figures.
+    daily.replace(daily.read().where(~on_days("order_date", days)).unionByName(figures), batch)
+    latest.replace_days(content, days, batch)
 
 
 def maintain_daily(
     warehouse: Warehouse, topic_rows: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep `live_daily` up to date: book each batch in the ledger, then add it to the figures."""
-    ledger, daily = warehouse.table("order_ledger"), warehouse.table("live_daily")
+    """Keep `live_daily` up to date."""
+    latest, daily = warehouse.table("live_orders"), warehouse.table("live_daily")
     daily.create()
 
     def update(rows: DataFrame, batch: str) -> None:
-        if daily.last_batch() != batch:
-            _book(ledger, orders.winners(rows), batch)
-            _post(daily, ledger, batch)
+        if latest.last_batch() != batch:
+            with cached(orders.winners(rows)) as winning:
+                theirs = latest.read().join(winning, list(orders.KEY), "semi")
+                with cached(_newer(winning, theirs)) as newer:
+                    _apply(latest, daily, newer, batch)
 
     stream = topic_rows.select(*orders.KEY, *_ENTRY)
     return run_stream(warehouse, "live_daily", stream, update, every)

@@ -2,7 +2,7 @@
 
 Copies may lie any time apart, so `dropDuplicates` would have to keep a second copy of every event
 in its state for good. Here the output table is the memory. Copies share the day on which they were
-sent, so a batch is compared with the stored events of its own days only.
+sent, so a batch lists and reads only the folders of its own days.
 """
 
 from datetime import timedelta
@@ -11,22 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.functions.times import strict_date
 from strata.operators.latest import earliest_per_key
 from strata.plans.orders import BY_POSITION
 from strata.session import cached
 from strata.sources.catalog import ORDER_COLUMNS
-from strata.sources.days import days_in, on_days
+from strata.sources.days import days_in
+from strata.sources.tables import AppendTable
 from strata.sources.warehouse import Warehouse
 from strata.streaming.runner import run_stream
 
 _EVENT = (*ORDER_COLUMNS, "produced_at")
+_DATED_BY = ("produced_at", "order_date")
 
 
-def unseen_events(events: DataFrame, stored: DataFrame) -> DataFrame:
+def unseen_events(events: DataFrame, stored: AppendTable) -> DataFrame:
     """The `events` that are not `stored`. Both hold each event once, so no key is hot."""
     # In a struct, null equals null and NaN equals NaN.
     event = F.struct(*_EVENT).alias("event")
-    same_days = stored.where(on_days("sent_date", days_in(events, "sent_date")))
+    days = days_in(events, "sent_date")
+    same_days = stored.read_days(lambda day: day in days)
     return events.select("*", event).join(same_days.select(event), "event", "anti").drop("event")
 
 
@@ -36,18 +40,12 @@ def drop_repeats(
     """Append to `distinct_events` every event that the stream has not seen before."""
     table = warehouse.table("distinct_events")
     table.create()
-
-    def store(events: DataFrame, batch: str) -> None:
-        # In sorted files, Parquet's statistics let later batches skip the other days.
-        table.append(events.sortWithinPartitions("sent_date"), batch)
+    sent_date = F.coalesce(*(strict_date(F.left(name, F.lit(10))) for name in _DATED_BY))
 
     def pass_on(rows: DataFrame, batch: str) -> None:
-        events = table.with_derived(earliest_per_key(rows, _EVENT, BY_POSITION))
-        if table.is_blank():
-            store(events, batch)
-        elif not table.holds(batch):
-            with cached(events):
-                store(unseen_events(events, table.read()), batch)
+        events = earliest_per_key(rows, _EVENT, BY_POSITION).withColumn("sent_date", sent_date)
+        with cached(events):
+            table.append(unseen_events(events, table), batch, many_days=True)
 
     stream = topic_rows.select(*_EVENT, *BY_POSITION)
     return run_stream(warehouse, "distinct_events", stream, pass_on, every)

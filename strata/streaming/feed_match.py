@@ -5,13 +5,14 @@ until a watermark passes. Here both streams record when they saw an order, and t
 batch can affect, those of its orders around its times, are counted again.
 """
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.jobs.writes import upsert
+from strata.jobs.writes import revise
 from strata.operators.nearby import nearby_events
 from strata.operators.skew import lookup
 from strata.plans import orders
@@ -41,10 +42,12 @@ def _recount(
     if first_day is None:
         return
     start = F.lit(first_day).cast("timestamp")
-    recent = sightings.read().where(time >= start - F.lit(distance))
-    theirs = lookup(recent, latest.select(*orders.KEY).distinct(), orders.KEY, "left_semi")
+    touched, key = latest.select(*orders.KEY).distinct(), list(orders.KEY)
+    recent = sightings.read(from_day=first_day - timedelta(math.ceil(distance / timedelta(1))))
+    theirs = lookup(recent.where(time >= start - F.lit(distance)), touched, key, "left_semi")
+    old = matched.read().where(F.col("file_date") >= first_day).join(touched, key, "semi")
     recounted = matches(theirs, distance).where(F.col("file_time") >= start)
-    upsert(matched, recounted, [*orders.KEY, "file_time"], batch, first_day)
+    revise(matched, old, recounted, [*key, "file_time"], batch)
 
 
 def match_feeds(
@@ -62,7 +65,8 @@ def match_feeds(
 
     def match(rows: DataFrame, batch: str) -> None:
         counts = [F.count_if(rows.feed == feed).alias(f"{feed}_rows") for feed in ("file", "topic")]
-        sightings.append(rows.groupBy(*orders.KEY, "ingestion_time").agg(*counts), batch)
+        seen = rows.groupBy(*orders.KEY, "ingestion_time").agg(*counts)
+        sightings.append(seen, batch, many_days=True)
         if matched.is_blank():
             matched.replace(matches(sightings.read(), distance), batch)
         else:

@@ -1,39 +1,73 @@
-"""Bronze to Silver as one stream."""
+"""Bronze to Silver as one stream, into the same tables that the batch run fills."""
 
-from datetime import timedelta
+from collections.abc import Callable
+from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.times import now
-from strata.jobs.backfill import splice
+from strata.jobs import marks
+from strata.jobs.backfill import VERSION_KEY, extend_history, sightings_of
+from strata.plans import orders
 from strata.plans.rejects import quarantine_records
 from strata.session import side_by_side
 from strata.sources.warehouse import Warehouse
 from strata.streaming.runner import run_stream
 
+_FEED = "bronze_kafka"
+
+
+def _as_silver(run_time: datetime, built: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rebuilt versions with Silver's lineage. One that was stored keeps what has not changed."""
+    content = F.struct(*orders.STATE, "valid_to")
+    lineage = ("order_timestamp", "load_id", "processing_time")
+    before = stored.select(*VERSION_KEY, *lineage, content.alias("content"))
+    processed = F.when(F.col("content") == content, F.col("processing_time")).otherwise(run_time)
+    stamps = {
+        "order_timestamp": F.coalesce("order_timestamp", "valid_from"),
+        "processing_time": processed,
+    }
+    stamped = built.join(before, list(VERSION_KEY), "left").withColumns(stamps)
+    return stamped.drop("content", "version_no")
+
+
+def _advance_mark(warehouse: Warehouse, rows: DataFrame, run_time: datetime) -> None:
+    size, newest = rows.agg(F.count("*"), F.max("ingestion_time")).first()
+    mark = marks.marks_in(warehouse.read("silver_marks"), [_FEED]).get(_FEED)
+    if size and (mark is None or newest.astimezone(UTC) > mark):
+        read = marks.Batch(_FEED, rows, size, mark, newest.astimezone(UTC))
+        marks.advance(warehouse, [read], run_time)
+
 
 def maintain_history(
-    warehouse: Warehouse, topic_rows: DataFrame, every: timedelta | None = None
+    warehouse: Warehouse,
+    topic_rows: DataFrame,
+    every: timedelta | None = None,
+    clock: Callable[[], datetime] = now,
 ) -> StreamingQuery:
-    """Quarantine the invalid rows of each batch and splice the others into `order_history`.
+    """Quarantine the invalid rows of each batch, fit the others into Silver, and move the mark.
 
     Versions start at their row's ingestion time, so batches may come in any order.
     """
-    warehouse.create("order_history", "quarantine")
+    warehouse.create("silver_orders", "quarantine", "silver_marks")
+    history, evidence = warehouse.table("silver_orders"), warehouse.table("silver_sightings")
     quarantine = warehouse.table("quarantine")
 
-    def set_aside(rows: DataFrame, batch: str) -> None:
+    def set_aside(rows: DataFrame, batch: str, run_time: datetime) -> None:
         if quarantine.last_batch() != batch:
-            rejects = quarantine_records(rows, "bronze_kafka")
-            quarantine.append(rejects.withColumn("quarantine_timestamp", F.lit(now())), batch)
+            rejects = quarantine_records(rows, _FEED)
+            quarantine.append(rejects.withColumn("quarantine_timestamp", F.lit(run_time)), batch)
 
     def refine(rows: DataFrame, batch: str) -> None:
+        run_time, seen = clock(), sightings_of(rows, F.col("ingestion_time"))
         side_by_side(
             warehouse.spark,
-            lambda: splice(warehouse, rows, batch, F.col("ingestion_time")),
-            lambda: set_aside(rows, batch),
+            lambda: extend_history(history, evidence, seen, batch, partial(_as_silver, run_time)),
+            lambda: set_aside(rows, batch, run_time),
         )
+        _advance_mark(warehouse, rows, run_time)
 
-    return run_stream(warehouse, "order_history", topic_rows, refine, every)
+    return run_stream(warehouse, "silver_orders", topic_rows, refine, every)

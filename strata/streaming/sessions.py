@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.jobs.writes import upsert
+from strata.jobs.writes import revise
 from strata.operators.sessions import merge_spans, spans_of
 from strata.plans import orders
 from strata.session import cached
@@ -31,7 +31,7 @@ def _carry_on(table: VersionedTable, spans: DataFrame, gap: timedelta, batch: st
     recent = table.read().where(F.col("end_date") >= first_day).join(reach, "user_id")
     with cached(recent.where("session_end >= reach").select(*spans.columns)) as reopened:
         merged = merge_spans(spans.unionByName(reopened), ["user_id"], gap)
-        upsert(table, merged, reopened.select("user_id", "session_start"), batch, first_day)
+        revise(table, reopened, merged, ["user_id", "session_start"], batch)
 
 
 def maintain_sessions(

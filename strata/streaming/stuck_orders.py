@@ -1,6 +1,6 @@
 """Finding the orders that stay pending for too long.
 
-The stream stores every order that was not resolved in time, and the time it has reached. An order
+The stream keeps one row for each order that has been pending, and the time it has reached. An order
 is overdue as soon as that time passes its deadline, whether or not another row of it ever comes.
 """
 
@@ -12,15 +12,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.jobs.writes import revise
 from strata.operators.skew import lookup
+from strata.operators.union import union_all
 from strata.plans import orders
+from strata.session import cached
+from strata.sources.tables import AppendTable, VersionedTable
 from strata.sources.warehouse import Warehouse
 from strata.streaming.runner import run_stream
 
 PATIENCE = timedelta(hours=24)
 
 
-def unresolved_waits(sightings: DataFrame, patience: timedelta) -> DataFrame:
-    """The orders that had no other status within `patience` of first being pending."""
+def waits_of(sightings: DataFrame, patience: timedelta) -> DataFrame:
+    """When each order was first pending, its deadline, and when it next had another status."""
     time, pending, since = F.col("ingestion_time"), F.col("is_pending"), F.col("pending_since")
     starts = sightings.where(pending).groupBy(*orders.KEY).agg(F.min(time).alias("pending_since"))
     return (
@@ -28,10 +31,31 @@ def unresolved_waits(sightings: DataFrame, patience: timedelta) -> DataFrame:
         .groupBy(*orders.KEY, since)
         .agg(F.min(F.when(~pending & (time >= since), time)).alias("resolved_at"))
         .withColumn("deadline", since + F.lit(patience))
-        .where("resolved_at IS NULL OR resolved_at > deadline")
     )
 
 
+def _update_waits(
+    waits: VersionedTable, sightings: AppendTable, batch: str, patience: timedelta
+) -> None:
+    """Revise the waits of a batch's orders.
+
+    A stored wait sums up all earlier sightings. Those from the batch's first day on are read again,
+    because a late row can move the start of a wait before them.
+    """
+    latest, key = sightings.read_batch(batch), list(orders.KEY)
+    (first_day,) = latest.agg(F.min("ingestion_date")).first()
+    if first_day is None:
+        return
+    with (
+        cached(latest.select(*key).distinct()) as touched,
+        cached(waits.read().join(touched, key, "semi")) as old,
+    ):
+        ends = "stack(2, pending_since, true, resolved_at, false) AS (ingestion_time, is_pending)"
+        recent = lookup(sightings.read(from_day=first_day), touched, key, "left_semi")
+        known = union_all([old.selectExpr(*key, ends), recent])
+        revise(waits, old, waits_of(known, patience), key, batch)
+
+
 def watch_pending(
     warehouse: Warehouse,
     topic_rows: DataFrame,
@@ -44,8 +68,9 @@ def watch_pending(
 
     def watch(rows: DataFrame, batch: str) -> None:
         valid = orders.valid_orders(rows).withColumn("is_pending", orders.has_status("pending"))
-        sightings.append(valid.select(*sightings.schema().names), batch)
-        revise(waits, sightings, batch, orders.KEY, lambda seen: unresolved_waits(seen, patience))
+        seen = valid.select(*orders.KEY, "ingestion_time", "is_pending")
+        sightings.append(seen, batch, many_days=True)
+        _update_waits(waits, sightings, batch, patience)
         # The clock moves last, so that no order looks overdue which this batch resolves.
         reached = rows.agg(F.max("ingestion_time").alias("ingestion_time"))
         warehouse.table("pending_clock").append(reached, batch)
@@ -57,4 +82,5 @@ def watch_pending(
 def overdue_orders(warehouse: Warehouse) -> DataFrame:
     """The orders whose deadline the stream has passed, with the time of their late resolution."""
     reached = warehouse.read("pending_clock").select(F.max("ingestion_time")).scalar()
-    return warehouse.read("waiting_orders").where(F.col("deadline") < reached).drop("pending_date")
+    missed = warehouse.read("waiting_orders").where("resolved_at IS NULL OR resolved_at > deadline")
+    return missed.where(F.col("deadline") < reached).drop("pending_date")

@@ -54,9 +54,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def hot_keys(spark, monkeypatch):
-    """Take the routes for large data: keys are hot from five rows on, and every batch is sifted."""
-    monkeypatch.setattr("strata.operators.sieve.SIFT_FROM_KEYS", 0)
+def hot_keys(spark):
+    """Take the routes for large data: keys are hot from five rows on."""
     settings = {HOT_KEY_ROWS_SETTING: "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for key, value in settings.items():
         spark.conf.set(key, value)

@@ -1,6 +1,7 @@
-"""Stopping a job at a chosen point, as a crash would."""
+"""Stopping a job at a chosen point, as a crash would, and keeping it from reading files."""
 
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -24,3 +25,16 @@ def stopped(when: str, table: str):
 
     with patch.object(Location, "rename", dying_rename), pytest.raises(Exception, match=_STOPPED):
         yield
+
+
+@contextmanager
+def unreadable(files):
+    """Fill some files with zeros for a block, so that any job that opens one fails."""
+    paths = [Path(str(file).removeprefix("file://")) for file in files]
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)

@@ -49,7 +49,7 @@ def strata(spark, shop):
         for offset, text in enumerate([made_up.GOOD_ORDER, repairable, "heartbeat"])
     ]
     made_up.frame(spark, "topic_messages", messages).write.parquet(f"{shop}/topic")
-    run = command_line(shop, f'recorded_topic = "{shop}/topic"\nbi_database = "dashboards"')
+    run = command_line(shop, f'recorded_topic = "{shop}/topic"\nnaming.gold = "dashboards"')
     assert run("run") == 0
     return run
 

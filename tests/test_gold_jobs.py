@@ -3,9 +3,11 @@
 from datetime import date
 
 from strata.functions.times import utc
-from strata.jobs import gold
+from strata.jobs import bronze, file_landing, gold
+from strata.sources.naming import Naming
+from strata.sources.streams import FileSource
 from tests.compare import assert_same_rows, tuples
-from tests.made_up import frame, version
+from tests.made_up import frame, landed, version
 
 DAY = [utc(2025, 3, day) for day in range(1, 10)]
 
@@ -36,13 +38,30 @@ def test_a_refresh_follows_an_order_that_moved_or_vanished(warehouse):
 
 
 def test_shared_views_reach_other_sessions_and_follow_each_publication(spark, warehouse):
-    dashboard = spark.newSession()
+    dashboard, warehouse.naming = spark.newSession(), Naming(gold="shop")
     for amounts in ([], [5.0, 7.0]):
         sales = [version(DAY[0], user_id=str(n), amount=n, status="completed") for n in amounts]
         silver_holds(warehouse, *sales)
         published = gold.publish(warehouse, DAY[1])
-        gold.share_views(warehouse, "shop")
         for name in gold.VIEWS:
             assert_same_rows(dashboard.table(f"shop.{name}"), published[name])
     ranks = tuples(dashboard.table("shop.view_ranked_customers"), "total_spent", "customer_rank")
     assert ranks == [(5.0, 2), (7.0, 1)]
+
+
+def test_names_follow_new_columns_and_compaction(spark, warehouse, tmp_path):
+    reader, warehouse.naming = spark.newSession(), Naming("raw", tables={"bronze_files": "files"})
+    bronze.set_up(warehouse)
+    assert reader.table("raw.files").dtypes == warehouse.read("bronze_files").dtypes
+    (tmp_path / "inbox").mkdir()
+    for number, content in enumerate(["order_id\na\n", "order_id,items\nb,2\n", "unused\n"]):
+        (tmp_path / "inbox" / f"{number}.csv").write_text(content)
+        file_landing.land_files(warehouse, FileSource(f"{tmp_path}/inbox", typed_columns=True))
+    found = tuples(reader.table("raw.files"), "order_id", "items", "unused")
+    assert found == [("a", None, None), ("b", 2, None)]
+
+    for day in DAY[:2]:
+        rows = frame(spark, "bronze_kafka", [landed(day, day.day)] * 2)
+        warehouse.table("bronze_kafka").append(rows, f"load-{day.day}")
+        bronze.compact_topic(warehouse, DAY[1].date())
+    assert tuples(reader.table("raw.bronze_kafka"), "kafka_offset") == [(1,), (2,), (2,)]

@@ -13,7 +13,6 @@ from strata.operators.as_of import as_of_join
 from strata.operators.components import connected_components
 from strata.operators.gaps import missing_runs
 from strata.operators.ranking import describe_exactly, rank_descending
-from strata.operators.sieve import sifted
 from strata.operators.skew import hot_key_condition, lookup
 from strata.queries import (
     gold,
@@ -72,15 +71,6 @@ def test_lookup_equals_a_plain_join(spark, hot_keys, how):
     assert_same_rows(lookup(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
-def test_a_sieve_passes_every_wanted_key_and_hardly_any_other(spark):
-    rows = spark.range(600_000).selectExpr("id", "string(id) AS name", "int(id % 7) AS kind")
-    wanted = F.col("id") % 2 == 0
-    passed = sifted(rows, rows.where(wanted), ["name", "kind"])
-    ((hits, strays),) = tuples(passed.agg(F.count_if(wanted), F.count_if(~wanted)))
-    assert hits == 300_000
-    assert strays < 30
-
-
 def test_as_of_join_with_nested_reversed_and_ancient_intervals(spark, either_route):
     rng = random.Random(5)
     years = (1, 1969, 1970, 2025, 9000)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.times import utc
 from strata.jobs import marks
+from strata.jobs.gold import changed_hours
 from strata.operators.checks import evaluate
 from strata.operators.skew import lookup
 from strata.operators.timeline import Timeline, previous
@@ -74,6 +75,17 @@ def test_gold_reads_only_current_rows_and_the_columns_it_needs(snapshot, plan_of
     assert "EqualTo(is_current,true)" in entries(plan, "PushedFilters")[0]
 
 
+def test_an_hourly_refresh_pushes_its_days_into_the_scan(snapshot, plan_of):
+    figures, _ = changed_hours(snapshot.history(), utc(2024, 12, 30))
+    (pushed,) = entries(plan_of(figures), "PushedFilters")
+    assert "GreaterThanOrEqual(order_timestamp" in pushed and "LessThan(order_timestamp" in pushed
+
+
+def test_a_preview_narrows_the_history_to_the_batch_before_aggregating_it(spark, snapshots):
+    plan = silver.merge_change_set(spark, snapshots["sample"])._jdf.queryExecution().optimizedPlan()
+    assert re.search(r"(?s)Aggregate [^\n]*closed_versions.*Join LeftSemi", plan.toString())
+
+
 def test_all_checks_of_a_table_share_one_scan(snapshot, plan_of):
     checks = [check for check in load_settings().checks if check.table_name == "silver_orders"]
     plan = plan_of(evaluate(snapshot.history(), checks, RUN_TIME))

@@ -17,7 +17,7 @@ from strata.queries import (
 )
 from tests.compare import assert_matches_sql, assert_same_rows, sql_records
 
-AREAS = ("bronze", "validation", "silver", "history", "gold", "quality", "reports", "streams")
+AREAS = "bronze validation silver history gold sharing quality reports streams".split()
 
 
 def _stated_in_full() -> list:

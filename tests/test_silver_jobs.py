@@ -2,12 +2,13 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from strata.functions.times import utc
-from strata.jobs import backfill, quarantine, silver
+from strata.jobs import backfill, bronze, quarantine, silver
 from strata.plans import orders
 from strata.queries import history_sql, silver_sql
 from strata.queries.silver import silver_incremental_run
@@ -15,7 +16,7 @@ from strata.queries.snapshot import RUN_TIME, Snapshot
 from strata.sources.catalog import FEEDS, ORDER_COLUMNS, SENT_ORDER
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.made_up import frame, landed, version, write_snapshot
-from tests.restarts import stopped
+from tests.restarts import stopped, unreadable
 
 DAY = [utc(2025, 3, day) for day in range(1, 10)]
 
@@ -67,8 +68,10 @@ def test_a_run_rewrites_only_the_dates_it_touches_and_nothing_without_new_rows(w
     silver.refine(warehouse, DAY[1])
     land(warehouse, landed(DAY[2], 2, order_date="2025-01-03"))
     silver.refine(warehouse, DAY[3])
-    written = warehouse.table("silver_orders").folder.names("version=00000002/order_date=*")
-    assert written == ["order_date=2025-01-01", "order_date=2025-01-03"]
+    assert warehouse.table("silver_orders").folder.names("version=00000002/is_current=*/*", 2) == [
+        "is_current=false/order_date=2025-01-01",
+        "is_current=true/order_date=2025-01-03",
+    ]
     assert warehouse.read("silver_orders").count() == 3
 
     before = versions_of(warehouse, "silver_orders", "quarantine", "silver_marks")
@@ -77,6 +80,51 @@ def test_a_run_rewrites_only_the_dates_it_touches_and_nothing_without_new_rows(w
     assert tuples(warehouse.read("silver_metrics"), "total_rows") == [(2,), (3,)]
 
 
+def test_a_run_neither_reads_nor_rewrites_versions_that_were_closed_before_it(warehouse):
+    for day in (0, 2):
+        land(warehouse, landed(DAY[day], day, amount=float(day)))
+        silver.refine(warehouse, DAY[day + 1])
+    (closed,) = [file for file in warehouse.read("silver_orders").inputFiles() if "=false" in file]
+    land(warehouse, landed(DAY[4], 4, amount=4.0))
+    with unreadable([closed]):
+        silver.merge_unread(warehouse, DAY[5])
+    history = warehouse.read("silver_orders")
+    assert closed in history.inputFiles()
+    assert tuples(history, "amount", "valid_to") == [(0.0, DAY[3]), (2.0, DAY[5]), (4.0, None)]
+
+
+def test_a_redrive_does_not_undo_a_restore(warehouse):
+    def redrive(run_time):
+        quarantine.redrive(warehouse)
+        silver.replay_released(warehouse, run_time)
+        return tuples(warehouse.read("silver_orders").where("is_current"), "order_id", "amount")
+
+    misspelt = landed(DAY[0], status="canceled")
+    land(warehouse, misspelt, misspelt | {"order_id": "B"}, landed(DAY[0], 1, amount=10.0))
+    silver.refine(warehouse, DAY[1])
+    land(warehouse, landed(DAY[2], 2, amount=999.0))
+    silver.refine(warehouse, DAY[3])
+    silver.restore(warehouse, DAY[2], DAY[4])
+    assert redrive(DAY[5]) == [("A", 10.0), ("B", 10.0)]
+    silver.restore(warehouse, DAY[2], DAY[6])
+    assert redrive(DAY[7]) == [("A", 10.0)]
+
+
+def test_readers_get_compacted_days_from_few_files_and_later_days_from_their_loads(warehouse):
+    bronze_table = warehouse.table("bronze_kafka")
+    for load, (day, offset) in enumerate([(0, 1), (0, 2), (0, 1), (1, 2), (1, 3), (2, 4)]):
+        rows = frame(warehouse.spark, "bronze_kafka", [landed(DAY[day], offset)])
+        bronze_table.append(rows, f"load-{load}")
+    for until, removed in ((1, [(1,)]), (2, [(1,)]), (2, [])):
+        assert tuples(bronze.compact_topic(warehouse, DAY[until].date()), "rows_removed") == removed
+
+    unused = [Path(path) for path in warehouse.unused_paths()]
+    assert [path.name for path in unused] == [f"ingestion_date=2025-03-0{n}" for n in (1, 2)]
+    with unreadable(file for path in unused for file in path.rglob("*.parquet")):
+        assert tuples(warehouse.read("bronze_kafka"), "kafka_offset") == [(1,), (2,), (3,), (4,)]
+        assert [batch.size for batch in silver.refine(warehouse, DAY[3])] == [4]
+
+
 def test_a_history_that_no_run_has_touched_has_its_order_keys(spark, tmp_path):
     folder = write_snapshot(tmp_path, silver_orders=[version(DAY[0])])
     history = silver_incremental_run(spark, folder)
@@ -187,6 +235,9 @@ def test_a_late_row_revives_a_repeat_that_opened_no_version(spark, warehouse):
         (DAY[1], DAY[2], "failed"),
         (DAY[2], None, "pending"),
     ]
+    splice("next", landed(DAY[6], 3, status="completed"))
+    numbered = tuples(warehouse.read("order_history"), "version_no", "valid_from")
+    assert numbered == [(1, DAY[0]), (2, DAY[1]), (3, DAY[2]), (4, DAY[6])]
 
 
 def test_the_split_into_batches_does_not_matter(spark, snapshots, warehouse, hot_keys):

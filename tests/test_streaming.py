@@ -2,7 +2,9 @@
 
 import json
 import random
+import re
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +16,7 @@ from strata.sources.streams import parquet_stream
 from strata.streaming import daily, dedupe, feed_match, history, sessions, stuck_orders, windows
 from tests.compare import assert_matches_sql, tuples
 from tests.made_up import frame, landed
-from tests.restarts import stopped
+from tests.restarts import stopped, unreadable
 
 
 def run_in_shuffled_parts(warehouse, folder, inbox, job, dies_after, feeds=("bronze_kafka",)):
@@ -42,7 +44,7 @@ def run_in_shuffled_parts(warehouse, folder, inbox, job, dies_after, feeds=("bro
 @pytest.mark.parametrize(
     ("job", "dies_after", "table", "sql"),
     [
-        (daily.maintain_daily, "order_ledger", "live_daily", "STREAM_GOLD_DAILY"),
+        (daily.maintain_daily, "live_orders", "live_daily", "STREAM_GOLD_DAILY"),
         (daily.maintain_daily, "live_daily", "live_daily", "STREAM_GOLD_DAILY"),
         (dedupe.drop_repeats, "distinct_events", "distinct_events", "DISTINCT_EVENTS"),
         (windows.count_hourly_updates, "live_hourly", "live_hourly", "STREAM_HOURLY"),
@@ -55,11 +57,11 @@ def test_final_table(warehouse, snapshots, tmp_path, job, dies_after, table, sql
     assert_matches_sql(warehouse.read(table), snapshots["odd"], getattr(streams_sql, sql))
 
 
-@pytest.mark.parametrize("dies_after", ["order_sightings", "order_history"])
+@pytest.mark.parametrize("dies_after", ["silver_sightings", "silver_orders"])
 def test_history_and_quarantine(warehouse, snapshots, tmp_path, dies_after):
     folder = snapshots["odd"]
     run_in_shuffled_parts(warehouse, folder, tmp_path, history.maintain_history, dies_after)
-    assert_matches_sql(warehouse.read("order_history"), folder, streams_sql.STREAM_SILVER_HISTORY)
+    assert_matches_sql(warehouse.read("silver_orders"), folder, streams_sql.STREAM_SILVER_HISTORY)
     reasons = f"SELECT * EXCLUDE (quarantine_timestamp) FROM ({validation_sql.QUARANTINE_REASONS})"
     assert_matches_sql(warehouse.read("quarantine"), folder, reasons)
 
@@ -78,6 +80,32 @@ def test_feed_match(warehouse, snapshots, tmp_path):
     assert_matches_sql(warehouse.read("feed_matches"), folder, streams_sql.STREAM_FEED_MATCH)
 
 
+@pytest.mark.parametrize(
+    ("job", "streams", "old_files", "result", "rows"),
+    [
+        (history.maintain_history, 1, "seen_date=|is_current=false", "silver_orders", 3),
+        (stuck_orders.watch_pending, 1, "pending_sightings", "waiting_orders", 1),
+        (dedupe.drop_repeats, 1, "distinct_events", "distinct_events", 3),
+        (feed_match.match_feeds, 2, "feed_sightings|feed_matches", "feed_matches", 3),
+    ],
+    ids=["history", "stuck orders", "dedupe", "feed match"],
+)
+def test_a_batch_in_order_reads_no_old_evidence(spark, warehouse, job, streams, old_files, result, rows):
+    bronze = warehouse.table("bronze_kafka")
+
+    def run(*days: int):
+        for time in (utc(2025, 3, day) for day in days):
+            row = landed(time, time.day, amount=float(time.day), produced_at=time.isoformat())
+            bronze.append(frame(spark, "bronze_kafka", [row]), f"load-{time.day}")
+        job(warehouse, *(bronze.stream() for _ in range(streams)))
+
+    run(1, 2)
+    files = map(str, Path(warehouse.root).rglob("*.parquet"))
+    with unreadable(file for file in files if re.search(old_files, file)):
+        run(20)
+    assert len(tuples(warehouse.read(result))) == rows
+
+
 def test_an_order_turns_overdue_without_a_further_row_of_its_own(spark, warehouse):
     bronze = warehouse.table("bronze_kafka")
     stuck_orders.watch_pending(warehouse, bronze.stream())
@@ -109,7 +137,7 @@ def test_a_running_stream_follows_a_table_that_was_empty_at_its_start(spark, war
         query.processAllAvailable()
     finally:
         query.stop()
-    assert tuples(warehouse.read("order_history"), "order_id", "is_current") == [("A", True)]
+    assert tuples(warehouse.read("silver_orders"), "order_id", "is_current") == [("A", True)]
     ((kept,),) = tuples(warehouse.read("quarantine"), "original_data")
     assert list(json.loads(kept)) == bronze.schema().names
     assert json.loads(kept)["ingestion_date"] == "2025-03-01"

@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from strata.jobs.writes import not_yet_stored, upsert
+from strata.jobs.writes import consolidate, not_yet_stored, revise
 from strata.session import small_frame
-from strata.sources.tables import AppendTable, Layout, VersionedTable
+from strata.sources.days import days_in
+from strata.sources.layout import Layout
+from strata.sources.tables import AppendTable, VersionedTable
 from strata.sources.warehouse import MissingTableError
 from tests.compare import tuples
+from tests.restarts import stopped
 
 LAYOUT = Layout("name string, day date, size int", "day")
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
@@ -78,24 +81,47 @@ def test_a_failed_write_leaves_no_trace(versioned, rows):
 def test_replacing_days_keeps_the_files_of_other_days_and_all_versions(versioned, rows):
     first = [("a", MONDAY, 1), ("b", TUESDAY, 2), ("c", None, 3)]
     versioned.replace(rows(*first))
-    days = versioned.days_of(rows(("", TUESDAY, 0), ("", None, 0)))
+    days = days_in(rows(("", TUESDAY, 0), ("", None, 0)), "day")
     versioned.replace_days(rows(("d", TUESDAY, 4)), days)
     assert tuples(versioned.read()) == [("a", MONDAY, 1), ("d", TUESDAY, 4)]
     assert written_days(versioned) == ["day=2025-01-07"]
-    versioned.replace_days(rows(), versioned.days_of(rows(("", MONDAY, 0))))
+    versioned.replace_days(rows(), {str(MONDAY)})
     assert tuples(versioned.read()) == [("d", TUESDAY, 4)]
     assert tuples(versioned.read(version=1)) == first
 
 
-def test_a_version_is_unused_once_all_its_days_are_replaced(versioned, rows):
+def unused(table: VersionedTable) -> list[str]:
+    return [path.removeprefix(f"{table.folder.path}/version=0000000") for path in table.unused_paths()]
+
+
+def test_a_day_is_unused_as_soon_as_it_is_replaced(versioned, rows):
     versioned.replace(rows(("a", MONDAY, 1), ("b", TUESDAY, 2)))
     versioned.replace_days(rows(("c", MONDAY, 3)), {str(MONDAY)})
-    assert versioned.unused_paths() == []
+    assert unused(versioned) == ["1/day=2025-01-06"]
     versioned.replace_days(rows(), {str(TUESDAY)})
-    assert [Path(path).name for path in versioned.unused_paths()] == ["version=00000001"]
+    assert unused(versioned) == ["1/day=2025-01-06", "1/day=2025-01-07"]
     assert tuples(versioned.read()) == [("c", MONDAY, 3)]
 
 
+def test_appends_keep_the_note_small_and_can_be_consolidated(versioned, rows):
+    content = [("a", MONDAY, size) for size in range(3)]
+    for row in [("b", TUESDAY, 0), *content]:
+        versioned.append(rows(row))
+    sizes = {note.stat().st_size for note in Path(versioned.folder.path).glob("*[234]/_note.json")}
+    assert len(sizes) == 1 and unused(versioned) == []
+    consolidate(versioned)
+    assert unused(versioned) == [f"{version}/day=2025-01-06" for version in (2, 3, 4)]
+    assert tuples(versioned.read()) == [*content, ("b", TUESDAY, 0)]
+
+
+def test_a_stopped_batch_of_many_days_is_completed_by_its_retry(appended, rows):
+    content = [("a", MONDAY, 1), ("b", TUESDAY, 2), ("c", None, 3)]
+    with stopped("after", "table"):
+        appended.append(rows(*content), "all", many_days=True)
+    appended.append(rows(*content), "all", many_days=True)
+    assert tuples(appended.read()) == content
+
+
 def test_a_seed_is_the_version_before_the_first(spark, tmp_path, rows):
     table = VersionedTable(spark, str(tmp_path), LAYOUT, seed=rows(("a", MONDAY, 1)))
     table.append(rows(("b", MONDAY, 2)))
@@ -103,15 +129,13 @@ def test_a_seed_is_the_version_before_the_first(spark, tmp_path, rows):
     assert [table.read(version).count() for version in (0, 1, 2)] == [1, 2, 3]
 
 
-def test_upsert_moves_and_deletes_keys_and_writes_only_days_that_differ(
-    versioned, rows, either_route
-):
+def test_a_revision_moves_and_deletes_keys_and_writes_only_days_that_differ(versioned, rows):
     sunday = date(2025, 1, 5)
     same = [("same", sunday, size) for size in range(6)]
     versioned.replace(rows(("moved", MONDAY, 1), ("gone", MONDAY, 1), ("kept", MONDAY, 1), *same))
-    touched = rows(("moved",), ("gone",), ("same",)).select("name")
     for _repeated in range(2):
-        upsert(versioned, rows(("moved", TUESDAY, 1), *same), touched)
+        old = versioned.read().where("name != 'kept'")
+        revise(versioned, old, rows(("moved", TUESDAY, 1), *same), ["name", "size"])
     assert tuples(versioned.read()) == [("kept", MONDAY, 1), ("moved", TUESDAY, 1), *same]
     assert written_days(versioned) == ["day=2025-01-06", "day=2025-01-07"]
     assert versioned.version() == 2

@@ -2,12 +2,15 @@
 
 import time
 from dataclasses import replace
+from datetime import timedelta
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from strata.jobs import workflow
+from strata.plans import orders
 from strata.queries import gold_sql, silver, silver_sql
 from strata.queries.snapshot import LANDING_TIME, Snapshot
 from strata.session import materialize, shared_folder, side_by_side, tidy_scratch
@@ -42,6 +45,26 @@ def test_restarts_after_every_task_repeat_no_data(spark, snapshots):
     assert_matches_sql(view, snapshots["odd"], gold_sql.ORDERS_END_TO_END)
 
 
+def test_restarts_at_later_times_lose_and_repeat_no_order(spark, snapshots):
+    snapshot = Snapshot(spark, snapshots["odd"])
+    settings = replace(load_settings(), recorded_topic=snapshot.path("topic_messages"))
+    warehouse = snapshot.warehouse("bronze_kafka", "silver_orders", "silver_marks")
+    minutes = count()
+
+    def run():
+        workflow.run_all(warehouse, settings, lambda: LANDING_TIME + timedelta(minutes=next(minutes)))
+
+    for table in ("bronze_kafka", "quarantine", "silver_marks"):
+        with stopped("after", table):
+            run()
+    run()
+    landed = warehouse.read("bronze_kafka")
+    assert landed.count() == sum(snapshot.table(t).count() for t in ("bronze_kafka", "topic_messages"))
+    rejected = orders.split(landed.where("ingestion_time > '2025-01-01'")).rejected
+    assert warehouse.read("quarantine").count() == rejected.count()
+    assert_matches_sql(spark.table("view_daily_orders"), snapshots["odd"], gold_sql.ORDERS_END_TO_END)
+
+
 def test_results_do_not_depend_on_the_time_zones_of_machine_and_session(spark, snapshots):
     spark.conf.set("spark.sql.session.timeZone", "America/St_Johns")
     try:
