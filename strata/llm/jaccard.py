@@ -5,8 +5,8 @@ shingles are sorted in (Rong et al., "Efficient and Scalable Processing of Strin
 2013). The rarest-first order proposes candidates, the other orders must each agree, and only then
 are whole sets compared.
 
-The result is the connected components of all links, so a pair that is already connected needs no
-comparison. That keeps groups of copies from costing the square of their size:
+`similar_pairs` returns every link. `similar_groups` needs only their connected components, so it
+compares no pair that is already connected. A group of copies then does not cost its square:
 
 1. Equal sets become one node.
 2. The nodes listed under a prefix shingle are compared with two leaders of that list.
@@ -14,6 +14,7 @@ comparison. That keeps groups of copies from costing the square of their size:
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,32 @@ from strata.operators.skew import lookup
 TILE_ROWS = 1000
 
 
+class SimilarPairs(NamedTuple):
+    """The `links` between distinct sets, and the `members` that have each set."""
+
+    links: DataFrame
+    members: DataFrame
+
+
+def _exact(threshold: float) -> Fraction:
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _nodes(sets: DataFrame) -> DataFrame:
+    """Each distinct set that could link, with the least id that has it as its `node`."""
+    described = [F.any_value(name, True).alias(name) for name in ("size", "shared", "prefixes")]
+    by_digest = sets.where("digest IS NOT NULL").groupBy("digest")
+    return store(by_digest.agg(F.min("doc_id").alias("node"), *described))
+
+
+def _labelled(sets: DataFrame, labels: DataFrame, name: str) -> DataFrame:
+    """Each document with the `label` of its digest, or else its own id, as the column `name`."""
+    members = sets.where("digest IS NOT NULL").select("doc_id", "size", "digest")
+    linked = lookup(members, labels, ["digest"], "inner").select("doc_id", "size", "label")
+    alone = sets.where("digest IS NULL").select("doc_id", "size", "doc_id")
+    return linked.union(alone).toDF("doc_id", "n_shingles", name)
+
+
 def _postings(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     """Each node under each shingle of its first prefix.
 
@@ -58,8 +85,11 @@ def _pairs_with_leaders(postings: DataFrame) -> DataFrame:
     return led.select("one", F.explode("leaders").alias("other")).where(_may_link())
 
 
-def _pairs_between_components(postings: DataFrame, components: DataFrame) -> DataFrame:
-    """Pair the postings outside a list's largest component with all of any other component."""
+def _pairs_between_components(postings: DataFrame, components: DataFrame, least: int) -> DataFrame:
+    """In lists of at `least` so many postings, pair those that belong to different components.
+
+    One of each pair lies outside the list's largest component, so that one never meets itself.
+    """
     placed = (
         postings.withColumn("node", F.col("one.node"))
         .join(components, "node", "left")
@@ -75,7 +105,7 @@ def _pairs_between_components(postings: DataFrame, components: DataFrame) -> Dat
             F.max_by("component", F.struct("n", "component")).alias("largest"),
             F.min("smallest").alias("smallest"),
         )
-        .where("members > 2 AND outsiders > 0")
+        .where(f"members >= {least} AND outsiders > 0")
     )
     unsettled = store(lookup(placed, lists, ["shingle"], "inner").where("one.room >= smallest"))
 
@@ -99,12 +129,13 @@ def _pairs_between_components(postings: DataFrame, components: DataFrame) -> Dat
     return met.where(_may_link() & F.expr("outside IS NULL OR outside < component"))
 
 
-def _where_both(pairs: DataFrame, nodes: DataFrame, fields: list[str], test: str) -> DataFrame:
-    """The pairs that pass a `test` on the `fields` of their nodes, which it calls `a` and `b`."""
+def _with_both(pairs: DataFrame, nodes: DataFrame, *fields: str) -> DataFrame:
+    """The pairs with some `fields` of their two nodes, as the structs `a` and `b`."""
+    pairs = pairs.select("low", "high")
     for end, name in (("low", "a"), ("high", "b")):
         described = nodes.select(F.col("node").alias(end), F.struct(*fields).alias(name))
         pairs = pairs.join(described, end)
-    return pairs.where(test).select("low", "high")
+    return pairs
 
 
 def _links(candidates: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
@@ -114,31 +145,28 @@ def _links(candidates: DataFrame, nodes: DataFrame, threshold: Fraction) -> Data
         "least(one.node, other.node) AS low", "greatest(one.node, other.node) AS high"
     ).distinct()
     agree = "forall(zip_with(a.prefixes, b.prefixes, (x, y) -> arrays_overlap(x, y)), hit -> hit)"
-    reach = f"{over + under}L * size(array_intersect(a.shared, b.shared)) >= {over} * (a.size + b.size)"
-    filtered = _where_both(pairs, nodes, ["prefixes"], agree)
-    return _where_both(filtered, nodes, ["size", "shared"], reach)
+    filtered = _with_both(pairs, nodes, "prefixes").where(agree)
+    shared = F.size(F.array_intersect("a.shared", "b.shared")).cast("long")
+    sizes = {"n_shared": shared, "n_united": F.expr("a.size + b.size") - shared}
+    compared = _with_both(filtered, nodes, "size", "shared").withColumns(sizes)
+    return compared.where(f"{under} * n_shared >= {over} * n_united").select("low", "high", *sizes)
 
 
 def _components(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    linkable = sets.where("digest IS NOT NULL")
-    described = [F.any_value(name, True).alias(name) for name in ("size", "shared", "prefixes")]
-    nodes = store(linkable.groupBy("digest").agg(F.min("doc_id").alias("node"), *described))
+    nodes = _nodes(sets)
     postings = _postings(nodes, threshold)
 
-    components = connected_components(
-        store(_links(_pairs_with_leaders(postings), nodes, threshold))
-    )
-    further = store(_links(_pairs_between_components(postings, components), nodes, threshold))
+    def verified(candidates: DataFrame) -> DataFrame:
+        return store(_links(candidates, nodes, threshold).select("low", "high"))
+
+    components = connected_components(verified(_pairs_with_leaders(postings)))
+    # A list of two had one of them as its leader, and is done.
+    further = verified(_pairs_between_components(postings, components, 3))
     if not further.isEmpty():
         components = connected_components(components.union(further))
-
-    members = linkable.select("doc_id", "size", "digest")
-    labels = nodes.select("digest", "node").join(components, "node", "left")
-    linked = lookup(members, labels, ["digest"], "inner").select(
-        "doc_id", "size", F.coalesce("component", "node")
-    )
-    alone = sets.where("digest IS NULL").select("doc_id", "size", "doc_id")
-    return linked.union(alone).toDF("doc_id", "n_shingles", "component_id")
+    placed = nodes.select("digest", "node").join(components, "node", "left")
+    labels = placed.select("digest", F.coalesce("component", "node").alias("label"))
+    return _labelled(sets, labels, "component_id")
 
 
 def similar_groups(
@@ -159,13 +187,33 @@ def similar_groups(
     each repeated row gets a result, and other columns are ignored. A task holds about
     `block_bytes` of text, or one longer document.
     """
-    if shingle_words < 1 or orders < 1 or not 0 < threshold <= 1:
-        raise ValueError("needs a word per shingle, an order, and a threshold in (0, 1]")
-    exact = Fraction(threshold).limit_denominator(1_000_000)
+    exact = _exact(threshold)
     sets = ordered_sets(documents, shingle_words, exact, orders, block_bytes)
     return store_result(documents.sparkSession, lambda: _components(store(sets), exact))
 
 
+def similar_pairs(
+    documents: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    orders: int = 3,
+    block_bytes: int = BLOCK_BYTES,
+) -> SimilarPairs:
+    """Every link between different sets, for documents that are read as in `similar_groups`.
+
+    `members` gives each document the least id with the same set as its `representative_id`.
+    `links` has the representatives `low` and `high`, and the sizes `n_shared` and `n_united` of
+    their intersection and union. Near copies have as many links as the square of their number.
+    """
+    exact = _exact(threshold)
+    sets = store(ordered_sets(documents, shingle_words, exact, orders, block_bytes))
+    nodes = _nodes(sets)
+    apart = nodes.select("node", F.col("node").alias("component"))
+    links = _links(_pairs_between_components(_postings(nodes, exact), apart, 2), nodes, exact)
+    labels = nodes.select("digest", F.col("node").alias("label"))
+    return SimilarPairs(links, _labelled(sets, labels, "representative_id"))
+
+
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:

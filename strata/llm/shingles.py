@@ -132,6 +132,8 @@ def ordered_sets(
     row of each digest has the `shared` shingles under the first order, and their `prefixes` under
     each of the others.
     """
+    if length < 1 or orders < 1 or not 0 < threshold <= 1:
+        raise ValueError("needs a word per shingle, an order, and a threshold in (0, 1]")
     texts, count = blocks.text_blocks(documents, block_bytes)
     ordering = _Ordering(length, threshold, orders, count)
     reports = blocks.each_block(texts, ordering.report_counts, blocks.PARCELS)

@@ -10,13 +10,18 @@ from strata.llm import jaccard, queries
 from tests.llm.corpus import ODD_TEXTS, frame, prose, table, words_of
 
 
-def all_pairs(rows, length, threshold):
-    """Each id's set size and least connected id."""
+def sets_of(rows, length):
     sets = {}
     for doc_id, text in rows:
         words = [word.encode().lower() for word in words_of(text)]
         starts = range(max(len(words) - length + 1, bool(words)))
         sets[doc_id] = {hash(tuple(words[at : at + length])) for at in starts}
+    return sets
+
+
+def all_pairs(rows, length, threshold):
+    """Each id's set size and least connected id."""
+    sets = sets_of(rows, length)
     groups = {doc_id: {doc_id} for doc_id in sets}
     least = Fraction(str(threshold))
     for (one, a), (other, b) in combinations(sets.items(), 2):
@@ -40,7 +45,8 @@ def families(rng, vocabulary):
 
 
 @pytest.mark.parametrize(
-    ("length", "threshold", "orders", "vocabulary"), [(3, 0.9, 3, 5000), (5, 0.8, 1, 4), (1, 0.6, 5, 90)]
+    ("length", "threshold", "orders", "vocabulary"),
+    [(3, 0.9, 3, 5000), (5, 0.8, 1, 4), (1, 0.6, 5, 90)],
 )
 def test_components_are_exact(spark, monkeypatch, length, threshold, orders, vocabulary):
     monkeypatch.setattr(jaccard, "TILE_ROWS", 7)
@@ -52,6 +58,22 @@ def test_components_are_exact(spark, monkeypatch, length, threshold, orders, voc
     assert {row[0]: row[1:] for row in found} == all_pairs(rows, length, threshold)
 
 
+def test_no_link_between_different_sets_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_ROWS", 7)
+    rows = list(enumerate(families(random.Random(4), 5000)))
+    sets = sets_of(rows, 2)
+    first = {one: min(k for k in sets if sets[k] == a) if a else one for one, a in sets.items()}
+    distinct = [(one, sets[one]) for one in sorted(set(first.values())) if sets[one]]
+    expected = [
+        (low, high, len(a & b), len(a | b))
+        for (low, a), (high, b) in combinations(distinct, 2)
+        if 5 * len(a & b) >= 4 * len(a | b)
+    ]
+    links, members = jaccard.similar_pairs(frame(spark, rows), 2, 0.8, block_bytes=20_000)
+    assert sorted(links.collect()) == expected
+    assert dict(members.select("doc_id", "representative_id").collect()) == first
+
+
 def test_the_threshold_is_inclusive_and_odd_rows_have_results(spark, hot_keys):
     ten = "a b c d e f g h i j"
     rows = [(1, ten), (2, ten[2:]), (3, ten[:-4]), (3, ten[:-4]), (None, ten), (4, "Ä"), (5, "ä")]
