@@ -38,9 +38,18 @@ def sparse_rows(vectors: DataFrame, scale: int | None = None) -> DataFrame:
     )
 
 
-def _longest(weights: np.ndarray, sizes: np.ndarray) -> float:
-    squares = reduce_segments(np.add, np.square(weights, dtype=np.float64), sizes)
-    return math.sqrt(squares.max(initial=0))
+def _norms(rows: pa.Table) -> np.ndarray:
+    weights, sizes = from_lists(rows["weights"])
+    return np.sqrt(reduce_segments(np.add, np.square(weights, dtype=np.float64), sizes))
+
+
+def _refuse_overflow(rows: pa.Table, queries: pa.Table) -> None:
+    """No score exceeds the query's norm times the greatest norm of any row but its own."""
+    norms = _norms(rows)
+    second, longest = np.sort(np.append(norms, 0))[-2:]
+    is_own = queries["vec_id"].to_numpy() == rows["vec_id"].to_numpy()[norms.argmax()]
+    if (_norms(queries) * np.where(is_own, second, longest) >= 2**63).any():
+        raise OverflowError("scores may exceed 64 bits; use smaller or floating-point weights")
 
 
 def _select(scores: np.ndarray, count: int) -> np.ndarray:
@@ -56,9 +65,8 @@ def _search_block(count: int, rows: pa.Table, queries: pa.Table) -> pa.Table:
     rows = rows.sort_by("vec_id")
     (terms, sizes), (weights, _) = from_lists(rows["terms"]), from_lists(rows["weights"])
     (asked, asked_sizes), (factors, _) = map(from_lists, (queries["terms"], queries["weights"]))
-    exact = weights.dtype.kind == "i"
-    if exact and _longest(weights, sizes) * _longest(factors, asked_sizes) >= 2**63:
-        raise OverflowError("scores may exceed 64 bits; use smaller or floating-point weights")
+    if weights.dtype.kind == "i" and rows.num_rows:
+        _refuse_overflow(rows, queries)
 
     order = np.argsort(terms, kind="stable")
     starts, _ = runs(terms[order])

@@ -161,14 +161,15 @@ def build_graph(
     """
     spark = vectors.sparkSession
     rows = store(as_nodes(vectors))
-    node_count, dimensions, largest = rows.agg(
-        F.count_distinct("node"), F.max(F.size("embedding")), F.max("largest")
+    node_count, dimensions, usual = rows.agg(
+        F.count_distinct("node"), F.max(F.size("embedding")), F.percentile_approx("largest", 0.5)
     ).first()
     # Small graphs are split too, but never so finely that a block could be empty.
     occupied = min(spark.sparkContext.defaultParallelism, node_count // 64)
     block_count = max(math.ceil(node_count / max(block_nodes, 64)), occupied, 1)
-    distinct = rows.dropDuplicates(["node"])
-    nodes = lists.empty_lists(distinct, block_count, dimensions or 1, F.lit(largest or 1.0))
+    # In single precision, usual products must not vanish and those of outliers must not overflow.
+    scale = F.greatest(F.lit(usual).cast("double"), F.col("largest") / 1e15)
+    nodes = lists.empty_lists(rows.dropDuplicates(["node"]), block_count, dimensions or 1, scale)
     if node_count:
         descent = _Descent(degree, node_count, block_count, dimensions)
         nodes = store_result(spark, partial(_descend, nodes, descent, max_rounds))

@@ -28,7 +28,8 @@ def best(vectors: dict, query_ids, count):
 
 
 def share_found(found, exact):
-    return len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in exact}) / len(exact)
+    pairs = {(row[0], row[2]) for row in found}
+    return sum((row[0], row[2]) in pairs for row in exact) / len(exact)
 
 
 def test_exact_search_of_the_sample(spark, sample):
@@ -53,6 +54,8 @@ def test_exact_search_over_many_blocks_with_ties_and_odd_rows(spark, scale, coun
 def test_integer_scores_are_exact_beyond_doubles_or_refused(spark):
     rows = frame(spark, [(1, [9], [2**31 + 1]), (2, [9], [2**31 + 3]), (3, [9], [])], SPARSE)
     assert {row.score for row in exact_search.top_k(rows, rows).collect()} == {2**62 + 2**33 + 3}
+    lone = frame(spark, [(1, [9], [2**40]), (2, [9], [3])], SPARSE)
+    assert {row.score for row in exact_search.top_k(lone, lone).collect()} == {3 * 2**40}
     huge = frame(spark, [(1, [9], [2**40]), (2, [9], [2**40])], SPARSE)
     with pytest.raises(Exception, match="exceed 64 bits"):
         exact_search.top_k(huge, huge).collect()
