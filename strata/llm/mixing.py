@@ -144,4 +144,5 @@ def is_drawn(seed: int = 0) -> Column:
 
     A hash of `doc_id` decides, so reruns agree and rows that share an id have the same luck.
     """
-    return F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / 2**53 < F.col("probability")
+    luck = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / 2**53
+    return luck < F.col("probability")

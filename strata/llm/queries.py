@@ -83,10 +83,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses to earlier ones in runs of 50 words, and a digest of the rest."""
-    cut = substrings.remove_repeats(read_table(spark, folder, "documents"), window=50)
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    cut = substrings.remove_repeats(documents, window=50)
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " "))
     digest = F.sha2(kept, 256).alias("kept_sha256")
-    return cut.select("doc_id", "n_words", "n_removed", digest, "removed_spans")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

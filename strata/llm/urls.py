@@ -68,7 +68,9 @@ def judge_urls(
         F.regexp_extract(url, _PARTS, 2).alias("path"),
     )
     rules = rules.select(
-        _lowered(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict"
+        _lowered(F.col("host")).alias("host"),
+        F.coalesce("path", F.lit("")).alias("path"),
+        "verdict",
     ).where(
         F.col("host").rlike("^[^/]+$")
         & F.substring("path", 1, 1).isin("", "/")

@@ -90,7 +90,9 @@ def test_character_grams_are_counted_within_words():
     owner, buckets, counts = count_grams(Texts.of(pa.array(texts)), range(3, 6))
     for number, text in enumerate(texts):
         words = [f" {word} " for word in re.findall(r"\w+", text.lower())]
-        grams = Counter(w[at : at + n] for w in words for n in (3, 4, 5) for at in range(len(w) - n + 1))
+        grams = Counter(
+            w[at : at + n] for w in words for n in (3, 4, 5) for at in range(len(w) - n + 1)
+        )
         assert sorted(counts[owner == number]) == sorted(grams.values())
     assert buckets[owner == 0].tolist() == buckets[owner == 3].tolist()
 
@@ -103,7 +105,9 @@ def test_an_inflected_insult_at_the_end_of_a_long_text_is_found(spark):
     model = train_toxicity(frame(spark, enumerate(texts)), labels)
     long = prose(rng, 50_000, 300)
     unseen = frame(spark, enumerate([long + " GRUBNIKS!", long, *ODD_TEXTS]))
-    scores = [score for _, score in sorted(unseen.select("doc_id", toxicity_score(model)).collect())]
+    scores = [
+        score for _, score in sorted(unseen.select("doc_id", toxicity_score(model)).collect())
+    ]
     assert scores[0] > 0.7 > max(scores[1:])
     assert scores[2] == scores[3]
 
@@ -112,7 +116,11 @@ def test_an_inflected_insult_at_the_end_of_a_long_text_is_found(spark):
     ("train", "score"), [(train_quality, quality_score), (train_toxicity, toxicity_score)]
 )
 def test_a_single_kind_of_label_is_predicted_for_all(spark, train, score):
-    documents = frame(spark, [(at, text, 0) for at, text in enumerate(ODD_TEXTS)] * 2, "doc_id long, text string, label int")
+    documents = frame(
+        spark,
+        [(at, text, 0) for at, text in enumerate(ODD_TEXTS)] * 2,
+        "doc_id long, text string, label int",
+    )
     labels = frame(spark, [(at, 1) for at in range(5)], "doc_id long, mark int")
     model = train(documents, labels, "mark")
     assert all(0.5 < value < 1 for (value,) in documents.select(score(model)).collect())
@@ -120,7 +128,9 @@ def test_a_single_kind_of_label_is_predicted_for_all(spark, train, score):
 
 def test_the_sample_is_bounded_and_ignores_unusable_labels(spark):
     documents = frame(spark, [(at, "text") for at in [*range(50), None]])
-    odd = frame(spark, [(1, 0), (1, 1), (2, None), (3, 7), (None, 1), (99, 1)], "doc_id long, y int")
+    odd = frame(
+        spark, [(1, 0), (1, 1), (2, None), (3, 7), (None, 1), (99, 1)], "doc_id long, y int"
+    )
     assert labelled_sample(documents, odd, "y", 10).collect() == [(1, "text", 1)]
     many = frame(spark, [(at, 0) for at in range(500)], "doc_id long, y int")
     assert labelled_sample(documents, many, "y", 10).count() == 10

@@ -61,8 +61,11 @@ def test_probabilities_by_hand(spark, monkeypatch, cells_in_memory):
 
 def test_a_source_that_is_too_small_gives_all_it_has(spark):
     documents = frame(spark, [(1, "large", "en", 0, 90), (2, "small", "en", 0, 10)], SCHEMA)
-    found = mixing.calibrate(documents.withColumn("probability", F.lit("old")), {"source": mixing.Tempered(0)})
-    assert dict(found.select("doc_id", "probability").collect()) == pytest.approx({1: 25 / 90, 2: 1})
+    found = mixing.calibrate(
+        documents.withColumn("probability", F.lit("old")), {"source": mixing.Tempered(0)}
+    )
+    chances = dict(found.select("doc_id", "probability").collect())
+    assert chances == pytest.approx({1: 25 / 90, 2: 1})
 
 
 def test_texts_about_the_same_word_share_a_topic(spark):

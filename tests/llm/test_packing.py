@@ -29,7 +29,8 @@ def test_best_fit_agrees_with_scanning_all_bins(sizes):
 
 
 def test_bins_open_cheapest_per_token_and_shrink_at_the_end():
-    assert packing.best_fit([11, 6, 5, 3, 2], COSTS) == ([0, 1, 0, 2, 1], [0, 0, 11, 0, 6], [16, 8, 4])
+    bins, positions, capacities = packing.best_fit([11, 6, 5, 3, 2], COSTS)
+    assert (bins, positions, capacities) == ([0, 1, 0, 2, 1], [0, 0, 11, 0, 6], [16, 8, 4])
 
 
 def test_sequences_give_back_every_document(spark):
@@ -42,10 +43,13 @@ def test_sequences_give_back_every_document(spark):
     unplaced = plan.where("sequence_id IS NULL").select("doc_id", "n_tokens").collect()
     assert sorted(unplaced) == [(-1, 0), (0, 0)]
 
-    sequences = {row[0]: row for row in packing.fill_sequences(plan, documents, F.col("tokens")).collect()}
+    sequences = {
+        row[0]: row for row in packing.fill_sequences(plan, documents, F.col("tokens")).collect()
+    }
     rebuilt = defaultdict(list, {0: []})
     for piece in plan.where("n_tokens > 0").orderBy("start").collect():
-        rebuilt[piece.doc_id] += sequences[piece.sequence_id].tokens[piece.position :][: piece.n_tokens]
+        tokens = sequences[piece.sequence_id].tokens
+        rebuilt[piece.doc_id] += tokens[piece.position :][: piece.n_tokens]
     assert rebuilt == contents
     for row in sequences.values():
         assert row.capacity == min(length for length in COSTS if length >= len(row.tokens))
@@ -56,5 +60,7 @@ def test_the_sample_corpus_is_packed_tightly(spark, sample):
     for piece in queries.packed_sequences(spark, sample).collect():
         placed[piece.doc_id] += piece.n_tokens
         capacities[piece.sequence_id] = piece.capacity or 0
-    assert placed == {row["doc_id"]: len(words_of(row["text"])) for row in table(sample, "documents")}
+    assert placed == {
+        row["doc_id"]: len(words_of(row["text"])) for row in table(sample, "documents")
+    }
     assert placed.total() / sum(capacities.values()) > 0.99

@@ -31,7 +31,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample, tmp_path):
     first, second = (rng.sample(model.split(" "), 300) for _ in range(2))
     planted = {
         5000: first,
-        5001: [word.upper() + "!!" for word in second],
+        5001: [word.upper() + "!!" for word in second[:30]] * 10,
         5002: first,
         5003: [*first[:150], "changed", *first[151:]],
         5004: [*second[:200], *first[20:80], *second[200:]],
@@ -77,7 +77,13 @@ def test_empty_tables_give_no_rows(spark, sample, tmp_path, query):
 @pytest.mark.parametrize("texts", [ODD_TEXTS * 2, [None, None]], ids=["odd", "null"])
 def test_every_odd_document_has_a_result(spark, sample, tmp_path, query, texts):
     rows = [
-        {"doc_id": at, "text": text, "lang": [None, "en"][at % 2], "quality": at % 2, "toxic": at % 2}
+        {
+            "doc_id": at,
+            "text": text,
+            "lang": [None, "en"][at % 2],
+            "quality": at % 2,
+            "toxic": at % 2,
+        }
         for at, text in enumerate(texts)
     ]
     write_like(sample, tmp_path, "documents", rows)

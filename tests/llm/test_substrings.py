@@ -33,12 +33,10 @@ def kept_words(rows, window):
     return kept
 
 
-@given(
-    st.dictionaries(
-        st.lists(st.integers(0, 2), min_size=1, max_size=7).map(tuple), st.integers(0, 4), min_size=1
-    ),
-    st.integers(1, 4),
-)
+SUFFIXES = st.lists(st.integers(0, 2), min_size=1, max_size=7).map(tuple)
+
+
+@given(st.dictionaries(SUFFIXES, st.integers(0, 4), min_size=1), st.integers(1, 4))
 def test_a_subtree_finds_the_longest_prefix_shared_with_an_earlier_document(leaves, least):
     tree = Subtree([np.array(leaf, np.uint64).tobytes() for leaf in leaves], list(leaves.values()))
     for (leaf, document), found in zip(leaves.items(), tree.earlier_repeats(least), strict=True):
@@ -59,7 +57,9 @@ def test_removal_is_exact_across_many_blocks_with_crowded_prefixes(spark, window
     rows = list(zip(rng.sample(range(-100, 10**6), len(texts)), texts))
     rows += [rows[30], (rows[31][0], texts[40]), (None, texts[20]), (None, texts[20])]
 
-    numbered = frame(spark, [(*row, at) for at, row in enumerate(rows)], "doc_id long, text string, at int")
+    numbered = frame(
+        spark, [(*row, at) for at, row in enumerate(rows)], "doc_id long, text string, at int"
+    )
     found = remove_repeats(numbered, window, block_bytes=4000).orderBy("at").collect()
     for row, (_, text), kept in zip(found, rows, kept_words(rows, window), strict=True):
         words = words_of(text)
@@ -97,4 +97,5 @@ def test_the_sample_corpus(spark, sample):
         size = len(words_of(text))
         digest = hashlib.sha256(" ".join(kept).encode()).hexdigest()
         expected[doc_id] = (size, size - len(kept), digest)
-    assert {row[0]: row[1:4] for row in queries.repeated_passages(spark, sample).collect()} == expected
+    found = queries.repeated_passages(spark, sample).collect()
+    assert {row[0]: row[1:] for row in found} == expected

@@ -29,7 +29,9 @@ def judged(page_id, url, rules, default):
 
 def test_the_sample_pages(spark, sample):
     rules = [tuple(rule.values()) for rule in queries.URL_RULES]
-    expected = [judged(row["page_id"], row["url"], rules, "allow") for row in table(sample, "pages")]
+    expected = [
+        judged(row["page_id"], row["url"], rules, "allow") for row in table(sample, "pages")
+    ]
     assert sorted(queries.url_verdicts(spark, sample).collect()) == sorted(expected)
 
 
@@ -41,14 +43,27 @@ def test_colliding_prefixes_and_odd_urls(spark, hot_keys, monkeypatch, broadcast
     def some(letters, most):
         return "".join(rng.choices(letters, k=rng.randint(1, most)))
 
-    rules = [(some("ab.é", 4), "/" + some("ab/", 3), rng.choice(["allow", "block"])) for _ in range(300)]
+    rules = [
+        (some("ab.é", 4), "/" + some("ab/", 3), rng.choice(["allow", "block"])) for _ in range(300)
+    ]
     rules.append(("b", "", "allow"))
     links = [f"x://{some('aAb.éÉ', 5)}{rng.choice('//?#')}{some('abA/?#', 5)}" for _ in range(2000)]
-    links += [None, "", "a/b", "://", "://a.b", "?x=y://b\n/a\n", "x://a/y://b/", "x://" + "a." * 9999 + "b/"]
+    links += [
+        None,
+        "",
+        "a/b",
+        "://",
+        "://a.b",
+        "?x=y://b\n/a\n",
+        "x://a/y://b/",
+        "x://" + "a." * 9999 + "b/",
+    ]
     pages = [(at % 1500 or None, link) for at, link in enumerate(links)] * 2
     ignored = [(None, "/", "allow"), ("a", "/", None), ("a/", "a", "allow"), ("", "/", "allow")]
 
-    found = urls.judge_urls(frame(spark, pages, PAGES), frame(spark, rules + ignored, RULES), "block", 1)
+    found = urls.judge_urls(
+        frame(spark, pages, PAGES), frame(spark, rules + ignored, RULES), "block", 1
+    )
     expected = Counter(judged(*page, rules, "block") for page in pages)
     assert Counter(map(tuple, found.collect())) == expected
 
