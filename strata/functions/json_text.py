@@ -91,7 +91,7 @@ def parse_any(text: Column, name: str) -> Column:
 
 
 def objects_in(value: Column) -> Column:
-    """The fields of each element of an array of objects. For any other value, null or with nulls."""
+    """The fields of each object in an array. Any other value gives null, or null elements."""
     listed = F.from_json(value, "array<map<string,string>>", _STRICT)
     return F.when(value.startswith("["), F.transform(listed, F.map_entries))
 

@@ -53,8 +53,9 @@ def extend_history(
     if history.is_blank():
         history.replace(finish(_history(latest), history.no_rows()), batch)
         return
+    firsts = latest.groupBy(*key).agg(F.min(start).alias("first"))
     with (
-        cached_and_counted(latest.groupBy(*key).agg(F.min(start).alias("first"))) as (touched, size),
+        cached_and_counted(firsts) as (touched, size),
         cached(touched.join(current_versions(history), key, "left")) as met,
     ):
         if not size:

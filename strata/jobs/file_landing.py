@@ -70,10 +70,8 @@ def _typed_rows(table: AppendTable, source: FileSource, files: DataFrame) -> Ite
     file_path = path_below(table.spark, source.folder)
     groups = []
     for records in _agreeing_groups(table.spark, source.file_format, paths):
-        types = {
-            field.name: order_files.bronze_type(field.dataType) if source.typed_columns else "string"
-            for field in records.schema
-        }
+        declared = {field.name: order_files.bronze_type(field.dataType) for field in records.schema}
+        types = declared if source.typed_columns else dict.fromkeys(declared, "string")
         groups.append(order_files.typed_rows(records, file_path, widen(table, types)))
     yield union_all(groups) if groups else table.no_rows()
 

@@ -48,7 +48,8 @@ def concentration(history: DataFrame) -> DataFrame:
     position, running = F.col("ahead") + 1, to_amount(by_part(add, summed("ahead"), money))
     decile = F.call_function("div", position * 10 + (customers - 1), customers)
     exact_share = (F.col("cents_ahead") + money["cents"]).cast("double") / F.col("cents_all")
-    share = F.when(F.col("vast_all") == 0, exact_share).otherwise(running / to_amount(summed("all")))
+    rounded_share = running / to_amount(summed("all"))
+    share = F.when(F.col("vast_all") == 0, exact_share).otherwise(rounded_share)
     return (
         Timeline.of_few_keys(descending, [], ["descending", "user_id"])
         .look(

@@ -51,8 +51,9 @@ def _customers(current: str) -> str:
 
 def _hourly(current: str) -> str:
     return f"""
-        SELECT date_trunc('hour', order_timestamp) AS hour_timestamp, order_timestamp::DATE AS order_date,
-               hour(order_timestamp)::INT AS order_hour, count(*) AS order_count,
+        SELECT date_trunc('hour', order_timestamp) AS hour_timestamp,
+               order_timestamp::DATE AS order_date, hour(order_timestamp)::INT AS order_hour,
+               count(*) AS order_count,
                {money("earned")} AS total_revenue, {mean("cents")} AS avg_order_value
         FROM {current} WHERE order_timestamp IS NOT NULL GROUP BY 1, 2, 3"""
 

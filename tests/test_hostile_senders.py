@@ -20,10 +20,14 @@ TIME = utc(2025, 4, 1)
 def sent_both_ways(folder, *texts: str) -> str:
     """A snapshot in which each text is a message of the topic and an answer of an endpoint."""
     message = dict(kafka_partition=0, broker_time=TIME)
-    answer = dict(endpoint="shop", fetched_at=TIME, http_status=200, content_type="application/json")
+    answer = dict(
+        endpoint="shop", fetched_at=TIME, http_status=200, content_type="application/json"
+    )
     return write_snapshot(
         folder,
-        topic_messages=[dict(message, kafka_offset=n, payload=t.encode()) for n, t in enumerate(texts)],
+        topic_messages=[
+            dict(message, kafka_offset=n, payload=t.encode()) for n, t in enumerate(texts)
+        ],
         api_responses=[dict(answer, poll_id=n, body=text) for n, text in enumerate(texts)],
     )
 
@@ -34,7 +38,9 @@ def test_the_topic_and_the_api_keep_numbers_as_they_were_written(spark, tmp_path
         '{"order_id": 10000000.0, "user_id": 12345678901234567890.5, "amount": 1e400,'
         ' "order_date": {"z": 1.50, "a": ["[", true, -0]}, "status": "{\\"7\\": 7}"}',
     )
-    order = ("10000000.0", "12345678901234567890.5", INF, '{"z":1.50,"a":["[",true,-0]}', '{"7": 7}')
+    order = (
+        "10000000.0", "12345678901234567890.5", INF, '{"z":1.50,"a":["[",true,-0]}', '{"7": 7}'
+    )
     for land in (landing.land_topic_orders, landing.land_api_orders):
         assert tuples(land(spark, folder), *ORDER_COLUMNS) == [order]
 
@@ -53,22 +59,25 @@ def test_a_thousand_junk_names_leave_room_for_the_next_column(spark, tmp_path):
         dict(file_path=f"{day}.csv", file_format="csv", modified_at=utc(2025, 4, day), content=text)
         for day, text in contents.items()
     ]
-    found = tuples(landing.land_files_new_columns(spark, write_snapshot(tmp_path, landing_files=files)))
+    found = tuples(
+        landing.land_files_new_columns(spark, write_snapshot(tmp_path, landing_files=files))
+    )
     assert len(found) == 1001 and ("coupon", 2, 1, 1) in found
 
 
 def test_no_column_of_a_sender_breaks_a_report_or_a_stream(warehouse, tmp_path):
-    names = ["feed", "time", "day", "state", "value", "version", "rows", "count", "is_valid", "money"]
+    names = "feed time day state value version rows count is_valid money api_source".split()
+    header, line = ",".join([*ORDER_COLUMNS, *names]), "a,u,1,2025-01-01,failed" + ",true" * 11
     (tmp_path / "inbox").mkdir()
-    (tmp_path / "inbox" / "a.csv").write_text(
-        ",".join([*ORDER_COLUMNS, *names, "api_source"]) + "\na,u,1,2025-01-01,failed" + ",true" * 11
-    )
+    (tmp_path / "inbox" / "a.csv").write_text(f"{header}\n{line}")
     warehouse.create(*FEEDS, "api_polls")
     file_landing.land_files(warehouse, FileSource(str(tmp_path / "inbox"), typed_columns=True))
     silver.refine(warehouse, TIME, FEEDS)
     results = {name: report(warehouse).collect() for name, report in REPORTS.items()}
     assert [row.verdict for row in results["feed-reconciliation"]] == ["single"]
-    match_feeds(warehouse, *(warehouse.table(name).stream() for name in ("bronze_files", "bronze_kafka")))
+    match_feeds(
+        warehouse, *(warehouse.table(name).stream() for name in ("bronze_files", "bronze_kafka"))
+    )
     assert tuples(warehouse.read("feed_matches"), "order_id", "match_count") == [("A", 0)]
 
 
@@ -76,7 +85,9 @@ def test_a_cell_that_does_not_fit_its_typed_column_is_rescued_under_its_name(war
     (tmp_path / "inbox").mkdir()
     for number, record in enumerate([{"line": 2, "a.b": 1.5}, {"line": "two", "a.b": [3]}]):
         (tmp_path / "inbox" / f"{number}.json").write_text(json.dumps(record))
-        file_landing.land_files(warehouse, FileSource(str(tmp_path / "inbox"), "json", typed_columns=True))
+        file_landing.land_files(
+            warehouse, FileSource(str(tmp_path / "inbox"), "json", typed_columns=True)
+        )
     landed = tuples(warehouse.read("bronze_files"), "file_path", "rescued_data")
     assert landed == [("0.json", None), ("1.json", '{"a.b":"[3]","line":"two"}')]
 

@@ -113,7 +113,8 @@ def test_topic_restart(spark, folder):
 def test_many_topics(spark, folder):
     expected = []
     for message in stored(folder, "topic_messages"):
-        topic, fields = ["east", "west"][message["kafka_partition"] % 2], fields_of(message["payload"])
+        topic = "west" if message["kafka_partition"] % 2 else "east"
+        fields = fields_of(message["payload"])
         run_no = 1 if topic == "east" and message["broker_time"] < utc(2025, 4, 11) else 2
         origin = dict(table_name=f"bronze_{topic}", topic=topic, run_no=run_no)
         sent = order_in(fields) | dict(produced_at=as_text(fields.get("_ingested_at")))
@@ -402,8 +403,11 @@ def test_typed_file_columns(spark, folder):
             fitting = [cell for cell in own if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", cell)]
         total = None
         if fitting and data_type not in ("string", "date"):
-            total = sum(c.lower() == "true" if data_type == "boolean" else float(c) for c in fitting)
-        expected[path, name] = data_type, len(fitting), len(own) - len(fitting), pytest.approx(total)
+            total = sum(
+                c.lower() == "true" if data_type == "boolean" else float(c) for c in fitting
+            )
+        rescued = len(own) - len(fitting)
+        expected[path, name] = data_type, len(fitting), rescued, pytest.approx(total)
     found = landing.land_files_typed_columns(spark, folder).collect()
     assert len(found) == len(expected)
     assert {row[:2]: row[2:] for row in found} == expected

@@ -137,11 +137,14 @@ def test_a_stopped_poll_is_landed_once_by_a_later_run(warehouse, table):
 
 def test_a_failing_topic_stops_no_other_and_a_rerun_adds_nothing(spark, warehouse, tmp_path):
     send(spark, tmp_path / "east", [1, 2])
-    topics = [Topic(name, f"bronze_{name}", recorded=f"{tmp_path}/{name}") for name in ("east", "gone")]
+    topics = [
+        Topic(name, f"bronze_{name}", recorded=f"{tmp_path}/{name}") for name in ("east", "gone")
+    ]
     for _repeated in range(2):
         (failure,) = topic_landing.land_topics(warehouse, topics)
     assert failure.startswith("topic gone")
-    assert tuples(warehouse.read("bronze_east"), "topic", "kafka_offset") == [("east", 1), ("east", 2)]
+    landed = tuples(warehouse.read("bronze_east"), "topic", "kafka_offset")
+    assert landed == [("east", 1), ("east", 2)]
 
 
 def test_failed_polls_fail_a_strict_run(spark, snapshots):

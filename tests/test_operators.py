@@ -6,7 +6,6 @@ from datetime import timedelta
 from itertools import pairwise
 
 import pytest
-from pyspark.sql import functions as F
 
 from strata.functions.times import utc
 from strata.operators.as_of import as_of_join

@@ -90,7 +90,9 @@ def test_feed_match(warehouse, snapshots, tmp_path):
     ],
     ids=["history", "stuck orders", "dedupe", "feed match"],
 )
-def test_a_batch_in_order_reads_no_old_evidence(spark, warehouse, job, streams, old_files, result, rows):
+def test_a_batch_in_order_reads_no_old_evidence(
+    spark, warehouse, job, streams, old_files, result, rows
+):
     bronze = warehouse.table("bronze_kafka")
 
     def run(*days: int):

@@ -91,7 +91,9 @@ def test_replacing_days_keeps_the_files_of_other_days_and_all_versions(versioned
 
 
 def unused(table: VersionedTable) -> list[str]:
-    return [path.removeprefix(f"{table.folder.path}/version=0000000") for path in table.unused_paths()]
+    return [
+        path.removeprefix(f"{table.folder.path}/version=0000000") for path in table.unused_paths()
+    ]
 
 
 def test_a_day_is_unused_as_soon_as_it_is_replaced(versioned, rows):

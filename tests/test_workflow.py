@@ -52,17 +52,23 @@ def test_restarts_at_later_times_lose_and_repeat_no_order(spark, snapshots):
     minutes = count()
 
     def run():
-        workflow.run_all(warehouse, settings, lambda: LANDING_TIME + timedelta(minutes=next(minutes)))
+        workflow.run_all(
+            warehouse, settings, lambda: LANDING_TIME + timedelta(minutes=next(minutes))
+        )
 
     for table in ("bronze_kafka", "quarantine", "silver_marks"):
         with stopped("after", table):
             run()
     run()
     landed = warehouse.read("bronze_kafka")
-    assert landed.count() == sum(snapshot.table(t).count() for t in ("bronze_kafka", "topic_messages"))
+    assert landed.count() == sum(
+        snapshot.table(t).count() for t in ("bronze_kafka", "topic_messages")
+    )
     rejected = orders.split(landed.where("ingestion_time > '2025-01-01'")).rejected
     assert warehouse.read("quarantine").count() == rejected.count()
-    assert_matches_sql(spark.table("view_daily_orders"), snapshots["odd"], gold_sql.ORDERS_END_TO_END)
+    assert_matches_sql(
+        spark.table("view_daily_orders"), snapshots["odd"], gold_sql.ORDERS_END_TO_END
+    )
 
 
 def test_results_do_not_depend_on_the_time_zones_of_machine_and_session(spark, snapshots):
