@@ -13,7 +13,7 @@ from strata.plans import gold, views
 from strata.plans.orders import current_orders
 from strata.session import cached, side_by_side
 from strata.sources.days import days_in, during_days, on_days
-from strata.sources.naming import define_view, in_sql
+from strata.sources.naming import in_sql
 from strata.sources.warehouse import Warehouse
 
 TABLES = ("gold_daily", "gold_customers", "gold_hourly", "date_dimension")
@@ -85,8 +85,7 @@ def register_views(warehouse: Warehouse) -> dict[str, DataFrame]:
     if warehouse.naming.gold:
         names = {name: in_sql(warehouse.naming.of(name)) for name in TABLES}
         for name, sql in views.DEFINITIONS.items():
-            offered_as = warehouse.naming.of(name)
-            define_view(warehouse.spark, offered_as, sql.format(**names), replace=False)
+            warehouse.define_view(name, sql.format(**names))
     tables = {name: warehouse.read(name) for name in TABLES}
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)

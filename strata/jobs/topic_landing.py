@@ -77,16 +77,20 @@ def land_topics(
         if len(names) < len(topics):
             raise ValueError("each topic needs a table and a stream name of its own")
 
-    def land(topic: Topic) -> None:
+    def start(label: str, topic: Topic) -> None:
         if topic.recorded or broker is None:
             demand({f"broker or a recording of {topic.name}": topic.recorded})
             messages = recorded_topic(warehouse.spark, topic.recorded)
         else:
             messages = replace(broker, topic=topic.name).messages(warehouse.spark)
-        land_topic(warehouse, messages, every, clock, load_id, topic).awaitTermination()
-
-    steps = {f"topic {topic.name} into {topic.table}": partial(land, topic) for topic in topics}
-    return attempt_all(warehouse.spark, steps)
+        query = land_topic(warehouse, messages, every, clock, load_id, topic)
+        running[label] = query.awaitTermination
+
+    # All streams are started before the first is waited for.
+    running: dict[str, Callable[[], object]] = {}
+    labels = {f"topic {topic.name} into {topic.table}": topic for topic in topics}
+    starts = {label: partial(start, label, topic) for label, topic in labels.items()}
+    return attempt_all(warehouse.spark, starts) + attempt_all(warehouse.spark, running)
 
 
 def collect_dead_letters(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.sources.days import value_of
+from strata.sources.folders import Draft
 from strata.sources.tables import AppendTable, VersionedTable
 
 
@@ -40,3 +41,9 @@ class CompactedTable(AppendTable):
         """The loads of compacted days. Only a stream that has not passed them still needs them."""
         days, until = self.layout.partitions_below(self.folder), self.compacted_until()
         return [f"{self.folder.path}/{day}" for day in days if value_of(day) < until]
+
+    def _days_to_add(self, draft: Draft) -> list[str]:
+        days = super()._days_to_add(draft)
+        if days and value_of(days[0]) < self.compacted_until():
+            raise ValueError(f"{days[0]} is compacted, so no reader would see a further load")
+        return days

@@ -38,9 +38,16 @@ def in_sql(name: tuple[str, str]) -> str:
     return ".".join(map(quoted, name))
 
 
-def define_view(spark: SparkSession, name: tuple[str, str], query: str, replace: bool) -> None:
-    """Create a view and its database. One that exists is left alone, or replaced in one step."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name[0])}")
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def define_view(
+    spark: SparkSession, root: str, name: tuple[str, str], query: str, replace: bool
+) -> None:
+    """Create a view, and its database below `root`. One that exists may be replaced in one step."""
+    folder = _literal(f"{root}/_databases/{name[0]}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name[0])} LOCATION {folder}")
     if not spark.catalog.tableExists(in_sql(name)):
         spark.sql(f"CREATE VIEW IF NOT EXISTS {in_sql(name)} AS {query}")
     elif replace:
@@ -51,10 +58,10 @@ def _select(table: AppendTable | VersionedTable, folders: list[str]) -> str:
     """SQL for the rows in some of a table's folders, with the table's columns in their order."""
     schema, source, found = table.schema(), "(SELECT 1) WHERE false", []
     if folders:
-        base = table.folder.path.replace("\\", "\\\\").replace("'", "\\'")
+        base = _literal(table.folder.path)
         widened = any("sent_as" in column.metadata for column in schema)
         files = quoted(f"{table.folder.path}/{{{','.join(name.rstrip('/') for name in folders)}}}")
-        source = f"parquet.{files} WITH (basePath = '{base}', mergeSchema = '{widened}')"
+        source = f"parquet.{files} WITH (basePath = {base}, mergeSchema = '{widened}')"
         # A header may have brought a column that no file holds yet.
         found = table.spark.sql(f"SELECT * FROM {source}").columns if widened else schema.names
     columns = (

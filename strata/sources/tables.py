@@ -139,7 +139,7 @@ class AppendTable(Table):
         with Draft(self.folder) as draft:
             is_scattered = many_days or self.layout.is_summary
             self._write(self.layout.arranged(rows) if is_scattered else rows, draft)
-            days = self.layout.partitions_below(draft)
+            days = self._days_to_add(draft)
             if len(days) > 1 and not many_days:
                 raise ValueError(f"batch {batch} spans several days: {days}")
             for day in days:
@@ -147,6 +147,9 @@ class AppendTable(Table):
                     (draft / day).rename(target)
         self._on_change()
 
+    def _days_to_add(self, draft: Draft) -> list[str]:
+        return self.layout.partitions_below(draft)
+
     def _batch_pattern(self, batch: str) -> str:
         return "/".join([*(f"{name}=*" for name in self.layout.partitioning), f"batch={batch}"])
 
@@ -198,10 +201,12 @@ class VersionedTable(Table):
 
     def unused_paths(self) -> list[str]:
         """The folders that only earlier versions need. An operator may archive or delete them."""
-        version = self.version()
-        written = self._written(self._note(version)["partitions"])
-        dead = [name for name, live in written.items() if not live and name < _folder_of(version)]
-        return [f"{self.folder.path}/{name}" for name in dead]
+        versions = self.folder.names("version=*")
+        written = self._written(self._note(self.version())["partitions"])
+        in_use = {name.partition("/")[0] for name, is_live in written.items() if is_live}
+        dead = {*versions[:-1]} - in_use
+        dead |= {name for name in written if not written[name] and name.partition("/")[0] in in_use}
+        return [f"{self.folder.path}/{name}" for name in sorted(dead)]
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make `rows` the whole content."""

@@ -45,6 +45,7 @@ class Warehouse:
         self.naming = naming
         self._seeds = dict(seeds or {})
         self._versioned: dict[str, VersionedTable] = {}
+        self._offered: dict[str, str] = {}
 
     def table(self, name: str, like: str = "bronze_files") -> AppendTable | VersionedTable:
         """The table of this name. One outside the catalog is a further Bronze table `like` that."""
@@ -85,8 +86,14 @@ class Warehouse:
 
     def offer(self, name: str) -> None:
         """Point a table's name in Spark's catalog, if it has one, at the rows that it holds now."""
-        if offered_as := self.naming.of(name):
-            define_view(self.spark, offered_as, live_rows(self.table(name)), replace=True)
+        if self.naming.of(name):
+            self.define_view(name, live_rows(self.table(name)), replace=True)
+
+    def define_view(self, name: str, query: str, replace: bool = False) -> None:
+        """Give a table or view that has a name in Spark's catalog its definition there."""
+        if self._offered.get(name) != query:
+            define_view(self.spark, self.root, self.naming.of(name), query, replace)
+            self._offered[name] = query
 
     def register(self) -> None:
         """Offer every table to this session's `spark.sql` under its name, as it stands now."""

@@ -117,6 +117,8 @@ def test_readers_get_compacted_days_from_few_files_and_later_days_from_their_loa
         bronze_table.append(rows, f"load-{load}")
     for until, removed in ((1, [(1,)]), (2, [(1,)]), (2, [])):
         assert tuples(bronze.compact_topic(warehouse, DAY[until].date()), "rows_removed") == removed
+    with pytest.raises(ValueError, match="is compacted"):
+        land(warehouse, landed(DAY[1], 9))
 
     unused = [Path(path) for path in warehouse.unused_paths()]
     assert [path.name for path in unused] == [f"ingestion_date=2025-03-0{n}" for n in (1, 2)]

@@ -101,7 +101,7 @@ def test_a_day_is_unused_as_soon_as_it_is_replaced(versioned, rows):
     versioned.replace_days(rows(("c", MONDAY, 3)), {str(MONDAY)})
     assert unused(versioned) == ["1/day=2025-01-06"]
     versioned.replace_days(rows(), {str(TUESDAY)})
-    assert unused(versioned) == ["1/day=2025-01-06", "1/day=2025-01-07"]
+    assert unused(versioned) == ["1"]
     assert tuples(versioned.read()) == [("c", MONDAY, 3)]
 
 
@@ -112,7 +112,7 @@ def test_appends_keep_the_note_small_and_can_be_consolidated(versioned, rows):
     sizes = {note.stat().st_size for note in Path(versioned.folder.path).glob("*[234]/_note.json")}
     assert len(sizes) == 1 and unused(versioned) == []
     consolidate(versioned)
-    assert unused(versioned) == [f"{version}/day=2025-01-06" for version in (2, 3, 4)]
+    assert unused(versioned) == ["2", "3", "4"]
     assert tuples(versioned.read()) == [*content, ("b", TUESDAY, 0)]
 
 
