@@ -85,10 +85,46 @@ def _pairs_with_leaders(postings: DataFrame) -> DataFrame:
     return led.select("one", F.explode("leaders").alias("other")).where(_may_link())
 
 
-def _pairs_between_components(postings: DataFrame, components: DataFrame, least: int) -> DataFrame:
-    """In lists of at `least` so many postings, pair those that belong to different components.
+def _with_a_partner(postings: DataFrame, partners: DataFrame) -> DataFrame:
+    """The postings whose size and room suit some partner in their list. No pair is formed."""
+    shapes = partners.groupBy(F.col("shingle").alias("list"), F.col("one.size").alias("size"))
+    suits = F.expr("shingle = list AND one.size <= room AND size <= one.room")
+    return store(postings.join(shapes.agg(F.max("one.room").alias("room")), suits, "left_semi"))
+
+
+def _pairs_in_tiles(ones: DataFrame, others: DataFrame) -> DataFrame:
+    """Pair the postings of each list, in tiles of bounded size, where the `part` of one is less."""
+    both = ones.selectExpr("shingle", "true AS is_one").union(others.selectExpr("shingle", "false"))
+    cuts = both.groupBy("shingle").agg(
+        F.ceil(F.count_if("is_one") / TILE_ROWS).alias("across"),
+        F.ceil(F.count_if(~F.col("is_one")) / TILE_ROWS).alias("down"),
+    )
+    cuts = cuts.where("across > 0 AND down > 0")
+
+    def own(count: str) -> Column:
+        return F.pmod(F.xxhash64("one.node"), count)
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    columns = lookup(ones, cuts, ["shingle"], "inner").select(
+        "shingle", "one", "part", own("across").alias("x"), every("down").alias("y")
+    )
+    rows = lookup(others, cuts, ["shingle"], "inner").select(
+        "shingle",
+        F.col("one").alias("other"),
+        F.col("part").alias("other_part"),
+        every("across").alias("x"),
+        own("down").alias("y"),
+    )
+    return columns.join(rows, ["shingle", "x", "y"]).where(_may_link()).where("part < other_part")
+
 
-    One of each pair lies outside the list's largest component, so that one never meets itself.
+def _pairs_between_components(postings: DataFrame, components: DataFrame) -> DataFrame:
+    """Pair the postings of a list that belong to different components.
+
+    A list's largest component is its last part, so it is never paired with itself. A list of two
+    had one of them as its leader, and is done.
     """
     placed = (
         postings.withColumn("node", F.col("one.node"))
@@ -97,36 +133,15 @@ def _pairs_between_components(postings: DataFrame, components: DataFrame, least:
     )
     lists = (
         placed.groupBy("shingle", "component")
-        .agg(F.count("*").alias("n"), F.min("one.size").alias("smallest"))
+        .agg(F.count("*").alias("n"))
         .groupBy("shingle")
-        .agg(
-            F.sum("n").alias("members"),
-            (F.sum("n") - F.max("n")).alias("outsiders"),
-            F.max_by("component", F.struct("n", "component")).alias("largest"),
-            F.min("smallest").alias("smallest"),
-        )
-        .where(f"members >= {least} AND outsiders > 0")
-    )
-    unsettled = store(lookup(placed, lists, ["shingle"], "inner").where("one.room >= smallest"))
-
-    def own(count: str) -> Column:
-        return F.pmod(F.xxhash64("one.node"), F.ceil(F.col(count) / TILE_ROWS))
-
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / TILE_ROWS) - 1))
-
-    outsiders = unsettled.where("component != largest").select(
-        "shingle", "one", "component", own("outsiders").alias("x"), every("members").alias("y")
-    )
-    members = unsettled.select(
-        "shingle",
-        F.col("one").alias("other"),
-        F.nullif("component", "largest").alias("outside"),
-        every("outsiders").alias("x"),
-        own("members").alias("y"),
+        .agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"))
+        .where("n > 2 AND n > largest.n")
     )
-    met = outsiders.join(members, ["shingle", "x", "y"])
-    return met.where(_may_link() & F.expr("outside IS NULL OR outside < component"))
+    part = "struct(component = largest.component AS is_largest, component) AS part"
+    mixed = store(lookup(placed, lists, ["shingle"], "inner").selectExpr("shingle", "one", part))
+    outsiders = _with_a_partner(mixed.where("NOT part.is_largest"), mixed)
+    return _pairs_in_tiles(outsiders, _with_a_partner(mixed, outsiders))
 
 
 def _with_both(pairs: DataFrame, nodes: DataFrame, *fields: str) -> DataFrame:
@@ -160,8 +175,7 @@ def _components(sets: DataFrame, threshold: Fraction) -> DataFrame:
         return store(_links(candidates, nodes, threshold).select("low", "high"))
 
     components = connected_components(verified(_pairs_with_leaders(postings)))
-    # A list of two had one of them as its leader, and is done.
-    further = verified(_pairs_between_components(postings, components, 3))
+    further = verified(_pairs_between_components(postings, components))
     if not further.isEmpty():
         components = connected_components(components.union(further))
     placed = nodes.select("digest", "node").join(components, "node", "left")
@@ -208,8 +222,8 @@ def similar_pairs(
     exact = _exact(threshold)
     sets = store(ordered_sets(documents, shingle_words, exact, orders, block_bytes))
     nodes = _nodes(sets)
-    apart = nodes.select("node", F.col("node").alias("component"))
-    links = _links(_pairs_between_components(_postings(nodes, exact), apart, 2), nodes, exact)
+    postings = _postings(nodes, exact).withColumn("part", F.col("one.node"))
+    links = _links(_pairs_in_tiles(postings, postings), nodes, exact)
     labels = nodes.select("digest", F.col("node").alias("label"))
     return SimilarPairs(links, _labelled(sets, labels, "representative_id"))
 
