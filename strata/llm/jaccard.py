@@ -72,6 +72,11 @@ def _may_link() -> Column:
     return F.expr("one.node != other.node AND one.size <= other.room AND other.size <= one.room")
 
 
+def _with_summary(postings: DataFrame, lists: DataFrame) -> DataFrame:
+    """Join postings to a summary of their list. Only against a stored one can Spark split lists."""
+    return lookup(postings, store(lists), ["shingle"], "inner")
+
+
 def _pairs_with_leaders(postings: DataFrame) -> DataFrame:
     """Pair each posting with the most typical node of its list, and with one drawn at random."""
     typical = F.min_by("one", F.struct(F.expr("one.size / one.room"), "one.node"))
@@ -81,7 +86,7 @@ def _pairs_with_leaders(postings: DataFrame) -> DataFrame:
         .agg(F.array_distinct(F.array(typical, drawn)).alias("leaders"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    led = lookup(postings, lists, ["shingle"], "inner")
+    led = _with_summary(postings, lists)
     return led.select("one", F.explode("leaders").alias("other")).where(_may_link())
 
 
@@ -89,17 +94,20 @@ def _with_a_partner(postings: DataFrame, partners: DataFrame) -> DataFrame:
     """The postings whose size and room suit some partner in their list. No pair is formed."""
     shapes = partners.groupBy(F.col("shingle").alias("list"), F.col("one.size").alias("size"))
     suits = F.expr("shingle = list AND one.size <= room AND size <= one.room")
-    return store(postings.join(shapes.agg(F.max("one.room").alias("room")), suits, "left_semi"))
+    roomiest = store(shapes.agg(F.max("one.room").alias("room")))
+    return postings.join(roomiest, suits, "left_semi")
 
 
 def _pairs_in_tiles(ones: DataFrame, others: DataFrame) -> DataFrame:
     """Pair the postings of each list, in tiles of bounded size, where the `part` of one is less."""
-    both = ones.selectExpr("shingle", "true AS is_one").union(others.selectExpr("shingle", "false"))
+    is_one = F.col("is_one")
+    both = ones.withColumn("is_one", F.lit(True)).union(others.withColumn("is_one", F.lit(False)))
+    both = store(both)
     cuts = both.groupBy("shingle").agg(
-        F.ceil(F.count_if("is_one") / TILE_ROWS).alias("across"),
-        F.ceil(F.count_if(~F.col("is_one")) / TILE_ROWS).alias("down"),
+        F.ceil(F.count_if(is_one) / TILE_ROWS).alias("across"),
+        F.ceil(F.count_if(~is_one) / TILE_ROWS).alias("down"),
     )
-    cuts = cuts.where("across > 0 AND down > 0")
+    tiled = _with_summary(both, cuts.where("across > 0 AND down > 0"))
 
     def own(count: str) -> Column:
         return F.pmod(F.xxhash64("one.node"), count)
@@ -107,10 +115,10 @@ def _pairs_in_tiles(ones: DataFrame, others: DataFrame) -> DataFrame:
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    columns = lookup(ones, cuts, ["shingle"], "inner").select(
+    columns = tiled.where(is_one).select(
         "shingle", "one", "part", own("across").alias("x"), every("down").alias("y")
     )
-    rows = lookup(others, cuts, ["shingle"], "inner").select(
+    rows = tiled.where(~is_one).select(
         "shingle",
         F.col("one").alias("other"),
         F.col("part").alias("other_part"),
@@ -139,7 +147,7 @@ def _pairs_between_components(postings: DataFrame, components: DataFrame) -> Dat
         .where("n > 2 AND n > largest.n")
     )
     part = "struct(component = largest.component AS is_largest, component) AS part"
-    mixed = store(lookup(placed, lists, ["shingle"], "inner").selectExpr("shingle", "one", part))
+    mixed = store(_with_summary(placed, lists).selectExpr("shingle", "one", part))
     outsiders = _with_a_partner(mixed.where("NOT part.is_largest"), mixed)
     return _pairs_in_tiles(outsiders, _with_a_partner(mixed, outsiders))
 
