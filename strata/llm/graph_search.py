@@ -5,6 +5,7 @@ the best of them that it has not followed yet to their neighbour lists, joins th
 their vectors, and merges the scores into the beam. No task holds more than a block of the graph.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,11 +20,15 @@ from pyspark.sql import functions as F
 from strata.llm import blocks
 from strata.llm import neighbour_lists as lists
 from strata.llm.arrays import bounds_of, from_lists, ranges, records
+from strata.llm.exact_search import sparse_rows, top_k
 from strata.llm.neighbour_graph import NeighbourGraph, as_nodes
 from strata.llm.storage import store, store_result
 from strata.llm.vectors import inner_product, ranked
 
+log = logging.getLogger(__name__)
+
 BLOCK_QUERIES = 128
+BEAM = 192
 
 # Each lane of queries walks its own copy of the graph. That bounds a task even if all queries
 # visit the same node.
@@ -113,7 +118,7 @@ def _best_nodes(graph: NeighbourGraph, queries: DataFrame, keep: int, beam: int)
     beams = lists.empty_lists(distinct, query_blocks, graph.dimensions, F.col("largest"))
     under_way = F.array_contains(F.slice("fresh", 1, keep), True)
     for step in counting():
-        width = min(_FIRST_WIDTH << step, beam)
+        width = min(_FIRST_WIDTH << step, BEAM)
         walking = beams.where(under_way) if step else beams
         starts = walking.mapInArrow(partial(walk.set_out, width), lists.PARCELS_WITH_POINTS)
         follow = partial(walk.follow, _RANDOM_LINKS if step else _ENTRY_NODES)
@@ -126,21 +131,19 @@ def _best_nodes(graph: NeighbourGraph, queries: DataFrame, keep: int, beam: int)
             return beams.select("node", F.explode(F.slice("neighbours", 1, keep)).alias("found"))
 
 
-def search(
-    graph: NeighbourGraph, queries: DataFrame, count: int = 20, beam: int = 192
-) -> DataFrame:
+def search(graph: NeighbourGraph, queries: DataFrame, count: int, effort: int = 1) -> DataFrame:
     """The `count` indexed rows with the largest inner product that each query's walk finds.
 
     Returns `query_id`, `rank` from 1, `vec_id`, and the `score` of the original vectors in double
     precision. Ties go to the smaller id, and the row with a query's own `vec_id` is left out.
     Queries are read like the rows of `build_graph`; one that takes no part has no result, and an
-    empty graph gives none. A walk ends when it has followed its 2 * `count` best nodes. A wider
-    `beam` finds more of the true neighbours.
+    empty graph gives none. A walk ends when it has followed its 2 * `count` best nodes. `effort`
+    multiplies that number and the beam, and so finds more of the true neighbours.
     """
-    keep = 2 * count
+    keep = 2 * count * effort
     asked = store(as_nodes(queries))
     found = store_result(
-        queries.sparkSession, partial(_best_nodes, graph, asked, keep, max(beam, keep))
+        queries.sparkSession, partial(_best_nodes, graph, asked, keep, max(BEAM * effort, keep))
     )
     # The rows of a node tie, so only its first ones can be in a result.
     place = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
@@ -155,7 +158,33 @@ def search(
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
-    """The share of the `exact` results that a search `found`; 1 if there are none."""
-    hits = found.select("query_id", "vec_id", F.lit(1.0).alias("hit"))
-    judged = exact.join(hits, ["query_id", "vec_id"], "left")
-    return judged.selectExpr("coalesce(avg(coalesce(hit, 0)), 1)").first()[0]
+    """The share of the `exact` results that a search `found`; 1 if there are none.
+
+    A row that ties with a query's last exact result is as good as that one.
+    """
+    bars = exact.groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").alias("wanted"))
+    hits = F.expr("count_if(score >= bar OR score >= bar - abs(bar) * 1e-12) AS hits")
+    per_query = bars.join(found, "query_id", "left").groupBy("query_id", "wanted").agg(hits)
+    return per_query.selectExpr("coalesce(sum(hits) / sum(wanted), 1)").first()[0]
+
+
+def search_to_recall(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    count: int,
+    least_recall: float = 0.92,
+    probes: int = 256,
+) -> DataFrame:
+    """Like `search`, with the effort doubled until the recall is at least `least_recall`.
+
+    A larger or harder graph takes more effort for the same recall. It is measured against an exact
+    search for `probes` of the queries, drawn at random. All results come from the graph.
+    """
+    drawn = store(as_nodes(queries).orderBy(F.xxhash64("vec_id")).limit(probes))
+    exact = store(top_k(sparse_rows(graph.rows), sparse_rows(drawn), count))
+    for doublings in counting():
+        found = store(search(graph, queries, count, 2**doublings))
+        measured = recall(found, exact)
+        log.info("recall %.3f at effort %d", measured, 2**doublings)
+        if measured >= least_recall or 2 * count << doublings >= graph.nodes.count():
+            return found

@@ -64,7 +64,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors that graph search finds for each id divisible by 20."""
     vectors = read_table(spark, folder, "embeddings")
-    return graph_search.search(build_graph(vectors), vectors.where("vec_id % 20 = 0"), 20)
+    return graph_search.search_to_recall(build_graph(vectors), vectors.where("vec_id % 20 = 0"), 20)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

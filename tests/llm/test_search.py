@@ -83,17 +83,27 @@ def test_graph_search_finds_new_vectors_among_clusters_copies_and_unequal_length
 
     found = graph_search.search(graph, frame(spark, enumerate(asked.tolist(), 5000), VECTORS), 10)
     nearest = np.argsort(-(asked @ points.T).round(9), kind="stable")[:, :10].tolist()
-    pairs = [(query, each) for query, row in enumerate(nearest, 5000) for each in row]
-    assert graph_search.recall(found, frame(spark, pairs, "query_id long, vec_id long")) >= 0.9
+    exact = [(query, None, each) for query, row in enumerate(nearest, 5000) for each in row]
+    assert share_found(found.collect(), exact) >= 0.9
+
+
+def test_a_poor_graph_is_searched_harder_until_the_recall_is_reached(spark, caplog):
+    vectors = dict(enumerate(np.random.default_rng(3).normal(size=(400, 48)).tolist()))
+    given = frame(spark, vectors.items(), VECTORS)
+    with caplog.at_level("INFO", graph_search.log.name):
+        found = graph_search.search_to_recall(build_graph(given, 3, 1), given, 4, probes=400)
+    measured = [record.args[0] for record in caplog.records]
+    assert measured[0] < 0.92 <= measured[-1]
+    assert share_found(found.collect(), best(vectors, vectors, 4)) == pytest.approx(measured[-1])
 
 
 def test_graph_search_returns_all_of_a_few_candidates(spark):
     vectors = {1: [1.0, 2.0], 2: [1.0, 2.0], 3: [-3.0], 4: [1e30, -0.0, 5.0], 5: [1.0, 2.0]}
     given = frame(spark, [*vectors.items(), (3, [-3.0]), (8, [0.0]), (9, []), *UNUSABLE], VECTORS)
-    found = graph_search.search(build_graph(given), given)
+    found = graph_search.search(build_graph(given), given, 20)
     assert sorted(found.collect()) == best(vectors, vectors, 20)
 
 
 def test_a_single_vector_has_no_neighbour(spark):
     alone = frame(spark, [(0, [1.0])], VECTORS)
-    assert graph_search.search(build_graph(alone), alone).isEmpty()
+    assert graph_search.search_to_recall(build_graph(alone), alone, 20).isEmpty()
