@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from strata.llm.arrays import bounds_of, runs
 from strata.llm.texts import Texts
 
-BLOCK_BYTES = 8 << 20
+# A task needs about 25 times its block of text. Larger blocks make fewer and fuller parcels.
+BLOCK_BYTES = 3 << 20
 PARCELS = "block long, sender long, payload binary"
 
 # What a row costs a task besides its text.

@@ -32,10 +32,18 @@ URL_RULES = (
     {"host": "com", "path": "/fr/", "verdict": urls.ALLOW},
     {"host": "com", "path": "/de/", "verdict": urls.BLOCK},
 )
+# Spark sizes its batches for short rows. With whole documents they would take tens of megabytes.
+_FOR_LONG_ROWS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of the folder."""
+    """One table of the folder. Batch sizes that the user left open are set for long rows."""
+    for key, value in _FOR_LONG_ROWS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return configure(spark).read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 

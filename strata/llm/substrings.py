@@ -84,6 +84,12 @@ class _Block:
         opens[bounds_of(sizes)] = opens[crowded + 1] = True
         self.opens = opens[:-1]
 
+    def windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """The key of each suffix, and what stands `before` it."""
+        before = self.words.symbols[self.starts - 1].astype(np.uint32) << 1
+        before[self.opens] = 0
+        return self.keys, before
+
     def leaves(self, answers: pa.Table) -> Iterator[tuple[int, int, bytes]]:
         """The document, start and words of each suffix at which a maximal repeat can start."""
         windows = blocks.unpack(answers, _WINDOW)
@@ -140,11 +146,9 @@ def _merge_windows(keys: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ..
 
 
 def _report_windows(plan: PrefixPlan, rows: pa.Table) -> pa.Table:
-    block = _Block(rows, plan)
-    before = block.words.symbols[block.starts - 1].astype(np.uint32) << 1
-    before[block.opens] = 0
-    order, starts, _, merged = _merge_windows(block.keys, before)
-    keys = block.keys[order[starts]]
+    keys, before = _Block(rows, plan).windows()
+    order, starts, _, merged = _merge_windows(keys, before)
+    keys = keys[order[starts]]
     return blocks.pack(records(_WINDOW, keys, merged), keys >> 32, blocks.number_of(rows))
 
 

@@ -56,7 +56,7 @@ class Texts:
         capital = self.data - ord("A") < 26
         return Texts(self.data | capital.view(np.uint8) << 5, self.bounds)
 
-    def chunks(self, size: int = 4 << 20) -> Iterator["Texts"]:
+    def chunks(self, size: int = 1 << 20) -> Iterator["Texts"]:
         """Whole texts, about `size` bytes at a time, so that temporary arrays stay small."""
         cuts, _ = runs(self.bounds[:-1] // size)
         for first, last in pairwise([0, *cuts[1:], len(self)]):

@@ -106,7 +106,7 @@ def _by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Texts]]:
     for batch in batches:
         for label in (0, 1):
             texts = Texts.of(batch["text"].filter(batch["label"].to_numpy() == label))
-            yield from ((label, chunk) for chunk in texts.chunks(1 << 20))
+            yield from ((label, chunk) for chunk in texts.chunks())
 
 
 def _count_buckets(lengths: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
