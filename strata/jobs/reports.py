@@ -56,6 +56,7 @@ REPORTS: dict[str, Report] = {
     "repeated-ids": _of(quality.repeated_order_ids, "silver_orders"),
     # The history
     "history-audit": _of(orders.VERSIONS.audit, "silver_orders"),
+    "restore-points": _of(versions.restore_points, "silver_orders"),
     "change-feed": _of(orders.VERSIONS.change_feed, "silver_orders"),
     "status-transitions": _of(versions.status_transitions, "silver_orders"),
     "status-snapshots": _of(versions.midnight_snapshots, "silver_orders"),
