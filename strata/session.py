@@ -43,8 +43,10 @@ def start_session(
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the time zone, which results depend on, and tuning that the user left open."""
+    """Apply the two settings that results depend on, and tuning that the user left open."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # With partial results, the JSON parser reads on after a syntax error inside a field.
+    spark.conf.set("spark.sql.json.enablePartialResults", "false")
     tuning = {
         # The default encoding has no statistics, so time filters could not skip row groups.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

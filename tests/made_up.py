@@ -74,6 +74,22 @@ def write_snapshot(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def sent_both_ways(folder, *texts: str) -> str:
+    """A snapshot in which each text is a message of the topic and an answer of an endpoint."""
+    time = utc(2025, 4, 1)
+    message = dict(kafka_partition=0, broker_time=time)
+    answer = dict(
+        endpoint="shop", fetched_at=time, http_status=200, content_type="application/json"
+    )
+    return write_snapshot(
+        folder,
+        topic_messages=[
+            dict(message, kafka_offset=n, payload=t.encode()) for n, t in enumerate(texts)
+        ],
+        api_responses=[dict(answer, poll_id=n, body=text) for n, text in enumerate(texts)],
+    )
+
+
 def landed(time: datetime, offset: int = 0, **fields) -> dict:
     """A valid Bronze row of any feed, changed by `fields`."""
     order = dict(order_id="A", user_id="U", amount=10.0, order_date="2025-01-01", status="pending")

@@ -12,26 +12,11 @@ from strata.sources.catalog import FEEDS, ORDER_COLUMNS
 from strata.sources.streams import FileSource
 from strata.streaming.feed_match import match_feeds
 from tests.compare import tuples
-from tests.made_up import INF, version, write_snapshot
+from tests.made_up import INF, sent_both_ways, version, write_snapshot
 
 TIME = utc(2025, 4, 1)
 
 
-def sent_both_ways(folder, *texts: str) -> str:
-    """A snapshot in which each text is a message of the topic and an answer of an endpoint."""
-    message = dict(kafka_partition=0, broker_time=TIME)
-    answer = dict(
-        endpoint="shop", fetched_at=TIME, http_status=200, content_type="application/json"
-    )
-    return write_snapshot(
-        folder,
-        topic_messages=[
-            dict(message, kafka_offset=n, payload=t.encode()) for n, t in enumerate(texts)
-        ],
-        api_responses=[dict(answer, poll_id=n, body=text) for n, text in enumerate(texts)],
-    )
-
-
 def test_the_topic_and_the_api_keep_numbers_as_they_were_written(spark, tmp_path):
     folder = sent_both_ways(
         tmp_path,

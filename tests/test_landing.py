@@ -13,6 +13,7 @@ from strata.functions.times import utc
 from strata.plans import polls
 from strata.queries import landing
 from tests.compare import assert_same_rows, records
+from tests.made_up import sent_both_ways
 
 TEXT_FIELDS = ("order_id", "user_id", "order_date", "status")
 DECLARED = dict.fromkeys((*TEXT_FIELDS, "_ingested_at"), "string") | {"amount": "number"}
@@ -231,6 +232,21 @@ def test_poll_outcomes(spark, folder):
     assert_same_rows(landing.api_poll_outcomes(spark, folder), expected)
 
 
+def test_every_small_damage_to_a_json_text_is_judged_like_python_judges_it(spark, tmp_path):
+    # This order, and so all its corruptions, are made up for the test.
+    order = r'{"order_id": "a\"1", "amount": -1.5, "status": [true, {"k": "["}], "x": {"y": null}}'
+    texts = {
+        text[:at] + put + text[at + skipped :]
+        for text in (order, f'{{"data": [{order}, {{}}]}}', f"[{order}]")
+        for at in range(len(text))
+        for put in ("", *'"\\,:]}{[\n')
+        for skipped in (0, 1, 999)
+    }
+    folder = sent_both_ways(tmp_path, *texts)
+    for check in (test_poll_outcomes, test_dead_letters, test_topic_orders, test_schema_drift):
+        check(spark, folder)
+
+
 def test_api_outages(spark, folder):
     expected, lasting = [], {}
     answers = stored(folder, "api_responses")
