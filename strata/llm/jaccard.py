@@ -5,8 +5,9 @@ shingles are sorted in (Rong et al., "Efficient and Scalable Processing of Strin
 2013). The rarest-first order proposes candidates, the other orders must each agree, and only then
 are whole sets compared.
 
-`similar_pairs` returns every link. `similar_groups` needs only their connected components, so it
-compares no pair that is already connected. A group of copies then does not cost its square:
+`similar_pairs` returns every link, and `link_counts` sums them up per document. `similar_groups`
+needs only their connected components, so it compares no pair that is already connected. A group of
+copies then does not cost its square:
 
 1. Equal sets become one node.
 2. The nodes listed under a prefix shingle are compared with two leaders of that list.
@@ -236,6 +237,31 @@ def similar_pairs(
     return SimilarPairs(links, _labelled(sets, labels, "representative_id"))
 
 
+def link_counts(pairs: SimilarPairs) -> DataFrame:
+    """Each member's `doc_id`, `n_shingles`, `component_id`, and `n_links` to other documents.
+
+    Copies link with each other and with all copies of their partners; they are counted and never
+    paired. Rows that share an id count as one document, and a row without an id has no links.
+    """
+    links, members = store(pairs.links.select("low", "high")), store(pairs.members)
+    members = members.withColumnRenamed("representative_id", "node")
+    copies = members.groupBy("node").agg(F.count_distinct("doc_id").alias("copies"))
+    both_ways = links.union(links.select("high", "low")).toDF("node", "partner")
+    reached = lookup(both_ways, copies, ["node"], "inner").select("partner", "copies")
+    counted = (
+        copies.union(reached)
+        .groupBy("node")
+        .agg((F.sum("copies") - 1).alias("n_links"))
+        .join(connected_components(links), "node", "left")
+    )
+    return lookup(members, store(counted), ["node"]).selectExpr(
+        "doc_id",
+        "n_shingles",
+        "coalesce(component, node) AS component_id",
+        "coalesce(n_links, 0) AS n_links",
+    )
+
+
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:

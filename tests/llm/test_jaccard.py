@@ -1,6 +1,7 @@
 """The Jaccard join agrees with comparing all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -74,6 +75,23 @@ def test_no_link_between_different_sets_is_lost(spark, monkeypatch):
     assert dict(members.select("doc_id", "representative_id").collect()) == first
 
 
+def test_links_are_counted_per_document(spark):
+    rows = list(enumerate(families(random.Random(5), 5000)))
+    sets, groups = sets_of(rows, 2), all_pairs(rows, 2, 0.8)
+    links = Counter()
+    for (one, a), (other, b) in combinations(sets.items(), 2):
+        if a and 5 * len(a & b) >= 4 * len(a | b):
+            links.update((one, other))
+    documents = frame(spark, [*rows, rows[4], (None, rows[4][1])])
+    found = jaccard.link_counts(jaccard.similar_pairs(documents, 2, 0.8)).collect()
+    expected = [(doc_id, *groups[doc_id], links[doc_id]) for doc_id in [*sets, 4]]
+    assert Counter(map(tuple, found)) == Counter([*expected, (None, len(sets[4]), None, 0)])
+
+
+def test_no_documents_have_no_links(spark):
+    assert jaccard.link_counts(jaccard.similar_pairs(frame(spark, []))).isEmpty()
+
+
 def test_the_threshold_is_inclusive_and_odd_rows_have_results(spark, hot_keys):
     ten = "a b c d e f g h i j"
     rows = [(1, ten), (2, ten[2:]), (3, ten[:-4]), (3, ten[:-4]), (None, ten), (4, "Ä"), (5, "ä")]
