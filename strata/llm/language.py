@@ -4,6 +4,11 @@ Each language has a tree of byte contexts. A byte is coded in the longest contex
 and every longer one that was tried costs an escape. The statistics stay frozen while a text is
 coded, and the language that needs the fewest bits wins.
 
+The trees grow with the corpus and are never pruned, so they stay a table. Contexts that end in the
+same two bytes form a branch, and a task holds some branches and the trunk of shorter contexts. A
+history, which is a byte with its longest context, is coded in the task that has its branch. The
+lengths of the most frequent histories are broadcast; all others are fetched by a join.
+
 A sequence of bytes is an integer with its last byte lowest and a 1 above its first. So `>> 8` leads
 from a byte in its context to that context, and the empty context is 1.
 """
@@ -17,12 +22,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.arrays import find, reduce_segments, runs
+from strata.llm import blocks
+from strata.llm.arrays import find, from_lists, reduce_segments, runs, tally, to_lists
+from strata.llm.storage import store, store_result
 from strata.llm.texts import Texts, per_text
+from strata.operators.skew import lookup
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 10_000
 MAX_ORDER = 6
+BLOCK_ENTRIES = 250_000
+BROADCAST_LENGTHS = 2_000_000
+
+_BRANCH_BYTES = 2
+# Lengths are whole multiples of this, so that their sums do not depend on the order of adding.
+_LEAST_BITS = 2.0**-24
+_PARTLY_CODED = "struct<bits: array<double>, rare: array<struct<history: long, n: long>>>"
 
 
 def _last_bytes(sequences, count):
@@ -81,29 +96,11 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """The context tree of each language, in alphabetical order."""
+    """Context trees as `entries`: the count `n` of each `sequence` in each numbered `language`."""
 
     order: int
-    trees: dict[str, ContextTree]
-
-    def code_lengths(self, texts: Texts) -> np.ndarray:
-        """The bits that each text takes (rows) in each language (columns)."""
-        encoded = _histories(texts, self.order).dictionary_encode()
-        distinct, uses = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-        return np.column_stack(
-            [
-                reduce_segments(np.add, tree.code_lengths(distinct)[uses], texts.sizes)
-                for tree in self.trees.values()
-            ]
-        )
-
-    def identify(self, texts: Texts) -> pa.Array:
-        """Each text's best language, its probability among all, and its code length."""
-        bits = self.code_lengths(texts)
-        least = bits.min(axis=1)
-        languages = pa.array(list(self.trees)).take(bits.argmin(axis=1))
-        scores = 1 / np.exp2(least[:, None] - bits).sum(axis=1)
-        return pa.StructArray.from_arrays([languages, scores, least], ["lang", "score", "bits"])
+    languages: list[str]
+    entries: DataFrame
 
 
 def _count_histories(
@@ -119,28 +116,20 @@ def _count_histories(
                 yield pa.record_batch({"language": number, "history": histories, "n": counts})
 
 
-def train_languages(
-    documents: DataFrame, order: int = 4, max_entries: int = 10_000_000
-) -> LanguageModels:
+def train_languages(documents: DataFrame, order: int = 4) -> LanguageModels:
     """Count the contexts of up to `order` bytes in the whole `text` of all documents, by `lang`.
 
     Rows whose language is null, or whose text is null or empty, teach nothing; repeated rows count
-    each time. So that all trees together stay within `max_entries`, a tree omits what makes up too
-    small a share of its language, and codes that in a shorter context.
+    each time, and other columns are ignored. Languages are numbered in alphabetical order.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"contexts have 0 to {MAX_ORDER} bytes")
     taught = documents.selectExpr("string(lang) AS lang", "string(text) AS text").where(
         "lang IS NOT NULL AND text != ''"
     )
-    sizes = dict(taught.groupBy("lang").agg(F.sum(F.octet_length("text"))).take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
+    languages = sorted(lang for (lang,) in taught.select("lang").distinct().take(MAX_LANGUAGES + 1))
+    if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"the lang column has more than {MAX_LANGUAGES} values")
-    if not sizes:
-        return LanguageModels(order, {})
-    languages = sorted(sizes)
-    least_share = len(languages) * (order + 1) / max_entries
-    least_counts = F.lit([sizes[lang] * least_share for lang in languages])
 
     endings = F.array(*(_last_bytes(F.col("history"), count + 1) for count in range(order + 1)))
     entries = (
@@ -152,27 +141,127 @@ def train_languages(
         .select("language", "n", F.explode(endings).alias("sequence"))
         .groupBy("language", "sequence")
         .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= least_counts[F.col("language")])
-        .toArrow()
-        .sort_by("sequence")
     )
-    owner, sequences, counts = (column.to_numpy() for column in entries.columns)
-    trees = {
-        lang: ContextTree(sequences[owner == number], counts[owner == number], order)
-        for number, lang in enumerate(languages)
-    }
-    return LanguageModels(order, trees)
+    return LanguageModels(order, languages, store(entries))
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def _code_in_branches(order: int, asked: pa.Table, entries: pa.Table) -> pa.Table:
+    histories = asked["history"].to_numpy()
+    entries = entries.sort_by([("language", "ascending"), ("sequence", "ascending")])
+    starts, _ = runs(entries["language"].to_numpy())
+    trees = zip(*(np.split(entries[name].to_numpy(), starts[1:]) for name in ("sequence", "n")))
+    bits = np.column_stack([ContextTree(*tree, order).code_lengths(histories) for tree in trees])
+    rounded = np.round(bits / _LEAST_BITS) * _LEAST_BITS
+    return pa.table({"history": histories, "bits": _as_lists(rounded)})
+
+
+def history_lengths(models: LanguageModels, histories: DataFrame) -> DataFrame:
+    """Each distinct `history` with the `bits` that its last byte takes in each language."""
+    asked = store(histories.select("history").distinct())
+    count = (asked.count() + models.entries.count()) // BLOCK_ENTRIES + 1
+
+    def block_of_branch(name: str) -> Column:
+        return blocks.block_of(F.shiftright(name, 8) % 256**_BRANCH_BYTES, count)
+
+    in_trunk = F.col("sequence") < 256 ** (_BRANCH_BYTES + 1)
+    everywhere = F.sequence(F.lit(0), F.lit(count - 1))
+    homes = F.when(in_trunk, everywhere).otherwise(F.array(block_of_branch("sequence")))
+    return blocks.join_blocks(
+        asked.withColumn("block", block_of_branch("history")),
+        models.entries.withColumn("block", F.explode(homes)),
+        partial(_code_in_branches, models.order),
+        "history long, bits array<double>",
+    )
+
+
+@dataclass(frozen=True)
+class _FrequentLengths:
+    """Sorted `histories`, and per language their `lengths` with a 0 at the end for all others."""
+
+    order: int
+    histories: np.ndarray
+    lengths: np.ndarray
+
+    def code(self, texts: Texts) -> pa.Array:
+        """Per text, the `bits` of its frequent histories and the counts of the `rare` ones."""
+        encoded = _histories(texts, self.order).dictionary_encode()
+        distinct, uses = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+        found = find(self.histories, distinct)
+        bits = [reduce_segments(np.add, own[found][uses], texts.sizes) for own in self.lengths]
+
+        missed = np.flatnonzero((found < 0)[uses])
+        owner = np.searchsorted(texts.bounds, missed, "right") - 1
+        keys, counts = tally(owner << 32 | uses[missed])
+        rare = pa.StructArray.from_arrays([distinct[keys % 2**32], counts], ["history", "n"])
+        rare = to_lists(rare, np.bincount(keys >> 32, minlength=len(texts)))
+        return pa.StructArray.from_arrays([_as_lists(np.transpose(bits)), rare], ["bits", "rare"])
+
+
+def _frequent_lengths(models: LanguageModels, most: int) -> _FrequentLengths:
+    """The lengths of the most frequent histories, as many bands of frequency as fit in `most`."""
+    marker = 256 ** (models.order + 1)
+    banded = (
+        models.entries.where(F.col("sequence") >= marker)
+        .groupBy((F.col("sequence") - marker).alias("history"))
+        .agg(F.floor(4 * F.log2(F.sum("n"))).alias("band"))
+    )
+    sizes = sorted(banded.groupBy("band").count().collect(), reverse=True)
+    fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), most, "right")
+    frequent = banded.where(F.col("band").isin([band for band, _ in sizes[:fitting]]))
+    table = history_lengths(models, frequent).toArrow().sort_by("history")
+    lengths = np.zeros((len(models.languages), table.num_rows + 1))
+    lengths[:, :-1] = from_lists(table["bits"])[0].reshape(-1, len(lengths)).T
+    return _FrequentLengths(models.order, table["history"].to_numpy(), lengths)
+
+
+def code_lengths(
+    documents: DataFrame, models: LanguageModels, broadcast_lengths: int = BROADCAST_LENGTHS
+) -> DataFrame:
+    """For every row its `doc_id`, and the `bits` that its whole `text` takes in each language.
+
+    The bits are null for a null text, and if no language was learned. At most `broadcast_lengths`
+    code lengths are broadcast; that changes the work and not the result.
+    """
+    if not models.languages:
+        return documents.select("doc_id", F.lit(None).cast("array<double>").alias("bits"))
+    languages = range(len(models.languages))
 
+    def in_two_parts() -> DataFrame:
+        frequent = _frequent_lengths(models, broadcast_lengths // len(languages))
+        partly = F.when(F.col("text").isNotNull(), per_text(frequent.code, _PARTLY_CODED))
+        coded = documents.select("doc_id", partly.alias("partly")).select("doc_id", "partly.*")
+        coded = store(coded.withColumn("row", F.monotonically_increasing_id()))
 
-def language_of(models: LanguageModels, text: str = "text") -> Column:
-    """A struct of each whole text's `lang`, its probability `score`, and the `bits` of its code.
+        rare = coded.select("row", F.inline("rare"))
+        priced = lookup(rare, store(history_lengths(models, rare)), ["history"], "inner")
+        sums = F.array(*(F.sum(F.col("n") * F.col("bits")[number]) for number in languages))
+        both = coded.join(priced.groupBy("row").agg(sums.alias("rest")), "row", "left")
+        total = F.coalesce(F.zip_with("bits", "rest", lambda some, rest: some + rest), "bits")
+        return both.select("doc_id", total.alias("bits"))
+
+    return store_result(documents.sparkSession, in_two_parts)
+
+
+def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFrame:
+    """For every row its `doc_id`, the `lang` of its `text`, its probability `score` and `bits`.
 
     Ties go to the language that is first in the alphabet. A text that is null or has no letter is
-    `und` with score 0, and so is every text if no language was learned.
+    `und` with score 0, and so is every text if no language was learned. Null and repeated ids are
+    judged like any others, and further columns are ignored.
     """
-    layout = "struct<lang: string, score: double, bits: double>"
-    undetermined = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None)).cast(layout)
-    if not models.trees:
-        return undetermined
-    has_letter = F.col(text).cast("string").rlike(r"\p{L}")
-    return F.when(has_letter, per_text(models.identify, layout, text)).otherwise(undetermined)
+    text = F.col("text").cast("string")
+    lettered = documents.select("doc_id", F.when(text.rlike(r"\p{L}"), text).alias("text"))
+    coded = code_lengths(lettered, models).withColumn("least", F.array_min("bits"))
+    names = F.lit(models.languages).cast("array<string>")
+    best = F.try_element_at(names, F.expr("int(array_position(bits, least))"))
+    odds = F.expr("aggregate(bits, 0D, (total, own) -> total + pow(2, least - own))")
+    return coded.select(
+        "doc_id",
+        F.coalesce(best, F.lit(UNDETERMINED)).alias("lang"),
+        F.coalesce(1 / odds, F.lit(0.0)).alias("score"),
+        F.col("least").alias("bits"),
+    )

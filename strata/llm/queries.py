@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import exact_search, graph_search, jaccard, mixing, packing, substrings, urls
 from strata.llm.labelled import in_fold
-from strata.llm.language import language_of, train_languages
+from strata.llm.language import identify_languages, train_languages
 from strata.llm.neighbour_graph import build_graph
 from strata.llm.quality import quality_score, train_quality
 from strata.llm.texts import word_count
@@ -107,9 +107,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document. A fifth of them is held out to judge the models."""
     documents, held_out = read_table(spark, folder, "documents"), in_fold(0, 5)
-    found = language_of(train_languages(documents.where(~held_out)))
-    return documents.select("doc_id", held_out.alias("held_out"), found.alias("found")).selectExpr(
-        "doc_id", "held_out", "found.lang AS lang_pred", "found.score", "found.bits"
+    found = identify_languages(documents, train_languages(documents.where(~held_out)))
+    return found.select(
+        "doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "bits"
     )
 
 

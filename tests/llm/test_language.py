@@ -1,16 +1,15 @@
 """Code lengths agree with a textbook coder, and held-out documents get their language."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from strata.llm import queries
-from strata.llm.language import language_of, train_languages
-from strata.llm.texts import Texts
-from tests.llm.corpus import ODD_TEXTS, frame, table
+from strata.llm import language, queries
+from strata.llm.language import code_lengths, history_lengths, identify_languages, train_languages
+from tests.llm.corpus import ODD_TEXTS, frame, prose, table
 
 SCHEMA = "lang string, text string, history int"
 LESSONS = [
@@ -50,32 +49,57 @@ def textbook_bits(lessons, text, order):
     return bits
 
 
-@pytest.mark.parametrize("order", [0, 3, 6])
-def test_code_lengths_are_exact(spark, order):
+@pytest.mark.parametrize(("order", "broadcast_lengths"), [(0, 0), (3, 20), (6, 10_000)])
+def test_code_lengths_are_exact(spark, monkeypatch, order, broadcast_lengths):
+    monkeypatch.setattr(language, "BLOCK_ENTRIES", 40)
     models = train_languages(frame(spark, LESSONS, SCHEMA), order)
-    assert list(models.trees) == ["de", "en"]
+    assert models.languages == ["de", "en"]
     texts = ["the other theory", "", "t", "über 😀 die\x00thing", "there " * 500]
-    found = models.code_lengths(Texts.of(pa.array(texts)))
-    for lang, bits in zip(models.trees, found.T):
+    documents = frame(spark, enumerate(texts))
+    found = sorted(code_lengths(documents, models, broadcast_lengths).collect())
+    for lang, bits in zip(models.languages, zip(*(row.bits for row in found)), strict=True):
         lessons = [text for own, text in LESSONS if own == lang]
         assert bits == pytest.approx([textbook_bits(lessons, text, order) for text in texts])
 
 
-def test_pruned_trees_stay_within_their_bound_and_their_probabilities_add_up(spark):
-    models = train_languages(frame(spark, LESSONS, SCHEMA), order=2, max_entries=100)
-    assert sum(len(tree.sequences) for tree in models.trees.values()) <= 100
-    for tree in models.trees.values():
-        for context in (b"th", b"e ", b"??", b"\xff\xff"):
-            histories = (int.from_bytes(context) << 8) + np.arange(256)
-            assert np.exp2(-tree.code_lengths(histories)).sum() == pytest.approx(1)
+def test_a_context_seen_once_in_megabytes_counts_on_either_route(spark):
+    lessons = [prose(random.Random(1), 600_000, 300), "quixotic"]
+    models = train_languages(frame(spark, [("en", text) for text in lessons], SCHEMA))
+    asked = frame(spark, [(1, "w12 w7 quixotic")])
+    joined, broadcast = (code_lengths(asked, models, most).first().bits[0] for most in (0, 10**6))
+    assert joined == broadcast == pytest.approx(textbook_bits(lessons, "w12 w7 quixotic", 4))
+
+
+def test_the_probabilities_after_a_context_add_up(spark, monkeypatch):
+    monkeypatch.setattr(language, "BLOCK_ENTRIES", 100)
+    models = train_languages(frame(spark, LESSONS, SCHEMA), order=2)
+    contexts = [int.from_bytes(context) for context in (b"th", b"e ", b"??", b"\xff\xff")]
+    histories = [(context << 8 | byte,) for context in contexts for byte in range(256)]
+    found = sorted(history_lengths(models, frame(spark, histories, "history long")).collect())
+    chances = np.exp2(-np.array([row.bits for row in found])).reshape(len(contexts), 256, -1)
+    assert chances.sum(axis=1) == pytest.approx(1)
 
 
 def test_ties_and_texts_without_letters(spark):
     models = train_languages(frame(spark, [("b", "one"), ("a", "one")], SCHEMA))
-    found = frame(spark, enumerate(ODD_TEXTS)).select("doc_id", language_of(models)).collect()
-    for at, result in found:
+    found = identify_languages(frame(spark, enumerate(ODD_TEXTS)), models).collect()
+    assert len(found) == len(ODD_TEXTS)
+    for at, lang, score, _ in found:
         has_letter = any(map(str.isalpha, ODD_TEXTS[at] or ""))
-        assert result[:2] == (("a", 0.5) if has_letter else ("und", 0.0))
+        assert (lang, score) == (("a", 0.5) if has_letter else ("und", 0.0))
+
+
+def test_rows_that_share_or_lack_an_id_are_judged_apart(spark, hot_keys):
+    models = train_languages(frame(spark, LESSONS, SCHEMA))
+    rows = [(1, "other things", 0, 0), (1, "große Brücken", 0, 0)] * 3 + [(None, "there", 0, 0)]
+    documents = frame(spark, rows, "doc_id long, text string, row int, bits int")
+    found = Counter(row[:2] for row in identify_languages(documents, models).collect())
+    assert found == {(1, "en"): 3, (1, "de"): 3, (None, "en"): 1}
+
+
+def test_without_lessons_no_language_is_named(spark):
+    models = train_languages(frame(spark, [], SCHEMA))
+    assert identify_languages(frame(spark, [(1, "one")]), models).collect() == [(1, "und", 0, None)]
 
 
 def test_held_out_documents_of_the_sample(spark, sample):
