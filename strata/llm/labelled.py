@@ -16,14 +16,16 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: i
     Labels other than 0 and 1 are ignored, and of an id's labels the greatest counts. Only ids are
     shuffled; the drawn ones are broadcast to their texts.
     """
-    drawn = (
+    labelled = (
         labels.where(F.col(label).cast("double").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max(F.col(label).cast("int")).alias("label"))
         .join(documents.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(most)
     )
+    # Only about twice the needed ids pass the bar and reach the task that picks the least hashes.
+    passing = 2**64 * (2 * most + 100) // max(labelled.count(), 1)
+    luck, bar = F.xxhash64("doc_id"), min(passing, 2**64 - 1) - 2**63
+    drawn = labelled.where(luck <= bar).orderBy(luck, "doc_id").limit(most)
     texts = documents.select("doc_id", F.col("text").cast("string"))
     return texts.join(F.broadcast(drawn), "doc_id")
 

@@ -134,3 +134,10 @@ def test_the_sample_is_bounded_and_ignores_unusable_labels(spark):
     assert labelled_sample(documents, odd, "y", 10).collect() == [(1, "text", 1)]
     many = frame(spark, [(at, 0) for at in range(500)], "doc_id long, y int")
     assert labelled_sample(documents, many, "y", 10).count() == 10
+
+
+def test_the_sample_of_many_labels_has_the_ids_with_the_least_hashes(spark):
+    rows = spark.range(20_000).selectExpr("id AS doc_id", "'text' AS text", "1 AS y")
+    hashed = sorted(rows.selectExpr("xxhash64(doc_id)", "doc_id").collect())
+    drawn = labelled_sample(rows, rows, "y", 50).collect()
+    assert sorted(row.doc_id for row in drawn) == sorted(doc_id for _, doc_id in hashed[:50])
