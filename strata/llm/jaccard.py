@@ -262,10 +262,30 @@ def link_counts(pairs: SimilarPairs) -> DataFrame:
     )
 
 
+def _by_id(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    return documents.join(ids, documents["doc_id"] == ids["doc_id"], how)
+
+
+def _once_per_text(documents: DataFrame) -> DataFrame:
+    """One of the rows that are equal in id and text: the least, when written out as a string."""
+    whole = documents.select("doc_id", "text", F.struct("*").alias("row"))
+    least = F.min_by("row", F.col("row").cast("string")).alias("row")
+    return whole.groupBy("doc_id", "text").agg(least).select("row.*")
+
+
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
-    """Keep of each of the `similar_groups` the rows with its least id, with all their columns."""
+    """Keep of each of the `similar_groups` the document with its least id, with all its columns.
+
+    Of rows that are equal in id and text one stays, the same one in every run. Rows without an id
+    all stay.
+    """
     groups = similar_groups(documents, shingle_words, threshold)
-    later = groups.where("doc_id != component_id").select("doc_id")
-    return documents.join(later, documents["doc_id"] == later["doc_id"], "left_anti")
+    kept = _by_id(documents, groups.where("doc_id != component_id"), "left_anti")
+    firsts = groups.where("doc_id = component_id").groupBy("doc_id").count()
+    repeated = store(firsts.where("count > 1"))
+    if repeated.isEmpty():
+        return kept
+    once = _once_per_text(_by_id(kept, repeated, "left_semi"))
+    return _by_id(kept, repeated, "left_anti").union(once)

@@ -101,6 +101,17 @@ def test_the_threshold_is_inclusive_and_odd_rows_have_results(spark, hot_keys):
     assert sorted(found, key=str) == expected
 
 
+def test_one_row_of_each_group_stays_even_if_it_is_repeated(spark):
+    ten = "a b c d e f g h i j"
+    kept = [("a", 1, ten), ("a", 3, "x"), ("a", 3, "y"), (None, 4, None), ("a", 5, None)]
+    kept += [("a", None, ten)] * 2
+    dropped = [("a", 1, ten), ("b", 1, ten), ("a", 2, ten[2:]), ("a", 2, ten[2:]), (None, 4, None)]
+    documents = frame(spark, dropped + kept, "row string, doc_id long, text string")
+    found = jaccard.drop_near_duplicates(documents)
+    assert found.dtypes == documents.dtypes
+    assert Counter(map(tuple, found.collect())) == Counter(kept)
+
+
 def test_the_sample_corpus(spark, sample):
     rows = [(row["doc_id"], row["text"]) for row in table(sample, "documents")]
     found = queries.similar_documents(spark, sample).collect()
