@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from strata.llm import jaccard, packing, queries, substrings
 from strata.llm.storage import store, store_result
-from strata.llm.texts import word_count
 
 
 def _carrying_all(docs: DataFrame, *needed: str) -> DataFrame:
@@ -24,7 +23,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of similar documents. Those without words all stay."""
+    """Keep the first of each group of similar documents, once. Those without words stay too."""
     return jaccard.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
@@ -47,8 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every word in a training sequence. A document without words gets no sequence."""
-    return packing.pack(docs, word_count())
+    """Place every text, in pieces, in training sequences. One without words gets no sequence."""
+    return packing.pack_texts(docs)
 
 
 STAGES = [

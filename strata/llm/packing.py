@@ -15,15 +15,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.llm import blocks
+from strata.llm.arrays import owners, ranges, to_lists
 from strata.llm.storage import store
+from strata.llm.texts import Texts, Words, per_text
 
 SHARD_PIECES = 8192
 
-_PLACEMENTS = (
-    "doc_id long, start long, n_tokens long, sequence_id long, position long, capacity long"
-)
+_PLACE = "sequence_id long, position long, capacity long"
+_TEXT_PIECES = "array<struct<start: long, n_tokens: long, text: string>>"
 
 
 def training_costs(
@@ -63,20 +65,39 @@ def best_fit(
     return bins, positions, capacities
 
 
-def _pack_shard(costs: Mapping[int, float], pieces: pa.Table) -> pa.Table:
-    order = [("n_tokens", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
-    pieces = pieces.sort_by(order)
+def _permitted(costs: Mapping[int, float] | None) -> dict[int, float]:
+    costs = dict(training_costs() if costs is None else costs)
+    if not costs or min(costs) < 1:
+        raise ValueError("permit at least one length, and only positive ones")
+    return costs
+
+
+def _pack_shard(costs: Mapping[int, float], shard: pa.Table) -> pa.Table:
+    pieces = shard.drop_columns("block")
+    ties = [(name, "ascending") for name in pieces.column_names if name != "n_tokens"]
+    pieces = pieces.sort_by([("n_tokens", "descending"), *ties])
     bins, positions, capacities = map(np.array, best_fit(pieces["n_tokens"].to_pylist(), costs))
     return pa.table(
         {
-            **{name: pieces[name] for name in ("doc_id", "start", "n_tokens")},
-            "sequence_id": blocks.number_of(pieces) << 32 | bins,
+            **{name: pieces[name] for name in pieces.column_names},
+            "sequence_id": blocks.number_of(shard) << 32 | bins,
             "position": positions,
             "capacity": capacities[bins],
         }
     )
 
 
+def _place(pieces: DataFrame, costs: Mapping[int, float], shard_pieces: int) -> DataFrame:
+    """Add to each piece of `n_tokens` its place, which is null for an empty one."""
+    pieces = store(pieces)
+    filled = pieces.where("n_tokens > 0")
+    shard = blocks.block_of(F.struct("*"), math.ceil(filled.count() / shard_pieces) or 1)
+    layout = StructType([*pieces.schema, *StructType.fromDDL(_PLACE)])
+    sharded = filled.withColumn("block", shard)
+    placed = blocks.each_block(sharded, partial(_pack_shard, costs), layout)
+    return placed.unionByName(pieces.where("n_tokens = 0"), allowMissingColumns=True)
+
+
 def pack(
     documents: DataFrame,
     tokens: Column,
@@ -93,25 +114,53 @@ def pack(
     Rows equal in id and count are packed once, and rows without an id not at all. Other columns
     are ignored.
     """
-    costs = dict(training_costs() if costs is None else costs)
-    if not costs or min(costs) < 1:
-        raise ValueError("permit at least one length, and only positive ones")
+    costs = _permitted(costs)
     longest = max(costs)
     size = F.greatest(tokens.cast("long"), F.lit(0)).alias("size")
-    sized = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), size)
-    sized = store(sized.distinct())
-    piece_count = sized.agg(F.sum(F.ceil(F.col("size") / longest))).first()[0] or 1
-
-    shard = blocks.block_of(F.struct("doc_id", "start"), math.ceil(piece_count / shard_pieces))
     pieces = (
-        sized.where("size > 0")
-        .selectExpr("doc_id", "size", f"explode(sequence(0L, size - 1, {longest})) AS start")
+        documents.where("doc_id IS NOT NULL")
+        .select(F.col("doc_id").cast("long"), size)
+        .distinct()
+        .withColumn("start", F.expr(f"explode(sequence(0L, greatest(size - 1, 0), {longest}))"))
         .selectExpr("doc_id", "start", f"least(size - start, {longest}) AS n_tokens")
-        .withColumn("block", shard)
     )
-    placed = blocks.each_block(pieces, partial(_pack_shard, costs), _PLACEMENTS)
-    empty = sized.where("size = 0").selectExpr("doc_id", "0L AS start", "0L AS n_tokens")
-    return placed.unionByName(empty, allowMissingColumns=True)
+    return _place(pieces, costs, shard_pieces)
+
+
+def _cut_texts(longest: int, texts: Texts) -> pa.Array:
+    """Each text in pieces of at most `longest` words. Blanks stay with the word before them."""
+    words = Words(texts)
+    counts = np.maximum(words.counts - 1, 0) // longest + 1
+    owner, starts = owners(counts), ranges(0, counts) * longest
+    sizes = np.minimum(words.counts[owner] - starts, longest)
+    cuts = texts.bounds[owner]
+    cuts[starts > 0] = words.starts[(words.bounds[owner] + starts)[starts > 0]]
+    contents = Texts(texts.data, np.append(cuts, len(texts.data))).to_arrow().view(pa.string())
+    pieces = pa.StructArray.from_arrays([starts, sizes, contents], ["start", "n_tokens", "text"])
+    return to_lists(pieces, counts)
+
+
+def pack_texts(
+    documents: DataFrame,
+    costs: Mapping[int, float] | None = None,
+    shard_pieces: int = SHARD_PIECES,
+) -> DataFrame:
+    """Like `pack`, with words as tokens, and each piece with its `text`.
+
+    A document's pieces, in the order of their `start`, are its text byte for byte. A null text
+    counts as an empty one. Pieces equal in id, start and text are packed once, and different texts
+    under one id are all packed. The shards hold only lengths; the texts join their places later.
+    """
+    costs = _permitted(costs)
+    cut = per_text(partial(_cut_texts, max(costs)), _TEXT_PIECES)
+    pieces = (
+        documents.where("doc_id IS NOT NULL")
+        .select(F.col("doc_id").cast("long"), F.inline_outer(cut))
+        .withColumn("digest", F.xxhash64("text"))
+    )
+    key = ["doc_id", "start", "n_tokens", "digest"]
+    places = _place(pieces.select(key).distinct(), costs, shard_pieces)
+    return places.join(pieces.dropDuplicates(key), key).drop("digest")
 
 
 def fill_sequences(placements: DataFrame, documents: DataFrame, tokens: Column) -> DataFrame:

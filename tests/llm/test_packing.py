@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from strata.llm import packing, queries
-from tests.llm.corpus import frame, table, words_of
+from tests.llm.corpus import ODD_TEXTS, frame, prose, table, words_of
 
 COSTS = {4: 6.0, 8: 9.0, 16: 20.0}
 
@@ -55,6 +55,31 @@ def test_sequences_give_back_every_document(spark):
         assert row.capacity == min(length for length in COSTS if length >= len(row.tokens))
 
 
+def test_packed_texts_give_back_every_byte_and_do_not_overlap(spark):
+    rng = random.Random(2)
+    sizes = [16, 17, 32, 3000, *(rng.randrange(1, 30) for _ in range(100))]
+    texts = [f" {prose(rng, size)}\n".replace("7 ", "ä\r\n\n") for size in sizes] + ODD_TEXTS
+    rows = [*enumerate(texts), (3, texts[3]), (None, "no id")]
+    documents = frame(spark, rows, "doc_id long, text string, digest int")
+    pieces = packing.pack_texts(documents, COSTS, shard_pieces=100).orderBy("start").collect()
+
+    rebuilt, loads = defaultdict(str), Counter()
+    for piece in pieces:
+        assert len(words_of(piece.text)) == piece.n_tokens
+        assert (piece.sequence_id is None) == (piece.n_tokens == 0)
+        rebuilt[piece.doc_id] += piece.text
+    assert rebuilt == {doc_id: text or "" for doc_id, text in enumerate(texts)}
+    for piece in sorted((each for each in pieces if each.n_tokens), key=lambda each: each.position):
+        assert piece.position == loads[piece.sequence_id] <= piece.capacity - piece.n_tokens
+        loads[piece.sequence_id] += piece.n_tokens
+
+
+def test_different_texts_under_one_id_are_all_packed(spark):
+    pieces = packing.pack_texts(frame(spark, [(1, "a b"), (1, "c d"), (1, "a b")]), COSTS).collect()
+    assert sorted(piece.text for piece in pieces) == ["a b", "c d"]
+    assert sorted(piece.position for piece in pieces) == [0, 2]
+
+
 def test_the_sample_corpus_is_packed_tightly(spark, sample):
     placed, capacities = Counter(), {}
     for piece in queries.packed_sequences(spark, sample).collect():

@@ -64,6 +64,10 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample, tmp_path):
     assert after.total() / before.total() == pytest.approx(0.5, abs=0.08)
     pieces = corpus_pipeline.pack_sequences(spark, docs, sample)
     assert dict(pieces.groupBy("doc_id").sum("n_tokens").collect()) == after
+    packed = dict.fromkeys(kept["mixing"], "")
+    for piece in pieces.orderBy("start").collect():
+        packed[piece.doc_id] += piece.text
+    assert packed == {doc_id: row.text or "" for doc_id, row in kept["mixing"].items()}
 
 
 @pytest.mark.parametrize("query", [*PER_DOCUMENT, *OTHERS, corpus_pipeline.run])
