@@ -1,10 +1,12 @@
 """Storing the steps of a long job where they outlive any executor."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.session import scratch_path, tidy_scratch
+from strata.sources.folders import Draft, Location
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -27,3 +29,20 @@ def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataF
     path = scratch_path(spark, "result")
     with tidy_scratch(spark):
         return store(compute(), path)
+
+
+@contextmanager
+def new_folder(spark: SparkSession, path: str) -> Iterator[Location]:
+    """A hidden folder to fill, which becomes `path` if the block succeeds. Nothing is replaced."""
+    target = Location(spark, str(path))
+    if target.exists():
+        raise FileExistsError(f"{target.path} exists already")
+    with Draft(target / "..") as draft:
+        yield draft / "content"
+        (draft / "content").rename(target)
+
+
+def publish(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> None:
+    """Like `store_result`, to a new `path` at which the rows appear all at once."""
+    with new_folder(spark, path) as folder, tidy_scratch(spark):
+        store(compute(), folder.path)
