@@ -4,11 +4,16 @@ A stage is a function of the session, the documents that the stage before it kep
 of tables. All but the last return the columns that they were given.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import jaccard, packing, queries, substrings
-from strata.llm.storage import store, store_result
+from strata.llm.storage import publish, store, store_result
+from strata.session import start_session
+from strata.sources.folders import Location
 
 
 def _carrying_all(docs: DataFrame, *needed: str) -> DataFrame:
@@ -63,9 +68,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, storing each result in the shared folder for the next."""
 
     def all_stages() -> DataFrame:
-        docs = queries.read_table(spark, sf_dir, "documents")
-        for _, stage in STAGES:
-            docs = store(stage(spark, docs, sf_dir))
+        (_, first), *later = STAGES
+        docs = first(spark, queries.read_table(spark, sf_dir, "documents"), sf_dir)
+        for _, stage in later:
+            docs = stage(spark, store(docs), sf_dir)
         return docs
 
     return store_result(spark, all_stages)
+
+
+def run_into(spark: SparkSession, sf_dir: str, target: str) -> DataFrame:
+    """Like `run`, but keep each stage's result below `target`, and skip stages that have one.
+
+    A run that was stopped is simply started again. Other input needs another target.
+    """
+    docs = queries.read_table(spark, sf_dir, "documents")
+    for number, (name, stage) in enumerate(STAGES, 1):
+        result = Location(spark, target) / f"{number}_{name}"
+        if not result.exists():
+            publish(spark, result.path, partial(stage, spark, docs, sf_dir))
+        docs = spark.read.parquet(result.path)
+    return docs
+
+
+def main() -> None:
+    """Run or resume the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("folder", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("target", help="gets a folder per stage; finished stages are skipped")
+    options = parser.parse_args()
+    run_into(start_session("corpus-pipeline"), options.folder, options.target)
+
+
+if __name__ == "__main__":
+    main()
