@@ -3,18 +3,20 @@
 All queries walk the graph at once. Each keeps a beam of the best nodes it has seen. A step joins
 the best of them that it has not followed yet to their neighbour lists, joins those neighbours to
 their vectors, and merges the scores into the beam. No task holds more than a block of the graph.
+The neighbours return to their query before they are scored, so that in each step its vector travels
+to a block at most once.
 """
 
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count as counting
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from strata.llm import blocks
@@ -27,7 +29,7 @@ from strata.llm.vectors import inner_product, ranked
 
 log = logging.getLogger(__name__)
 
-BLOCK_QUERIES = 128
+BLOCK_QUERIES = 256
 BEAM = 192
 
 # Each lane of queries walks its own copy of the graph. That bounds a task even if all queries
@@ -36,7 +38,11 @@ _MAX_BLOCKS_OF_A_LANE = 2048
 _ENTRY_NODES = 64
 _RANDOM_LINKS = 2
 _FIRST_WIDTH = 4
+_MAX_WIDTH = 128
+# Recall is measured once less than this share of the nodes to follow is left.
+_NEARLY_DONE = 0.1
 _PAIRS_AT_ONCE = 4096
+_ROUNDING = 1e-4
 _VISIT = np.dtype([("node", "i8"), ("other", "i8")])
 
 
@@ -50,18 +56,18 @@ class _Walk:
     lanes: int
     dimensions: int
 
-    def _send(self, visits: np.ndarray, queries: np.ndarray, sender: int) -> pa.Table:
+    def _blocks_of(self, visits: np.ndarray) -> np.ndarray:
         lane = visits["node"] % self.query_blocks % self.lanes
-        targets = visits["other"] % self.graph_blocks * self.lanes + lane
-        return lists.pack_with_points(visits, targets, queries, "node", sender)
+        return visits["other"] % self.graph_blocks * self.lanes + lane
 
     def set_out(self, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Visit the best fresh nodes of each beam. A query enters the graph at its own hash."""
         for beams in filter(len, batches):
-            edges, queries = lists.edges_of(beams), lists.points_of(beams, self.beam)
+            edges, queries = lists.edges_of(beams), beams["node"].to_numpy()
             chosen = edges.compress(lists.next_to_follow(edges, width))
-            ends = (chosen["node"], chosen["other"]) if len(edges) else (queries["node"],) * 2
-            parcels = self._send(records(_VISIT, *ends), queries, blocks.number_of(beams))
+            ends = (chosen["node"], chosen["other"]) if len(edges) else (queries, queries)
+            visits = records(_VISIT, *ends)
+            parcels = blocks.pack(visits, self._blocks_of(visits), blocks.number_of(beams))
             yield from parcels.to_batches()
 
     def follow(self, beside: int, block: pa.Table, parcels: pa.Table) -> pa.Table:
@@ -76,12 +82,16 @@ class _Walk:
         at = np.searchsorted(nodes, visits["other"]) % len(nodes)
         linked = neighbours[ranges(bounds_of(sizes)[at], sizes[at])]
         drawn = nodes[(at[:, None] + np.arange(beside + 1)).ravel() % len(nodes)]
-        onward = [
-            records(_VISIT, np.repeat(visits["node"], sizes[at]), linked),
-            records(_VISIT, np.repeat(visits["node"], beside + 1), drawn),
-        ]
-        queries = lists.unpack_points(parcels, self.dimensions)
-        return self._send(np.concatenate(onward), queries, blocks.number_of(parcels))
+        by_link = records(_VISIT, np.repeat(visits["node"], sizes[at]), linked)
+        by_chance = records(_VISIT, np.repeat(visits["node"], beside + 1), drawn)
+        onward = np.concatenate([by_link, by_chance])
+        return blocks.pack(onward, onward["node"] % self.query_blocks, blocks.number_of(parcels))
+
+    def dispatch(self, beams: pa.Table, parcels: pa.Table) -> pa.Table:
+        """Send the visits of some queries on to be scored, with the vectors of those queries."""
+        visits = blocks.unpack(parcels.sort_by("sender"), _VISIT)
+        queries, targets = lists.points_of(beams, self.beam), self._blocks_of(visits)
+        return lists.pack_with_points(visits, targets, queries, "node", blocks.number_of(beams))
 
     def score(self, block: pa.Table, parcels: pa.Table) -> pa.Table:
         """Offer each query the visited nodes that would enter its beam."""
@@ -103,32 +113,75 @@ class _Walk:
         return blocks.pack(offers, offers["node"] % self.query_blocks, blocks.number_of(parcels))
 
 
-def _best_nodes(graph: NeighbourGraph, queries: DataFrame, keep: int, beam: int) -> DataFrame:
-    """The `keep` best nodes `found` for each distinct query `node`."""
-    distinct = queries.dropDuplicates(["node"])
-    query_blocks = math.ceil(distinct.count() / BLOCK_QUERIES)
-    if not query_blocks or not graph.dimensions:
-        return queries.select("node", F.col("node").alias("found")).where(F.lit(False))
-    lanes = math.ceil(query_blocks / min(graph.block_count, _MAX_BLOCKS_OF_A_LANE))
-    walk = _Walk(beam, graph.block_count, query_blocks, lanes, graph.dimensions)
-    in_lanes = F.explode(F.sequence(F.col("block") * lanes, (F.col("block") + 1) * lanes - 1))
-    links = graph.nodes.select(in_lanes.alias("block"), "node", "neighbours")
-    points = graph.nodes.select(in_lanes.alias("block"), "node", "vector")
-
-    beams = lists.empty_lists(distinct, query_blocks, graph.dimensions, F.col("largest"))
-    under_way = F.array_contains(F.slice("fresh", 1, keep), True)
-    for step in counting():
-        width = min(_FIRST_WIDTH << step, BEAM)
-        walking = beams.where(under_way) if step else beams
-        starts = walking.mapInArrow(partial(walk.set_out, width), lists.PARCELS_WITH_POINTS)
-        follow = partial(walk.follow, _RANDOM_LINKS if step else _ENTRY_NODES)
-        visits = blocks.join_blocks(links, starts, follow, lists.PARCELS_WITH_POINTS)
-        offers = blocks.join_blocks(points, visits, walk.score, blocks.PARCELS)
-        progress = Observation()
-        merged = lists.accept(beams, offers, beam, width)
-        beams = store(merged.observe(progress, F.count_if(under_way).alias("queries")))
-        if not progress.get["queries"]:
-            return beams.select("node", F.explode(F.slice("neighbours", 1, keep)).alias("found"))
+def _fresh_among(best: int) -> Column:
+    """How many of a beam's `best` nodes have not been followed."""
+    return F.size(F.array_remove(F.slice("fresh", 1, best), False))
+
+
+class _Search:
+    """The walks of some stored queries, which can be continued with more effort."""
+
+    def __init__(self, graph: NeighbourGraph, queries: DataFrame, count: int):
+        distinct = queries.dropDuplicates(["node"]).where(F.lit(graph.dimensions > 0))
+        self._count, self._size, self._step = count, distinct.count(), 0
+        query_blocks = max(1, math.ceil(self._size / BLOCK_QUERIES))
+        lanes = math.ceil(query_blocks / min(graph.block_count, _MAX_BLOCKS_OF_A_LANE))
+        self._walk = _Walk(BEAM, graph.block_count, query_blocks, lanes, graph.dimensions)
+        in_lanes = F.explode(F.sequence(F.col("block") * lanes, (F.col("block") + 1) * lanes - 1))
+        self._links = graph.nodes.select(in_lanes.alias("block"), "node", "neighbours")
+        self._points = graph.nodes.select(in_lanes.alias("block"), "node", "vector")
+        self._beams = lists.empty_lists(distinct, query_blocks, graph.dimensions, F.col("largest"))
+        # The rows of a node tie, so only its first ones can be in a result.
+        place = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
+        self._rows = graph.rows.withColumn("place", place).where(F.col("place") <= count + 1)
+
+    def _advance(self, walking: DataFrame, keep: int) -> int:
+        """Take one step, and return how many of the beams' `keep` best nodes are still fresh."""
+        walk, width = self._walk, min(_FIRST_WIDTH << self._step, _MAX_WIDTH)
+        starts = walking.drop("vector").mapInArrow(partial(walk.set_out, width), blocks.PARCELS)
+        follow = partial(walk.follow, _RANDOM_LINKS if self._step else _ENTRY_NODES)
+        onward = blocks.join_blocks(self._links, starts, follow, blocks.PARCELS)
+        senders = walking.drop("neighbours", "fresh")
+        visits = blocks.join_blocks(senders, onward, walk.dispatch, lists.PARCELS_WITH_POINTS)
+        offers = blocks.join_blocks(self._points, visits, walk.score, blocks.PARCELS)
+        merged, progress = lists.accept(self._beams, offers, walk.beam, width), Observation()
+        self._beams = store(merged.observe(progress, F.sum(_fresh_among(keep)).alias("fresh")))
+        self._step += 1
+        return progress.get["fresh"]
+
+    def widen(self, effort: int) -> None:
+        """Make room in the beams. One that was used up follows its nodes again to fill it."""
+        self._walk = replace(self._walk, beam=effort * max(BEAM, 2 * self._count))
+        again = F.array_repeat(F.lit(True), F.size("fresh"))
+        fresh = F.when(F.array_contains("fresh", True), F.col("fresh")).otherwise(again)
+        self._beams = self._beams.withColumn("fresh", fresh)
+
+    def walk(self, effort: int, left: float = 0.0) -> int:
+        """Follow all but a share `left` of the 2 * count * `effort` best nodes; count the steps."""
+        keep, before = 2 * self._count * effort, self._step
+        if self._step or not self._size:
+            fresh = self._beams.agg(F.sum(_fresh_among(keep))).first()[0] or 0
+        else:
+            fresh = self._advance(self._beams, keep)
+        while fresh > left * keep * self._size:
+            fresh = self._advance(self._beams.where(_fresh_among(keep) > 0), keep)
+        return self._step - before
+
+    def results(self, queries: DataFrame, effort: int) -> DataFrame:
+        """What the walks of some of the queries have found so far, scored exactly and ranked."""
+        # Beyond twice the count, a node matters only if single precision may have misplaced it.
+        last = F.get("scores", self._count)
+        close = F.size(F.filter("scores", lambda score: score >= last - F.abs(last) * _ROUNDING))
+        size = F.least(F.greatest(close, F.lit(2 * self._count)), F.lit(2 * self._count * effort))
+        best = F.explode(F.slice("neighbours", 1, size))
+        candidates = (
+            queries.selectExpr("node", "vec_id AS query_id", "embedding AS query")
+            .join(self._beams.select("node", best.alias("found")), "node")
+            .join(self._rows.withColumnRenamed("node", "found"), "found")
+            .where("query_id != vec_id")
+        )
+        scored = candidates.withColumn("score", inner_product("query", "embedding"))
+        return ranked(scored, self._count)
 
 
 def search(graph: NeighbourGraph, queries: DataFrame, count: int, effort: int = 1) -> DataFrame:
@@ -140,21 +193,15 @@ def search(graph: NeighbourGraph, queries: DataFrame, count: int, effort: int =
     empty graph gives none. A walk ends when it has followed its 2 * `count` best nodes. `effort`
     multiplies that number and the beam, and so finds more of the true neighbours.
     """
-    keep = 2 * count * effort
-    asked = store(as_nodes(queries))
-    found = store_result(
-        queries.sparkSession, partial(_best_nodes, graph, asked, keep, max(BEAM * effort, keep))
-    )
-    # The rows of a node tie, so only its first ones can be in a result.
-    place = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
-    rows = graph.rows.withColumn("place", place).where(F.col("place") <= count + 1)
-    candidates = (
-        asked.selectExpr("node", "vec_id AS query_id", "embedding AS query")
-        .join(found, "node")
-        .join(rows.withColumnRenamed("node", "found"), "found")
-        .where("query_id != vec_id")
-    )
-    return ranked(candidates.withColumn("score", inner_product("query", "embedding")), count)
+
+    def found() -> DataFrame:
+        asked = store(as_nodes(queries))
+        walks = _Search(graph, asked, count)
+        walks.widen(effort)
+        walks.walk(effort)
+        return walks.results(asked, effort)
+
+    return store_result(queries.sparkSession, found)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -178,13 +225,24 @@ def search_to_recall(
     """Like `search`, with the effort doubled until the recall is at least `least_recall`.
 
     A larger or harder graph takes more effort for the same recall. It is measured against an exact
-    search for `probes` of the queries, drawn at random. All results come from the graph.
+    search for `probes` of the queries, drawn at random. All results come from the graph. With each
+    doubling the walks go on from where they stand; at the end all follow their 2 * `count` best.
     """
-    drawn = store(as_nodes(queries).orderBy(F.xxhash64("vec_id")).limit(probes))
-    exact = store(top_k(sparse_rows(graph.rows), sparse_rows(drawn), count))
-    for doublings in counting():
-        found = store(search(graph, queries, count, 2**doublings))
-        measured = recall(found, exact)
-        log.info("recall %.3f at effort %d", measured, 2**doublings)
-        if measured >= least_recall or 2 * count << doublings >= graph.nodes.count():
-            return found
+
+    def found() -> DataFrame:
+        asked = store(as_nodes(queries))
+        drawn = store(asked.orderBy(F.xxhash64("vec_id")).limit(probes))
+        exact = store(top_k(sparse_rows(graph.rows), sparse_rows(drawn), count))
+        walks, node_count = _Search(graph, asked, count), graph.nodes.count()
+        for effort in (2**doublings for doublings in counting()):
+            is_last = 2 * count * effort >= node_count
+            walks.widen(effort)
+            walks.walk(effort, 0.0 if is_last else _NEARLY_DONE)
+            measured = recall(walks.results(drawn, effort), exact)
+            if measured >= least_recall and walks.walk(1):
+                measured = recall(walks.results(drawn, effort), exact)
+            log.info("recall %.3f at effort %d", measured, effort)
+            if measured >= least_recall or is_last:
+                return walks.results(asked, effort)
+
+    return store_result(queries.sparkSession, found)

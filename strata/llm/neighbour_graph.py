@@ -3,7 +3,8 @@
 A neighbour of a neighbour is likely a neighbour. The circle of a node is its neighbours and the
 nodes whose neighbour it is. Each round joins the graph with its reverse to form the circles,
 brings the members' vectors together, compares the members of each circle, and joins the pairs that
-improve a list back to the graph. The first round starts from random circles.
+improve a list back to the graph. The first round compares within cells of vectors that point the
+same way, because a random start takes ever more rounds as the graph grows.
 
 All joins are between blocks of nodes, so a vector travels to a block once however many of its
 circles need it. Equal vectors are one node, and a block sends only a few of its edges to any one
@@ -20,16 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from strata.llm import blocks
+from strata.llm import blocks, cells
 from strata.llm import neighbour_lists as lists
-from strata.llm.arrays import owners, ranges, records, runs, scramble
+from strata.llm.arrays import owners, ranges, records, runs
 from strata.llm.neighbour_lists import EDGE
 from strata.llm.storage import store, store_result
 from strata.llm.vectors import finite_vectors
 
-BLOCK_NODES = 2048
+BLOCK_NODES = 4096
 
-_RANDOM_CIRCLES = 4
 _CIRCLES_AT_ONCE = 128
 # The descent ends when a round replaces less than this share of the edges.
 _SETTLED = 0.1
@@ -76,19 +76,17 @@ class _Descent:
             targets = edges["node"] % self.block_count
             yield from blocks.pack(edges, targets, blocks.number_of(rows)).to_batches()
 
-    def _send_to_circles(self, rows: pa.Table, seats: np.ndarray) -> pa.Table:
-        points, targets = lists.points_of(rows, self.degree), seats["node"] % self.block_count
-        return lists.pack_with_points(seats, targets, points, "other", blocks.number_of(rows))
+    def _offer(self, edges: np.ndarray, rows: pa.Table) -> pa.Table:
+        return blocks.pack(edges, edges["node"] % self.block_count, blocks.number_of(rows))
 
-    def seat_at_random(self, rows: pa.Table) -> pa.Table:
-        members = np.repeat(rows["node"].to_numpy(), _RANDOM_CIRCLES)
-        draws = scramble((members + np.arange(len(members)) % _RANDOM_CIRCLES).astype(np.uint64))
-        circles = max(1, _RANDOM_CIRCLES * (self.node_count // self.degree - 1))
-        return self._send_to_circles(rows, records(EDGE, draws % circles, members, 0, True))
+    def start(self, cell: pa.Table) -> pa.Table:
+        return self._offer(cells.best_within(cell, self.degree), cell)
 
     def seat_with_neighbours(self, rows: pa.Table, reverse: pa.Table) -> pa.Table:
         chosen_by = _reversed(blocks.unpack(reverse.sort_by("sender"), EDGE))
-        return self._send_to_circles(rows, np.concatenate([chosen_by, self._backwards(rows)]))
+        seats = np.concatenate([chosen_by, self._backwards(rows)])
+        points, targets = lists.points_of(rows, self.degree), seats["node"] % self.block_count
+        return lists.pack_with_points(seats, targets, points, "other", blocks.number_of(rows))
 
     def introduce(self, picks: int, parcels: pa.Table) -> pa.Table:
         """Offer each member the `picks` best others of each circle, if they pass its bar."""
@@ -104,7 +102,7 @@ class _Descent:
         parts = math.ceil(len(sizes) / _CIRCLES_AT_ONCE)
         circles = zip(np.array_split(members, parts), np.array_split(fresh, parts))
         offers = np.concatenate([_compare(points, *part, picks) for part in circles])
-        return blocks.pack(offers, offers["node"] % self.block_count, blocks.number_of(parcels))
+        return self._offer(offers, parcels)
 
     def link_both_ways(self, rows: pa.Table, reverse: pa.Table) -> pa.Table:
         incoming = lists.best_edges(blocks.unpack(reverse.sort_by("sender"), EDGE), self.degree)
@@ -134,11 +132,11 @@ def _descend(graph: DataFrame, descent: _Descent, max_rounds: int) -> DataFrame:
         reverse = graph.drop("vector").mapInArrow(descent.reverse, blocks.PARCELS)
         return blocks.join_blocks(graph, reverse, work, schema)
 
-    seats = blocks.each_block(graph, descent.seat_at_random, lists.PARCELS_WITH_POINTS)
-    for done in range(max_rounds):
-        # While the lists are poor nearly every pair passes the bar, so few are offered.
-        picks = 2**done if done else descent.degree
-        offers = blocks.each_block(seats, partial(descent.introduce, picks), blocks.PARCELS)
+    # Short lists are filled from few and small cells.
+    cell_nodes, overlap = 2 * descent.degree**2, math.ceil(descent.degree / 4)
+    near = cells.in_cells(graph, descent.node_count, descent.dimensions, cell_nodes, overlap)
+    offers = blocks.each_block(near, descent.start, blocks.PARCELS)
+    for done in range(1, max_rounds + 1):
         change = Observation()
         replaced = F.sum(F.size(F.array_remove("fresh", False))).alias("edges")
         improved = lists.accept(graph, offers, descent.degree, descent.degree)
@@ -146,6 +144,8 @@ def _descend(graph: DataFrame, descent: _Descent, max_rounds: int) -> DataFrame:
         if change.get["edges"] < _SETTLED * descent.degree * descent.node_count:
             break
         seats = with_reverse(descent.seat_with_neighbours, lists.PARCELS_WITH_POINTS)
+        # While the lists are poor many pairs pass the bar, so few are offered.
+        offers = blocks.each_block(seats, partial(descent.introduce, 2**done), blocks.PARCELS)
     return with_reverse(descent.link_both_ways, lists.LISTS)
 
 
@@ -161,8 +161,10 @@ def build_graph(
     """
     spark = vectors.sparkSession
     rows = store(as_nodes(vectors))
-    node_count, dimensions, usual = rows.agg(
-        F.count_distinct("node"), F.max(F.size("embedding")), F.percentile_approx("largest", 0.5)
+    # Beside a distinct count, the percentile would keep a summary for every node.
+    node_count = rows.select("node").distinct().count()
+    dimensions, usual = rows.agg(
+        F.max(F.size("embedding")), F.percentile_approx("largest", 0.5)
     ).first()
     # Small graphs are split too, but never so finely that a block could be empty.
     occupied = min(spark.sparkContext.defaultParallelism, node_count // 64)

@@ -1,11 +1,12 @@
 """Both searches against scoring every pair."""
 
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from strata.llm import exact_search, graph_search, queries
+from strata.llm import cells, exact_search, graph_search, neighbour_lists, queries
 from strata.llm.neighbour_graph import build_graph
 from tests.llm.corpus import frame, table
 
@@ -97,6 +98,41 @@ def test_a_poor_graph_is_searched_harder_until_the_recall_is_reached(spark, capl
     assert share_found(found.collect(), best(vectors, vectors, 4)) == pytest.approx(measured[-1])
 
 
+def test_the_first_round_already_finds_most_neighbours(spark):
+    points = np.random.default_rng(4).normal(size=(3000, 16))
+    graph = build_graph(frame(spark, enumerate(points.tolist()), VECTORS), 16, max_rounds=1)
+    nodes = [row.node for row in graph.rows.orderBy("vec_id").collect()]
+    linked = dict(graph.nodes.select("node", "neighbours").collect())
+    scores = points @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    found = [nodes[at] in linked[node] for node, at in zip(nodes, scores.argmax(axis=1))]
+    assert np.mean(found) >= 0.9
+
+
+def test_near_copies_are_dealt_into_cells_of_bounded_size(spark):
+    points = 1 + 1e-3 * np.random.default_rng(5).normal(size=(2000, 8))
+    nodes = frame(spark, enumerate(points.tolist()), "node long, vector array<float>")
+    members = cells.in_cells(nodes, 2000, 8, 100)
+    assert max(row["count"] for row in members.groupBy("block").count().collect()) < 200
+    assert members.select("node").distinct().count() == 2000
+
+
+def test_more_effort_continues_the_walks_instead_of_starting_them_again(spark, caplog):
+    points = np.random.default_rng(6).normal(size=(600, 48))
+    given = frame(spark, enumerate(points.tolist()), VECTORS)
+    graph = build_graph(given, 2, 1)
+    starts, empty_lists = [], neighbour_lists.empty_lists
+
+    def counted(*arguments):
+        starts.append(1)
+        return empty_lists(*arguments)
+
+    setting_out = patch.object(neighbour_lists, "empty_lists", counted)
+    with caplog.at_level("INFO", graph_search.log.name), setting_out:
+        graph_search.search_to_recall(graph, given.where("vec_id < 40"), 4)
+    assert len(caplog.records) > len(starts) == 1
+
+
 def test_graph_search_returns_all_of_a_few_candidates(spark):
     vectors = {1: [1.0, 2.0], 2: [1.0, 2.0], 3: [-3.0], 4: [1e30, -0.0, 5.0], 5: [1.0, 2.0]}
     given = frame(spark, [*vectors.items(), (3, [-3.0]), (8, [0.0]), (9, []), *UNUSABLE], VECTORS)
