@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.sieve import sift
 from strata.operators.skew import lookup
 from strata.operators.union import union_all
 from strata.session import cached
@@ -58,12 +59,14 @@ def amend(
     """Take out the stored rows with the `identity` of a `removed` one, and put in the `added` ones.
 
     Only the partitions of those rows are written. Closed versions are appended to theirs, unless
-    one is removed there. Both frames are read twice, so they should come from a cache.
+    one is removed there. Both frames are read several times, so they should come from a cache.
     """
     layout, gone = table.layout, removed.select(*identity)
 
     def amended(stored: DataFrame) -> DataFrame:
-        return union_all([stored.join(gone, list(identity), "anti"), layout.with_derived(added)])
+        candidates, others = sift(stored, gone, identity)
+        spared = candidates.join(gone, list(identity), "anti")
+        return union_all([spared, others, layout.with_derived(added)])
 
     if not (layout.partition_by and table.version()):
         table.replace(amended(table.read()), batch)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.latest import latest_per_key
+from strata.operators.sieve import sift
 from strata.operators.skew import lookup
 from strata.operators.timeline import Timeline, following, previous, sum_before
 
@@ -94,10 +95,11 @@ class Versioning:
     def confront(self, current: DataFrame, incoming: DataFrame) -> DataFrame:
         """The `current` versions of the incoming keys, and whether they are `outdated`.
 
-        `incoming` has one row per key, and a key has few current versions, so no key is hot.
+        `incoming` has one row per key, and a key has few current versions, so no key is hot. It is
+        read twice, so it should come from a cache.
         """
         states = incoming.select(*self.keys, self.state.alias("_incoming"))
-        met = current.join(states, list(self.keys))
+        met = sift(current, incoming, self.keys).candidates.join(states, list(self.keys))
         return met.withColumn("outdated", self.state != F.col("_incoming")).drop("_incoming")
 
     def unconfirmed(self, incoming: DataFrame, confronted: DataFrame) -> DataFrame:

@@ -88,7 +88,10 @@ class Table:
 
     def _write(self, rows: DataFrame, draft: Draft) -> None:
         self.widen([])
-        self._conformed(rows).write.parquet(draft.path, partitionBy=self.layout.partitioning)
+        # Spark's default, Snappy, leaves hexadecimal keys at their full size.
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+        writer = self._conformed(rows).write
+        writer.parquet(draft.path, partitionBy=self.layout.partitioning, compression=codec)
 
 
 class AppendTable(Table):
