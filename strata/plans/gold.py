@@ -27,17 +27,22 @@ CALENDAR_DAYS = 1825
 def daily(current: DataFrame) -> DataFrame:
     """Orders, customers, revenue and order values per order date; undated orders form one row."""
     finite = F.when(is_finite(F.col("amount")), F.col("amount"))
-    return current.groupBy("order_date").agg(
+    # Beside a distinct count, every other figure would be shuffled once per date and customer.
+    by_day = current.groupBy(F.col("order_date").alias("day"))
+    buyers = by_day.agg(F.count_distinct("user_id").alias("unique_customers"))
+    figures = current.groupBy("order_date").agg(
         F.date_format("order_date", "yyyyMMdd").alias("order_day_key"),
         F.count("*").alias("total_orders"),
         F.count_if(has_status("completed")).alias("completed_orders"),
         F.count_if(has_status("failed")).alias("failed_orders"),
-        F.count_distinct("user_id").alias("unique_customers"),
         total_amount(F.col("earned")).alias("total_revenue"),
         mean_amount(F.col("money")).alias("avg_order_value"),
         to_the_cent(F.min(finite)).alias("min_order_value"),
         to_the_cent(F.max(finite)).alias("max_order_value"),
     )
+    columns = [*figures.columns]
+    columns.insert(columns.index("total_revenue"), "unique_customers")
+    return figures.join(buyers, F.col("order_date").eqNullSafe(F.col("day"))).select(columns)
 
 
 def is_active(today: date) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.operators.sieve import sift
 from strata.plans import gold, orders
 from strata.session import cached
 from strata.sources.days import days_in, on_days
@@ -30,7 +31,9 @@ def _newer(winning: DataFrame, stored: DataFrame) -> DataFrame:
 def _apply(latest: VersionedTable, daily: VersionedTable, newer: DataFrame, batch: str) -> None:
     days = days_in(newer, "explode(array(order_date, coalesce(left, order_date)))")
     kept = latest.read(within=latest.layout.partitions_on(days))
-    content = kept.join(newer, list(orders.KEY), "anti").unionByName(newer.drop("left"))
+    candidates, others = sift(kept, newer, orders.KEY)
+    spared = candidates.join(newer, list(orders.KEY), "anti")
+    content = spared.unionByName(others).unionByName(newer.drop("left"))
     figures = gold.daily(orders.with_money(content)).select(*daily.schema().names)
     # The orders are written last. Until then, a repeated batch arrives at the same figures.
     daily.replace(daily.read().where(~on_days("order_date", days)).unionByName(figures), batch)
