@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.jobs.writes import current_versions, revise
+from strata.operators.sieve import sift
 from strata.operators.skew import lookup
 from strata.operators.union import union_all
 from strata.plans import orders
-from strata.session import cached, cached_and_counted
+from strata.session import cached
 from strata.sources.tables import AppendTable, VersionedTable
 from strata.sources.warehouse import Warehouse
 
@@ -44,7 +45,8 @@ def extend_history(
     A sighting that repeats the state before it opens no version, but a late one may yet fall
     between the two. All are therefore kept as `evidence`, by day. A batch reads that evidence only
     from its own first moment on, and closed versions only if it reaches back before a current one.
-    Applying a batch again changes nothing.
+    Only orders that may have a stored version go through the joins. Applying a batch again changes
+    nothing.
     """
     if history.last_batch() == batch:
         return
@@ -53,24 +55,36 @@ def extend_history(
     if history.is_blank():
         history.replace(finish(_history(latest), history.no_rows()), batch)
         return
-    firsts = latest.groupBy(*key).agg(F.min(start).alias("first"))
-    with (
-        cached_and_counted(firsts) as (touched, size),
-        cached(touched.join(current_versions(history), key, "left")) as met,
-    ):
-        if not size:
-            return
-        first, is_late = met.agg(F.min("first"), F.bool_or(start >= F.col("first"))).first()
-        first = first.astimezone(UTC)
-        old = met.where("is_current")
-        if is_late:
-            closed = history.read().where(~F.col("is_current") & (F.col("valid_to") >= first))
-            old = union_all([old, lookup(closed, touched, key, "left_semi")])
-        recent = evidence.read(from_day=first.date()).where(start >= first)
-        # A stored version stands for its own sighting, which may be older than the evidence read.
-        with cached(union_all([old, lookup(recent, touched, key, "left_semi")])) as known:
-            stored = known.where(F.col("is_current").isNotNull())
-            revise(history, stored, finish(_history(known), stored), VERSION_KEY, batch)
+    (first,) = latest.agg(F.min(start)).first()
+    if first is None:
+        return
+    first = first.astimezone(UTC)
+
+    def of_batch(rows: DataFrame) -> DataFrame:
+        return lookup(rows, latest.select(*key).distinct(), key, "left_semi")
+
+    with cached(sift(current_versions(history), latest, key).candidates) as current:
+        seen_again = sift(latest, current, key).candidates
+        met = current.join(seen_again.groupBy(*key).agg(F.min(start).alias("first")), key)
+        with cached(met) as old:
+            if old.agg(F.bool_or(start >= F.col("first"))).first()[0]:
+                closed = history.read().where(~F.col("is_current") & (F.col("valid_to") >= first))
+                old = union_all([old, of_batch(closed)])
+            recent = latest.where(start >= first)
+            earlier = evidence.read_others(batch, first.date()).where(start >= first)
+            if not earlier.isEmpty():
+                recent = union_all([recent, of_batch(earlier)])
+            _rebuild_versions(history, old.drop("first"), recent, batch, finish)
+
+
+def _rebuild_versions(
+    history: VersionedTable, stored: DataFrame, recent: DataFrame, batch: str, finish: Finish
+) -> None:
+    # A stored version stands for its own sighting, which may be older than the evidence read.
+    with cached(stored), cached(_history(union_all([stored, recent]))) as built:
+        candidates, others = sift(built, stored, orders.KEY)
+        of_new_orders = finish(others, history.no_rows())
+        revise(history, stored, finish(candidates, stored), VERSION_KEY, batch, of_new_orders)
 
 
 def _numbered_on(built: DataFrame, stored: DataFrame) -> DataFrame:

@@ -83,13 +83,19 @@ def revise(
     new: DataFrame,
     identity: Sequence[str],
     batch: str | None = None,
+    unrelated: DataFrame | None = None,
 ) -> None:
-    """Exchange the stored rows `old` for `new`, writing only where they differ."""
+    """Exchange the stored rows `old` for `new`, writing only where they differ.
+
+    `unrelated` are further new rows that are known to equal no old one, and are not compared.
+    """
     sign = F.col("_sign")
     signed = old.select(*new.columns, F.lit(-1).alias("_sign")).union(new.select("*", F.lit(1)))
     balance = signed.groupBy(*new.columns).agg(F.sum(sign).alias("_sign"))
     with cached(balance.where(sign != 0)) as differences:
         removed, added = (differences.where(side).drop("_sign") for side in (sign < 0, sign > 0))
+        if unrelated is not None:
+            added = added.unionByName(unrelated)
         amend(table, removed, added, identity, batch)
 
 

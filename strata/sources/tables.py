@@ -131,6 +131,13 @@ class AppendTable(Table):
         """The rows of one batch."""
         return self._scan([self._batch_pattern(batch)] if self.holds(batch) else [])
 
+    def read_others(self, batch: str, from_day: date) -> DataFrame:
+        """Like `read`, without the rows of one batch."""
+        found = (name.split("/") for name in self.folder.names(self._batch_pattern("*"), 2))
+        later = ((day, load) for day, load in found if value_of(day) >= from_day.isoformat())
+        others = [f"{day}/{load}" for day, load in later if value_of(load) != batch]
+        return self._with_seed(self._scan(others))
+
     def append(self, rows: DataFrame, batch: str, many_days: bool = False) -> None:
         """Add `rows` unless the table holds this batch already, so that a retry adds nothing.
 

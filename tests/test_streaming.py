@@ -15,6 +15,7 @@ from strata.sources.catalog import APPENDED
 from strata.sources.streams import parquet_stream
 from strata.streaming import daily, dedupe, feed_match, history, sessions, stuck_orders, windows
 from tests.compare import assert_matches_sql, tuples
+from tests.joins import joined_rows
 from tests.made_up import frame, landed
 from tests.restarts import stopped, unreadable
 
@@ -143,3 +144,20 @@ def test_a_running_stream_follows_a_table_that_was_empty_at_its_start(spark, war
     ((kept,),) = tuples(warehouse.read("quarantine"), "original_data")
     assert list(json.loads(kept)) == bronze.schema().names
     assert json.loads(kept)["ingestion_date"] == "2025-03-01"
+
+
+def test_a_batch_joins_neither_its_new_orders_nor_the_untouched_ones(spark, warehouse):
+    bronze = warehouse.table("bronze_kafka")
+
+    def run(day: int, numbers: range):
+        time = utc(2025, 3, day)
+        rows = [landed(time, at, order_id=f"O{at}", amount=float(day)) for at in numbers]
+        bronze.append(frame(spark, "bronze_kafka", rows), f"load-{day}")
+        history.maintain_history(warehouse, bronze.stream())
+
+    run(1, range(300))
+    with joined_rows(spark) as sizes:
+        run(2, range(298, 600))
+    assert max(sizes) < 10
+    counts = tuples(warehouse.read("silver_orders").groupBy("amount", "is_current").count())
+    assert counts == [(1.0, False, 2), (1.0, True, 298), (2.0, True, 302)]
