Reuse what a history stream batch has already read

Symptom: stream_end_to_end scanned each batch and the current Silver versions again for later steps, and the Spark driver outgrew its 1,500 MB on 0.2 million Bronze rows.
Evidence: Five nested caches repeated their whole plans at every use. On sf0.01 that made 431 Parquet scan nodes and 339 broadcast nodes; 173 stages read 354,157 rows and the Spark driver peaked at 1,372 MB.
Fix: The sifted versions go to the scratch folder once and serve the rebuild and the rewrite. The quarantine write measures the batch for the mark, and the batch's first moment is read from its first day only.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2121 -> 1584 s, shuffle 3.25 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 4.95 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 6080 -> 4745 s, shuffle 20.35 -> 20.87 GB, spill 0.36 -> 0.00 GB, read 36.40 -> 28.73 GB, longest task 34 -> 23 s, peak JVM execution memory of a task 537 -> 671 MB; with hot keys, at 1 GB of input CPU 2022 -> 1796 s, shuffle 3.38 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 5.30 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.jobs.writes import current_versions, revise
-from strata.operators.sieve import sift
+from strata.operators.sieve import Sifted, sift, sift_again
 from strata.operators.skew import lookup
 from strata.operators.union import union_all
 from strata.plans import orders
-from strata.session import cached
+from strata.session import cached, materialize, tidy_scratch
 from strata.sources.tables import AppendTable, VersionedTable
 from strata.sources.warehouse import Warehouse
 
@@ -55,7 +55,7 @@ def extend_history(
     if history.is_blank():
         history.replace(finish(_history(latest), history.no_rows()), batch)
         return
-    (first,) = latest.agg(F.min(start)).first()
+    (first,) = evidence.read_first_day(batch).agg(F.min(start)).first()
     if first is None:
         return
     first = first.astimezone(UTC)
@@ -63,28 +63,38 @@ def extend_history(
     def of_batch(rows: DataFrame) -> DataFrame:
         return lookup(rows, latest.select(*key).distinct(), key, "left_semi")
 
-    with cached(sift(current_versions(history), latest, key).candidates) as current:
+    # The stored versions are used by every later step. A cache would carry its whole plan into
+    # each of those uses, so they go to the scratch folder.
+    with tidy_scratch(history.spark):
+        versions = current_versions(history)
+        current = materialize(sift(versions, latest, key).candidates)
         seen_again = sift(latest, current, key).candidates
-        met = current.join(seen_again.groupBy(*key).agg(F.min(start).alias("first")), key)
-        with cached(met) as old:
-            if old.agg(F.bool_or(start >= F.col("first"))).first()[0]:
-                closed = history.read().where(~F.col("is_current") & (F.col("valid_to") >= first))
-                old = union_all([old, of_batch(closed)])
-            recent = latest.where(start >= first)
-            earlier = evidence.read_others(batch, first.date()).where(start >= first)
-            if not earlier.isEmpty():
-                recent = union_all([recent, of_batch(earlier)])
-            _rebuild_versions(history, old.drop("first"), recent, batch, finish)
+        firsts = seen_again.groupBy(*key).agg(F.min(start).alias("first"))
+        old = materialize(current.join(firsts, key))
+        if old.agg(F.bool_or(start >= F.col("first"))).first()[0]:
+            closed = history.read().where(~F.col("is_current") & (F.col("valid_to") >= first))
+            old = union_all([old, materialize(of_batch(closed))])
+        recent = latest.where(start >= first)
+        earlier = evidence.read_others(batch, first.date()).where(start >= first)
+        if not earlier.isEmpty():
+            recent = union_all([recent, of_batch(earlier)])
+        sifted = sift_again(versions, current, key)
+        _rebuild_versions(history, sifted, old.drop("first"), recent, batch, finish)
 
 
 def _rebuild_versions(
-    history: VersionedTable, stored: DataFrame, recent: DataFrame, batch: str, finish: Finish
+    history: VersionedTable,
+    current: Sifted,
+    stored: DataFrame,
+    recent: DataFrame,
+    batch: str,
+    finish: Finish,
 ) -> None:
     # A stored version stands for its own sighting, which may be older than the evidence read.
-    with cached(stored), cached(_history(union_all([stored, recent]))) as built:
+    with cached(_history(union_all([stored, recent]))) as built:
         candidates, others = sift(built, stored, orders.KEY)
-        of_new_orders = finish(others, history.no_rows())
-        revise(history, stored, finish(candidates, stored), VERSION_KEY, batch, of_new_orders)
+        rebuilt, of_new_orders = finish(candidates, stored), finish(others, history.no_rows())
+        revise(history, stored, rebuilt, VERSION_KEY, batch, of_new_orders, current)
 
 
 def _numbered_on(built: DataFrame, stored: DataFrame) -> DataFrame:

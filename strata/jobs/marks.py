@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from strata.functions.times import utc
 from strata.plans.feeds import is_unread
 from strata.session import concurrently, small_frame
 from strata.sources.warehouse import Warehouse
@@ -23,6 +25,36 @@ class Batch:
     newest: datetime
 
 
+class Extent(NamedTuple):
+    """The number of some Bronze rows, and when the last of them was landed."""
+
+    size: int
+    newest: datetime | None
+
+
+def extent_of(rows: DataFrame) -> Extent:
+    """Measure `rows` in a scan of their own."""
+    size, newest = rows.agg(F.count("*"), F.max("ingestion_time")).first()
+    return Extent(size, newest and newest.astimezone(UTC))
+
+
+class Tally:
+    """Measures `rows` on their way to a write, which must scan them whole and without a shuffle."""
+
+    def __init__(self, rows: DataFrame):
+        self._seen = Observation()
+        # As a number, the time reaches Python whatever the time zones of the two processes.
+        newest = F.unix_micros(F.max("ingestion_time"))
+        self.rows = rows.observe(self._seen, F.count("*").alias("size"), newest.alias("micros"))
+
+    def extent(self) -> Extent:
+        """What the write has seen. This waits for it to end."""
+        seen = self._seen.get
+        if seen["micros"] is None:
+            return Extent(seen["size"], None)
+        return Extent(seen["size"], utc(1970, 1, 1) + timedelta(microseconds=seen["micros"]))
+
+
 def marks_in(table: DataFrame, feeds: Sequence[str]) -> dict[str, datetime]:
     """The marks of those `feeds` that have one in the given mark table."""
     found = table.where(F.col("source_table").isin(*feeds)).collect()

@@ -1,12 +1,12 @@
 """Changing part of a versioned table in ways that are safe to repeat."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.sieve import sift
+from strata.operators.sieve import Sifted, sift
 from strata.operators.skew import lookup
 from strata.operators.union import union_all
 from strata.session import cached
@@ -55,26 +55,35 @@ def amend(
     added: DataFrame,
     identity: Sequence[str],
     batch: str | None = None,
+    current: Sifted | None = None,
 ) -> None:
     """Take out the stored rows with the `identity` of a `removed` one, and put in the `added` ones.
 
     Only the partitions of those rows are written. Closed versions are appended to theirs, unless
     one is removed there. Both frames are read several times, so they should come from a cache.
+    A caller that has sifted the `current` versions of a history, with every removed one among the
+    candidates, saves a scan by passing them on.
     """
     layout, gone = table.layout, removed.select(*identity)
 
-    def amended(stored: DataFrame) -> DataFrame:
-        candidates, others = sift(stored, gone, identity)
-        spared = candidates.join(gone, list(identity), "anti")
-        return union_all([spared, others, layout.with_derived(added)])
+    def sifted(partitions: set[str]) -> Iterator[Sifted]:
+        known = {name for name in partitions if name.startswith(CURRENT)} if current else set()
+        if known:
+            yield Sifted(*(rows.where(layout.in_partitions(known)) for rows in current))
+        if unread := partitions - known:
+            yield sift(table.read(within=unread), gone, identity)
+
+    def amended(*stored: Sifted) -> DataFrame:
+        spared = [part.candidates.join(gone, list(identity), "anti") for part in stored]
+        return union_all([*spared, *(part.others for part in stored), layout.with_derived(added)])
 
     if not (layout.partition_by and table.version()):
-        table.replace(amended(table.read()), batch)
+        table.replace(amended(sift(table.read(), gone, identity)), batch)
         return
     joining = added.where("is_current") if layout.is_history else added
     touched = layout.partitions_of(union_all(map(layout.with_derived, (removed, joining))))
     if touched or not added.isEmpty():
-        table.write(amended(table.read(within=touched)), touched, batch)
+        table.write(amended(*sifted(touched)), touched, batch)
 
 
 def revise(
@@ -84,10 +93,12 @@ def revise(
     identity: Sequence[str],
     batch: str | None = None,
     unrelated: DataFrame | None = None,
+    current: Sifted | None = None,
 ) -> None:
     """Exchange the stored rows `old` for `new`, writing only where they differ.
 
     `unrelated` are further new rows that are known to equal no old one, and are not compared.
+    `current` is as in `amend`.
     """
     sign = F.col("_sign")
     signed = old.select(*new.columns, F.lit(-1).alias("_sign")).union(new.select("*", F.lit(1)))
@@ -96,7 +107,7 @@ def revise(
         removed, added = (differences.where(side).drop("_sign") for side in (sign < 0, sign > 0))
         if unrelated is not None:
             added = added.unionByName(unrelated)
-        amend(table, removed, added, identity, batch)
+        amend(table, removed, added, identity, batch, current)
 
 
 def upsert(

@@ -30,3 +30,11 @@ def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Sifted:
     slots = F.broadcast(typed.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits")))
     passes = (slot == F.col("_slot")) & (bits.bitwiseAND(F.col("_bits")) == bits)
     return Sifted(rows.join(slots, passes, "semi"), rows.join(slots, passes, "anti"))
+
+
+def sift_again(rows: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> Sifted:
+    """The same split of `rows` as an earlier `sift`, all of whose `candidates` have been kept.
+
+    They set only bits that the first sieve had, so their own sieve lets no further row through.
+    """
+    return Sifted(candidates, sift(rows, candidates, keys).others)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructField, StructType
 
 from strata.functions.names import quoted
 from strata.session import small_frame
-from strata.sources.days import on_days, value_of
+from strata.sources.days import NO_DAY, on_days, value_of
 from strata.sources.folders import Draft, Location
 from strata.sources.layout import Layout
 from strata.sources.streams import parquet_stream
@@ -131,6 +131,13 @@ class AppendTable(Table):
         """The rows of one batch."""
         return self._scan([self._batch_pattern(batch)] if self.holds(batch) else [])
 
+    def read_first_day(self, batch: str) -> DataFrame:
+        """The rows of the earliest day in one batch. Rows without a day are left out."""
+        found = self.folder.names(self._batch_pattern(batch), 2)
+        dated = [name for name in found if NO_DAY not in name]
+        # Years beyond 9999 are written with a plus sign, which sorts before the digits.
+        return self._scan(sorted(dated, key=lambda name: ("=+" in name, name))[:1])
+
     def read_others(self, batch: str, from_day: date) -> DataFrame:
         """Like `read`, without the rows of one batch."""
         found = (name.split("/") for name in self.folder.names(self._batch_pattern("*"), 2))

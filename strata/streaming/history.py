@@ -1,7 +1,7 @@
 """Bronze to Silver as one stream, into the same tables that the batch run fills."""
 
 from collections.abc import Callable
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -34,11 +34,13 @@ def _as_silver(run_time: datetime, built: DataFrame, stored: DataFrame) -> DataF
     return stamped.drop("content", "version_no")
 
 
-def _advance_mark(warehouse: Warehouse, rows: DataFrame, run_time: datetime) -> None:
-    size, newest = rows.agg(F.count("*"), F.max("ingestion_time")).first()
+def _advance_mark(
+    warehouse: Warehouse, rows: DataFrame, extent: marks.Extent, run_time: datetime
+) -> None:
+    size, newest = extent
     mark = marks.marks_in(warehouse.read("silver_marks"), [_FEED]).get(_FEED)
-    if size and (mark is None or newest.astimezone(UTC) > mark):
-        read = marks.Batch(_FEED, rows, size, mark, newest.astimezone(UTC))
+    if size and (mark is None or newest > mark):
+        read = marks.Batch(_FEED, rows, size, mark, newest)
         marks.advance(warehouse, [read], run_time)
 
 
@@ -56,18 +58,22 @@ def maintain_history(
     history, evidence = warehouse.table("silver_orders"), warehouse.table("silver_sightings")
     quarantine = warehouse.table("quarantine")
 
-    def set_aside(rows: DataFrame, batch: str, run_time: datetime) -> None:
-        if quarantine.last_batch() != batch:
-            rejects = quarantine_records(rows, _FEED)
-            quarantine.append(rejects.withColumn("quarantine_timestamp", F.lit(run_time)), batch)
+    def set_aside(rows: DataFrame, batch: str, run_time: datetime) -> marks.Extent:
+        """Quarantine the invalid rows, and measure the batch in the same scan."""
+        if quarantine.last_batch() == batch:
+            return marks.extent_of(rows)
+        tally = marks.Tally(rows)
+        rejects = quarantine_records(tally.rows, _FEED)
+        quarantine.append(rejects.withColumn("quarantine_timestamp", F.lit(run_time)), batch)
+        return tally.extent()
 
     def refine(rows: DataFrame, batch: str) -> None:
         run_time, seen = clock(), sightings_of(rows, F.col("ingestion_time"))
-        side_by_side(
+        _, extent = side_by_side(
             warehouse.spark,
             lambda: extend_history(history, evidence, seen, batch, partial(_as_silver, run_time)),
             lambda: set_aside(rows, batch, run_time),
         )
-        _advance_mark(warehouse, rows, run_time)
+        _advance_mark(warehouse, rows, extent, run_time)
 
     return run_stream(warehouse, "silver_orders", topic_rows, refine, every)

@@ -21,6 +21,14 @@ def test_every_match_is_a_candidate_and_no_row_is_lost(spark, monkeypatch, slots
     assert candidates.join(table, rows.columns, "semi").count() == 58
 
 
+@pytest.mark.parametrize("slots", [1, 1 << 20], ids=["overfull", "sparse"])
+def test_kept_candidates_give_the_same_split_despite_nulls_and_copies(spark, monkeypatch, slots):
+    monkeypatch.setattr(sieve, "_SLOTS", slots)
+    rows = spark.range(600).selectExpr("nullif(id % 300, 0) AS number")
+    first = sieve.sift(rows, rows.where("ifnull(number, 0) % 10 = 0"), rows.columns)
+    assert_same_rows(sieve.sift_again(rows, first.candidates, rows.columns).others, first.others)
+
+
 def test_a_run_joins_only_the_orders_that_it_touches_and_stores_compact_files(spark, warehouse):
     def run(day, count):
         time = utc(2025, 3, day)

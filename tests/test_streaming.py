@@ -18,6 +18,7 @@ from tests.compare import assert_matches_sql, tuples
 from tests.joins import joined_rows
 from tests.made_up import frame, landed
 from tests.restarts import stopped, unreadable
+from tests.scans import rows_read
 
 
 def run_in_shuffled_parts(warehouse, folder, inbox, job, dies_after, feeds=("bronze_kafka",)):
@@ -161,3 +162,33 @@ def test_a_batch_joins_neither_its_new_orders_nor_the_untouched_ones(spark, ware
     assert max(sizes) < 10
     counts = tuples(warehouse.read("silver_orders").groupBy("amount", "is_current").count())
     assert counts == [(1.0, False, 2), (1.0, True, 298), (2.0, True, 302)]
+
+
+def stream_into_history(warehouse, *rows):
+    bronze = warehouse.table("bronze_kafka")
+    load = f"load-{len(bronze.batches())}"
+    bronze.append(frame(warehouse.spark, "bronze_kafka", list(rows)), load, many_days=True)
+    history.maintain_history(warehouse, bronze.stream())
+
+
+def test_a_small_batch_scans_the_current_versions_twice(spark, warehouse, tmp_path):
+    first, second = utc(2025, 3, 1), utc(2025, 3, 2)
+    stream_into_history(warehouse, *(landed(first, at, order_id=f"O{at}") for at in range(1000)))
+    with rows_read(spark, tmp_path / "log") as read:
+        stream_into_history(warehouse, landed(second, order_id="O1", amount=2.0))
+    assert read.total // 1000 == 2
+    assert warehouse.read("silver_orders").count() == 1001
+
+
+@pytest.mark.parametrize("is_replayed", [False, True])
+def test_the_mark_covers_rejected_and_repeated_rows(warehouse, is_replayed):
+    newest = utc(2025, 3, 2, 1, 2, 3, 456789)
+    rows = [landed(utc(2025, 3, 1)), landed(newest, 1, order_id=None)] * 2
+    if is_replayed:
+        with stopped("before", "silver_marks"):
+            stream_into_history(warehouse, *rows)
+        rows = []
+    stream_into_history(warehouse, *rows)
+    assert tuples(warehouse.read("silver_marks"), "last_processed_time") == [(newest,)]
+    assert tuples(warehouse.read("quarantine"), "kafka_offset") == [(1,), (1,)]
+    assert tuples(warehouse.read("silver_orders"), "order_id") == [("A",)]

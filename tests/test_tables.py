@@ -124,6 +124,15 @@ def test_a_stopped_batch_of_many_days_is_completed_by_its_retry(appended, rows):
     assert tuples(appended.read()) == content
 
 
+def test_the_first_day_of_a_batch_is_its_earliest_date(appended, rows):
+    appended.append(rows(("other", date(2024, 1, 1), 0)), "other")
+    near = rows(("a", TUESDAY, 1), ("b", MONDAY, 2), ("c", None, 3))
+    far = near.selectExpr("name", "DATE '+10000-01-01'", "size")
+    appended.append(near.union(far), "load", many_days=True)
+    assert tuples(appended.read_first_day("load")) == [("b", MONDAY, 2)]
+    assert tuples(appended.read_first_day("absent")) == []
+
+
 def test_a_seed_is_the_version_before_the_first(spark, tmp_path, rows):
     table = VersionedTable(spark, str(tmp_path), LAYOUT, seed=rows(("a", MONDAY, 1)))
     table.append(rows(("b", MONDAY, 2)))
