@@ -5,24 +5,28 @@ from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from strata.functions.times import utc
 from strata.plans.feeds import is_unread
-from strata.session import concurrently, small_frame
+from strata.session import concurrently, materialize, small_frame
 from strata.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The rows of one feed that were landed after its `mark`, the last of them at `newest`."""
+    """The rows of one feed that were landed after its `mark`, the last of them at `newest`.
+
+    `invalid` holds those of them that break a rule, if they have been set aside.
+    """
 
     feed: str
     rows: DataFrame
     size: int
     mark: datetime | None
     newest: datetime
+    invalid: DataFrame | None = None
 
 
 class Extent(NamedTuple):
@@ -62,9 +66,15 @@ def marks_in(table: DataFrame, feeds: Sequence[str]) -> dict[str, datetime]:
 
 
 def unread_batches(
-    warehouse: Warehouse, feeds: Sequence[str], before: datetime | None = None
+    warehouse: Warehouse,
+    feeds: Sequence[str],
+    before: datetime | None = None,
+    is_invalid: Column | None = None,
 ) -> list[Batch]:
-    """A batch for each feed with unread rows; with `before`, only rows landed before then."""
+    """A batch for each feed with unread rows; with `before`, only rows landed before then.
+
+    With `is_invalid`, the scan that measures a batch also sets those rows aside.
+    """
     marks = marks_in(warehouse.table("silver_marks").read(), feeds)
 
     def measure(feed: str) -> Batch | None:
@@ -72,8 +82,13 @@ def unread_batches(
         rows = warehouse.table(feed).read(from_day=mark and mark.date()).where(is_unread(mark))
         if before is not None:
             rows = rows.where(F.col("ingestion_time") < before)
-        size, newest = rows.agg(F.count("*"), F.max("ingestion_time")).first()
-        return Batch(feed, rows, size, mark, newest.astimezone(UTC)) if size else None
+        if is_invalid is None:
+            invalid, extent = None, extent_of(rows)
+        else:
+            tally = Tally(rows)
+            invalid = materialize(tally.rows.where(is_invalid))
+            extent = tally.extent()
+        return Batch(feed, rows, extent.size, mark, extent.newest, invalid) if extent.size else None
 
     return [batch for batch in concurrently(warehouse.spark, measure, feeds) if batch]
 

@@ -5,6 +5,7 @@ from datetime import datetime
 from functools import reduce
 from operator import or_
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.json_text import ANY_SIZE
@@ -17,6 +18,11 @@ from strata.session import cached
 from strata.sources.warehouse import Warehouse
 
 
+def _records(batch: Batch) -> DataFrame:
+    suspects = batch.rows if batch.invalid is None else batch.invalid
+    return rejects.quarantine_records(suspects, batch.feed)
+
+
 def store_rejects(warehouse: Warehouse, batches: Sequence[Batch], run_time: datetime) -> None:
     """Append the invalid rows of the batches to `quarantine`, unless they are there already.
 
@@ -27,7 +33,7 @@ def store_rejects(warehouse: Warehouse, batches: Sequence[Batch], run_time: date
     table.create()
     if not batches:
         return
-    records = union_all(rejects.quarantine_records(batch.rows, batch.feed) for batch in batches)
+    records = union_all(map(_records, batches))
     source = F.col("source_table")
     same_loads = [(source == batch.feed) & is_unread(batch.mark) for batch in batches]
     # A row gains null fields when its table is widened, and is still the same row.

@@ -15,6 +15,7 @@ from strata.jobs import marks, quarantine
 from strata.jobs.marks import Batch
 from strata.jobs.writes import amend, current_versions, not_yet_stored, rewrite
 from strata.operators.history import changed_after, closed, rolled_back
+from strata.operators.sieve import sift_again
 from strata.operators.skew import lookup
 from strata.operators.union import union_labelled
 from strata.plans import orders, versions
@@ -58,7 +59,7 @@ def merge_unread(
 ) -> list[Batch]:
     """The first half of a run: quarantine invalid rows and merge the others. No mark moves."""
     warehouse.create("silver_orders", "quarantine", "silver_marks")
-    batches = marks.unread_batches(warehouse, feeds, before)
+    batches = marks.unread_batches(warehouse, feeds, before, orders.verdict().isNotNull())
     log.info("unread rows: %s", {batch.feed: batch.size for batch in batches})
     if batches:
         rows = _mergeable({batch.feed: batch.rows for batch in batches})
@@ -120,12 +121,14 @@ def _open_and_close(history: VersionedTable, winning: DataFrame, run_time: datet
     if history.is_blank():
         history.replace(orders.new_versions(winning, run_time))
         return
-    current = current_versions(history).drop("order_key", "valid_to", "processing_time")
+    current = current_versions(history).drop("order_key")
     with cached(orders.VERSIONS.confront(current, winning)) as confronted:
         outdated = confronted.where("outdated").drop("outdated")
         ended = closed(outdated, run_time).withColumn("processing_time", F.lit(run_time))
         added = orders.new_versions(orders.VERSIONS.unconfirmed(winning, confronted), run_time)
-        amend(history, outdated, ended.unionByName(added), [*orders.KEY, "valid_from"])
+        sifted = sift_again(current, confronted.drop("outdated"), orders.KEY)
+        identity = [*orders.KEY, "valid_from"]
+        amend(history, outdated, ended.unionByName(added), identity, current=sifted)
 
 
 def _restamped(rows: DataFrame, flag: str, run_time: datetime) -> DataFrame:

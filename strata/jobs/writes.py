@@ -69,7 +69,8 @@ def amend(
     def sifted(partitions: set[str]) -> Iterator[Sifted]:
         known = {name for name in partitions if name.startswith(CURRENT)} if current else set()
         if known:
-            yield Sifted(*(rows.where(layout.in_partitions(known)) for rows in current))
+            within = layout.in_partitions(known)
+            yield Sifted(*(layout.with_derived(rows).where(within) for rows in current))
         if unread := partitions - known:
             yield sift(table.read(within=unread), gone, identity)
 

@@ -93,13 +93,14 @@ class Versioning:
         )
 
     def confront(self, current: DataFrame, incoming: DataFrame) -> DataFrame:
-        """The `current` versions of the incoming keys, and whether they are `outdated`.
+        """The `current` versions that a sieve of the incoming keys passes, and if `outdated`.
 
+        That is null for a version that passed in vain, which is kept for `sift_again`.
         `incoming` has one row per key, and a key has few current versions, so no key is hot. It is
         read twice, so it should come from a cache.
         """
         states = incoming.select(*self.keys, self.state.alias("_incoming"))
-        met = sift(current, incoming, self.keys).candidates.join(states, list(self.keys))
+        met = sift(current, incoming, self.keys).candidates.join(states, list(self.keys), "left")
         return met.withColumn("outdated", self.state != F.col("_incoming")).drop("_incoming")
 
     def unconfirmed(self, incoming: DataFrame, confronted: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.times import utc
 from strata.jobs import backfill, bronze, quarantine, silver
+from strata.operators import sieve
 from strata.plans import orders
 from strata.queries import history_sql, silver_sql
 from strata.queries.silver import silver_incremental_run
@@ -17,6 +18,7 @@ from strata.sources.catalog import FEEDS, ORDER_COLUMNS, SENT_ORDER
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.made_up import frame, landed, version, write_snapshot
 from tests.restarts import stopped, unreadable
+from tests.scans import rows_read
 
 DAY = [utc(2025, 3, day) for day in range(1, 10)]
 
@@ -93,6 +95,52 @@ def test_a_run_neither_reads_nor_rewrites_versions_that_were_closed_before_it(wa
     assert tuples(history, "amount", "valid_to") == [(0.0, DAY[3]), (2.0, DAY[5]), (4.0, None)]
 
 
+def test_a_restarted_run_scans_its_batch_twice(spark, warehouse, tmp_path):
+    rejected = [landed(DAY[0], 1000, order_id=None)] * 2
+    land(warehouse, *(landed(DAY[0], offset) for offset in range(1000)), *rejected)
+    silver.merge_unread(warehouse, DAY[1])
+    with rows_read(spark, tmp_path / "log") as read:
+        (batch,) = silver.merge_unread(warehouse, DAY[1])
+    assert (batch.size, batch.newest) == (1002, DAY[0])
+    assert tuples(warehouse.read("quarantine"), "error_message") == [("missing_order_id",)] * 2
+    assert read.total // 1000 == 2
+
+
+def test_a_merge_scans_the_current_versions_twice(spark, warehouse, tmp_path):
+    stored = [version(DAY[0], order_id=f"O{at}") for at in range(1000)]
+    warehouse.table("silver_orders").replace(frame(spark, "silver_orders", stored))
+    land(warehouse, landed(DAY[1], order_id="O1", amount=2.0))
+    with rows_read(spark, tmp_path / "log") as read:
+        silver.merge_unread(warehouse, DAY[2])
+    assert warehouse.read("silver_orders").count() == 1001
+    assert read.total // 1000 == 2
+
+
+def test_odd_versions_that_pass_a_full_sieve_stay_as_stored(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(sieve, "_SLOTS", 1)
+    odd = [
+        version(DAY[0], order_id=None),
+        version(DAY[0], order_id="UNDATED", order_date=None),
+        version(DAY[0], DAY[1], order_id="ENDED", is_current=True),
+        version(DAY[0], order_id="ELSEWHERE", order_date=date(2025, 1, 2)),
+        *[version(DAY[0], order_id="TWICE")] * 2,
+    ]
+    history = warehouse.table("silver_orders")
+    history.replace(frame(spark, "silver_orders", odd + [version(DAY[0], order_id="O1")] * 2))
+    before = history.read()
+    land(warehouse, *(landed(DAY[1], at, order_id=f"O{at}", amount=2.0) for at in range(300)))
+    silver.merge_unread(warehouse, DAY[2])
+
+    untouched = "order_id IS NULL OR order_id NOT LIKE 'O%'"
+    assert_same_rows(history.read().where(untouched), before.where(untouched))
+    changed = tuples(history.read().where("order_id = 'O1'"), "amount", "valid_to")
+    assert changed == [(10.0, DAY[2]), (10.0, DAY[2]), (2.0, None)]
+
+
+def test_a_feed_without_files_gives_no_batch(warehouse):
+    assert silver.refine(warehouse, DAY[0], FEEDS) == []
+
+
 def test_a_redrive_does_not_undo_a_restore(warehouse):
     def redrive(run_time):
         quarantine.redrive(warehouse)
