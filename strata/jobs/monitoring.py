@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from strata.jobs.failures import JOB_ERRORS, Alert, Notify, log_alert, summary_of
@@ -91,12 +91,21 @@ def _freshness_metrics(warehouse: Warehouse, settings: Settings, now: datetime)
     return [Metric("freshness_minutes", *map(record.get, fields)) for record in records]
 
 
+def _lag(feed: str, rows: DataFrame, marks: dict[str, datetime], max_minutes: float) -> Row:
+    """The lag of one feed. Rows before its mark matter only if it has no others."""
+    if feed in marks:
+        recent = rows.where(F.col("ingestion_time") >= marks[feed])
+        lag = health.processing_lag({feed: recent}, marks, max_minutes).first()
+        if lag.status != "NO_DATA":
+            return lag
+    return health.processing_lag({feed: rows}, marks, max_minutes).first()
+
+
 def _lag_metrics(warehouse: Warehouse, settings: Settings) -> list[Metric]:
     def measure(feed: str) -> Metric:
         try:
             marks = marks_in(warehouse.table("silver_marks").read(), [feed])
-            rows = {feed: warehouse.read(feed)}
-            lag = health.processing_lag(rows, marks, settings.max_lag_minutes).first()
+            lag = _lag(feed, warehouse.read(feed), marks, settings.max_lag_minutes)
         except JOB_ERRORS as error:
             log.error("cannot measure the lag of %s: %s", feed, summary_of(error))
             return Metric("processing_lag_minutes", feed, "ERROR")

@@ -117,5 +117,8 @@ def _result(check: Check, now: datetime) -> Column:
 
 def evaluate(rows: DataFrame, checks: Sequence[Check], now: datetime) -> DataFrame:
     """One result row per check, from a single scan. A check with nothing to measure fails."""
+    if all(check.current_only for check in checks):
+        # Only as a filter does the scope keep the scan out of the files of closed versions.
+        rows = rows.where("is_current")
     results = F.array(*(_result(check, now) for check in checks))
     return rows.agg(results.alias("results")).select(F.inline("results"))

@@ -16,12 +16,15 @@ from strata.jobs import gold, monitoring
 from strata.jobs.failures import Alert, RunFailedError, notifier
 from strata.jobs.quality import results_history, run_checks
 from strata.operators.checks import Check
+from strata.plans import health
 from strata.queries import quality
 from strata.queries.snapshot import RUN_TIME
 from strata.settings import load_settings
 from strata.sources.catalog import FEEDS
 from tests.compare import assert_same_rows, records, tuples
 from tests.made_up import INF, NAN, frame, landed, version, write_snapshot
+from tests.restarts import unreadable
+from tests.scans import rows_read
 
 ORDER_TABLES = ("silver_orders", *FEEDS)
 
@@ -190,3 +193,40 @@ def test_alerts_go_to_a_set_webhook_only_and_never_fail_the_job(monkeypatch):
     for webhook in (None, "${ALERT_WEBHOOK}", "https://chat.invalid/hook"):
         notifier(webhook)(Alert("WARNING", "late"))
     assert posted == [("https://chat.invalid/hook", {"text": "[WARNING] late"}, True)]
+
+
+def test_checks_of_current_rows_open_no_file_of_closed_versions(spark, warehouse):
+    start, end = utc(2025, 3, 1), utc(2025, 3, 2)
+    stored = [version(start), version(start), version(start, order_id=None), version(start, end)]
+    warehouse.table("silver_orders").replace(frame(spark, "silver_orders", stored))
+    of_current = Check(1, "silver_orders", "unique", "order_id", current_only=True)
+    of_all = Check(2, "silver_orders", "not_null", "order_id")
+
+    def measured(checks, run_time):
+        return tuples(run_checks(warehouse, checks, run_time).results, "row_count", "measured")
+
+    files = warehouse.read("silver_orders").inputFiles()
+    with unreadable(file for file in files if "is_current=false" in file):
+        assert measured([of_current], start) == [(3, 1.0)]
+    assert measured([of_current, of_all], end) == [(3, 1.0), (4, 0.25)]
+
+
+@pytest.mark.parametrize(("mark_day", "whole_scans"), [(2, 0), (3, 0), (4, 0), (5, 1), (None, 1)])
+def test_the_lag_reads_before_the_mark_only_if_no_row_follows(
+    spark, warehouse, tmp_path, mark_day, whole_scans
+):
+    for day, copies in ((1, 1000), (2, 1), (4, 2)):
+        rows = frame(spark, "bronze_kafka", [landed(utc(2025, 3, day), order_id=None)] * copies)
+        warehouse.table("bronze_kafka").append(rows, f"load-{day}")
+    marks = {"bronze_kafka": utc(2025, 3, mark_day)} if mark_day else {}
+    stored = [dict(source_table=feed, last_processed_time=at) for feed, at in marks.items()]
+    warehouse.table("silver_marks").replace(frame(spark, "silver_marks", stored))
+    settings = replace(load_settings(), freshness_limits=())
+
+    with rows_read(spark, tmp_path / "log") as read:
+        (lag,) = monitoring.monitor(warehouse, settings, RUN_TIME).metrics
+    feeds = {"bronze_kafka": warehouse.read("bronze_kafka")}
+    whole = health.processing_lag(feeds, marks, settings.max_lag_minutes)
+    expected = tuples(whole, "status", "lag_minutes", "unread_rows")
+    assert [(lag.status, lag.metric_value, lag.row_count)] == expected
+    assert read.total // 1000 == whole_scans
